@@ -15,12 +15,23 @@ def computed_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def dot(left: Column, right: Column | Sequence[float]) -> Column:
+def dot(left: Column, right: Column) -> Column:
     """The dot product of two equally long arrays."""
-    if isinstance(right, Column):
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    # Constant weights are written out term by term, which Spark compiles to straight code.
-    return sum((left[i] * float(weight) for i, weight in enumerate(right)), F.lit(0.0))
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def weighted_sum(array: str, weights: Sequence[float]) -> Column:
+    """The dot product of an array column and constants, written out so that Spark compiles it."""
+    return F.expr(" + ".join(f"`{array}`[{i}] * {float(weight)!r}D" for i, weight in enumerate(weights)))
+
+
+def unit_vector(array: str) -> Column:
+    """An array column scaled to a Euclidean length of 1. Zeros stay zeros."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(array, lambda x: F.when(squares > 0, x / F.sqrt(squares)).otherwise(0.0))
+
+    return F.aggregate(array, F.lit(0.0), lambda squares, x: squares + x * x, scaled)
 
 
 def argmax(values: Column) -> Column:

@@ -15,9 +15,9 @@ def epoch_millis(moment: datetime) -> int:
     return (aware - _EPOCH) // timedelta(milliseconds=1)
 
 
-def instant(moment: datetime) -> Column:
-    """The moment as a timestamp literal."""
-    return F.timestamp_millis(F.lit(epoch_millis(moment)))
+def instant(moment: datetime | None) -> Column:
+    """The moment as a timestamp. ``None`` is the start of the query or micro-batch."""
+    return F.timestamp_millis(F.lit(epoch_millis(moment))) if moment else F.current_timestamp()
 
 
 def within_years(millis: Column, first: int, last: int) -> Column:

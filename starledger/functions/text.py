@@ -1,12 +1,15 @@
 """Expressions over strings."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that normalization deletes. The default keeps ASCII letters, digits and the
-# underscore; the other pattern keeps the letters and digits of every script.
-NOT_ASCII_WORD = r"[^\w\s]+"
-NOT_UNICODE_WORD = r"[^\p{L}\p{M}\p{N}_\s]+"
+# Characters that normalization deletes from lower-case text. The default keeps ASCII letters,
+# digits and the underscore; they are listed one by one because Java matches such a class fastest.
+# The other pattern keeps the letters and digits of every script.
+NOT_ASCII_WORD = rf"[^{string.ascii_lowercase}{string.digits}_ \t\n\x0B\f\r]"
+NOT_UNICODE_WORD = r"[^\p{L}\p{M}\p{N}_\s]"
 
 
 def is_filled(text: Column) -> Column:
@@ -19,20 +22,15 @@ def trimmed_or(text: Column, default: str) -> Column:
     return F.coalesce(F.trim(text), F.lit(default))
 
 
-def split_words(text: Column) -> Column:
-    """The pieces between runs of ASCII white space; an empty array for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
-
-
 def normalize(text: Column, unwanted: str = NOT_ASCII_WORD) -> Column:
-    """The string in lower case and without the unwanted characters."""
-    return F.regexp_replace(F.lower(text), unwanted, "")
+    """The text in lower case and without unwanted characters: "Wasn't it?" gives "wasnt it".
 
+    White space stays, so this can come before splitting: once per text instead of once per word.
+    Null gives the empty text.
+    """
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), unwanted, "")
 
-def word_tokens(text: Column, unwanted: str = NOT_ASCII_WORD) -> Column:
-    """The normalized words of a text, in order: "Wasn't an e-book" gives wasnt, an, ebook.
 
-    Normalizing before splitting gives the same words as the reverse with two regular
-    expressions per text instead of one per word.
-    """
-    return split_words(normalize(text, unwanted))
+def split_words(text: Column) -> Column:
+    """The pieces between runs of ASCII white space."""
+    return F.array_remove(F.split(text, r"\s"), "")

@@ -1,9 +1,9 @@
-"""Dictionary lookups over arrays of words, without a shuffle.
+"""Looking up every word of a text in a broadcast dictionary, without a shuffle.
 
 Spark searches a map value entry by entry, which is too slow for thousands of words, and a join
-would have to take every review apart and put it together again. These functions do a hashed
-lookup on whole Arrow batches instead. They close over nothing from this package, so executors
-need only NumPy and PyArrow.
+has to take every review apart and put it together again. These functions do a hashed lookup on
+whole Arrow batches instead. They take normalized text, which is cheaper to hand over than an
+array of words, and refer to nothing in this package, so executors need only NumPy and PyArrow.
 """
 
 import numpy as np
@@ -14,37 +14,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def replace_words(words: Column, table: Broadcast) -> Column:
-    """Replace each listed ``word`` by its ``term``, or drop it if that is null. Order is kept."""
+def replace_words(text: Column, table: Broadcast) -> Column:
+    """The words in order, each listed ``word`` replaced by its ``term`` or dropped if that is null."""
 
     @F.arrow_udf("array<string>")
     def replace(texts: pa.Array) -> pa.Array:
         listed, terms = (table.value[name].combine_chunks() for name in ("word", "term"))
-        tokens = texts.flatten()
-        entries = pc.index_in(tokens, listed)
-        replaced = pc.if_else(entries.is_valid(), terms.take(entries), tokens)
-        owners = pc.list_parent_indices(texts).filter(replaced.is_valid()).to_numpy()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten()
+        entries = pc.index_in(words, listed)
+        replaced = pc.if_else(entries.is_valid(), terms.take(entries), words)
+        kept = pc.and_(replaced.is_valid(), pc.not_equal(words, ""))
+        owners = pc.list_parent_indices(split).filter(kept).to_numpy()
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, replaced.drop_null())
+        return pa.ListArray.from_arrays(offsets, replaced.filter(kept))
 
-    return replace(words)
+    return replace(text)
 
 
-def sum_word_vectors(words: Column, table: Broadcast, dimensions: int) -> Column:
+def sum_word_vectors(text: Column, table: Broadcast, dimensions: int) -> Column:
     """A struct of how many words have an ``embedding``, and the sum of those, in doubles."""
 
     @F.arrow_udf("struct<known_tokens: int, vector_sum: array<double>>")
     def add_up(texts: pa.Array) -> pa.Array:
         listed, vectors = (table.value[name].combine_chunks() for name in ("word", "embedding"))
         matrix = vectors.flatten().to_numpy().reshape(len(listed), dimensions)
-        entries = pc.index_in(texts.flatten(), listed)
-        owners = pc.list_parent_indices(texts).filter(entries.is_valid()).to_numpy()
-        rows = entries.drop_null().to_numpy()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten()
+        entries = pc.index_in(words, listed)
+        known = pc.and_(entries.is_valid(), pc.not_equal(words, ""))
+        owners = pc.list_parent_indices(split).filter(known).to_numpy()
+        rows = entries.filter(known).to_numpy().astype(np.intp)
+        # One axis at a time, so that memory does not grow with words times dimensions.
         sums = np.zeros((len(texts), dimensions))
         for axis in range(dimensions):
-            sums[:, axis] = np.bincount(owners, matrix[rows, axis], len(texts))
-        known = pa.array(np.bincount(owners, minlength=len(texts)), pa.int32())
+            sums[:, axis] = np.bincount(owners, matrix[:, axis].astype(float).take(rows), len(texts))
+        counts = pa.array(np.bincount(owners, minlength=len(texts)), pa.int32())
         summed = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * dimensions, sums.ravel())
-        return pa.StructArray.from_arrays([known, summed], ["known_tokens", "vector_sum"])
+        return pa.StructArray.from_arrays([counts, summed], ["known_tokens", "vector_sum"])
 
-    return add_up(words)
+    return add_up(text)

@@ -37,14 +37,18 @@ def lookup_join(
     key: str,
     how: str = "left",
     spread_by: Sequence[str] = REVIEW_KEY,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a table with one row per key: left, inner, left_semi or left_anti.
 
-    ``spread_by`` names columns that tell the facts of one key apart.
+    ``spread_by`` names columns that tell the facts of one key apart. Finding hot keys reads the
+    facts' keys once more; if the facts are costly to compute, pass cheaper rows with much the
+    same keys as ``keys_like``.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how, spread_by, hot_keys(facts, key))
+    hot = hot_keys(facts if keys_like is None else keys_like, key)
+    return salted_join(facts, lookup, key, how, spread_by, hot)
 
 
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
@@ -63,12 +67,7 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    spread_by: Sequence[str],
-    hot: DataFrame,
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], hot: DataFrame
 ) -> DataFrame:
     """A shuffle join in which only the lookup rows of the ``hot`` keys are copied."""
     salted = salt_facts(facts, key, spread_by, hot)

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from starledger.operators.terms import TEXT
-from starledger.schemas import REVIEW_KEY
+from starledger.schemas import REVIEW_KEY, TEXT
 
 # Send the scoring code along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

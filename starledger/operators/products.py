@@ -1,5 +1,7 @@
 """Product labels from the catalog dump, and the base layer that joins them to reviews."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +42,26 @@ def prepare_metadata(products: DataFrame) -> DataFrame:
 
 
 def join_metadata(
-    reviews: DataFrame, labels: DataFrame, spread_by: tuple[str, ...] = schemas.REVIEW_KEY
+    rows: DataFrame,
+    labels: DataFrame,
+    spread_by: Sequence[str] = schemas.REVIEW_KEY,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the three labels to every row; rows of an unlisted parent get the defaults."""
-    return lookup_join(reviews, labels, "parent_asin", "left", spread_by).fillna(UNKNOWN_LABELS)
+    """Add the three labels by :func:`lookup_join`; rows of an unlisted parent get the defaults."""
+    return lookup_join(rows, labels, "parent_asin", "left", spread_by, keys_like).fillna(UNKNOWN_LABELS)
 
 
-def base_reviews(silver: DataFrame, labels: DataFrame) -> DataFrame:
+def base_reviews(silver: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """The base layer: every silver review, once, with its product's title and categories."""
-    return join_metadata(silver, labels).select(*schemas.BASE)
+    return join_metadata(silver, labels, keys_like=keys_like).select(*schemas.BASE)
+
+
+def relabel(rows: DataFrame, labels: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give the rows of the listed parents their new labels. ``key`` identifies a row."""
+    new_labels = labels.select("parent_asin", F.struct(*schemas.LABELS).alias("new"))
+    joined = lookup_join(rows, new_labels, "parent_asin", spread_by=key)
+    shown = {name: F.coalesce(f"new.{name}", name) for name in schemas.LABELS if name in rows.columns}
+    return joined.withColumns(shown).select(*rows.columns)
 
 
 def merge_labels(stored: DataFrame, crawled: DataFrame) -> DataFrame:

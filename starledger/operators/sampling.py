@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.joins import lookup_join
 from starledger.schemas import REVIEW_KEY
+from starledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ def purposeful_sample(base: DataFrame, rule: SampleRule = DEFAULT_RULE) -> DataF
     empty sample raises :class:`EmptySampleError`.
     """
     candidates = sample_candidates(base, rule)
-    eligible = eligible_parents(candidates, rule.min_reviews)
+    eligible = materialize(eligible_parents(candidates, rule.min_reviews), "eligible-parents")
     size = eligible.agg(F.sum("review_count")).first()[0]
     if not size:
         raise EmptySampleError(f"no review meets {rule}")

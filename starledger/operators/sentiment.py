@@ -6,10 +6,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.arrays import computed_once, dot
+from starledger.functions.arrays import computed_once, unit_vector, weighted_sum
+from starledger.functions.text import normalize
 from starledger.functions.word_lookup import sum_word_vectors
-from starledger.operators.terms import join_tokens, ship_if_small, tokenize
-from starledger.schemas import REVIEW_KEY
+from starledger.operators.joins import fits_broadcast
+from starledger.operators.terms import join_words, ship
+from starledger.schemas import REVIEW_KEY, TEXT
 
 CONFIDENCE_THRESHOLD = 0.6
 
@@ -27,20 +29,21 @@ class WordEncoder:
     def __init__(self, words: DataFrame, dimensions: int):
         self.dimensions = dimensions
         self._words = words.select("word", "embedding")
-        self._shipped = ship_if_small(self._words)
+        self._shipped = ship(self._words) if fits_broadcast(self._words) else None
 
     def add_sums(self, reviews: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the number of ``known_tokens`` and their ``vector_sum``.
 
         An encoder too large to broadcast is joined instead, for which ``key`` must be unique.
         """
+        text = normalize(F.col(TEXT))
         if self._shipped:
-            sums = sum_word_vectors(F.col("tokens"), self._shipped, self.dimensions)
+            sums = sum_word_vectors(text, self._shipped, self.dimensions)
             summed = reviews.withColumn("sums", computed_once(sums))
             return summed.select(*reviews.columns, "sums.*")
         axes = [F.sum(F.col("embedding")[axis]) for axis in range(self.dimensions)]
         sums = (
-            join_tokens(reviews, self._words, key)
+            join_words(reviews, text, self._words, key)
             .where(F.col("embedding").isNotNull())
             .groupBy(*key)
             .agg(F.count("*").cast("int").alias("known_tokens"), F.array(*axes).alias("vector_sum"))
@@ -54,14 +57,8 @@ class WordEncoder:
 
 def embed_text(reviews: DataFrame, encoder: WordEncoder, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
     """Add ``known_tokens`` and ``embedding``: their vectors' sum at length 1, or else zeros."""
-    vector, length = F.col("vector_sum"), F.col("vector_length")
-    unit = F.transform(vector, lambda value: F.coalesce(F.try_divide(value, length), F.lit(0.0)))
-    return (
-        encoder.add_sums(tokenize(reviews), key)
-        .withColumn("vector_length", F.sqrt(dot(vector, vector)))
-        .withColumn("embedding", unit)
-        .drop("tokens", "vector_sum", "vector_length")
-    )
+    summed = encoder.add_sums(reviews, key)
+    return summed.withColumn("embedding", unit_vector("vector_sum")).drop("vector_sum")
 
 
 class LinearSentiment:
@@ -81,7 +78,7 @@ class LinearSentiment:
 
     def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
         """Add ``positive_probability``."""
-        margin = self._bias + dot(F.col("embedding"), self._weights)
+        margin = self._bias + weighted_sum("embedding", self._weights)
         probability = (1 / (1 + F.exp(-margin))).alias("positive_probability")
         return embed_text(reviews, self._encoder, key).select(*reviews.columns, probability)
 

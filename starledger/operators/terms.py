@@ -3,42 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.arrays import computed_once
-from starledger.functions.text import NOT_ASCII_WORD, word_tokens
+from starledger.functions.text import NOT_ASCII_WORD, normalize, split_words
 from starledger.functions.word_lookup import replace_words
 from starledger.operators.joins import fits_broadcast, hot_keys, salted_join
-from starledger.schemas import REVIEW_KEY
+from starledger.schemas import REVIEW_KEY, TEXT
 from starledger.session import small_frame
 
-TEXT = "text_processed"
-
 
 def tokenize(reviews: DataFrame, column: str = TEXT, unwanted: str = NOT_ASCII_WORD) -> DataFrame:
     """Add ``tokens``: the lower-case words of the whole text, without unwanted characters."""
-    return reviews.withColumn("tokens", word_tokens(F.col(column), unwanted))
+    return reviews.withColumn("tokens", split_words(normalize(F.col(column), unwanted)))
 
 
-def ship_if_small(dictionary: DataFrame) -> Broadcast | None:
-    """The dictionary as a broadcast Arrow table, or ``None`` if it exceeds the broadcast limit."""
-    if not fits_broadcast(dictionary):
-        return None
+def ship(dictionary: DataFrame) -> Broadcast:
+    """Broadcast a dictionary, whose size the caller has checked, as an Arrow table."""
     return dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow().combine_chunks())
 
 
-def join_tokens(reviews: DataFrame, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per token, with its ``position`` and its entry in a dictionary of any size."""
-    words = reviews.select(*key, F.posexplode("tokens").alias("position", "word"))
+def join_words(reviews: DataFrame, text: Column, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per word of a text, with its ``position`` and its entry in a dictionary of any size."""
+    words = reviews.select(*key, F.posexplode(split_words(text)).alias("position", "word"))
     return salted_join(words, dictionary, "word", "left", [*key, "position"], hot_keys(words, "word"))
 
 
 class Lexicon:
     """A lemma dictionary (``form``, ``lemma``) and a list of stop words (``word``).
 
-    The two are folded into one table of replacements, so each token is looked up once. A form
-    with several lemmas takes the smallest. Stop words match in any case, after lemmatizing.
+    The two are folded into one table of replacements, so each word is looked up once. A form with
+    several lemmas takes the smallest. Stop words match in any case, after lemmatizing.
     """
 
     def __init__(self, lemma_forms: DataFrame, stop_words: DataFrame):
@@ -49,20 +45,20 @@ class Lexicon:
         )
         stopped = stops.toDF("word").join(lemmas, "word", "left_anti")
         self._replacements = lemmatized.unionByName(stopped, allowMissingColumns=True)
-        self._shipped = ship_if_small(self._replacements)
+        is_small = fits_broadcast(lemma_forms.unionByName(stop_words, allowMissingColumns=True))
+        self._shipped = ship(self._replacements) if is_small else None
 
-    def add_terms(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
-        """Add ``terms``: the lemmas of the lower-case ``tokens``, in order, less stop words.
+    def add_terms(self, reviews: DataFrame, text: Column, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+        """Add ``terms``: the lemmas of a normalized text's words, in order, less stop words.
 
         A lexicon too large to broadcast is joined instead, for which ``key`` must be unique.
         """
         if self._shipped:
-            terms = replace_words(F.col("tokens"), self._shipped)
-            return reviews.withColumn("terms", computed_once(terms))
+            return reviews.withColumn("terms", computed_once(replace_words(text, self._shipped)))
         entries = self._replacements.withColumn("listed", F.lit(True))
         term = F.when(F.col("listed"), F.col("term")).otherwise(F.col("word"))
         regrouped = (
-            join_tokens(reviews, entries, key)
+            join_words(reviews, text, entries, key)
             .select(*key, "position", term.alias("term"))
             .where(F.col("term").isNotNull())
             .groupBy(*key)
@@ -72,18 +68,23 @@ class Lexicon:
         return joined.select(*reviews.columns, F.coalesce("terms", F.array()).alias("terms"))
 
 
+def review_terms(reviews: DataFrame, lexicon: Lexicon, unwanted: str = NOT_ASCII_WORD) -> DataFrame:
+    """Add each review's ``terms``, and drop the reviews that have none."""
+    return lexicon.add_terms(reviews, normalize(F.col(TEXT), unwanted)).where(F.size("terms") > 0)
+
+
 def lemmatize(reviews: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     """Replace each of the ``tokens`` by its lemma; unknown words stay."""
-    lexicon = Lexicon(lemma_forms, small_frame(reviews.sparkSession, [], "word string"))
-    return lexicon.add_terms(reviews).withColumn("tokens", F.col("terms")).drop("terms")
+    no_stop_words = small_frame(reviews.sparkSession, [], "word string")
+    return _rewrite_tokens(reviews, Lexicon(lemma_forms, no_stop_words))
 
 
 def remove_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Take the stop words out of the ``tokens``."""
-    lexicon = Lexicon(small_frame(reviews.sparkSession, [], "form string, lemma string"), stop_words)
-    return lexicon.add_terms(reviews).withColumn("tokens", F.col("terms")).drop("terms")
+    no_lemmas = small_frame(reviews.sparkSession, [], "form string, lemma string")
+    return _rewrite_tokens(reviews, Lexicon(no_lemmas, stop_words))
 
 
-def review_terms(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add each review's ``terms``, and drop the reviews that have none."""
-    return lexicon.add_terms(tokenize(reviews)).drop("tokens").where(F.size("terms") > 0)
+def _rewrite_tokens(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    rewritten = lexicon.add_terms(reviews, F.array_join("tokens", " "))
+    return rewritten.withColumn("tokens", F.col("terms")).drop("terms")

@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.arrays import argmax
-from starledger.operators import vocabulary
+from starledger.functions.arrays import argmax, computed_once
+from starledger.operators.vocabulary import MIN_REVIEWS_PER_TERM, VOCABULARY_SIZE, Vocabulary
 from starledger.schemas import REVIEW_KEY
 from starledger.session import small_frame
 from starledger.sources import files
@@ -34,8 +34,8 @@ class TopicSettings:
     topics: int = 15
     iterations: int = 20
     seed: int = 42
-    vocabulary_size: int = vocabulary.VOCABULARY_SIZE
-    min_reviews_per_term: int = vocabulary.MIN_REVIEWS_PER_TERM
+    vocabulary_size: int = VOCABULARY_SIZE
+    min_reviews_per_term: int = MIN_REVIEWS_PER_TERM
     min_batch: int = 1_000
 
 
@@ -48,9 +48,9 @@ class TopicModel:
     The model holds one weight per topic and term, so its size does not depend on the corpus.
     """
 
-    def __init__(self, spark: SparkSession, terms: list[str], lda: LocalLDAModel | None):
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, lda: LocalLDAModel | None):
         self._spark = spark
-        self.terms = terms
+        self.vocabulary = vocabulary
         self._lda = lda
 
     @classmethod
@@ -60,14 +60,14 @@ class TopicModel:
         if not record:
             raise FileNotFoundError(f"no complete topic model at {path}")
         terms = record["terms"]
-        return cls(spark, terms, LocalLDAModel.load(f"{path}/topics") if terms else None)
+        return cls(spark, Vocabulary(terms), LocalLDAModel.load(f"{path}/topics") if terms else None)
 
     def save(self, path: str) -> None:
         """Store the model. The vocabulary goes last, so a half-stored model cannot be loaded."""
         files.write_record(self._spark, f"{path}/vocabulary.json", {})
         if self._lda:
             self._lda.write().overwrite().save(f"{path}/topics")
-        files.write_record(self._spark, f"{path}/vocabulary.json", {"terms": self.terms})
+        files.write_record(self._spark, f"{path}/vocabulary.json", {"terms": self.vocabulary.terms})
 
     @cached_property
     def _probabilities(self) -> np.ndarray:
@@ -79,7 +79,7 @@ class TopicModel:
 
     def term_weights(self) -> DataFrame:
         """Each ``term`` with its ``weights``: its probability in every topic, in topic order."""
-        rows = zip(self.terms, self._probabilities.tolist())
+        rows = zip(self.vocabulary.terms, self._probabilities.tolist())
         return small_frame(self._spark, rows, "term string, weights array<double>")
 
     def keywords(self, n: int = KEYWORDS_PER_TOPIC) -> DataFrame:
@@ -87,7 +87,7 @@ class TopicModel:
         rows = []
         for topic, weights in enumerate(self._probabilities.T):
             heaviest = np.argsort(-weights, kind="stable")[:n]
-            words = ", ".join(self.terms[index] for index in heaviest)
+            words = ", ".join(self.vocabulary.terms[index] for index in heaviest)
             rows.append((topic, words, weights[heaviest].tolist()))
         schema = "topic int, topic_keywords string, keyword_weights array<double>"
         return small_frame(self._spark, rows, schema)
@@ -97,13 +97,13 @@ class TopicModel:
 
         A review without a vocabulary term has no mixture, and ``NO_TOPIC`` as its topic.
         """
-        known = F.aggregate(vocabulary.vector_counts(), F.lit(0), lambda total, n: total + n)
-        counted = vocabulary.add_count_vector(reviews, self.terms).withColumn("known_terms", known)
+        known = F.aggregate("term_counts", F.lit(0), lambda total, n: total + n)
+        counted = self.vocabulary.count_vectorize(reviews).withColumn("known_terms", known)
         mixture = F.lit(None).cast("array<double>")
         if self._lda:
             counted = self._lda.transform(counted)
             mixture = F.when(F.col("known_terms") > 0, vector_to_array(F.col("topicDistribution")))
-        mixed = counted.select(*reviews.columns, "known_terms", mixture.alias("topic_mixture"))
+        mixed = counted.select(*reviews.columns, "known_terms", computed_once(mixture).alias("topic_mixture"))
         return mixed.withColumn("dominant_topic", dominant_topic(F.col("topic_mixture")))
 
     def assign(self, reviews: DataFrame) -> DataFrame:
@@ -125,27 +125,21 @@ def attach_keywords(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def fit_topics(reviews: DataFrame, settings: TopicSettings = DEFAULT_SETTINGS) -> TopicModel:
     """Fit a vocabulary and topics. The ``terms`` are read more than once, so pass them stored."""
-    return fit_over_terms(reviews, choose_terms(reviews, settings), settings)
+    vocabulary = Vocabulary.fit(reviews, settings.vocabulary_size, settings.min_reviews_per_term)
+    return fit_over_vocabulary(reviews, vocabulary, settings)
 
 
-def choose_terms(reviews: DataFrame, settings: TopicSettings) -> list[str]:
-    """The vocabulary that the settings give for these reviews."""
-    return vocabulary.vocabulary_terms(
-        vocabulary.fit_vocabulary(reviews, settings.vocabulary_size, settings.min_reviews_per_term)
-    )
-
-
-def fit_over_terms(reviews: DataFrame, terms: list[str], settings: TopicSettings) -> TopicModel:
+def fit_over_vocabulary(reviews: DataFrame, vocabulary: Vocabulary, settings: TopicSettings) -> TopicModel:
     """Fit topics over a given vocabulary."""
     spark = reviews.sparkSession
-    if not terms:
-        return TopicModel(spark, terms, None)
+    if not vocabulary.terms:
+        return TopicModel(spark, vocabulary, None)
     corpus_size = reviews.count()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(corpus_size / _REVIEWS_PER_TASK))
     # Batches are drawn by position, so a fixed layout makes the fit repeatable and lets a lost
     # partition be rebuilt exactly as it was.
     vectors = (
-        vocabulary.add_count_vector(reviews, terms)
+        vocabulary.count_vectorize(reviews)
         .select(F.xxhash64(*REVIEW_KEY).alias("position"), "features")
         .repartition(tasks, "position")
         .sortWithinPartitions("position")
@@ -160,7 +154,7 @@ def fit_over_terms(reviews: DataFrame, terms: list[str], settings: TopicSettings
         # every topic would still be its random start.
         learningOffset=1.0,
     )
-    return TopicModel(spark, terms, lda.fit(vectors))
+    return TopicModel(spark, vocabulary, lda.fit(vectors))
 
 
 def topic_keywords(model: TopicModel, reviews: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ ASIN_LENGTH = 10
 class Admission:
     """Which raw reviews a load lets in.
 
-    ``as_of`` is the load's "now". It is fixed by the caller rather than read from the clock, so
-    that every table of a load, and every rerun, draws the line in the same place. Reviews
-    dated outside the years are dropped as nonsense; those after ``as_of`` are quarantined.
+    Reviews dated outside the years are dropped as nonsense; those after ``as_of`` are
+    quarantined. A batch job fixes ``as_of``, so that all its tables and every rerun draw the line
+    in the same place. A running stream passes ``None`` to use the start of each micro-batch.
     """
 
-    as_of: datetime
+    as_of: datetime | None
     first_year: int = FIRST_YEAR
     last_year: int = LAST_YEAR
 
@@ -35,7 +35,7 @@ class Admission:
         return split_valid(self.check(raw))[0]
 
 
-def review_rules(as_of: datetime) -> dict[str, Column]:
+def review_rules(as_of: datetime | None) -> dict[str, Column]:
     """The standard rules: each reason for rejection, with the condition that triggers it."""
     return {
         # Spark orders NaN above every number, so it is out of range too.
@@ -47,7 +47,7 @@ def review_rules(as_of: datetime) -> dict[str, Column]:
 
 
 def validate_reviews(
-    clean: DataFrame, as_of: datetime, rules: Mapping[str, Column] | None = None
+    clean: DataFrame, as_of: datetime | None, rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Set ``validation_error`` to the last rule that a review breaks, or to null."""
     rules = review_rules(as_of) if rules is None else rules

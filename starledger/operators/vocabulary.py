@@ -1,9 +1,10 @@
 """Counting terms: the vocabulary of a corpus, and each review as counts over it."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.ranking import first_rows
@@ -42,32 +43,30 @@ def fit_vocabulary(
     return numbered.withColumn("term_index", F.col("term_index") - 1)
 
 
-def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
-    """The terms of :func:`fit_vocabulary`, whose size is capped, as a list in index order."""
-    return [term for _, term in sorted(vocabulary.select("term_index", "term").collect())]
+class Vocabulary:
+    """A fixed list of terms, and the counting of reviews' ``terms`` over it."""
 
+    def __init__(self, terms: Sequence[str]):
+        self.terms = list(terms)
+        # MLlib refuses an empty vocabulary. No word is a space, so that one matches nothing.
+        self._vectorizer = CountVectorizerModel.from_vocabulary(self.terms or [" "], "terms", "features")
 
-def add_count_vector(reviews: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Add ``features``: an MLlib sparse vector of how often each of the terms occurs."""
-    # MLlib refuses an empty vocabulary; no token holds a space, so that one matches nothing.
-    model = CountVectorizerModel.from_vocabulary(list(terms) or [" "], "terms", "features")
-    return model.transform(reviews)
+    @classmethod
+    def fit(
+        cls, reviews: DataFrame, size: int = VOCABULARY_SIZE, min_reviews: int = MIN_REVIEWS_PER_TERM
+    ) -> Self:
+        """The at most ``size`` terms of :func:`fit_vocabulary`."""
+        numbered = fit_vocabulary(reviews, size, min_reviews).select("term_index", "term")
+        return cls([term for _, term in sorted(numbered.collect())])
 
+    def count_vectorize(self, reviews: DataFrame) -> DataFrame:
+        """Add each review's counts, as an MLlib vector and as plain arrays.
 
-def vector_indices() -> Column:
-    """The ascending term indices in ``features``."""
-    return F.unwrap_udt("features")["indices"]
-
-
-def vector_counts() -> Column:
-    """The counts that go with :func:`vector_indices`."""
-    return F.unwrap_udt("features")["values"].cast("array<int>")
-
-
-def count_vectorize(reviews: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Add the count vector as the plain arrays ``term_indices`` and ``term_counts``."""
-    arrays = {"term_indices": vector_indices(), "term_counts": vector_counts()}
-    return add_count_vector(reviews, terms).withColumns(arrays).drop("features")
+        The vector is ``features``; the arrays are ``term_indices``, ascending, and ``term_counts``.
+        """
+        vector = F.unwrap_udt("features")
+        arrays = {"term_indices": vector["indices"], "term_counts": vector["values"].cast("array<int>")}
+        return self._vectorizer.transform(reviews).withColumns(arrays)
 
 
 def frequent_terms(reviews: DataFrame, min_share: float = 0.0015) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.audits import stack
@@ -29,7 +29,7 @@ MONTHLY_CHAIN = (tables.SILVER, tables.BASE, tables.PRODUCT_MONTHLY, tables.MONT
 
 
 class BuildError(RuntimeError):
-    """The stored tables do not reconcile, or one of them could not be exported."""
+    """A job cannot go on: for one, the stored tables do not reconcile or could not be exported."""
 
 
 def rebuild_warehouse(
@@ -58,13 +58,12 @@ def rebuild_warehouse(
     warehouse.create_zones()
     run_stages(warehouse, stages, repr((review_files, product_files, admission, text_settings)), resume)
 
-    _require_none(curated_zone.reconcile_warehouse(warehouse).where(~F.col("passed")))
+    require_all(curated_zone.reconcile_warehouse(warehouse), F.col("passed"))
     has_sample = warehouse.is_registered(tables.ENRICHED) or _holds_rows(warehouse, tables.ENRICHED)
     stored = CORE_TABLES + (SAMPLE_TABLES if has_sample else ())
     if database:
         serving = [table for table in export.SERVING_TABLES if table in stored]
-        outcomes = export.export_tables(warehouse, database, serving)
-        _require_none(outcomes.where(F.col("status") != "ok"))
+        require_all(export.export_tables(warehouse, database, serving), F.col("status") == "ok")
     return inventory(warehouse, stored)
 
 
@@ -108,6 +107,14 @@ def inventory(warehouse: Warehouse, of: Sequence[Table]) -> DataFrame:
     )
 
 
+def require_all(report: DataFrame, passed: Column) -> DataFrame:
+    """Run a report of a few rows and return it, or raise with the rows that did not pass."""
+    finished = small_frame(report.sparkSession, report.collect(), report.schema)
+    if failures := finished.where(~passed).collect():
+        raise BuildError("failed: " + "; ".join(str(row.asDict()) for row in failures))
+    return finished
+
+
 def _enrich(warehouse: Warehouse, enrichment: Enrichment | None) -> None:
     for table in SAMPLE_TABLES:
         warehouse.retire(table)
@@ -123,8 +130,3 @@ def _enrich(warehouse: Warehouse, enrichment: Enrichment | None) -> None:
 
 def _holds_rows(warehouse: Warehouse, table: Table) -> bool:
     return warehouse.has(table) and not warehouse.read_files(table).isEmpty()
-
-
-def _require_none(failures: DataFrame) -> None:
-    if rows := failures.collect():
-        raise BuildError("; ".join(str(row.asDict()) for row in rows))

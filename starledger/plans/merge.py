@@ -4,21 +4,19 @@ A merge rewrites only the months that gain or lose a review. It can be repeated,
 can come in any order, because the winner of a review never depends on which version came first.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger import schemas
-from starledger.operators.audits import stack
 from starledger.operators.silver import VERSIONED_COLUMNS, newest_versions, winning_versions
-from starledger.operators.summaries import product_monthly
-from starledger.operators.validation import Admission, split_valid, validate_reviews
+from starledger.operators.validation import Admission, split_valid
 from starledger.schemas import MONTH, REVIEW_KEY
-from starledger.session import run_concurrently, small_frame
+from starledger.session import run_concurrently
 from starledger.sources import tables
 from starledger.sources.parquet import Partition, in_partitions, partitions_of
-from starledger.sources.rewrite import Rewrite, rewriting
+from starledger.sources.rewrite import Rewrite, finish_interrupted_rewrite, rewriting
 from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
 
@@ -31,43 +29,54 @@ class MergedMonths:
     rows: DataFrame
 
 
-def upsert_silver(warehouse: Warehouse, raw: DataFrame, delivery: str, admission: Admission) -> None:
-    """Validate a delivery, quarantine its rejects under its name, and merge the rest."""
-    valid, rejected = split_valid(admission.check(raw))
+Downstream = Callable[[Rewrite, MergedMonths], None]
+
+
+def upsert_silver(
+    warehouse: Warehouse, checked: DataFrame, delivery: str, downstream: Downstream | None = None
+) -> None:
+    """Merge a delivery's valid reviews into silver, and quarantine the others under its name.
+
+    ``checked`` comes from :meth:`Admission.check`. ``downstream`` may stage tables that depend on
+    silver, which are then published together with it.
+    """
+    valid, rejected = split_valid(checked)
 
     def merge() -> None:
         with rewriting(warehouse) as rewrite:
-            stage_merge(warehouse, rewrite, valid)
+            merged = stage_merge(rewrite, valid)
+            if merged and downstream:
+                downstream(rewrite, merged)
+
+    def quarantine() -> None:
+        named = rejected.withColumn("delivery", F.lit(delivery))
+        warehouse.store(tables.DELIVERY_QUARANTINE, named, "dynamic")
 
     warehouse.create_if_missing(tables.SILVER)
-    run_concurrently(warehouse.spark, merge, lambda: quarantine_delivery(warehouse, rejected, delivery))
+    finish_interrupted_rewrite(warehouse)
+    run_concurrently(warehouse.spark, merge, quarantine)
 
 
 def upsert_feed(warehouse: Warehouse, feed: DataFrame, admission: Admission) -> None:
     """Apply a feed one ``batch_no`` at a time, in ascending order."""
+    checked = admission.check(feed)
     for (number,) in sorted(partitions_of(feed, ["batch_no"])):
-        upsert_silver(warehouse, feed.where(F.col("batch_no") == number), f"batch-{number}", admission)
+        upsert_silver(warehouse, checked.where(F.col("batch_no") == number), f"batch-{number}")
 
 
-def quarantine_delivery(warehouse: Warehouse, rejected: DataFrame, delivery: str) -> None:
-    """Store a delivery's rejects. Doing so again replaces them instead of adding to them."""
-    named = rejected.withColumn("delivery", F.lit(delivery))
-    warehouse.store(tables.DELIVERY_QUARANTINE, named, "dynamic")
-
-
-def stage_merge(warehouse: Warehouse, rewrite: Rewrite, valid: DataFrame) -> MergedMonths | None:
+def stage_merge(rewrite: Rewrite, valid: DataFrame) -> MergedMonths | None:
     """Stage the silver months that the valid reviews change; ``None`` if they change nothing.
 
     Of the whole table only the two key columns are read, to find the months that hold earlier
     versions. Full rows are read from just those months and the ones that receive reviews.
     """
     key = list(REVIEW_KEY)
-    stored = warehouse.read_files(tables.SILVER)
+    stored = rewrite.read(tables.SILVER)
     with materialized(newest_versions(valid), "incoming") as incoming:
         rival_months = partitions_of(stored.join(incoming, key, "left_semi"), MONTH)
         winners = winning_versions(stored.where(in_partitions(MONTH, rival_months)), incoming)
-        left_month = F.struct(*(F.coalesce(f"replaced.{name}", name).alias(name) for name in MONTH))
-        touched = F.array(F.struct(*MONTH), left_month).alias("touched")
+        old_month = F.struct(*(F.coalesce(f"replaced.{name}", name).alias(name) for name in MONTH))
+        touched = F.array(F.struct(*MONTH), old_month).alias("touched")
         with materialized(winners.select(*VERSIONED_COLUMNS, touched), "changes") as changes:
             months = partitions_of(changes.select(F.inline("touched")), MONTH)
             if not months:
@@ -75,48 +84,3 @@ def stage_merge(warehouse: Warehouse, rewrite: Rewrite, valid: DataFrame) -> Mer
             unchanged = stored.where(in_partitions(MONTH, months)).join(changes, key, "left_anti")
             merged = unchanged.unionByName(changes.drop("touched"))
             return MergedMonths(months, rewrite.replace_partitions(tables.SILVER, months, merged))
-
-
-def refresh_product_monthly(warehouse: Warehouse, valid: DataFrame) -> None:
-    """Merge valid reviews into silver and bring the monthly product summary along with it."""
-    with rewriting(warehouse) as rewrite:
-        if merged := stage_merge(warehouse, rewrite, valid):
-            stage_product_monthly(warehouse, rewrite, merged)
-
-
-def stage_product_monthly(warehouse: Warehouse, rewrite: Rewrite, merged: MergedMonths) -> DataFrame:
-    """Stage the summary's affected years, and return their rows.
-
-    The changed months are aggregated anew rather than patched with differences, so rounding
-    errors cannot build up and the result equals a full rebuild.
-    """
-    years = {(year,) for year, _ in merged.months}
-    unchanged = warehouse.read_files(tables.PRODUCT_MONTHLY).where(
-        in_partitions(["year"], years) & ~in_partitions(MONTH, merged.months)
-    )
-    rows = unchanged.unionByName(product_monthly(merged.rows))
-    return rewrite.replace_partitions(tables.PRODUCT_MONTHLY, years, rows)
-
-
-def replay_quarantine(warehouse: Warehouse, admission: Admission) -> DataFrame:
-    """Validate all quarantined reviews again, and move those that now pass into silver.
-
-    The others stay, with the reason that now applies. Returns the ``released_rows`` per month.
-    """
-    with rewriting(warehouse) as rewrite:
-        released = [warehouse.no_rows(tables.QUARANTINE).select(*schemas.CLEAN)]
-        for table in filter(warehouse.has, (tables.QUARANTINE, tables.DELIVERY_QUARANTINE)):
-            held = warehouse.read_files(table).withColumn("was", F.struct(*table.partition_by))
-            checked = validate_reviews(held.withColumn("reason", F.col("validation_error")), admission.as_of)
-            passing, failing = split_valid(checked)
-            # A row whose reason changes leaves one partition and may enter another.
-            moved = checked.where(~F.col("reason").eqNullSafe(F.col("validation_error")))
-            entered = F.when(F.col("validation_error").isNotNull(), F.struct(*table.partition_by))
-            touched = F.inline(F.array("was", F.coalesce(entered, "was")))
-            if partitions := partitions_of(moved.select(touched), table.partition_by):
-                staying = failing.where(in_partitions(table.partition_by, partitions))
-                rewrite.replace_partitions(table, partitions, staying)
-                released.append(passing.select(*schemas.CLEAN))
-        counts = stack(released).groupBy(*MONTH).count().collect()
-        stage_merge(warehouse, rewrite, stack(released))
-    return small_frame(warehouse.spark, counts, "year int, month int, released_rows bigint")

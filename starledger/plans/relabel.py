@@ -1,12 +1,11 @@
-"""Applying a newer crawl of the catalog to the stored labels and the base table."""
+"""Applying a newer crawl of the catalog to every stored table that shows product labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger import schemas
-from starledger.operators.joins import lookup_join
-from starledger.operators.products import merge_labels, prepare_metadata
-from starledger.schemas import MONTH
+from starledger.operators.products import merge_labels, prepare_metadata, relabel
+from starledger.schemas import MONTH, REVIEW_KEY
 from starledger.sources import tables
 from starledger.sources.parquet import in_partitions, partitions_of
 from starledger.sources.rewrite import rewriting
@@ -17,25 +16,26 @@ from starledger.sources.warehouse import Warehouse
 def refresh_metadata(warehouse: Warehouse, crawl: DataFrame) -> DataFrame:
     """Upsert the crawled products' labels, and rewrite the base months that they affect.
 
-    Returns every parent with its labels, the ``action`` taken and its ``reviews_relabelled``.
-    A crawl that changes nothing writes nothing.
+    The lifetime summaries follow, if they are stored. The enriched sample is a snapshot and stays
+    as it is. Returns every parent with its labels, the ``action`` taken and its
+    ``reviews_relabelled``. A crawl that changes nothing writes nothing.
     """
     with rewriting(warehouse) as rewrite:
-        stored_labels = warehouse.read_files(tables.PRODUCT_LABELS)
-        labels = materialize(merge_labels(stored_labels, prepare_metadata(crawl)), "labels")
+        merged = merge_labels(rewrite.read(tables.PRODUCT_LABELS), prepare_metadata(crawl))
+        labels = materialize(merged, "labels")
         if not labels.where(F.col("action") != "unchanged").isEmpty():
             rewrite.replace_table(tables.PRODUCT_LABELS, labels)
 
-        base = warehouse.read_files(tables.BASE)
-        changed = labels.where("relabels").select("parent_asin", F.struct(*schemas.LABELS).alias("new"))
-        affected = materialize(
-            base.groupBy("parent_asin", *MONTH).count().join(changed, "parent_asin", "left_semi"),
-            "relabelled",
-        )
+        base = rewrite.read(tables.BASE)
+        changed = labels.where("relabels").select(*schemas.PRODUCT_LABELS)
+        parent_months = base.groupBy("parent_asin", *MONTH).count()
+        affected = materialize(parent_months.join(changed, "parent_asin", "left_semi"), "relabelled")
         if months := partitions_of(affected, MONTH):
-            relabelled = lookup_join(base.where(in_partitions(MONTH, months)), changed, "parent_asin")
-            new_labels = {name: F.coalesce(f"new.{name}", name) for name in schemas.LABELS}
-            rewrite.replace_partitions(tables.BASE, months, relabelled.withColumns(new_labels))
+            relabelled = relabel(base.where(in_partitions(MONTH, months)), changed, REVIEW_KEY)
+            rewrite.replace_partitions(tables.BASE, months, relabelled)
+            for table in filter(warehouse.has, (tables.PARENT_SUMMARY, tables.PRODUCT_SUMMARY)):
+                key = [name for name in ("parent_asin", "asin") if name in table.schema]
+                rewrite.replace_table(table, relabel(rewrite.read(table), changed, key))
 
     counts = affected.groupBy("parent_asin").agg(F.sum("count").alias("reviews_relabelled"))
     return labels.drop("relabels").join(counts, "parent_asin", "left").fillna({"reviews_relabelled": 0})

@@ -5,15 +5,16 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.operators.products import base_reviews, prepare_metadata
 from starledger.operators.sentiment import LinearSentiment, WordEncoder
 from starledger.operators.silver import VERSIONED_COLUMNS, silver_reviews
-from starledger.operators.terms import TEXT, Lexicon, review_terms
+from starledger.operators.terms import Lexicon, review_terms
 from starledger.operators.validation import Admission
 from starledger.plans.enrichment import Enrichment
-from starledger.schemas import REVIEW_KEY
+from starledger.schemas import REVIEW_KEY, TEXT
 from starledger.sources.scratch import materialize, scratch_folder
 from starledger.sources.warehouse import Warehouse
 
@@ -65,8 +66,9 @@ class Dataset:
         return prepare_metadata(self.table("raw_products"))
 
     def base(self) -> DataFrame:
-        """The base layer."""
-        return base_reviews(self.silver(), self.labels())
+        """The base layer. Best sellers are spotted in the dump, so silver is computed only once."""
+        parents = self.table("raw_reviews").select(F.trim("parent_asin").alias("parent_asin"))
+        return base_reviews(self.silver(), self.labels(), keys_like=parents)
 
     def texts(self, *others: str, source: str = "raw_reviews") -> DataFrame:
         """The key and text of each silver review, and any other columns named."""

@@ -4,7 +4,7 @@ The recording lands in two parts, and the job is stopped after the first, so eac
 shows that the job resumes without losing or doubling rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from starledger.sources import tables
 from starledger.sources.scratch import scratch_folder
 from starledger.streaming.category_daily import start_category_daily
 from starledger.streaming.ingest import start_ingest
-from starledger.streaming.micro_batches import read_feed_stream, read_review_stream
+from starledger.streaming.micro_batches import await_all, read_feed_stream, read_review_stream
 from starledger.streaming.monthly_stats import start_monthly_stats
 from starledger.streaming.sentiment import start_sentiment
 from starledger.streaming.silver import start_silver
@@ -28,7 +28,7 @@ def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, landing = scratch_warehouse(spark), scratch_folder(spark, "landing")
     for part in _halves(Dataset(spark, folder).table("review_lines"), "line_id"):
         part.select("json_line").write.mode("append").text(landing)
-        _await(start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION))
+        await_all(start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION))
     rows = warehouse.read_files(tables.INGESTED_REVIEWS).unionByName(
         warehouse.read_files(tables.INGESTED_REJECTS), allowMissingColumns=True
     )
@@ -70,18 +70,9 @@ def _replay_feed(data: Dataset, start_job: Callable[[DataFrame], StreamingQuery]
     landing = scratch_folder(data.spark, "landing")
     for part in _halves(data.table("review_feed"), "batch_no"):
         part.write.mode("append").parquet(landing)
-        _await([start_job(read_feed_stream(data.spark, landing))])
+        await_all([start_job(read_feed_stream(data.spark, landing))])
 
 
 def _halves(recording: DataFrame, position: str) -> tuple[DataFrame, DataFrame]:
     early = F.col(position) <= recording.agg(F.avg(position)).first()[0]
     return recording.where(early), recording.where(~early)
-
-
-def _await(jobs: Sequence[StreamingQuery]) -> None:
-    try:
-        for job in jobs:
-            job.awaitTermination()
-    finally:
-        for job in jobs:
-            job.stop()

@@ -1,6 +1,5 @@
 """Queries that load a warehouse and then keep it current with later data."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import total
 from starledger.operators import silver
 from starledger.operators.audits import stack_labelled
-from starledger.operators.summaries import rows_and_votes
-from starledger.plans import compaction, curated_zone, merge, processed_zone, relabel
+from starledger.operators.summaries import product_monthly, rows_and_votes
+from starledger.plans import compaction, curated_zone, merge, processed_zone, refresh, relabel, replay
 from starledger.queries.dataset import ADMISSION, Dataset, scratch_warehouse
 from starledger.schemas import MONTH
 from starledger.session import run_concurrently
@@ -37,13 +36,23 @@ def silver_changes(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_product_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole feed, and return the monthly product summary refreshed along with it."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    stored = warehouse.store(tables.SILVER, data.silver())
-    _, summarize = curated_zone.DERIVATIONS[tables.PRODUCT_MONTHLY]
-    warehouse.store(tables.PRODUCT_MONTHLY, summarize(stored))
-    merge.refresh_product_monthly(warehouse, ADMISSION.valid(data.table("review_feed")))
+    warehouse.store(tables.PRODUCT_MONTHLY, product_monthly(warehouse.store(tables.SILVER, data.silver())))
+    feed = ADMISSION.check(data.table("review_feed"))
+    merge.upsert_silver(warehouse, feed, "feed", downstream=refresh.refresh_product_monthly)
     return warehouse.read(tables.PRODUCT_MONTHLY)
 
 
+def refresh_curated_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole feed, carry it on to base and all four summaries, and return control totals."""
+    data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
+    warehouse.store(tables.SILVER, data.silver())
+    curated_zone.store_base(warehouse, data.table("raw_products"))
+    curated_zone.store_summaries(warehouse)
+    feed = ADMISSION.check(data.table("review_feed"))
+    merge.upsert_silver(warehouse, feed, "feed", downstream=refresh.refresh_curated_zone)
+    return curated_zone.control_totals(warehouse, (tables.BASE, *tables.SUMMARIES))
+
+
 def refresh_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the product JSON lines as a newer crawl, and report what happened to each parent."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
@@ -87,7 +96,7 @@ def replay_quarantine(
     """Replay the quarantine at a later date; count released, silver and still rejected rows."""
     warehouse = scratch_warehouse(spark)
     processed_zone.store_reviews(warehouse, Dataset(spark, folder).table("raw_reviews"), ADMISSION)
-    counts = merge.replay_quarantine(warehouse, replace(ADMISSION, as_of=as_of))
+    counts = replay.replay_quarantine(warehouse, as_of)
     for table, name in ((tables.SILVER, "silver_rows"), (tables.QUARANTINE, "quarantined_rows")):
         rows = warehouse.read(table).select(*MONTH, F.lit(1).alias(name))
         counts = counts.unionByName(rows, allowMissingColumns=True)

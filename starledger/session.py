@@ -28,7 +28,9 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.shuffle.partitions": "8",
         # A local disk lists a few hundred folders faster than a job can be started to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
+        # Small inputs spend much of their time building and compiling plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("starledger")
     return builder.config(map=defaults | (settings or {})).getOrCreate()

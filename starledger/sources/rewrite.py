@@ -8,16 +8,17 @@ Tables staged in one block therefore end up all changed or all unchanged.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starledger.schemas import Schema
 from starledger.session import run_concurrently
 from starledger.sources import files
 from starledger.sources.parquet import (
     Partition,
+    in_partitions,
     partitions_of,
     scan_parquet,
     sql_literal,
@@ -30,49 +31,69 @@ FILE_NO = "file_no"
 _JOURNAL = "rewrite.json"
 
 
+@dataclass
+class _Step:
+    """One table's entry in the journal. Without ``partitions``, the whole table is replaced."""
+
+    table: Table
+    path: str
+    partitions: list[Partition] | None = None
+    file_count: int | None = None
+    emptied: list[Partition] = field(default_factory=list)
+
+    @property
+    def schema(self) -> Schema:
+        return {**self.table.file_schema, **({FILE_NO: "int"} if self.file_count else {})}
+
+    def staged_rows(self, spark: SparkSession) -> DataFrame:
+        return scan_parquet(spark, self.path, self.schema)
+
+
 class Rewrite:
-    """The changes of one :func:`rewriting` block."""
+    """The changes of one :func:`rewriting` block. Each table can be staged once."""
 
     def __init__(self, warehouse: Warehouse, folder: str):
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._folder = folder
-        self.steps: list[dict[str, Any]] = []
+        self.steps: dict[str, _Step] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it will be after the block, given what has been staged so far."""
+        step = self.steps.get(table.name)
+        if step is None:
+            return self._warehouse.read_files(table)
+        staged = step.staged_rows(self._warehouse.spark).drop(FILE_NO)
+        if step.partitions is None:
+            return staged
+        replaced = in_partitions(table.partition_by, set(step.partitions))
+        return self._warehouse.read_files(table).where(~replaced).unionByName(staged)
 
     def replace_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage new contents for the whole table, and return the staged rows."""
-        return self._stage(table, rows, mode="static", file_count=None)
+        return self._stage(_Step(table, f"{self._folder}/{table.name}"), rows)
 
     def replace_partitions(
-        self,
-        table: Table,
-        partitions: set[Partition],
-        rows: DataFrame,
-        file_count: int | None = None,
+        self, table: Table, partitions: set[Partition], rows: DataFrame, file_count: int | None = None
     ) -> DataFrame:
         """Stage new contents for some partitions, and return the staged rows.
 
         A listed partition without rows is emptied. With ``file_count``, each row goes to the
         file that its ``file_no`` column names, from 0 up to that count.
         """
-        staged = self._stage(table, rows, mode="dynamic", file_count=file_count)
-        self.steps[-1]["emptied"] = list(partitions - partitions_of(staged, table.partition_by))
+        step = _Step(table, f"{self._folder}/{table.name}", list(partitions), file_count)
+        staged = self._stage(step, rows)
+        filled = partitions_of(staged, table.partition_by)
+        if unlisted := filled - partitions:
+            raise ValueError(f"rows would overwrite unlisted partitions of {table.name}: {unlisted}")
+        step.emptied = list(partitions - filled)
         return staged
 
-    def _stage(self, table: Table, rows: DataFrame, mode: str, file_count: int | None) -> DataFrame:
-        path = f"{self._folder}/{table.name}"
-        schema = {**table.file_schema, **({FILE_NO: "int"} if file_count else {})}
-        write_table(rows.select(*schema), path)
-        self.steps.append(
-            {
-                "table": asdict(table),
-                "path": path,
-                "schema": schema,
-                "mode": mode,
-                "file_count": file_count,
-                "emptied": [],
-            }
-        )
-        return scan_parquet(self._spark, path, schema)
+    def _stage(self, step: _Step, rows: DataFrame) -> DataFrame:
+        if step.table.name in self.steps:
+            raise ValueError(f"{step.table.name} is already staged")
+        write_table(rows.select(*step.schema), step.path)
+        self.steps[step.table.name] = step
+        return step.staged_rows(self._warehouse.spark)
 
 
 @contextmanager
@@ -89,33 +110,41 @@ def rewriting(warehouse: Warehouse) -> Iterator[Rewrite]:
     except BaseException:
         folder.remove()
         raise
-    if rewrite.steps:
-        files.write_record(warehouse.spark, warehouse.state_path(_JOURNAL), {"steps": rewrite.steps})
-        _publish(warehouse, rewrite.steps)
+    if steps := list(rewrite.steps.values()):
+        _record(warehouse, steps)
+        _publish(warehouse, steps)
     folder.remove()
 
 
 def finish_interrupted_rewrite(warehouse: Warehouse) -> None:
-    """Publish what an earlier run had staged and recorded when it stopped, if anything."""
-    steps = files.read_record(warehouse.spark, warehouse.state_path(_JOURNAL)).get("steps")
-    if steps:
-        _publish(warehouse, steps)
+    """Publish what an earlier run had staged and recorded when it stopped, if anything.
+
+    That run's staging folder is left where it is; it can be cleared once this has returned.
+    """
+    entries = files.read_record(warehouse.spark, warehouse.state_path(_JOURNAL)).get("steps")
+    if entries:
+        _publish(warehouse, [_Step(**entry | {"table": Table(**entry["table"])}) for entry in entries])
+
+
+def _record(warehouse: Warehouse, pending: list[_Step]) -> None:
+    record = {"steps": [asdict(step) for step in pending]}
+    files.write_record(warehouse.spark, warehouse.state_path(_JOURNAL), record)
 
 
-def _publish(warehouse: Warehouse, steps: list[dict[str, Any]]) -> None:
+def _publish(warehouse: Warehouse, steps: list[_Step]) -> None:
     run_concurrently(warehouse.spark, *(partial(_publish_step, warehouse, step) for step in steps))
-    files.write_record(warehouse.spark, warehouse.state_path(_JOURNAL), {})
-
-
-def _publish_step(warehouse: Warehouse, step: dict[str, Any]) -> None:
-    table = Table(**step["table"])
-    rows = scan_parquet(warehouse.spark, step["path"], step["schema"])
-    if step["file_count"]:
-        rows = rows.repartitionById(step["file_count"], FILE_NO)
-    warehouse.write(table, rows, step["mode"], rebalance=not step["file_count"])
-    warehouse.register(table)
-    for partition in step["emptied"]:
-        _empty_partition(warehouse, table, partition)
+    _record(warehouse, [])
+
+
+def _publish_step(warehouse: Warehouse, step: _Step) -> None:
+    rows = step.staged_rows(warehouse.spark)
+    if step.file_count:
+        rows = rows.repartitionById(step.file_count, FILE_NO)
+    mode = "static" if step.partitions is None else "dynamic"
+    warehouse.write(step.table, rows, mode, rebalance=not step.file_count)
+    warehouse.register(step.table)
+    for partition in step.emptied:
+        _empty_partition(warehouse, step.table, partition)
 
 
 def _empty_partition(warehouse: Warehouse, table: Table, partition: Partition) -> None:

@@ -59,6 +59,17 @@ def for_each_batch(
     return start(stream.writeStream.outputMode("update").foreachBatch(apply), warehouse, job, interval)
 
 
+def await_all(jobs: Sequence[StreamingQuery]) -> None:
+    """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(jobs)
+        while running:
+            running = [job for job in running if not job.awaitTermination(timeout=1)]
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def add_to_totals(folder: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """Add a batch's changes to running sums per key, and return the sums.
 

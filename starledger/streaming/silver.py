@@ -19,7 +19,7 @@ def start_silver(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_silver(warehouse, batch, f"stream-{batch_id}", admission)
+        upsert_silver(warehouse, batch, f"stream-{batch_id}")
 
     warehouse.create_if_missing(tables.SILVER)
-    return for_each_batch(feed, merge, warehouse, tables.SILVER.name, interval)
+    return for_each_batch(admission.check(feed), merge, warehouse, tables.SILVER.name, interval)

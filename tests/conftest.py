@@ -35,6 +35,11 @@ def folder(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_folder(data_root: Path) -> str:
+    return str(data_root / "sf0.001")
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex[:8]}_")
@@ -45,3 +50,9 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every lookup table count as too large to broadcast."""
     with settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(params=["broadcast", "join"])
+def each_lookup_method(request: pytest.FixtureRequest) -> None:
+    if request.param == "join":
+        request.getfixturevalue("no_broadcasts")

@@ -1,20 +1,30 @@
 """Building small inputs and comparing results. All reviews and products here are made up."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.functions.calendar import epoch_millis
+from starledger.operators.products import base_reviews, prepare_metadata
+from starledger.operators.silver import silver_reviews
 from starledger.queries import plain_sql
-from starledger.queries.dataset import INPUT_TABLES
+from starledger.queries.dataset import ADMISSION, INPUT_TABLES
 from starledger.session import small_frame
+from starledger.sources.tables import Table
+from starledger.sources.warehouse import Warehouse
 
 
 def millis(moment: str) -> int:
@@ -59,6 +69,22 @@ def products(spark: SparkSession, *records: dict) -> DataFrame:
     return frame(spark, schemas.PRODUCT, records)
 
 
+def write_lines(path: Path, *records: dict | str) -> str:
+    """Write records, or lines given as text, to a file in a folder of its own; return the folder."""
+    path.mkdir(parents=True, exist_ok=True)
+    lines = [record if isinstance(record, str) else json.dumps(record) for record in records]
+    (path / f"{uuid4().hex}.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(path)
+
+
+def silver(spark: SparkSession, *records: dict) -> DataFrame:
+    return silver_reviews(reviews(spark, *records), ADMISSION)
+
+
+def base(spark: SparkSession, *records: dict) -> DataFrame:
+    return base_reviews(silver(spark, *records), prepare_metadata(products(spark, product())))
+
+
 def texts(spark: SparkSession, *bodies: str) -> DataFrame:
     """Reviews that have only a key and a text. Their user ids sort in the order given."""
     rows = [(f"user{number:05}", "VARIANT001", body) for number, body in enumerate(bodies)]
@@ -106,6 +132,30 @@ def data_files(folder: str) -> set[str]:
     return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
 
 
+class Crash(Exception):
+    """Stands in for the application dying."""
+
+
+@contextmanager
+def crash_while_writing(table: Table) -> Iterator[None]:
+    """Let the first write of the table lose all rows that it replaces, and then crash."""
+    write = Warehouse.write
+
+    def lose_rows(warehouse: Warehouse, written: Table, rows: DataFrame, *args, **kwargs) -> None:
+        if written.name != table.name:
+            return write(warehouse, written, rows, *args, **kwargs)
+        blanks = {
+            name: F.lit(None).cast(sql_type)
+            for name, sql_type in table.file_schema.items()
+            if name not in table.partition_by
+        }
+        write(warehouse, written, rows.withColumns(blanks).distinct(), *args, **kwargs)
+        raise Crash
+
+    with patch.object(Warehouse, "write", lose_rows), pytest.raises((Crash, StreamingQueryException)):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,31 +1,28 @@
 """Every query that has plain SQL returns the same rows as that SQL."""
 
-import inspect
-
 import pytest
 
-from starledger.queries import (
-    curated,
-    loading,
-    plain_sql,
-    quality,
-    reports,
-    samples,
-    sentiment,
-    streams,
-    text,
-    upkeep,
-)
-from tests.support import assert_same_rows, sql_result
+from starledger.queries import plain_sql
+from starledger.queries.index import all_queries
+from tests.support import assert_same_rows, settings, sql_result
 
-QUERIES = {
-    name: function
-    for module in (loading, curated, upkeep, quality, reports, samples, text, sentiment, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and name in plain_sql.names()
-}
+QUERIES = {name: query for name, query in all_queries().items() if name in plain_sql.names()}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, folder, name):
     assert_same_rows(QUERIES[name](spark, folder), sql_result(folder, name))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "name", ["purposeful_sample", "review_terms", "label_sentiment", "product_families", "stream_sentiment"]
+)
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, small_folder, name):
+    assert_same_rows(QUERIES[name](spark, small_folder), sql_result(small_folder, name))
+
+
+@pytest.mark.parametrize("name", ["clean_reviews", "validation_rule_rates", "export_product_summary"])
+def test_result_is_the_same_in_another_time_zone(spark, small_folder, name):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        assert_same_rows(QUERIES[name](spark, small_folder), sql_result(small_folder, name))

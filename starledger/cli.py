@@ -192,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_admission_options(sub, required=True)
 
     command(_relabel).add_argument("--products", required=True, help="product JSON lines")
-    command(_replay).add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the later date")
+    command(_replay).add_argument("--as-of", type=datetime.fromisoformat, required=True, help="a later date")
     command(_compact).add_argument("table", choices=_COMPACTABLE)
     command(_reconcile)
     command(_export)

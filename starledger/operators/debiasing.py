@@ -4,12 +4,19 @@ A rating is modelled as the overall mean plus an offset for the parent and one f
 offsets are fitted in turn, each shrunk towards zero while it rests on few reviews.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import hot_keys, salt_facts, salt_lookup
+from starledger.session import task_count
 from starledger.sources.scratch import cache_stage, materialize, materialized
 
+_PAIR = ("user_id", "parent_asin")
+_PAIRS_PER_TASK = 2_000_000
 _ITERATIONS_PER_CHECKPOINT = 2
 
 
@@ -21,41 +28,49 @@ def debiased_ratings(silver: DataFrame, iterations: int = 10, damping: float = 5
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    rated = silver.where(F.col("parent_asin").isNotNull()).groupBy("user_id", "parent_asin")
-    pair_totals = rated.agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
+    pair_totals = (
+        silver.where(F.col("parent_asin").isNotNull())
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
+    )
+    mean_rating = F.try_divide(F.sum("rating_sum"), F.sum("reviews"))
     with materialized(pair_totals, "rating-pairs") as pairs:
-        mean = pairs.agg(F.try_divide(F.sum("rating_sum"), F.sum("reviews"))).first()[0] or 0.0
-        hot_users, hot_parents = hot_keys(pairs, "user_id"), hot_keys(pairs, "parent_asin")
-
-        def fit(rows: DataFrame, key: str) -> DataFrame:
-            unexplained = F.col("rating_sum") - F.col("reviews") * (mean + F.col("offset"))
-            offset = F.sum(unexplained) / (F.sum("reviews") + damping)
-            return rows.groupBy(key).agg(offset.alias("offset"))
-
-        with (
-            cache_stage(_lay_out(pairs, "user_id", hot_users), "pairs by user") as by_user,
-            cache_stage(_lay_out(pairs, "parent_asin", hot_parents), "pairs by parent") as by_parent,
-        ):
-            parents = fit(by_parent.withColumn("offset", F.lit(0.0)), "parent_asin")
+        pair_count, mean = pairs.agg(F.count("*"), F.coalesce(mean_rating, F.lit(0.0))).first()
+        tasks = task_count(pairs.sparkSession, pair_count, _PAIRS_PER_TASK)
+        expected = mean + F.col("offset")
+        unexplained = F.sum(F.col("rating_sum") - F.col("reviews") * expected)
+        new_offset = (unexplained / (F.sum("reviews") + damping)).alias("offset")
+
+        with _lay_out(pairs, "user_id", tasks) as by_user, _lay_out(pairs, "parent_asin", tasks) as by_parent:
+            parents = pairs.withColumn("offset", F.lit(0.0)).groupBy("parent_asin").agg(new_offset)
             for iteration in range(1, iterations):
                 if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                     parents = materialize(parents, "parent-offsets")
-                users = fit(_attach(by_parent, parents, "parent_asin", hot_parents), "user_id")
-                parents = fit(_attach(by_user, users, "user_id", hot_users), "parent_asin")
+                users = by_parent.join(parents).groupBy("user_id").agg(new_offset)
+                parents = by_user.join(users).groupBy("parent_asin").agg(new_offset)
 
-            plain = by_parent.groupBy("parent_asin").agg(
-                F.sum("reviews").alias("total_reviews"),
-                (F.sum("rating_sum") / F.sum("reviews")).alias("avg_rating"),
+            plain = pairs.groupBy("parent_asin").agg(
+                F.sum("reviews").alias("total_reviews"), mean_rating.alias("avg_rating")
             )
-            adjusted = parents.select("parent_asin", (mean + F.col("offset")).alias("adjusted_rating"))
+            adjusted = parents.select("parent_asin", expected.alias("adjusted_rating"))
             return materialize(plain.join(adjusted, "parent_asin"), "debiased-ratings")
 
 
-def _lay_out(pairs: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = salt_facts(pairs, key, ["user_id", "parent_asin"], hot)
-    return salted.repartition(tasks, key, "salt").sortWithinPartitions(key, "salt")
+@dataclass(frozen=True)
+class _Layout:
+    """The pairs, partitioned and sorted by one salted key, so that a join moves only its other side."""
+
+    pairs: DataFrame
+    key: str
+    hot: DataFrame
+
+    def join(self, offsets: DataFrame) -> DataFrame:
+        return self.pairs.join(salt_lookup(offsets, self.key, self.hot), [self.key, "salt"])
 
 
-def _attach(laid_out: DataFrame, offsets: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    return laid_out.join(salt_lookup(offsets, key, hot), [key, "salt"])
+@contextmanager
+def _lay_out(pairs: DataFrame, key: str, tasks: int) -> Iterator[_Layout]:
+    hot = hot_keys(pairs, key, tasks)
+    arranged = salt_facts(pairs, key, _PAIR, hot).repartition(tasks, key, "salt")
+    with cache_stage(arranged.sortWithinPartitions(key, "salt"), f"pairs by {key}") as cached:
+        yield _Layout(cached, key, hot)

@@ -7,7 +7,7 @@ shuffle, with each hot key spread over as many tasks as its share of the rows ca
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
@@ -19,16 +19,16 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _SLOT_BYTES = 8
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the library sends to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def measured_bytes(df: DataFrame) -> int:
+    """The rows' uncompressed size, from reading them all rather than from an estimate."""
+    row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(_SLOT_BYTES))
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure the rows, uncompressed, and tell whether they are within the broadcast limit."""
-    row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(_SLOT_BYTES))
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= broadcast_limit(df.sparkSession)
+    """Whether the rows are within the size that the library may send to every executor."""
+    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return measured_bytes(df) <= int(limit)
 
 
 def lookup_join(
@@ -51,14 +51,14 @@ def lookup_join(
     return salted_join(facts, lookup, key, how, spread_by, hot)
 
 
-def hot_keys(facts: DataFrame, key: str) -> DataFrame:
+def hot_keys(facts: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """The keys that would overfill a shuffle task, each with the number of ``salts`` it needs.
 
     The rows are thought of as cut into twice as many slices as there are shuffle tasks. A key
     is hot if it fills more than one slice, so there are fewer hot keys than slices.
     """
     spark = facts.sparkSession
-    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = 2 * (tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = facts.groupBy(key).count()
     filled = F.col("count") * slices / counts.agg(F.sum("count")).scalar()
     hot = counts.select(key, filled.alias("filled")).where(F.col("filled") > 1).collect()

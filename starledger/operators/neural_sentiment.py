@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from starledger.schemas import REVIEW_KEY, TEXT
+from starledger.sources import files
 
 # Send the scoring code along with the tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,14 +36,17 @@ _WINDOWS_PER_RUN = 64
 
 
 class NeuralSentiment:
-    """Scores reviews inside Spark tasks. Each executor fetches the model folder once.
+    """Scores reviews inside Spark tasks, loading the model once per Python worker.
 
-    Spark tells added folders apart by their last name, so give each model a name of its own.
+    As with data, a ``file:`` path must be mounted on every executor. From any other file system
+    each executor fetches the folder once; Spark tells those apart by their last name.
     """
 
     def __init__(self, spark: SparkSession, model_folder: str, max_tokens: int = 256):
-        spark.sparkContext.addFile(model_folder, recursive=True)
-        load = partial(_load_scorer, PurePosixPath(model_folder).name, max_tokens)
+        location = files.absolute(spark, model_folder)
+        if not location.startswith("file:"):
+            spark.sparkContext.addFile(location, recursive=True)
+        load = partial(_load_scorer, location, max_tokens)
         self._predict = predict_batch_udf(load, return_type=DoubleType(), batch_size=_TEXTS_PER_CALL)
 
     def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
@@ -50,8 +54,10 @@ class NeuralSentiment:
         return reviews.withColumn("positive_probability", self._predict(F.coalesce(TEXT, F.lit(""))))
 
 
-def _load_scorer(folder_name: str, max_tokens: int) -> Callable[[np.ndarray], np.ndarray]:
-    return _Scorer(Path(SparkFiles.get(folder_name)), max_tokens).positive_probability
+def _load_scorer(location: str, max_tokens: int) -> Callable[[np.ndarray], np.ndarray]:
+    scheme, _, path = location.partition(":")
+    folder = path if scheme == "file" else SparkFiles.get(PurePosixPath(path).name)
+    return _Scorer(Path(folder), max_tokens).positive_probability
 
 
 class _Scorer:

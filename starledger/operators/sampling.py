@@ -113,7 +113,7 @@ def count_in_years(reviews: DataFrame, start: int, end: int) -> DataFrame:
 def sample_size_check(
     reviews: DataFrame, start: int, end: int, target: int = TARGET_ROWS, tolerance: float = 0.25
 ) -> DataFrame:
-    """Judge whether a range of years is close to the target size, too small or too large."""
+    """Tell whether a range of years is close to the target size, too small or too large."""
     count = F.col("record_count")
     verdict = (
         F.when(count < target * (1 - tolerance), "too_small")

@@ -14,6 +14,9 @@ from starledger.operators.terms import join_words, ship
 from starledger.schemas import REVIEW_KEY, TEXT
 
 CONFIDENCE_THRESHOLD = 0.6
+# The ratings that leave no doubt about how a review is meant.
+NEGATIVE_RATINGS = (1, 2)
+POSITIVE_RATINGS = (4, 5)
 
 
 class SentimentModel(Protocol):

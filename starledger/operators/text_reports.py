@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import sentiment_counts, share_of
 from starledger.operators.ranking import top_per_group
-from starledger.operators.sampling import eligible_parents
+from starledger.operators.sampling import eligible_parents, keep_eligible
+from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS
 from starledger.operators.vocabulary import fit_vocabulary
 from starledger.schemas import MONTH
 
@@ -25,6 +26,26 @@ def sentiment_by_rating(labelled: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_accuracy(labelled: DataFrame) -> DataFrame:
+    """One row on how well a model's labels agree with the clearly good or bad ratings.
+
+    ``decided_share`` is the share that is not neutral, and ``accuracy`` counts only those. Most
+    reviews are positive, so each class's recall is given too. ``brier_score`` is the mean squared
+    error of the probability: 0 at best, and 0.25 for a model that always gives even odds.
+    """
+    liked, label = F.col("rating").isin(*POSITIVE_RATINGS), F.col("sentiment_label")
+    decided = label != "neutral"
+    right = (label == F.when(liked, "positive").otherwise("negative")).cast("double")
+    return labelled.where(F.col("rating").isin(*NEGATIVE_RATINGS, *POSITIVE_RATINGS)).agg(
+        F.count("*").alias("review_count"),
+        F.avg(decided.cast("double")).alias("decided_share"),
+        F.avg(F.when(decided, right)).alias("accuracy"),
+        F.avg(F.when(liked, right)).alias("positive_recall"),
+        F.avg(F.when(~liked, right)).alias("negative_recall"),
+        F.avg((F.col("positive_probability") - liked.cast("double")) ** 2).alias("brier_score"),
+    )
+
+
 def parent_sentiment(labelled: DataFrame) -> DataFrame:
     """Sentiment per parent, with the number of reviews whose text contradicts their stars."""
     positive, negative = (F.col("sentiment_label") == label for label in ("positive", "negative"))
@@ -52,17 +73,17 @@ def sentiment_top_terms(labelled: DataFrame, n: int = 20) -> DataFrame:
 def parent_key_terms(reviews: DataFrame, n: int = 7, min_reviews: int = 20) -> DataFrame:
     """The vocabulary terms that best set each well-reviewed parent apart, by TF-IDF.
 
-    Terms are counted per parent before any join, so a best seller has at most one row per term.
-    The ``terms`` are read more than once, so pass them stored.
+    The vocabulary's size is capped, which bounds both its broadcast and a best seller's rows in
+    the ranking. The ``terms`` are read more than once, so pass them stored.
     """
     rarity = F.log((reviews.agg(F.count("*")).scalar() + 1) / (F.col("review_count") + 1))
     rarities = fit_vocabulary(reviews).select("term", rarity.alias("rarity"))
     scored = (
-        reviews.select("parent_asin", F.explode("terms").alias("term"))
-        .groupBy("parent_asin", "term")
-        .agg(F.count("*").alias("occurrences"))
+        keep_eligible(reviews, eligible_parents(reviews, min_reviews))
+        .select("parent_asin", F.explode("terms").alias("term"))
         .join(F.broadcast(rarities), "term")
-        .join(eligible_parents(reviews, min_reviews), "parent_asin", "left_semi")
+        .groupBy("parent_asin", "term", "rarity")
+        .agg(F.count("*").alias("occurrences"))
         .withColumn("score", F.col("occurrences") * F.col("rarity"))
     )
     ranked = top_per_group(scored, ["parent_asin"], [F.desc("score"), "term"], n)

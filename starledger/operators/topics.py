@@ -1,6 +1,5 @@
 """Topics of reviews, by latent Dirichlet allocation with online variational inference."""
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -14,13 +13,14 @@ from pyspark.sql import functions as F
 from starledger.functions.arrays import argmax, computed_once
 from starledger.operators.vocabulary import MIN_REVIEWS_PER_TERM, VOCABULARY_SIZE, Vocabulary
 from starledger.schemas import REVIEW_KEY
-from starledger.session import small_frame
+from starledger.session import small_frame, task_count
 from starledger.sources import files
 
 NO_TOPIC = -1
 NO_KEYWORDS = "N/A"
 KEYWORDS_PER_TOPIC = 7
-_REVIEWS_PER_TASK = 500_000
+# Inference costs by the row, so tasks are sized in rows rather than bytes.
+REVIEWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -135,13 +135,12 @@ def fit_over_vocabulary(reviews: DataFrame, vocabulary: Vocabulary, settings: To
     if not vocabulary.terms:
         return TopicModel(spark, vocabulary, None)
     corpus_size = reviews.count()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(corpus_size / _REVIEWS_PER_TASK))
     # Batches are drawn by position, so a fixed layout makes the fit repeatable and lets a lost
     # partition be rebuilt exactly as it was.
     vectors = (
         vocabulary.count_vectorize(reviews)
         .select(F.xxhash64(*REVIEW_KEY).alias("position"), "features")
-        .repartition(tasks, "position")
+        .repartition(task_count(spark, corpus_size, REVIEWS_PER_TASK), "position")
         .sortWithinPartitions("position")
     )
     lda = LDA(

@@ -10,13 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS
 from starledger.operators.terms import tokenize
 from starledger.schemas import REVIEW_KEY
 from starledger.sources.scratch import materialized
 
-NEGATIVE_RATINGS = (1, 2)
-POSITIVE_RATINGS = (4, 5)
-
 
 class TrainedSentiment:
     """Logistic regression on hashed words and word pairs; the pairs let it learn "not good".

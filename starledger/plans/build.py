@@ -62,6 +62,8 @@ def rebuild_warehouse(
     has_sample = warehouse.is_registered(tables.ENRICHED) or _holds_rows(warehouse, tables.ENRICHED)
     stored = CORE_TABLES + (SAMPLE_TABLES if has_sample else ())
     if database:
+        if not has_sample:
+            export.clear_serving_copy(warehouse, database, tables.ENRICHED)
         serving = [table for table in export.SERVING_TABLES if table in stored]
         require_all(export.export_tables(warehouse, database, serving), F.col("status") == "ok")
     return inventory(warehouse, stored)

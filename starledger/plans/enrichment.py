@@ -8,7 +8,9 @@ from starledger.operators.sampling import DEFAULT_RULE, SampleRule, purposeful_s
 from starledger.operators.sentiment import SentimentModel, score_sentiment
 from starledger.operators.summaries import monthly_sentiment
 from starledger.operators.terms import Lexicon, review_terms
-from starledger.operators.topics import DEFAULT_SETTINGS, TopicSettings, fit_topics
+from starledger.operators.topics import DEFAULT_SETTINGS, REVIEWS_PER_TASK, TopicSettings, fit_topics
+from starledger.schemas import REVIEW_KEY
+from starledger.session import task_count
 from starledger.sources import tables
 from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
@@ -35,7 +37,9 @@ def store_enriched_reviews(warehouse: Warehouse, enrichment: Enrichment) -> Data
     the final write. Sentiment is scored on the way into that write.
     """
     sample = purposeful_sample(warehouse.read(tables.BASE), enrichment.sample)
-    with materialized(review_terms(sample, enrichment.lexicon), "sample") as reviews:
+    # A best seller's month can fill one file, so the sample is mixed evenly before the costly steps.
+    mixed = sample.repartition(task_count(warehouse.spark, sample.count(), REVIEWS_PER_TASK), *REVIEW_KEY)
+    with materialized(review_terms(mixed, enrichment.lexicon), "sample") as reviews:
         model = fit_topics(reviews, enrichment.topics)
         if enrichment.topic_model_path:
             model.save(enrichment.topic_model_path)

@@ -14,7 +14,7 @@ from starledger.sources.warehouse import Warehouse
 def sample_size_check(
     spark: SparkSession, folder: str, start_year: int = 2023, end_year: int = 2023
 ) -> DataFrame:
-    """Count a year range of the stored base table and judge it against the target sample size."""
+    """Count a year range of the stored base table and set it against the target sample size."""
     return sampling.sample_size_check(base_reviews(spark, folder), start_year, end_year)
 
 
@@ -24,6 +24,12 @@ def sample_size_options(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.sample_size_options(reviews)
 
 
+def eligible_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """The parents that qualify for the sample, and how many reviews each brings to it."""
+    candidates = sampling.sample_candidates(Dataset(spark, folder).silver(["parent_asin", "year", "rating"]))
+    return sampling.eligible_parents(candidates, sampling.DEFAULT_RULE.min_reviews)
+
+
 def purposeful_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Recent, clearly positive or negative reviews of well-reviewed parents."""
     candidates = materialize(sampling.sample_candidates(Dataset(spark, folder).base()), "candidates")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import sentiment, text_reports
+from starledger.operators.audits import stack_labelled
 from starledger.operators.neural_sentiment import NeuralSentiment
 from starledger.operators.sentiment import score_sentiment
 from starledger.operators.terms import review_terms
@@ -39,6 +40,18 @@ def train_sentiment(spark: SparkSession, folder: str, first_scored_year: int = 2
     return score_sentiment(reviews.where(is_new), TrainedSentiment.load(path)).drop(TEXT, "year")
 
 
+def compare_sentiment_models(spark: SparkSession, folder: str, first_scored_year: int = 2023) -> DataFrame:
+    """How well the pretrained model and one trained on older ratings predict the newer ratings."""
+    data, is_new = Dataset(spark, folder), F.col("year") >= first_scored_year
+    reviews = materialize(data.texts("rating", "year"), "texts")
+    models = {"pretrained": data.sentiment_model(), "trained": TrainedSentiment.fit(reviews.where(~is_new))}
+    results = {
+        name: text_reports.sentiment_accuracy(score_sentiment(reviews.where(is_new), model))
+        for name, model in models.items()
+    }
+    return stack_labelled("model", results)
+
+
 def sentiment_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment labels against star ratings."""
     data = Dataset(spark, folder)

@@ -1,5 +1,6 @@
 SELECT
-    if(json_type(line, 'rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), line ->> 'rating', NULL)::FLOAT AS rating,
+    if(json_type(line, 'rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), line ->> 'rating', NULL)::FLOAT
+        AS rating,
     line ->> 'title' AS title,
     line ->> 'text' AS text,
     if(json_type(line, 'images') = 'ARRAY', line ->> '$.images[*]', NULL) AS images,

@@ -5,7 +5,9 @@ SELECT
     avg(rating) AS avg_rating,
     count(*) FILTER (epoch_us(first_arrival) > epoch_us(review_time + INTERVAL 24 HOUR)) AS late_submissions
 FROM (
-    SELECT user_id, asin, parent_asin, timestamp, rating, review_time, date_str, min(arrived_at) AS first_arrival
+    SELECT
+        user_id, asin, parent_asin, timestamp, rating, review_time, date_str,
+        min(arrived_at) AS first_arrival
     FROM valid_feed
     GROUP BY ALL
 )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.operators.summaries import rows_and_votes
 from starledger.queries.dataset import ADMISSION, Dataset, scratch_warehouse
 from starledger.schemas import MONTH
+from starledger.session import preferred_setting
 from starledger.sources import tables
 from starledger.sources.scratch import scratch_folder
 from starledger.streaming.category_daily import start_category_daily
@@ -54,7 +55,9 @@ def stream_category_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily submissions, ratings and late deliveries per main category, from the feed."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     warehouse.store(tables.PRODUCT_LABELS, data.labels())
-    _replay_feed(data, lambda feed: start_category_daily(warehouse, feed, ADMISSION))
+    # Each shuffle partition opens a state store, and a short replay needs no more than one per core.
+    with preferred_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        _replay_feed(data, lambda feed: start_category_daily(warehouse, feed, ADMISSION))
     return warehouse.read(tables.FEED_CATEGORY_DAILY)
 
 

@@ -1,5 +1,6 @@
 """Creating a Spark session, and small helpers for running work on one."""
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to keep all cores busy and to give none more than ``rows_per_task``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 @contextmanager
 def preferred_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Use a SQL setting for the length of a block, unless the caller has chosen their own.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import schemas
-from starledger.functions.arrays import computed_once
 from starledger.functions.json import parse_object
 
 LINES_PER_LANDED_FILE = 2_000_000
@@ -17,11 +16,8 @@ def parse_lines(lines: DataFrame, schema: schemas.Schema, column: str = "value")
     null, unknown members are ignored, and a non-string in a string's place becomes JSON text.
     """
     record = parse_object(F.col(column), f"struct<{schemas.ddl(schema)}>")
-    return (
-        lines.where(F.col(column).rlike(r"\S"))
-        .select(computed_once(record).alias("record"))
-        .select("record.*")
-    )
+    # A generator keeps later filters from being pushed below it, where each would parse again.
+    return lines.where(F.col(column).rlike(r"\S")).select(F.inline(F.array(record)))
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

@@ -73,16 +73,30 @@ class Warehouse:
             write_table(rows, path)
 
     def register(self, table: Table) -> None:
-        """Point the catalog at the table's files as they are now."""
+        """Create the table's catalog entry anew, over its files as they are now."""
         self.create_zones((table.zone,))
         catalog.register_table(
             self.spark, self.name(table), self.path(table), table.schema, table.partition_by
         )
 
-    def store(self, table: Table, rows: DataFrame, mode: WriteMode = "static") -> DataFrame:
+    def refresh(self, table: Table) -> None:
+        """Tell the catalog of new files and partitions, without the table ever leaving it."""
+        if not self.is_registered(table):
+            self.register(table)
+        elif table.partition_by:
+            self.spark.catalog.recoverPartitions(self.name(table))
+        else:
+            self.spark.catalog.refreshTable(self.name(table))
+
+    def store(
+        self, table: Table, rows: DataFrame, mode: WriteMode = "static", rebalance: bool = True
+    ) -> DataFrame:
         """Write and register the table, and return it as stored."""
-        self.write(table, rows, mode)
-        self.register(table)
+        self.write(table, rows, mode, rebalance)
+        if mode == "static":
+            self.register(table)
+        else:
+            self.refresh(table)
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:

@@ -42,7 +42,8 @@ def start_category_daily(
             measures = labelled.select(*_GROUP, "submissions", "rating_sum", "late_submissions")
             folder = stream_state(warehouse, _TABLE.name, "totals")
             totals = add_to_totals(folder, measures, _GROUP, batch_id)
-        warehouse.store(_TABLE, totals.withColumn("avg_rating", F.try_divide("rating_sum", "submissions")))
+        warehouse.write(_TABLE, totals.withColumn("avg_rating", F.try_divide("rating_sum", "submissions")))
+        warehouse.refresh(_TABLE)
 
     warehouse.create_if_missing(_TABLE)
     with preferred_setting(feed.sparkSession, *_STATE_ON_DISK):

@@ -30,7 +30,8 @@ def start_monthly_stats(
         folder = stream_state(warehouse, _TABLE.name, "totals")
         totals = add_to_totals(folder, _signed_measures(winners), MONTH, batch_id)
         mean = F.col("rating_sum") / F.col("total_reviews")
-        warehouse.store(_TABLE, totals.where(F.col("total_reviews") > 0).withColumn("avg_rating", mean))
+        warehouse.write(_TABLE, totals.where(F.col("total_reviews") > 0).withColumn("avg_rating", mean))
+        warehouse.refresh(_TABLE)
 
     warehouse.create_if_missing(_TABLE)
     return for_each_batch(admission.valid(feed), update, warehouse, _TABLE.name, interval)

@@ -42,12 +42,13 @@ def test_a_rebuild_stores_and_exports_everything_and_leaves_nothing_behind(
     earlier_files = data_files(warehouse.root)
 
     too_few_to_sample = write_lines(tmp_path / "second", review(at="2020-01-01"))
-    stored = build.rebuild_warehouse(warehouse, too_few_to_sample, catalog, ADMISSION, enrichment)
+    stored = build.rebuild_warehouse(warehouse, too_few_to_sample, catalog, ADMISSION, enrichment, database)
     assert dict(rows_of(stored, "table_name", "row_count")) == {
         table.name: int(table is not tables.QUARANTINE) for table in build.CORE_TABLES
     }
     assert not data_files(warehouse.root) & earlier_files
     assert not warehouse.is_registered(tables.ENRICHED)
+    assert jdbc.count_jdbc(spark, database, "enriched_reviews_pg") == 0
     assert spark.table(view_name(warehouse, "user_dim")).count() == 1
 
 
@@ -69,7 +70,8 @@ def test_a_rebuild_that_does_not_reconcile_fails(warehouse, tmp_path):
 
 
 def test_resuming_keeps_finished_tables_and_replaces_the_damaged_one(spark, warehouse):
-    parameters = reviews(spark, review(), review(user_id="bob")), products(spark, product()), ADMISSION, "dump"
+    raw = reviews(spark, review(), review(user_id="bob"))
+    parameters = raw, products(spark, product()), ADMISSION, "dump"
     with crash_while_writing(tables.PRODUCT_MONTHLY):
         build.resume_warehouse(warehouse, *parameters)
     finished = [data_files(warehouse.path(table)) for table in (tables.SILVER, tables.BASE)]

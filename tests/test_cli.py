@@ -1,7 +1,9 @@
 import gzip
 import json
+from pathlib import Path
 
 from starledger.cli import main
+from starledger.queries.index import all_queries
 from starledger.sources import tables
 from tests.support import product, review, rows_of, write_lines
 
@@ -36,3 +38,8 @@ def test_a_query_is_shown_or_stored(spark, small_folder, tmp_path, capsys):
     assert "superseded" in capsys.readouterr().out
     assert main(["query", "cleaning_funnel", small_folder, "--output", str(tmp_path / "funnel")]) == 0
     assert "fate" in spark.read.parquet(str(tmp_path / "funnel")).columns
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []

@@ -42,7 +42,8 @@ def test_a_hot_user_and_a_hot_parent_match_brute_force(spark):
 
 
 def test_a_harsh_users_three_stars_beat_a_lenient_users(spark):
-    shared = [(user, f"p{i}", rating) for i in range(20) for user, rating in (("harsh", 1.0), ("lenient", 5.0))]
+    habits = {"harsh": 1.0, "lenient": 5.0}
+    shared = [(user, f"p{i}", rating) for i in range(20) for user, rating in habits.items()]
     result = adjusted(spark, [*shared, ("harsh", "A", 3.0), ("lenient", "B", 3.0)], iterations=2)
     assert result["A"] > 3 > result["B"]
 

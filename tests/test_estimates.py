@@ -34,7 +34,8 @@ def test_distinct_counts_are_within_five_percent(spark, large_folder, base_rows)
 
 
 def test_an_empty_parent_counts_and_a_null_one_does_not(spark):
-    reviews = base(spark, review(parent_asin=None, at="2022-01-01"), review(parent_asin="", asin="VARIANT002"))
+    earlier = review(parent_asin=None, at="2022-01-01")
+    reviews = base(spark, earlier, review(parent_asin="", asin="VARIANT002"))
     assert rows_of(estimates.approx_distinct_reviewers(reviews), "year", "reviewers", "parents") == [
         (None, 1, 1),
         (2022, 1, 0),

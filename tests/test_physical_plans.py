@@ -75,7 +75,8 @@ def test_a_ranking_cuts_each_group_before_shuffling(stored_base):
 
 
 def test_terms_and_sentiment_need_one_arrow_pass_and_no_shuffle(data, stored_base):
-    for rows in (review_terms(stored_base, data.lexicon()), score_sentiment(stored_base, data.sentiment_model())):
+    with_terms = review_terms(stored_base, data.lexicon())
+    for rows in (with_terms, score_sentiment(stored_base, data.sentiment_model())):
         found = steps(rows)
         assert found.count("ArrowEvalPython") == 1
         assert not {"Exchange", "BatchEvalPython"} & set(found)

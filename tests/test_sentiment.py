@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.operators import sentiment
+from starledger.operators.text_reports import sentiment_accuracy
 from starledger.operators.trained_sentiment import TrainedSentiment
-from starledger.queries.sentiment import train_sentiment
+from starledger.queries.sentiment import compare_sentiment_models, train_sentiment
 from starledger.session import small_frame
 from tests.support import rows_of, sql_result, texts, values_of
 
@@ -70,8 +71,22 @@ def test_training_without_both_classes_gives_even_odds(spark, tmp_path):
 def test_a_trained_model_ranks_held_out_reviews_well(spark, data_root, scale):
     folder = str(data_root / scale)
     scored = rows_of(train_sentiment(spark, folder), "positive_probability", "rating")
-    assert len(scored) == sum(year >= 2023 for year in sql_result(folder, "silver_reviews")["year"].to_pylist())
+    years = sql_result(folder, "silver_reviews")["year"].to_pylist()
+    assert len(scored) == sum(year >= 2023 for year in years)
     liked = [probability for probability, rating in scored if rating in (4, 5)]
     disliked = [probability for probability, rating in scored if rating in (1, 2)]
     outranked = sum(bisect_left(disliked, p) + bisect_right(disliked, p) for p in liked) / 2
     assert outranked / (len(liked) * len(disliked)) >= 0.8
+
+
+def test_accuracy_leaves_out_unclear_ratings_and_undecided_labels(spark):
+    rows = [(5.0, 1.0), (4.0, 0.5), (1.0, 0.0), (2.0, 0.0), (2.0, 1.0), (3.0, 1.0), (4.5, 0.0)]
+    scored = small_frame(spark, rows, "rating float, positive_probability double")
+    measures = rows_of(sentiment_accuracy(sentiment.label_sentiment(scored)))
+    assert measures == [pytest.approx((5, 4 / 5, 3 / 4, 1 / 2, 2 / 3, 1.25 / 5))]
+
+
+def test_both_models_beat_even_odds_on_held_out_reviews(spark, folder):
+    pretrained, trained = compare_sentiment_models(spark, folder).orderBy("model").collect()
+    assert pretrained.review_count == trained.review_count > 1_000
+    assert trained.brier_score < pretrained.brier_score < 0.25

@@ -76,8 +76,9 @@ def test_a_submission_is_late_only_if_its_earliest_copy_is(spark, warehouse, run
     just_in_time, late = datetime(2023, 3, 16), datetime(2023, 3, 16, microsecond=1)
     orphan = review(user_id="cy", parent_asin=None, rating=3.0, arrived_at=late)
     run(start_category_daily, review(arrived_at=late), review(user_id="bob"), orphan)
+    edit = review(rating=2.0, arrived_at=late)
     with crash_while_writing(tables.FEED_CATEGORY_DAILY):
-        run(start_category_daily, review(arrived_at=just_in_time), review(rating=2.0, arrived_at=late), orphan)
+        run(start_category_daily, review(arrived_at=just_in_time), edit, orphan)
     run(start_category_daily, review(), review(user_id="bob", arrived_at=late))
     assert rows_of(warehouse.read(tables.FEED_CATEGORY_DAILY)) == [
         ("2023-03-15", "Books", 3, 4.0, 1),

@@ -79,7 +79,8 @@ def test_activity_bands_include_both_bounds(spark):
     users = small_frame(
         spark,
         [(written, 4.0, 0) for written in (1, 2, 4, 5, 19, 20, 99, 100)],
-        "total_reviews_written bigint, avg_rating_given double, total_helpful_votes_on_written_reviews bigint",
+        "total_reviews_written bigint, avg_rating_given double, "
+        "total_helpful_votes_on_written_reviews bigint",
     )
     bands = dict(rows_of(user_reports.reviewer_activity_bands(users), "band", "reviewers"))
     assert bands == {"1": 1, "2-4": 2, "5-19": 2, "20-99": 2, "100+": 1}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.neural_sentiment import NeuralSentiment
 from starledger.operators.sentiment import SentimentModel
+from starledger.operators.terms import Lexicon
 from starledger.operators.trained_sentiment import TrainedSentiment
 from starledger.operators.validation import Admission
 from starledger.plans import build, compaction, curated_zone, export, merge, raw_zone, relabel, replay
@@ -19,6 +20,7 @@ from starledger.queries.dataset import Dataset
 from starledger.queries.index import all_queries
 from starledger.sources import jdbc, tables
 from starledger.sources.json_lines import read_metadata, read_reviews
+from starledger.sources.rewrite import finish_interrupted_rewrite
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming import category_daily, ingest, micro_batches, monthly_stats, sentiment, silver
 
@@ -41,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"starledger {options.command}").getOrCreate()
     try:
         report = options.run(spark, options)
-    except build.BuildError as error:
+    except build.FailedCheckError as error:
         logging.getLogger(__name__).error("%s", error)
         return 1
     if report is not None:
@@ -58,9 +60,9 @@ def _land(spark: SparkSession, options: Options) -> None:
 def _build(spark: SparkSession, options: Options) -> DataFrame:
     """Build and reconcile the whole warehouse, and export it if a database is configured."""
     warehouse, enrichment = _warehouse(spark, options), None
-    if options.models:
+    if options.models or options.onnx_model or options.trained_model:
         enrichment = Enrichment(
-            Dataset(spark, options.models).lexicon(),
+            Dataset(spark, options.models).lexicon() if options.models else Lexicon.english(spark),
             _sentiment_model(spark, options),
             topic_model_path=warehouse.state_path("topic_model"),
         )
@@ -100,6 +102,11 @@ def _compact(spark: SparkSession, options: Options) -> DataFrame:
     return compaction.compact(_warehouse(spark, options), _COMPACTABLE[options.table])
 
 
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Complete a merge, replay or compaction that was interrupted."""
+    finish_interrupted_rewrite(_warehouse(spark, options))
+
+
 def _reconcile(spark: SparkSession, options: Options) -> DataFrame:
     """Check the stored layers against each other."""
     return build.require_all(curated_zone.reconcile_warehouse(_warehouse(spark, options)), F.col("passed"))
@@ -109,7 +116,7 @@ def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Copy the serving tables to the database named by spark.starledger.jdbc.url."""
     database = jdbc.configured_database(spark)
     if database is None:
-        raise build.BuildError(f"set {jdbc.SETTINGS_PREFIX}url")
+        raise SystemExit(f"set {jdbc.SETTINGS_PREFIX}url")
     outcomes = export.export_tables(_warehouse(spark, options), database)
     return build.require_all(outcomes, F.col("status") == "ok")
 
@@ -136,7 +143,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> DataFrame | None:
     """Run a ready-made query over a folder of input tables."""
-    extra = [options.onnx_model] if options.name == "neural_sentiment" else []
+    if (options.name == "neural_sentiment") != bool(options.onnx_model):
+        raise SystemExit("neural_sentiment needs --onnx-model, and no other query takes it")
+    extra = [options.onnx_model] if options.onnx_model else []
     result = all_queries()[options.name](spark, options.folder, *extra)
     if not options.output:
         return result
@@ -160,7 +169,7 @@ def _sentiment_model(spark: SparkSession, options: Options) -> SentimentModel:
         return TrainedSentiment.load(options.trained_model)
     if options.models:
         return Dataset(spark, options.models).sentiment_model()
-    raise build.BuildError("give one of --models, --onnx-model and --trained-model")
+    raise SystemExit("give one of --models, --onnx-model and --trained-model")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -194,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_relabel).add_argument("--products", required=True, help="product JSON lines")
     command(_replay).add_argument("--as-of", type=datetime.fromisoformat, required=True, help="a later date")
     command(_compact).add_argument("table", choices=_COMPACTABLE)
+    command(_recover)
     command(_reconcile)
     command(_export)
     command(_train).add_argument("--model", required=True, help="folder to store the model in")

@@ -5,6 +5,7 @@ than any other product. A null key is a group like any other.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +14,46 @@ from starledger import schemas
 from starledger.functions import measures
 from starledger.schemas import MONTH
 
-# These two are SQL because the catalog keeps a view as text.
-PRODUCT_DIM_VIEW = """
-    SELECT asin, parent_asin,
-           min(review_time) AS first_review_time, max(review_time) AS last_review_time,
-           avg(rating) AS avg_rating, count(*) AS total_reviews,
-           sum(helpful_vote) AS total_helpful_votes_received
-    FROM {silver} GROUP BY ALL
-"""
-USER_DIM_VIEW = """
-    SELECT user_id,
-           min(review_time) AS first_review_time, max(review_time) AS last_review_time,
-           count(*) AS total_reviews_written, avg(rating) AS avg_rating_given,
-           sum(helpful_vote) AS total_helpful_votes_on_written_reviews
-    FROM {silver} GROUP BY ALL
-"""
-
-
-def product_dim(silver: DataFrame) -> DataFrame:
-    """Review span, mean rating and totals per variant and parent."""
-    return silver.sparkSession.sql(PRODUCT_DIM_VIEW, silver=silver)
-
 
-def user_dim(silver: DataFrame) -> DataFrame:
-    """Review span, mean rating and totals per user."""
-    return silver.sparkSession.sql(USER_DIM_VIEW, silver=silver)
+@dataclass(frozen=True)
+class View:
+    """An aggregate over silver. Its measures are SQL, because the catalog keeps a view as text."""
+
+    name: str
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
+
+    def over(self, silver: DataFrame) -> DataFrame:
+        """The view's rows for any silver DataFrame."""
+        return silver.groupBy(*self.keys).agg(*map(F.expr, self.measures))
+
+    def sql(self, table: str) -> str:
+        """The view's definition over a registered table."""
+        return f"SELECT {', '.join(self.keys + self.measures)} FROM {table} GROUP BY {', '.join(self.keys)}"
+
+
+_SPAN = ("min(review_time) AS first_review_time", "max(review_time) AS last_review_time")
+
+PRODUCT_DIM = View(
+    "product_dim",
+    keys=("asin", "parent_asin"),
+    measures=(
+        *_SPAN,
+        "avg(rating) AS avg_rating",
+        "count(*) AS total_reviews",
+        "sum(helpful_vote) AS total_helpful_votes_received",
+    ),
+)
+USER_DIM = View(
+    "user_dim",
+    keys=("user_id",),
+    measures=(
+        *_SPAN,
+        "count(*) AS total_reviews_written",
+        "avg(rating) AS avg_rating_given",
+        "sum(helpful_vote) AS total_helpful_votes_on_written_reviews",
+    ),
+)
 
 
 def product_monthly(reviews: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """From review text to tokens, and from tokens to the terms that topic models count."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.arrays import computed_once
@@ -48,6 +50,12 @@ class Lexicon:
         is_small = fits_broadcast(lemma_forms.unionByName(stop_words, allowMissingColumns=True))
         self._shipped = ship(self._replacements) if is_small else None
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> Self:
+        """For when no dictionaries are at hand: MLlib's English stop words, and no lemmas."""
+        words = small_frame(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
+        return cls(_no_lemmas(spark), words.select(normalize(F.col("word")).alias("word")))
+
     def add_terms(self, reviews: DataFrame, text: Column, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
         """Add ``terms``: the lemmas of a normalized text's words, in order, less stop words.
 
@@ -81,8 +89,11 @@ def lemmatize(reviews: DataFrame, lemma_forms: DataFrame) -> DataFrame:
 
 def remove_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Take the stop words out of the ``tokens``."""
-    no_lemmas = small_frame(reviews.sparkSession, [], "form string, lemma string")
-    return _rewrite_tokens(reviews, Lexicon(no_lemmas, stop_words))
+    return _rewrite_tokens(reviews, Lexicon(_no_lemmas(reviews.sparkSession), stop_words))
+
+
+def _no_lemmas(spark: SparkSession) -> DataFrame:
+    return small_frame(spark, [], "form string, lemma string")
 
 
 def _rewrite_tokens(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -15,7 +15,7 @@ from starledger.plans.enrichment import Enrichment, store_enriched_reviews, stor
 from starledger.plans.processed_zone import load_processed_zone
 from starledger.plans.stages import run_stages
 from starledger.session import small_frame
-from starledger.sources import tables
+from starledger.sources import files, tables
 from starledger.sources.jdbc import Database
 from starledger.sources.json_lines import read_metadata
 from starledger.sources.tables import Table
@@ -28,8 +28,8 @@ SAMPLE_TABLES = (tables.ENRICHED, tables.MONTHLY_SENTIMENT)
 MONTHLY_CHAIN = (tables.SILVER, tables.BASE, tables.PRODUCT_MONTHLY, tables.MONTHLY_STATS)
 
 
-class BuildError(RuntimeError):
-    """A job cannot go on: for one, the stored tables do not reconcile or could not be exported."""
+class FailedCheckError(RuntimeError):
+    """The stored tables do not reconcile, or one of them could not be exported."""
 
 
 def rebuild_warehouse(
@@ -45,7 +45,7 @@ def rebuild_warehouse(
 
     Without ``enrichment``, or with an empty sample, the two sample tables are left out and any
     earlier ones are retired. With ``resume``, a build that stopped goes on from its last finished
-    stage; the input files and models must not have changed in between.
+    stage, unless its input files or settings have changed.
     """
     products = read_metadata(warehouse.spark, product_files)
     stages = {
@@ -54,9 +54,10 @@ def rebuild_warehouse(
         "summaries": lambda: curated_zone.store_summaries(warehouse),
         "enrichment": lambda: _enrich(warehouse, enrichment),
     }
+    inputs = [files.fingerprint(warehouse.spark, path) for path in (review_files, product_files)]
     text_settings = enrichment and (enrichment.sample, enrichment.topics)
     warehouse.create_zones()
-    run_stages(warehouse, stages, repr((review_files, product_files, admission, text_settings)), resume)
+    run_stages(warehouse, stages, repr((inputs, admission, text_settings)), resume)
 
     require_all(curated_zone.reconcile_warehouse(warehouse), F.col("passed"))
     has_sample = warehouse.is_registered(tables.ENRICHED) or _holds_rows(warehouse, tables.ENRICHED)
@@ -113,7 +114,7 @@ def require_all(report: DataFrame, passed: Column) -> DataFrame:
     """Run a report of a few rows and return it, or raise with the rows that did not pass."""
     finished = small_frame(report.sparkSession, report.collect(), report.schema)
     if failures := finished.where(~passed).collect():
-        raise BuildError("failed: " + "; ".join(str(row.asDict()) for row in failures))
+        raise FailedCheckError("failed: " + "; ".join(str(row.asDict()) for row in failures))
     return finished
 
 

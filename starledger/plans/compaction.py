@@ -17,32 +17,30 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def file_statistics(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` per partition. No column is read."""
+    """The number of data ``files`` and their ``bytes`` per partition."""
     return (
-        warehouse.read_files(table)
-        .select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
-        .distinct()
+        files.list_files(warehouse.spark, warehouse.path(table), table.partition_schema)
         .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     )
 
 
 def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has more files than its size calls for.
+    """Rewrite each partition whose files are, on average, under half the target size.
 
     Every new file is written by a task of its own, so a huge partition is no bottleneck.
     Returns ``files_before`` and ``files_after`` for all partitions.
     """
     spark, by = warehouse.spark, table.partition_by
-    if files.exists(spark, f"{warehouse.path(table)}/_spark_metadata"):
+    if warehouse.has_stream_log(table):
         raise ValueError(f"a stream keeps its own list of the files of {table.name}")
     with rewriting(warehouse) as rewrite:
         statistics = file_statistics(warehouse, table)
         before = statistics.collect()
         wanted = {
-            tuple(partition): needed
+            tuple(partition): math.ceil(size / target_bytes)
             for *partition, count, size in before
-            if (needed := math.ceil(size / target_bytes)) < count
+            if count > 1 and size / count < target_bytes / 2
         }
         if wanted:
             rows = _assign_files(warehouse, table, wanted)
@@ -63,8 +61,7 @@ def _assign_files(warehouse: Warehouse, table: Table, wanted: dict[Partition, in
     for partition, count in wanted.items():
         ranges.append((dict(zip(table.partition_by, partition)), first, count))
         first += count
-    partition_type = ddl({name: table.schema[name] for name in table.partition_by})
-    schema = f"partition struct<{partition_type}>, first_file int, file_count int"
+    schema = f"partition struct<{ddl(table.partition_schema)}>, first_file int, file_count int"
     # Hashing a row's place instead of its values also spreads a flood of identical rows.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     return (

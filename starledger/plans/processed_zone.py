@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starledger.operators.silver import newest_versions
-from starledger.operators.summaries import PRODUCT_DIM_VIEW, USER_DIM_VIEW
+from starledger.operators.summaries import PRODUCT_DIM, USER_DIM, View
 from starledger.operators.validation import Admission, split_valid
 from starledger.session import run_concurrently
 from starledger.sources import catalog, tables
@@ -12,8 +12,6 @@ from starledger.sources.rewrite import finish_interrupted_rewrite
 from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
 
-VIEWS = {"product_dim": PRODUCT_DIM_VIEW, "user_dim": USER_DIM_VIEW}
-
 
 def load_processed_zone(warehouse: Warehouse, review_files: str, admission: Admission) -> None:
     """Replace the processed zone with the reviews in a folder of JSON lines.
@@ -41,11 +39,11 @@ def store_reviews(warehouse: Warehouse, raw: DataFrame, admission: Admission) ->
 
 def register_views(warehouse: Warehouse) -> None:
     """Create or replace the product and user views."""
-    for view, sql in VIEWS.items():
-        definition = sql.format(silver=warehouse.name(tables.SILVER))
+    for view in (PRODUCT_DIM, USER_DIM):
+        definition = view.sql(warehouse.name(tables.SILVER))
         catalog.register_view(warehouse.spark, view_name(warehouse, view), definition)
 
 
-def view_name(warehouse: Warehouse, view: str) -> str:
+def view_name(warehouse: Warehouse, view: View) -> str:
     """A view's name in the catalog."""
-    return f"{warehouse.database(tables.SILVER.zone)}.{view}"
+    return f"{warehouse.database(tables.SILVER.zone)}.{view.name}"

@@ -19,7 +19,7 @@ from starledger.sources.scratch import materialize, scratch_folder
 from starledger.sources.warehouse import Warehouse
 
 ADMISSION = Admission(as_of=datetime(2024, 1, 1, tzinfo=UTC))
-ENCODER_DIMENSIONS = 16
+USUAL_DIMENSIONS = 16
 
 _LINES = {"line_id": "bigint", "json_line": "string"}
 
@@ -87,8 +87,10 @@ class Dataset:
         return materialize(self.terms(*others), "terms")
 
     def encoder(self) -> WordEncoder:
-        """The pretrained word encoder."""
-        return WordEncoder(self.table("encoder_words"), ENCODER_DIMENSIONS)
+        """The pretrained word encoder. All its vectors are as long as the first."""
+        words = self.table("encoder_words")
+        example = words.first()
+        return WordEncoder(words, len(example.embedding) if example else USUAL_DIMENSIONS)
 
     def sentiment_model(self) -> LinearSentiment:
         """The pretrained classifier on top of the encoder."""

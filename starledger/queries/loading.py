@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import cleaning
 from starledger.operators.audits import stack_labelled
+from starledger.operators.summaries import PRODUCT_DIM, USER_DIM, View
 from starledger.operators.validation import split_valid
 from starledger.plans import processed_zone, raw_zone
 from starledger.queries.dataset import ADMISSION, Dataset, scratch_warehouse
@@ -64,15 +65,15 @@ def silver_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The product view over the stored silver table."""
-    return _silver_view(spark, folder, "product_dim")
+    return _silver_view(spark, folder, PRODUCT_DIM)
 
 
 def user_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The user view over the stored silver table."""
-    return _silver_view(spark, folder, "user_dim")
+    return _silver_view(spark, folder, USER_DIM)
 
 
-def _silver_view(spark: SparkSession, folder: str, view: str) -> DataFrame:
+def _silver_view(spark: SparkSession, folder: str, view: View) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     warehouse.store(tables.SILVER, Dataset(spark, folder).silver())
     processed_zone.register_views(warehouse)

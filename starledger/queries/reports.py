@@ -70,7 +70,7 @@ def reviewer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def reviewer_activity_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The review volume of one-time, occasional and prolific users."""
     reviews = Dataset(spark, folder).silver(["user_id", "review_time", "rating", "helpful_vote"])
-    return user_reports.reviewer_activity_bands(summaries.user_dim(reviews))
+    return user_reports.reviewer_activity_bands(summaries.USER_DIM.over(reviews))
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,8 @@ def recover_partitions(spark: SparkSession, folder: str, registered_until: int =
     rows, warehouse = Dataset(spark, folder).silver(), scratch_warehouse(spark)
     early = F.col("year") <= registered_until
     warehouse.store(tables.SILVER, rows.where(early))
+    # The table is external, so dropping it and registering it again keeps its files.
+    warehouse.register(tables.SILVER)
     warehouse.write(tables.SILVER, rows.where(~early), "append")
     added = catalog.recover_partitions(spark, warehouse.name(tables.SILVER))
     return (

@@ -5,7 +5,12 @@ from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starledger.schemas import Schema, ddl
+
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,6 +30,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_files(spark: SparkSession, path: str, partitions: Schema | None = None) -> DataFrame:
+    """The data files under a path, with size, age and partition values. No file is opened."""
+    schema = ddl({**_BINARY_FILE, **(partitions or {})})
+    return spark.read.format("binaryFile").schema(schema).load(path).drop("content")
+
+
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a data file under the path is added, replaced or removed."""
+    return list_files(spark, path).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, if missing."""
     file_system, location = _locate(spark, path)

@@ -121,9 +121,18 @@ def finish_interrupted_rewrite(warehouse: Warehouse) -> None:
 
     That run's staging folder is left where it is; it can be cleared once this has returned.
     """
-    entries = files.read_record(warehouse.spark, warehouse.state_path(_JOURNAL)).get("steps")
-    if entries:
-        _publish(warehouse, [_Step(**entry | {"table": Table(**entry["table"])}) for entry in entries])
+    if steps := _recorded(warehouse):
+        _publish(warehouse, steps)
+
+
+def is_being_rewritten(warehouse: Warehouse, table: Table) -> bool:
+    """Whether the table may be incomplete, because a rewrite is under way or was interrupted."""
+    return any(step.table.name == table.name for step in _recorded(warehouse))
+
+
+def _recorded(warehouse: Warehouse) -> list[_Step]:
+    entries = files.read_record(warehouse.spark, warehouse.state_path(_JOURNAL)).get("steps", [])
+    return [_Step(**entry | {"table": Table(**entry["table"])}) for entry in entries]
 
 
 def _record(warehouse: Warehouse, pending: list[_Step]) -> None:

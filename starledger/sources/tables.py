@@ -28,6 +28,11 @@ class Table:
         """All columns that are stored."""
         return {**self.schema, **self.bookkeeping}
 
+    @property
+    def partition_schema(self) -> Schema:
+        """The columns that name the folders."""
+        return {name: self.schema[name] for name in self.partition_by}
+
 
 # review_time has whole seconds only; merges need the milliseconds to order two versions.
 SILVER = Table(

@@ -55,6 +55,10 @@ class Warehouse:
         """Whether the table's folder exists."""
         return files.exists(self.spark, self.path(table))
 
+    def has_stream_log(self, table: Table) -> bool:
+        """Whether a stream appends to the table, and keeps its own list of the valid files."""
+        return files.exists(self.spark, f"{self.path(table)}/_spark_metadata")
+
     def is_registered(self, table: Table) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
@@ -102,6 +106,9 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """Read the table through the catalog, registering its files first if it lacks them."""
         if not self.is_registered(table) and self.has(table):
+            # The catalog would also show files that an unfinished micro-batch left behind.
+            if self.has_stream_log(table):
+                return self.read_files(table)
             self.register(table)
         return catalog.scan_table(self.spark, self.name(table)).select(*table.schema)
 

@@ -17,8 +17,8 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append valid reviews to one table and rejected ones to another; nothing is deduplicated.
 
-    Spark's file sink logs the files of each finished batch, which makes the append exactly-once
-    for anyone who reads the folder with :meth:`Warehouse.read_files`.
+    Spark's file sink logs the files of each finished batch, which makes the append exactly-once.
+    Only a read of the folder honours that log, so these two tables stay out of the catalog.
     """
     valid, rejected = split_valid(admission.check(reviews))
     return [

@@ -3,6 +3,7 @@ from unittest.mock import Mock, patch
 
 import pytest
 
+from starledger.operators.summaries import USER_DIM
 from starledger.operators.topics import TopicSettings
 from starledger.plans import build, curated_zone
 from starledger.plans.processed_zone import view_name
@@ -49,7 +50,7 @@ def test_a_rebuild_stores_and_exports_everything_and_leaves_nothing_behind(
     assert not data_files(warehouse.root) & earlier_files
     assert not warehouse.is_registered(tables.ENRICHED)
     assert jdbc.count_jdbc(spark, database, "enriched_reviews_pg") == 0
-    assert spark.table(view_name(warehouse, "user_dim")).count() == 1
+    assert spark.table(view_name(warehouse, USER_DIM)).count() == 1
 
 
 def test_a_stopped_rebuild_resumes_after_its_last_finished_stage(warehouse, tmp_path):
@@ -61,11 +62,15 @@ def test_a_stopped_rebuild_resumes_after_its_last_finished_stage(warehouse, tmp_
     assert data_files(warehouse.path(tables.SILVER)) == silver_files
     assert rows_of(warehouse.read(tables.BASE), "user_id", "parent_title") == [("ann", "A Book")]
 
+    write_lines(tmp_path / "reviews", review(user_id="bob"))
+    build.rebuild_warehouse(warehouse, *inputs, ADMISSION, None, resume=True)
+    assert warehouse.read(tables.BASE).count() == 2
+
 
 def test_a_rebuild_that_does_not_reconcile_fails(warehouse, tmp_path):
     inputs = write_lines(tmp_path / "reviews", review()), write_lines(tmp_path / "products", product())
     lossy = {tables.MONTHLY_STATS: (tables.PRODUCT_MONTHLY, lambda monthly: monthly.limit(0))}
-    with patch.dict(curated_zone.DERIVATIONS, lossy), pytest.raises(build.BuildError, match="months"):
+    with patch.dict(curated_zone.DERIVATIONS, lossy), pytest.raises(build.FailedCheckError, match="months"):
         build.rebuild_warehouse(warehouse, *inputs, ADMISSION, None)
 
 

@@ -11,9 +11,9 @@ from tests.support import millis, review, reviews, rows_of, values_of
 def test_reviews_without_an_essential_field_are_dropped(spark):
     unusable = [review(rating=None)]
     unusable += [review(**{name: gap}) for name in ("text", "asin", "user_id") for gap in (None, "", "  ")]
-    usable = [review(text="\t"), review(text=" "), review(text="no parent", parent_asin=None)]
+    usable = [review(text="\t"), review(text="\xa0"), review(text="no parent", parent_asin=None)]
     cleaned = clean_reviews(reviews(spark, *unusable, *usable))
-    assert rows_of(cleaned, "text") == [("\t",), ("no parent",), (" ",)]
+    assert rows_of(cleaned, "text") == [("\t",), ("no parent",), ("\xa0",)]
 
 
 def test_fields_are_trimmed_and_defaulted(spark):

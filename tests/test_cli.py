@@ -2,6 +2,8 @@ import gzip
 import json
 from pathlib import Path
 
+import pytest
+
 from starledger.cli import main
 from starledger.queries.index import all_queries
 from starledger.sources import tables
@@ -25,12 +27,14 @@ def test_a_warehouse_can_be_run_from_the_command_line(warehouse, tmp_path):
     assert command("replay", "--as-of", "2024-06-01") == 0
     assert command("relabel", "--products", write_lines(tmp_path / "crawl", product(title="Renamed"))) == 0
     assert command("compact", "base_reviews") == 0
+    assert command("recover") == 0
     assert command("reconcile") == 0
     assert rows_of(warehouse.read(tables.PARENT_SUMMARY), "parent_title", "total_reviews") == [("Renamed", 3)]
 
     warehouse.store(tables.MONTHLY_STATS, warehouse.no_rows(tables.MONTHLY_STATS))
     assert command("reconcile") == 1
-    assert command("export") == 1
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        command("export")
 
 
 def test_a_query_is_shown_or_stored(spark, small_folder, tmp_path, capsys):

@@ -8,7 +8,8 @@ from starledger.operators import summaries
 from starledger.operators.serving import export_projection
 from starledger.plans import export
 from starledger.sources import jdbc, tables
-from tests.support import assert_same_rows, base, review, rows_of, settings
+from starledger.sources.rewrite import rewriting
+from tests.support import assert_same_rows, base, crash_while_writing, review, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,12 @@ def test_a_failed_table_is_reported_and_the_rest_go_on(spark, warehouse, databas
     assert jdbc.read_jdbc(spark, database, "monthly_stats_pg", split_by="year").isEmpty()
 
 
+def test_a_half_replaced_table_is_not_exported(spark, warehouse, database):
+    with crash_while_writing(tables.BASE), rewriting(warehouse) as rewrite:
+        rewrite.replace_table(tables.BASE, base(spark, review()))
+    assert rows_of(export.export_tables(warehouse, database, [tables.BASE]), "status") == [("failed",)]
+
+
 def test_doubled_rows_cause_another_attempt(spark, database):
     with patch.object(jdbc, "count_jdbc", side_effect=[4, 3]):
         assert jdbc.export_jdbc(spark.range(3), database, "numbers") == (3, 3)

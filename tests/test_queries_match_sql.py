@@ -4,6 +4,7 @@ import pytest
 
 from starledger.queries import plain_sql
 from starledger.queries.index import all_queries
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_same_rows, settings, sql_result
 
 QUERIES = {name: query for name, query in all_queries().items() if name in plain_sql.names()}
@@ -26,3 +27,31 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, small_folder, n
 def test_result_is_the_same_in_another_time_zone(spark, small_folder, name):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_same_rows(QUERIES[name](spark, small_folder), sql_result(small_folder, name))
+
+
+@pytest.fixture(scope="module")
+def awkward_folder(small_folder, tmp_path_factory):
+    return write_awkward_tables(small_folder, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "base_reviews",
+        "category_path_counts",
+        "category_rollup",
+        "cleaning_funnel",
+        "metadata_coverage",
+        "most_helpful_reviews",
+        "product_summary",
+        "refresh_product_monthly",
+        "replay_quarantine",
+        "review_edit_history",
+        "sample_size_options",
+        "sentiment_top_terms",
+        "silver_changes",
+        "stream_monthly_stats",
+    ],
+)
+def test_query_matches_its_sql_on_awkward_rows(spark, awkward_folder, name):
+    assert_same_rows(QUERIES[name](spark, awkward_folder), sql_result(awkward_folder, name))

@@ -13,7 +13,7 @@ TIE_BREAKS = [
     ("rating", 4.0, 4.5),
     ("helpful_vote", 1, 2),
     ("text", "apple", "Banana"),
-    ("title", "￿", "📚"),
+    ("title", "\uffff", "📚"),
     ("parent_asin", None, ""),
     ("verified_purchase", None, False),
     ("images", [None, "z"], ["a"]),

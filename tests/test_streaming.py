@@ -40,8 +40,8 @@ def test_ingest_appends_each_line_once(spark, warehouse, tmp_path):
     for lines in (["not json"], [review(), review(), review(rating=9.0)], [], [review(at="2022-01-01")]):
         landing = write_lines(tmp_path / "lines", *lines)
         await_all(start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION))
-    assert rows_of(warehouse.read_files(tables.INGESTED_REVIEWS), "year") == [(2022,), (2023,), (2023,)]
-    assert rows_of(warehouse.read_files(tables.INGESTED_REJECTS), "validation_error") == [("Invalid Rating",)]
+    assert rows_of(warehouse.read(tables.INGESTED_REVIEWS), "year") == [(2022,), (2023,), (2023,)]
+    assert rows_of(warehouse.read(tables.INGESTED_REJECTS), "validation_error") == [("Invalid Rating",)]
 
 
 def test_silver_keeps_the_newest_version_whenever_it_arrives(warehouse, run):

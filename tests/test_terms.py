@@ -19,7 +19,7 @@ def stop_words(spark):
 
 
 def test_tokens_split_at_ascii_white_space_and_keep_word_characters(spark):
-    reviews = texts(spark, "Wasn't  an\te-book\v5_stars", "café no break", "?! …", None)
+    reviews = texts(spark, "Wasn't  an\te-book\v5_stars", "café no\xa0break", "?! …", None)
     assert values_of(terms.tokenize(reviews), "tokens") == [
         ["wasnt", "an", "ebook", "5_stars"],
         ["caf", "nobreak"],
@@ -48,6 +48,11 @@ def test_either_step_works_alone(spark, lemma_forms, stop_words):
     assert values_of(terms.lemmatize(tokenized, lemma_forms.limit(0)), "tokens") == [["the", "book", "was"]]
 
 
+def test_the_default_lexicon_matches_stop_words_without_their_apostrophes(spark):
+    found = terms.review_terms(texts(spark, "It wasn't the dragons"), terms.Lexicon.english(spark))
+    assert values_of(found, "terms") == [["dragons"]]
+
+
 def test_the_vocabulary_drops_rare_terms_before_ranking(spark):
     documents = [["once"] * 9 + ["b", "a"], ["c", "c", "b", "a", "d"], ["c", "d"]]
     vocabulary = fit_vocabulary(small_frame(spark, zip(documents), "terms array<string>"), 3, min_reviews=2)

@@ -1,25 +1,38 @@
 """Counts that show whether stored tables agree with each other and are laid out well."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.measures import share_of
+from starledger.functions.measures import share_of, total, weighted_mean
+from starledger.operators.products import UNKNOWN_LABELS
+from starledger.operators.unions import stack_labelled
 from starledger.schemas import MONTH
 
 NO_PARTITION_VALUE = "[none]"
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Like :func:`stack`, with a first column that says which DataFrame a row came from."""
-    return stack(df.select(F.lit(label).alias(column), "*") for label, df in frames.items())
+def control_totals(rows: DataFrame) -> DataFrame:
+    """One row of totals for a table of reviews or a summary of them. They agree if the tables do."""
+    if "total_reviews" not in rows.columns:
+        rows = rows.withColumns(
+            {
+                "total_reviews": F.lit(1),
+                "avg_rating": F.col("rating").cast("double"),
+                "total_helpful_votes": F.col("helpful_vote"),
+            }
+        )
+    untitled = F.lit(None).cast("bigint")
+    if "parent_title" in rows.columns:
+        untitled = F.count_if(F.col("parent_title") == UNKNOWN_LABELS["parent_title"])
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        total("total_reviews").alias("total_reviews"),
+        total("total_helpful_votes").alias("total_helpful_votes"),
+        weighted_mean("avg_rating", "total_reviews").alias("avg_rating"),
+        untitled.alias("untitled_rows"),
+    )
 
 
 def reconcile_parents(base: DataFrame, parent_summary: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from starledger.session import small_frame
 BROADCAST_LIMIT_SETTING = "spark.starledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _SLOT_BYTES = 8
+_SLICES_PER_TASK = 6
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -54,11 +55,11 @@ def lookup_join(
 def hot_keys(facts: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """The keys that would overfill a shuffle task, each with the number of ``salts`` it needs.
 
-    The rows are thought of as cut into twice as many slices as there are shuffle tasks. A key
-    is hot if it fills more than one slice, so there are fewer hot keys than slices.
+    The rows are thought of as cut into a few equal slices per task. A key is hot if it fills more
+    than one slice, so there are fewer hot keys than slices, however large the data.
     """
     spark = facts.sparkSession
-    slices = 2 * (tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = _SLICES_PER_TASK * (tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = facts.groupBy(key).count()
     filled = F.col("count") * slices / counts.agg(F.sum("count")).scalar()
     hot = counts.select(key, filled.alias("filled")).where(F.col("filled") > 1).collect()

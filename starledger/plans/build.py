@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.audits import stack
 from starledger.operators.sampling import EmptySampleError
 from starledger.operators.silver import silver_reviews
+from starledger.operators.unions import stack
 from starledger.operators.validation import Admission
 from starledger.plans import curated_zone, export
 from starledger.plans.enrichment import Enrichment, store_enriched_reviews, store_monthly_sentiment

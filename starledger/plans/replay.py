@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger import schemas
-from starledger.operators.audits import stack
+from starledger.operators.unions import stack
 from starledger.operators.validation import split_valid, validate_reviews
 from starledger.plans.merge import Downstream, stage_merge
 from starledger.session import small_frame

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import cleaning
-from starledger.operators.audits import stack_labelled
 from starledger.operators.summaries import PRODUCT_DIM, USER_DIM, View
+from starledger.operators.unions import stack_labelled
 from starledger.operators.validation import split_valid
 from starledger.plans import processed_zone, raw_zone
 from starledger.queries.dataset import ADMISSION, Dataset, scratch_warehouse

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starledger import schemas
 from starledger.operators import audits, quality, summaries
 from starledger.operators.cleaning import clean_reviews
+from starledger.operators.unions import stack_labelled
 from starledger.queries.dataset import ADMISSION, Dataset
 from starledger.sources import tables
 
@@ -26,7 +27,7 @@ def raw_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     names = ("raw_reviews", "raw_products")
     profiles = {name: quality.raw_field_profile(data.table(name)) for name in names}
-    return audits.stack_labelled("table_name", profiles)
+    return stack_labelled("table_name", profiles)
 
 
 def json_field_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def json_field_drift(spark: SparkSession, folder: str) -> DataFrame:
         "reviews": quality.json_field_drift(data.table("review_lines"), schemas.REVIEW, "json_line"),
         "products": quality.json_field_drift(data.table("product_lines"), schemas.PRODUCT, "json_line"),
     }
-    return audits.stack_labelled("dataset", drift)
+    return stack_labelled("dataset", drift)
 
 
 def review_edit_history(spark: SparkSession, folder: str) -> DataFrame:

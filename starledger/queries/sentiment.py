@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import sentiment, text_reports
-from starledger.operators.audits import stack_labelled
 from starledger.operators.neural_sentiment import NeuralSentiment
 from starledger.operators.sentiment import score_sentiment
 from starledger.operators.terms import review_terms
 from starledger.operators.trained_sentiment import TrainedSentiment
+from starledger.operators.unions import stack_labelled
 from starledger.queries.dataset import Dataset
 from starledger.schemas import TEXT
 from starledger.sources.scratch import materialize, scratch_folder

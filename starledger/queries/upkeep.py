@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import total
 from starledger.operators import silver
-from starledger.operators.audits import stack_labelled
 from starledger.operators.summaries import product_monthly, rows_and_votes
+from starledger.operators.unions import stack_labelled
 from starledger.plans import compaction, curated_zone, merge, processed_zone, refresh, relabel, replay
 from starledger.queries.dataset import ADMISSION, Dataset, scratch_warehouse
 from starledger.schemas import MONTH

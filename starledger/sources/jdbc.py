@@ -3,16 +3,20 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.session import is_local
+from starledger.sources import files
 from starledger.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.starledger.jdbc."
+# Let the server type strings, so that JSON text fits a jsonb column, and send many rows per INSERT.
+_POSTGRES_OPTIONS = {"stringtype": "unspecified", "reWriteBatchedInserts": "true"}
 
 
 @dataclass(frozen=True)
@@ -24,14 +28,16 @@ class Database:
     connections: int = 8
 
     @property
-    def has_arrays(self) -> bool:
-        """Whether array columns can be written as they are."""
+    def is_postgres(self) -> bool:
+        """Whether this is PostgreSQL, which unlike most databases can store arrays."""
         return self.url.startswith("jdbc:postgresql:")
 
     @property
     def options(self) -> dict[str, str]:
         """Everything that a JDBC reader or writer needs but the table."""
         defaults = {"numPartitions": str(self.connections), "batchsize": "5000", "fetchsize": "5000"}
+        if self.is_postgres:
+            defaults |= _POSTGRES_OPTIONS
         return {**defaults, **self.properties, "url": self.url}
 
 
@@ -53,9 +59,11 @@ def embedded_database(spark: SparkSession) -> Database:
     """A throwaway Derby database inside this process, for trying an export on one machine."""
     if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-    folder = scratch_folder(spark, "serving").removeprefix("file:")
-    system = spark._jvm.java.lang.System
-    system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    scheme, _, folder = files.absolute(spark, scratch_folder(spark, "serving")).partition(":")
+    if scheme != "file":
+        return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    system_properties = spark._jvm.java.lang.System.getProperties()
+    system_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     return Database(f"jdbc:derby:{folder}/database;create=true")
 
 

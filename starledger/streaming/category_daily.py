@@ -54,21 +54,21 @@ def _submissions(valid: DataFrame) -> DataFrame:
     """Each submission that a micro-batch mentions, and what is new about it.
 
     In a stream, ``current_timestamp`` is the micro-batch's start, and is the same again if the
-    batch is rerun, so it serves as the batch's name. An aggregate is used instead of
-    ``dropDuplicates`` because it merges copies before the shuffle, and because a timely copy may
-    be read after a late one.
+    batch is rerun, so it serves as the batch's name. A sighting is the first if no other batch
+    had one. An aggregate is used instead of ``dropDuplicates`` because it merges copies before
+    the shuffle, and because a timely copy may be read after a late one.
     """
-    batch = F.col("batch")
+    this_batch = F.current_timestamp()
     delay = F.unix_micros("arrived_at") - F.unix_micros("review_time")
     timely = delay <= LATE_AFTER // timedelta(microseconds=1)
-    return (
-        valid.withColumn("batch", F.current_timestamp())
+    sightings = {"first_seen": this_batch, "first_seen_timely": F.when(timely, this_batch)}
+    spans = (
+        valid.withColumns(sightings)
         .groupBy(*SUBMISSION_KEY, "date_str")
-        .agg(
-            (F.min(batch) == F.max(batch)).alias("first_seen"),
-            F.min(F.when(timely, batch)).eqNullSafe(F.max(batch)).alias("first_seen_timely"),
-        )
+        .agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in sightings))
     )
+    only_this_batch = F.array(this_batch, this_batch)
+    return spans.withColumns({name: F.col(name) == only_this_batch for name in sightings})
 
 
 def _changes(submissions: DataFrame) -> DataFrame:

@@ -67,6 +67,6 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     given = {"url": "jdbc:postgresql://serving.example/reviews", "password": "not-a-real-password"}
     with settings(spark, {jdbc.SETTINGS_PREFIX + key: value for key, value in given.items()}):
         database = jdbc.configured_database(spark)
-    assert database.has_arrays
+    assert database.is_postgres
     assert given.items() <= database.options.items()
     assert given["password"] not in repr(database)

@@ -32,10 +32,10 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
 def test_hot_keys_are_spread_over_many_tasks(spark, facts):
     with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
         hot = joins.hot_keys(facts, "key")
-    assert rows_of(hot) == [(None, 40), ("hot", 40)]
+    assert rows_of(hot) == [(None, 120), ("hot", 120)]
     shuffled = joins.salt_facts(facts, "key", ["id"], hot).repartition(60, "key", "salt")
     fullest = shuffled.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert fullest < ROWS / 15
+    assert fullest < ROWS / 25
 
 
 def test_a_broadcast_depends_on_bytes_not_rows(spark, lookup):

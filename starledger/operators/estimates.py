@@ -1,8 +1,12 @@
 """Sketch-based estimates. Only fixed-size sketches are shuffled, never the reviews."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.schemas import TEXT
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -30,20 +34,23 @@ def approx_distinct_reviewers(base: DataFrame, precision_bits: int = 14) -> Data
     )
 
 
-def approx_review_quantiles(base: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median and upper percentiles of helpful votes and text length per main category.
+def text_lengths(reviews: DataFrame) -> DataFrame:
+    """Replace each review's text by its ``text_length`` in code points."""
+    return reviews.withColumn("text_length", F.length(TEXT)).drop(TEXT)
+
+
+def approx_review_quantiles(
+    reviews: DataFrame, measures: Sequence[str] = ("helpful_vote", "text_length"), accuracy: int = 2_000
+) -> DataFrame:
+    """Median and upper percentiles of number columns, in one row per main category and column.
 
     Each answer is a real value whose rank is off by at most ``1 / accuracy`` of the rows.
     """
-    measured = {"helpful_vote": F.col("helpful_vote"), "text_length": F.length("text_processed")}
-    sketches = base.groupBy("main_category").agg(
+    sketches = reviews.groupBy("main_category").agg(
         F.count("*").alias("review_count"),
-        *(
-            F.percentile_approx(value, list(QUANTILES.values()), accuracy).alias(name)
-            for name, value in measured.items()
-        ),
+        *(F.percentile_approx(name, list(QUANTILES.values()), accuracy).alias(name) for name in measures),
     )
-    rows = sketches.unpivot(["main_category", "review_count"], list(measured), "measure", "values")
+    rows = sketches.unpivot(["main_category", "review_count"], list(measures), "measure", "values")
     return rows.select(
         "main_category",
         "measure",

@@ -56,12 +56,19 @@ def base_reviews(silver: DataFrame, labels: DataFrame, keys_like: DataFrame | No
     return join_metadata(silver, labels, keys_like=keys_like).select(*schemas.BASE)
 
 
-def relabel(rows: DataFrame, labels: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give the rows of the listed parents their new labels. ``key`` identifies a row."""
-    new_labels = labels.select("parent_asin", F.struct(*schemas.LABELS).alias("new"))
-    joined = lookup_join(rows, new_labels, "parent_asin", spread_by=key)
-    shown = {name: F.coalesce(f"new.{name}", name) for name in schemas.LABELS if name in rows.columns}
-    return joined.withColumns(shown).select(*rows.columns)
+def unlabelled(silver: DataFrame) -> DataFrame:
+    """The base layer's columns with default labels throughout, for :func:`relabel` to fill in later."""
+    defaults = {name: F.lit(label) for name, label in UNKNOWN_LABELS.items()}
+    return silver.withColumns(defaults).select(*schemas.BASE)
+
+
+def relabel(rows: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Give reviews or summary rows of the listed parents those labels; other rows keep theirs."""
+    spread_by = [name for name in ("parent_asin", *schemas.REVIEW_KEY) if name in rows.columns]
+    shown = [name for name in schemas.LABELS if name in rows.columns]
+    new_labels = labels.select("parent_asin", *(F.col(name).alias(f"new_{name}") for name in shown))
+    joined = lookup_join(rows, new_labels, "parent_asin", "left", spread_by, keys_like)
+    return joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in shown}).select(rows.columns)
 
 
 def merge_labels(stored: DataFrame, crawled: DataFrame) -> DataFrame:

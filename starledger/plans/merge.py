@@ -4,13 +4,14 @@ A merge rewrites only the months that gain or lose a review. It can be repeated,
 can come in any order, because the winner of a review never depends on which version came first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.silver import VERSIONED_COLUMNS, newest_versions, winning_versions
+from starledger.operators.silver import newest_versions, winning_versions
 from starledger.operators.validation import Admission, split_valid
 from starledger.schemas import MONTH, REVIEW_KEY
 from starledger.session import run_concurrently
@@ -20,6 +21,8 @@ from starledger.sources.rewrite import Rewrite, finish_interrupted_rewrite, rewr
 from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
 
+_KEY = list(REVIEW_KEY)
+
 
 @dataclass(frozen=True)
 class MergedMonths:
@@ -65,22 +68,34 @@ def upsert_feed(warehouse: Warehouse, feed: DataFrame, admission: Admission) ->
 
 
 def stage_merge(rewrite: Rewrite, valid: DataFrame) -> MergedMonths | None:
-    """Stage the silver months that the valid reviews change; ``None`` if they change nothing.
-
-    Of the whole table only the two key columns are read, to find the months that hold earlier
-    versions. Full rows are read from just those months and the ones that receive reviews.
-    """
-    key = list(REVIEW_KEY)
+    """Stage the silver months that the valid reviews change; ``None`` if they change nothing."""
     stored = rewrite.read(tables.SILVER)
-    with materialized(newest_versions(valid), "incoming") as incoming:
-        rival_months = partitions_of(stored.join(incoming, key, "left_semi"), MONTH)
-        winners = winning_versions(stored.where(in_partitions(MONTH, rival_months)), incoming)
-        old_month = F.struct(*(F.coalesce(f"replaced.{name}", name).alias(name) for name in MONTH))
-        touched = F.array(F.struct(*MONTH), old_month).alias("touched")
-        with materialized(winners.select(*VERSIONED_COLUMNS, touched), "changes") as changes:
-            months = partitions_of(changes.select(F.inline("touched")), MONTH)
-            if not months:
-                return None
-            unchanged = stored.where(in_partitions(MONTH, months)).join(changes, key, "left_anti")
-            merged = unchanged.unionByName(changes.drop("touched"))
-            return MergedMonths(months, rewrite.replace_partitions(tables.SILVER, months, merged))
+    with _winners(stored, newest_versions(valid)) as winners:
+        entered = winners.select(*MONTH)
+        left = winners.select(*(f"rival.{name}" for name in MONTH)).dropna()
+        months = partitions_of(entered.union(left), MONTH)
+        if not months:
+            return None
+        unchanged = stored.where(in_partitions(MONTH, months)).join(winners, _KEY, "left_anti")
+        merged = unchanged.unionByName(winners.drop("rival"))
+        return MergedMonths(months, rewrite.replace_partitions(tables.SILVER, months, merged))
+
+
+@contextmanager
+def _winners(stored: DataFrame, incoming: DataFrame) -> Iterator[DataFrame]:
+    """The incoming versions that take effect, each with the time and month of its stored ``rival``.
+
+    Timestamps settle nearly every contest, so only keys and timestamps are read from the whole
+    table. Full rows are compared just for equal timestamps, and only in the months that have any.
+    """
+    rivals = stored.join(incoming, _KEY, "left_semi").select(
+        *_KEY, F.struct("timestamp", *MONTH).alias("rival")
+    )
+    is_newer = F.col("rival").isNull() | (F.col("timestamp") > F.col("rival.timestamp"))
+    is_tied = F.col("timestamp") == F.col("rival.timestamp")
+    with materialized(incoming.join(rivals, _KEY, "left"), "incoming") as contenders:
+        tied = contenders.where(is_tied)
+        tie_months = stored.where(in_partitions(MONTH, partitions_of(tied, MONTH)))
+        tie_winners = winning_versions(tie_months, tied).drop("replaced")
+        with materialized(tie_winners, "tie-winners") as settled:
+            yield contenders.where(is_newer).unionByName(settled)

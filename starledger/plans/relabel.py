@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.operators.products import merge_labels, prepare_metadata, relabel
-from starledger.schemas import MONTH, REVIEW_KEY
+from starledger.schemas import MONTH
 from starledger.sources import tables
 from starledger.sources.parquet import in_partitions, partitions_of
 from starledger.sources.rewrite import rewriting
@@ -31,11 +31,10 @@ def refresh_metadata(warehouse: Warehouse, crawl: DataFrame) -> DataFrame:
         parent_months = base.groupBy("parent_asin", *MONTH).count()
         affected = materialize(parent_months.join(changed, "parent_asin", "left_semi"), "relabelled")
         if months := partitions_of(affected, MONTH):
-            relabelled = relabel(base.where(in_partitions(MONTH, months)), changed, REVIEW_KEY)
+            relabelled = relabel(base.where(in_partitions(MONTH, months)), changed)
             rewrite.replace_partitions(tables.BASE, months, relabelled)
             for table in filter(warehouse.has, (tables.PARENT_SUMMARY, tables.PRODUCT_SUMMARY)):
-                key = [name for name in ("parent_asin", "asin") if name in table.schema]
-                rewrite.replace_table(table, relabel(rewrite.read(table), changed, key))
+                rewrite.replace_table(table, relabel(rewrite.read(table), changed))
 
     counts = affected.groupBy("parent_asin").agg(F.sum("count").alias("reviews_relabelled"))
     return labels.drop("relabels").join(counts, "parent_asin", "left").fillna({"reviews_relabelled": 0})

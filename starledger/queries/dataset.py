@@ -1,6 +1,6 @@
 """A folder of input tables, and the warehouse layers that follow from them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import schemas
-from starledger.operators.products import base_reviews, prepare_metadata
+from starledger.operators import products
 from starledger.operators.sentiment import LinearSentiment, WordEncoder
 from starledger.operators.silver import VERSIONED_COLUMNS, silver_reviews
 from starledger.operators.terms import Lexicon, review_terms
@@ -63,12 +63,19 @@ class Dataset:
 
     def labels(self) -> DataFrame:
         """The product labels of the catalog dump."""
-        return prepare_metadata(self.table("raw_products"))
+        return products.prepare_metadata(self.table("raw_products"))
 
     def base(self) -> DataFrame:
-        """The base layer. Best sellers are spotted in the dump, so silver is computed only once."""
-        parents = self.table("raw_reviews").select(F.trim("parent_asin").alias("parent_asin"))
-        return base_reviews(self.silver(), self.labels(), keys_like=parents)
+        """The base layer."""
+        return products.base_reviews(self.silver(), self.labels(), self._parent_keys())
+
+    def labelled_after(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same as ``step(self.base())``, for a step that keeps the parent and only carries labels.
+
+        The catalog is joined to the step's few or narrow rows instead of to every whole review.
+        """
+        reduced = step(products.unlabelled(self.silver()))
+        return products.relabel(reduced, self.labels(), self._parent_keys())
 
     def texts(self, *others: str, source: str = "raw_reviews") -> DataFrame:
         """The key and text of each silver review, and any other columns named."""
@@ -100,6 +107,10 @@ class Dataset:
         """The text analysis with this folder's dictionaries and models."""
         return Enrichment(self.lexicon(), self.sentiment_model())
 
+    def _parent_keys(self) -> DataFrame:
+        """The dump shows the best sellers as well as silver does, and needs no shuffle."""
+        return self.table("raw_reviews").select(F.trim("parent_asin").alias("parent_asin"))
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse, with database names of its own, whose files go when the session ends."""

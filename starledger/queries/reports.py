@@ -32,7 +32,7 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_parents_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-rated, well-reviewed parents of each leaf category."""
-    parents = summaries.parent_summary(Dataset(spark, folder).base())
+    parents = Dataset(spark, folder).labelled_after(summaries.parent_summary)
     return category_reports.top_parents_by_category(parents)
 
 
@@ -54,12 +54,12 @@ def parent_rating_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The three most helpful reviews of each parent."""
-    return review_reports.most_helpful_reviews(Dataset(spark, folder).base())
+    return Dataset(spark, folder).labelled_after(review_reports.most_helpful_reviews)
 
 
 def preview_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 newest reviews of the base layer."""
-    return review_reports.preview_latest_reviews(Dataset(spark, folder).base())
+    return Dataset(spark, folder).labelled_after(review_reports.preview_latest_reviews)
 
 
 def reviewer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_review_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of helpful votes and review length per main category."""
-    return estimates.approx_review_quantiles(Dataset(spark, folder).base())
+    return estimates.approx_review_quantiles(Dataset(spark, folder).labelled_after(estimates.text_lengths))
 
 
 def product_families(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,8 @@ def sentiment_by_rating(spark: SparkSession, folder: str) -> DataFrame:
 def parent_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Text sentiment per parent, and the reviews whose text contradicts their stars."""
     data = Dataset(spark, folder)
-    return text_reports.parent_sentiment(score_sentiment(data.base(), data.sentiment_model()))
+    model = data.sentiment_model()
+    return data.labelled_after(lambda reviews: text_reports.parent_sentiment(score_sentiment(reviews, model)))
 
 
 def sentiment_top_terms(spark: SparkSession, folder: str) -> DataFrame:

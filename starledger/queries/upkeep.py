@@ -17,6 +17,7 @@ from starledger.session import run_concurrently
 from starledger.sources import catalog, tables
 from starledger.sources.json_lines import read_metadata
 from starledger.sources.parquet import WriteMode, in_partitions, partitions_of
+from starledger.sources.scratch import materialize
 
 
 def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,11 +65,13 @@ def refresh_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite one copy of silver whole and another month by month; return control totals."""
     data = Dataset(spark, folder)
+    loaded = materialize(data.silver(), "silver")
+    delivery = materialize(data.silver(source="review_feed"), "delivery")
 
     def reload(mode: WriteMode) -> DataFrame:
         warehouse = scratch_warehouse(spark)
-        warehouse.write(tables.SILVER, data.silver())
-        return rows_and_votes(warehouse.store(tables.SILVER, data.silver(source="review_feed"), mode))
+        warehouse.write(tables.SILVER, loaded)
+        return rows_and_votes(warehouse.store(tables.SILVER, delivery, mode))
 
     modes = ("static", "dynamic")
     totals = run_concurrently(spark, *(partial(reload, mode) for mode in modes))
@@ -77,7 +80,7 @@ def overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def recover_partitions(spark: SparkSession, folder: str, registered_until: int = 2022) -> DataFrame:
     """Register the early years of silver, write the rest past the catalog, and recover those."""
-    rows, warehouse = Dataset(spark, folder).silver(), scratch_warehouse(spark)
+    rows, warehouse = materialize(Dataset(spark, folder).silver(), "silver"), scratch_warehouse(spark)
     early = F.col("year") <= registered_until
     warehouse.store(tables.SILVER, rows.where(early))
     # The table is external, so dropping it and registering it again keeps its files.

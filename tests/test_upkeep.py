@@ -27,6 +27,8 @@ LOADED = [
     review(user_id="moves", at="2020-01-10"),
     review(user_id="stale", at="2021-05-10"),
     review(user_id="resent", at="2021-06-10"),
+    review(user_id="loses tie", at="2021-06-10"),
+    review(user_id="wins tie", at="2023-07-10", rating=4.0),
     review(user_id="neighbour", at="2023-10-10"),
     review(user_id="same second", at="2023-10-10 00:00:00.500"),
 ]
@@ -35,6 +37,8 @@ DELIVERED = [
     review(user_id="stale", at="2019-01-01", rating=1.0),
     review(user_id="resent", at="2021-06-10"),
     review(user_id="same second", at="2023-10-10 00:00:00.100", text="zzz"),
+    review(user_id="loses tie", at="2021-06-10", rating=4.0),
+    review(user_id="wins tie", at="2023-07-10"),
     review(user_id="new", at="2023-11-01"),
     review(user_id="invalid", rating=7.0),
 ]

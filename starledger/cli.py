@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.neural_sentiment import NeuralSentiment
 from starledger.operators.sentiment import SentimentModel
@@ -28,11 +29,6 @@ Options = argparse.Namespace
 
 _SHOWN_ROWS = 50
 _COMPACTABLE = {table.name: table for table in build.CORE_TABLES + build.SAMPLE_TABLES if table.partition_by}
-_FEED_JOBS = {
-    "silver": silver.start_silver,
-    "monthly-stats": monthly_stats.start_monthly_stats,
-    "category-daily": category_daily.start_category_daily,
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -79,8 +75,9 @@ def _build(spark: SparkSession, options: Options) -> DataFrame:
 
 def _deliver(spark: SparkSession, options: Options) -> None:
     """Merge later review JSON lines into silver, base and the summaries."""
+    warehouse = _warehouse(spark, options)
     checked = _admission(options).check(read_reviews(spark, options.reviews))
-    merge.upsert_silver(_warehouse(spark, options), checked, options.name, refresh_curated_zone)
+    merge.upsert_silver(warehouse, checked, options.name, _downstream(warehouse))
 
 
 def _relabel(spark: SparkSession, options: Options) -> DataFrame:
@@ -94,7 +91,8 @@ def _relabel(spark: SparkSession, options: Options) -> DataFrame:
 
 def _replay(spark: SparkSession, options: Options) -> DataFrame:
     """Release the quarantined reviews that pass at a later date."""
-    return replay.replay_quarantine(_warehouse(spark, options), options.as_of, refresh_curated_zone)
+    warehouse = _warehouse(spark, options)
+    return replay.replay_quarantine(warehouse, options.as_of, _downstream(warehouse))
 
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
@@ -128,19 +126,28 @@ def _train(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job over the files that land in a folder."""
-    warehouse, admission, interval = _warehouse(spark, options), _admission(options), options.interval
+    warehouse = _warehouse(spark, options)
     if options.job == "ingest":
         lines = micro_batches.read_review_stream(spark, options.source)
-        jobs = ingest.start_ingest(warehouse, lines, admission, interval)
-    elif options.job == "sentiment":
-        feed, model = micro_batches.read_feed_stream(spark, options.source), _sentiment_model(spark, options)
-        jobs = [sentiment.start_sentiment(warehouse, feed, admission, model, interval)]
+        jobs = ingest.start_ingest(warehouse, lines, _admission(options), options.interval)
     else:
-        feed = micro_batches.read_feed_stream(spark, options.source)
-        jobs = [_FEED_JOBS[options.job](warehouse, feed, admission, interval)]
+        jobs = [_start_feed_job(warehouse, options)]
     micro_batches.await_all(jobs)
 
 
+def _start_feed_job(warehouse: Warehouse, options: Options) -> StreamingQuery:
+    feed = micro_batches.read_feed_stream(warehouse.spark, options.source)
+    admission, interval = _admission(options), options.interval
+    if options.job == "silver":
+        return silver.start_silver(warehouse, feed, admission, interval, _downstream(warehouse))
+    if options.job == "monthly-stats":
+        return monthly_stats.start_monthly_stats(warehouse, feed, admission, interval)
+    if options.job == "category-daily":
+        return category_daily.start_category_daily(warehouse, feed, admission, interval)
+    model = _sentiment_model(warehouse.spark, options)
+    return sentiment.start_sentiment(warehouse, feed, admission, model, interval)
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame | None:
     """Run a ready-made query over a folder of input tables."""
     if (options.name == "neural_sentiment") != bool(options.onnx_model):
@@ -157,6 +164,10 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
+def _downstream(warehouse: Warehouse) -> merge.Downstream | None:
+    return refresh_curated_zone if warehouse.has(tables.BASE) else None
+
+
 def _admission(options: Options) -> Admission:
     next_year = (options.as_of or datetime.now(UTC)).year + 1
     return Admission(options.as_of, last_year=options.last_year or next_year)
@@ -166,7 +177,7 @@ def _sentiment_model(spark: SparkSession, options: Options) -> SentimentModel:
     if options.onnx_model:
         return NeuralSentiment(spark, options.onnx_model)
     if options.trained_model:
-        return TrainedSentiment.load(options.trained_model)
+        return TrainedSentiment.load(spark, options.trained_model)
     if options.models:
         return Dataset(spark, options.models).sentiment_model()
     raise SystemExit("give one of --models, --onnx-model and --trained-model")
@@ -209,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_train).add_argument("--model", required=True, help="folder to store the model in")
 
     sub = command(_stream)
-    sub.add_argument("job", choices=["ingest", "sentiment", *_FEED_JOBS])
+    sub.add_argument("job", choices=["ingest", "silver", "monthly-stats", "category-daily", "sentiment"])
     sub.add_argument("--source", required=True, help="JSON lines for ingest, else Parquet files of the feed")
     sub.add_argument("--interval", help='such as "5 minutes" (default: stop when all files are done)')
     _add_admission_options(sub, required=False)

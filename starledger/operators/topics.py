@@ -14,7 +14,7 @@ from starledger.functions.arrays import argmax, computed_once
 from starledger.operators.vocabulary import MIN_REVIEWS_PER_TERM, VOCABULARY_SIZE, Vocabulary
 from starledger.schemas import REVIEW_KEY
 from starledger.session import small_frame, task_count
-from starledger.sources import files
+from starledger.sources.models import locate_model, save_model
 
 NO_TOPIC = -1
 NO_KEYWORDS = "N/A"
@@ -56,18 +56,12 @@ class TopicModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that :meth:`save` stored."""
-        record = files.read_record(spark, f"{path}/vocabulary.json")
-        if not record:
-            raise FileNotFoundError(f"no complete topic model at {path}")
-        terms = record["terms"]
-        return cls(spark, Vocabulary(terms), LocalLDAModel.load(f"{path}/topics") if terms else None)
+        folder, details = locate_model(spark, path)
+        return cls(spark, Vocabulary(details["terms"]), LocalLDAModel.load(folder) if folder else None)
 
     def save(self, path: str) -> None:
-        """Store the model. The vocabulary goes last, so a half-stored model cannot be loaded."""
-        files.write_record(self._spark, f"{path}/vocabulary.json", {})
-        if self._lda:
-            self._lda.write().overwrite().save(f"{path}/topics")
-        files.write_record(self._spark, f"{path}/vocabulary.json", {"terms": self.vocabulary.terms})
+        """Store the vocabulary and the topics."""
+        save_model(self._spark, path, self._lda, terms=self.vocabulary.terms)
 
     @cached_property
     def _probabilities(self) -> np.ndarray:

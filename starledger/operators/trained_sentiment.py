@@ -3,28 +3,29 @@
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS
 from starledger.operators.terms import tokenize
 from starledger.schemas import REVIEW_KEY
+from starledger.sources.models import locate_model, save_model
 from starledger.sources.scratch import materialized
 
 
 class TrainedSentiment:
     """Logistic regression on hashed words and word pairs; the pairs let it learn "not good".
 
-    Hashing keeps the model's size fixed however large the corpus is. A model without stages has
-    learned nothing and gives every text even odds.
+    Hashing keeps the model's size fixed however large the corpus is. Without examples of both
+    classes nothing can be learned, and every text gets even odds.
     """
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
+    def __init__(self, spark: SparkSession, regression: LogisticRegressionModel | None):
+        self._spark = spark
+        self._regression = regression
 
     @classmethod
     def fit(
@@ -33,31 +34,31 @@ class TrainedSentiment:
         """Learn from all reviews with a clearly good or bad rating."""
         polar = reviews.where(F.col("rating").isin(*NEGATIVE_RATINGS, *POSITIVE_RATINGS))
         label = F.col("rating").isin(*POSITIVE_RATINGS).cast("double").alias("label")
-        hashing = HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features")
-        examples = hashing.transform(_with_grams(polar)).select(label, "features")
-        with materialized(examples, "sentiment-examples") as stored:
-            if stored.select("label").distinct().count() < 2:
-                return cls(PipelineModel([]))
-            learner = LogisticRegression(maxIter=iterations, regParam=penalty, standardization=False)
-            return cls(PipelineModel([hashing, learner.fit(stored)]))
+        learner = LogisticRegression(maxIter=iterations, regParam=penalty, standardization=False)
+        with materialized(_with_features(polar, features).select(label, "features"), "examples") as examples:
+            has_both_classes = examples.select("label").distinct().count() == 2
+            return cls(reviews.sparkSession, learner.fit(examples) if has_both_classes else None)
 
     @classmethod
-    def load(cls, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that :meth:`save` stored."""
-        return cls(PipelineModel.load(path))
+        folder, _ = locate_model(spark, path)
+        return cls(spark, LogisticRegressionModel.load(folder) if folder else None)
 
     def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self._pipeline.write().overwrite().save(path)
+        """Store the model."""
+        save_model(self._spark, path, self._regression)
 
     def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
         """Add ``positive_probability``."""
-        if not self._pipeline.stages:
+        if not self._regression:
             return reviews.withColumn("positive_probability", F.lit(0.5))
-        probability = vector_to_array(F.col("probability"))[1].alias("positive_probability")
-        return self._pipeline.transform(_with_grams(reviews)).select(*reviews.columns, probability)
+        scored = self._regression.transform(_with_features(reviews, self._regression.numFeatures))
+        probability = vector_to_array(F.col("probability"))[1]
+        return scored.select(*reviews.columns, probability.alias("positive_probability"))
 
 
-def _with_grams(reviews: DataFrame) -> DataFrame:
+def _with_features(reviews: DataFrame, size: int) -> DataFrame:
     paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(tokenize(reviews))
-    return paired.withColumn("grams", F.concat("tokens", "pairs"))
+    hashing = HashingTF(numFeatures=size, binary=True, inputCol="grams", outputCol="features")
+    return hashing.transform(paired.withColumn("grams", F.concat("tokens", "pairs")))

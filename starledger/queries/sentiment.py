@@ -37,7 +37,7 @@ def train_sentiment(spark: SparkSession, folder: str, first_scored_year: int = 2
     reviews = materialize(Dataset(spark, folder).texts("rating", "year"), "texts")
     is_new, path = F.col("year") >= first_scored_year, scratch_folder(spark, "sentiment-model")
     TrainedSentiment.fit(reviews.where(~is_new)).save(path)
-    return score_sentiment(reviews.where(is_new), TrainedSentiment.load(path)).drop(TEXT, "year")
+    return score_sentiment(reviews.where(is_new), TrainedSentiment.load(spark, path)).drop(TEXT, "year")
 
 
 def compare_sentiment_models(spark: SparkSession, folder: str, first_scored_year: int = 2023) -> DataFrame:

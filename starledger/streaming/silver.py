@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.validation import Admission
-from starledger.plans.merge import upsert_silver
+from starledger.plans.merge import Downstream, upsert_silver
 from starledger.sources import tables
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming.micro_batches import for_each_batch
 
 
 def start_silver(
-    warehouse: Warehouse, feed: DataFrame, admission: Admission, interval: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    admission: Admission,
+    interval: str | None = None,
+    downstream: Downstream | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch into silver and quarantine its rejects.
+    """Merge each micro-batch into silver, and any ``downstream`` tables, and quarantine its rejects.
 
     The table itself is the state, so there is no watermark and no review is ever too late.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_silver(warehouse, batch, f"stream-{batch_id}")
+        upsert_silver(warehouse, batch, f"stream-{batch_id}", downstream)
 
     warehouse.create_if_missing(tables.SILVER)
     return for_each_batch(admission.check(feed), merge, warehouse, tables.SILVER.name, interval)

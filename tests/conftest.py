@@ -14,13 +14,8 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = local_session(
-        settings={
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("managed")),
-        }
-    )
+    managed_tables = str(tmp_path_factory.mktemp("managed"))
+    session = local_session(settings={"spark.driver.memory": "6g", "spark.sql.warehouse.dir": managed_tables})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,14 +4,17 @@ from unittest.mock import Mock, patch
 import pytest
 
 from starledger.operators.summaries import USER_DIM
+from starledger.operators.text_reports import topic_sentiment_monthly
 from starledger.operators.topics import TopicSettings
 from starledger.plans import build, curated_zone
+from starledger.plans.enrichment import store_enriched_reviews, store_monthly_sentiment
 from starledger.plans.processed_zone import view_name
 from starledger.plans.stages import run_stages
 from starledger.queries.dataset import ADMISSION, Dataset
 from starledger.sources import jdbc, tables
 from tests.support import (
     Crash,
+    base,
     crash_while_writing,
     data_files,
     product,
@@ -53,6 +56,16 @@ def test_a_rebuild_stores_and_exports_everything_and_leaves_nothing_behind(
     assert spark.table(view_name(warehouse, USER_DIM)).count() == 1
 
 
+def test_enrichment_drops_reviews_without_terms_and_marks_those_without_a_topic(spark, warehouse, enrichment):
+    bodies = ["wonderful dragon"] * 18 + ["the and of", "?!", "unheardof"]
+    warehouse.store(tables.BASE, base(spark, *(review(user_id=str(i), text=t) for i, t in enumerate(bodies))))
+    enriched = store_enriched_reviews(warehouse, enrichment)
+    no_topic, topic = topic_sentiment_monthly(enriched).orderBy("dominant_topic").collect()
+    assert (no_topic.dominant_topic, no_topic.topic_keywords, no_topic.neutral_reviews) == (-1, "N/A", 1)
+    assert (set(topic.topic_keywords.split(", ")), topic.positive_reviews) == ({"wonderful", "dragon"}, 18)
+    assert rows_of(store_monthly_sentiment(warehouse)) == [(2023, 3, "neutral", 1), (2023, 3, "positive", 18)]
+
+
 def test_a_stopped_rebuild_resumes_after_its_last_finished_stage(warehouse, tmp_path):
     inputs = write_lines(tmp_path / "reviews", review()), write_lines(tmp_path / "products", product())
     with crash_while_writing(tables.BASE):

@@ -1,18 +1,23 @@
 import gzip
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from starledger import schemas
 from starledger.cli import main
 from starledger.queries.index import all_queries
 from starledger.sources import tables
-from tests.support import product, review, rows_of, write_lines
+from tests.support import frame, product, review, rows_of, values_of, write_lines
+
+
+def run(warehouse, name, *arguments):
+    return main([name, warehouse.root, *arguments, "--prefix", warehouse.prefix])
 
 
 def test_a_warehouse_can_be_run_from_the_command_line(warehouse, tmp_path):
-    def command(name, *arguments):
-        return main([name, warehouse.root, *arguments, "--prefix", warehouse.prefix])
+    command = partial(run, warehouse)
 
     def archive(name, *records):
         path = tmp_path / f"{name}.jsonl.gz"
@@ -37,6 +42,18 @@ def test_a_warehouse_can_be_run_from_the_command_line(warehouse, tmp_path):
         command("export")
 
 
+def test_a_model_trained_on_streamed_reviews_scores_the_stream(spark, warehouse, tmp_path):
+    feed, model = str(tmp_path / "feed"), str(tmp_path / "model")
+    opinions = [("great", 5.0), ("awful", 1.0)] * 5
+    records = [review(feed_id=i, user_id=str(i), text=t, rating=r) for i, (t, r) in enumerate(opinions)]
+    frame(spark, schemas.FEED, records).write.parquet(feed)
+    assert run(warehouse, "stream", "silver", "--source", feed) == 0
+    assert run(warehouse, "train", "--model", model) == 0
+    assert run(warehouse, "stream", "sentiment", "--source", feed, "--trained-model", model) == 0
+    labels = values_of(warehouse.read(tables.FEED_SENTIMENT), "sentiment_label", order_by="feed_id")
+    assert labels == ["positive", "negative"] * 5
+
+
 def test_a_query_is_shown_or_stored(spark, small_folder, tmp_path, capsys):
     assert main(["query", "cleaning_funnel", small_folder]) == 0
     assert "superseded" in capsys.readouterr().out

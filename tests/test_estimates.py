@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from starledger.operators import estimates
+from starledger.operators.vocabulary import frequent_terms
 from starledger.queries import reports, text
+from starledger.session import small_frame
 from tests.support import base, review, rows_of, sql_result
 
 
@@ -59,6 +61,25 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, large_folder,
             assert sum(value <= row[name] for value in values) >= (quantile - 0.005) * len(values) - 1
 
 
+def test_quantiles_of_a_few_odd_reviews_are_exact(spark):
+    reviews = base(
+        spark,
+        *(review(user_id=str(i), helpful_vote=None, text="📚") for i in range(8)),
+        review(user_id="tab", helpful_vote=3, text="\t\t"),
+        review(user_id="long", helpful_vote=2**31 - 1, text="x" * 30_000),
+    )
+    assert rows_of(estimates.approx_review_quantiles(estimates.text_lengths(reviews))) == [
+        ("Books", "helpful_vote", 10, 0, 3, 2**31 - 1),
+        ("Books", "text_length", 10, 1, 2, 30_000),
+    ]
+
+
+def test_repeats_within_one_review_make_a_term_frequent(spark):
+    documents = [["again"] * 7, [], None, ["edge", "rare"], ["edge"]]
+    reviews = small_frame(spark, zip(documents), "terms array<string>")
+    assert rows_of(frequent_terms(reviews, min_share=0.2)) == [("again", 7, 10), ("edge", 2, 10)]
+
+
 def test_frequent_terms_are_found_with_their_counts(spark, folder):
     exact = Counter(sql_result(folder, "term_occurrences")["term"].to_pylist())
     total = exact.total()

@@ -55,16 +55,20 @@ def test_an_unsure_review_is_neutral_and_scores_zero(spark):
 def test_a_trained_model_learns_negation_and_survives_storage(spark, tmp_path):
     examples = [("good", 5.0), ("not bad", 4.0), ("bad", 1.0), ("not good", 2.0)] * 20 + [("good", 3.0)] * 99
     reviews = small_frame(spark, examples, "text_processed string, rating float")
+    (tmp_path / "notes.txt").write_text("not the model's")
+    TrainedSentiment.fit(reviews.limit(0)).save(str(tmp_path))
     TrainedSentiment.fit(reviews).save(str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
     unseen = texts(spark, "it is good", "it is not good", "not bad at all")
-    labelled = sentiment.score_sentiment(unseen, TrainedSentiment.load(str(tmp_path)))
+    labelled = sentiment.score_sentiment(unseen, TrainedSentiment.load(spark, str(tmp_path)))
     assert values_of(labelled, "sentiment_label") == ["positive", "negative", "positive"]
 
 
 def test_training_without_both_classes_gives_even_odds(spark, tmp_path):
     reviews = texts(spark, "good")
     TrainedSentiment.fit(reviews.withColumn("rating", F.lit(5.0))).save(str(tmp_path))
-    assert values_of(TrainedSentiment.load(str(tmp_path)).score(reviews), "positive_probability") == [0.5]
+    scored = TrainedSentiment.load(spark, str(tmp_path)).score(reviews)
+    assert values_of(scored, "positive_probability") == [0.5]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

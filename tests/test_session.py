@@ -3,8 +3,8 @@ from unittest.mock import Mock
 import pytest
 
 from starledger.session import preferred_setting, run_concurrently
-from starledger.sources import scratch
-from tests.support import Crash, data_files, settings
+from starledger.sources import files, scratch
+from tests.support import Crash, settings
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
 
@@ -33,12 +33,12 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_is_released(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    before = data_files(shared)
     with scratch.materialized(spark.range(5), "numbers") as rows:
         assert rows.count() == 5
-        assert data_files(shared) > before
-    assert data_files(shared) == before
+        stored = [files.absolute(spark, name) for name in rows.inputFiles()]
+    assert stored
+    assert all(name.startswith(files.absolute(spark, scratch.shared_root(spark))) for name in stored)
+    assert not any(files.exists(spark, name) for name in stored)
 
 
 def test_a_cached_stage_is_released_even_after_a_failure(spark):
@@ -55,3 +55,5 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(cluster)
+    cluster.conf.get.return_value = "hdfs:///scratch"
+    assert scratch.shared_root(cluster) == "hdfs:///scratch"

@@ -74,7 +74,9 @@ def export_jdbc(df: DataFrame, database: Database, table: str, attempts: int = 3
     rows twice. The count shows that, and the table is then replaced again.
     """
     expected = df.count()
-    writer = df.write.format("jdbc").options(**database.options, dbtable=table).mode("overwrite")
+    # Left to the files' layout, one connection could get most of the rows.
+    dealt = df.repartition(int(database.options["numPartitions"]))
+    writer = dealt.write.format("jdbc").options(**database.options, dbtable=table).mode("overwrite")
     for _ in range(attempts):
         writer.save()
         stored = count_jdbc(df.sparkSession, database, table)

@@ -97,17 +97,17 @@ def resume_warehouse(
 
 def inventory(warehouse: Warehouse, of: Sequence[Table]) -> DataFrame:
     """The zone, row count and number of filled partitions of each registered table."""
-    return stack(
-        warehouse.read(table).agg(
+
+    def describe(table: Table) -> DataFrame:
+        partitions = F.count_distinct(F.struct(*table.partition_by)) if table.partition_by else F.lit(0)
+        return warehouse.read(table).agg(
             F.lit(table.zone).alias("zone"),
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            (F.count_distinct(F.struct(*table.partition_by)) if table.partition_by else F.lit(0))
-            .cast("bigint")
-            .alias("partition_count"),
+            partitions.cast("bigint").alias("partition_count"),
         )
-        for table in of
-    )
+
+    return stack(map(describe, of))
 
 
 def require_all(report: DataFrame, passed: Column) -> DataFrame:

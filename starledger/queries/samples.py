@@ -1,8 +1,11 @@
 """Queries that size and draw the sample for text analysis, and enrich it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators import sampling, text_reports
+from starledger.operators.topics import TopicSettings
 from starledger.plans.enrichment import store_enriched_reviews, store_monthly_sentiment
 from starledger.queries.curated import base_reviews
 from starledger.queries.dataset import Dataset, scratch_warehouse
@@ -46,12 +49,15 @@ def fraction_sample(
 
 def enriched_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sample with its sentiment and topics."""
-    return _enriched_warehouse(spark, folder).read(tables.ENRICHED)
+    return _enriched_warehouse(spark, folder, TopicSettings()).read(tables.ENRICHED)
 
 
 def monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the enriched sample's review counts per month and sentiment."""
-    return store_monthly_sentiment(_enriched_warehouse(spark, folder))
+    """Store the enriched sample's review counts per month and sentiment.
+
+    Topics have no bearing on these counts, so the sample is enriched without fitting any.
+    """
+    return store_monthly_sentiment(_enriched_warehouse(spark, folder, TopicSettings(vocabulary_size=0)))
 
 
 def topic_sentiment_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +65,8 @@ def topic_sentiment_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return text_reports.topic_sentiment_monthly(enriched_reviews(spark, folder))
 
 
-def _enriched_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def _enriched_warehouse(spark: SparkSession, folder: str, topics: TopicSettings) -> Warehouse:
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     warehouse.store(tables.BASE, data.base())
-    store_enriched_reviews(warehouse, data.enrichment())
+    store_enriched_reviews(warehouse, replace(data.enrichment(), topics=topics))
     return warehouse

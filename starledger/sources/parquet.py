@@ -10,6 +10,7 @@ from starledger.schemas import Schema, ddl
 from starledger.session import preferred_setting
 
 WriteMode = Literal["static", "dynamic", "append"]
+Layout = Literal["rebalanced", "ranges", "as is"]
 Partition = tuple[int | str | None, ...]
 
 # Opening a file costs more than writing a few rows to it, so a small table with many
@@ -37,20 +38,25 @@ def write_partitioned(
     by: Sequence[str],
     mode: WriteMode = "static",
     sort_by: Sequence[str] = (),
-    rebalance: bool = True,
+    layout: Layout = "rebalanced",
 ) -> None:
     """Write the rows into one subfolder per combination of the ``by`` columns.
 
     ``static`` replaces the whole table, ``dynamic`` only the partitions that have rows in
-    ``df``, and ``append`` nothing. Rebalancing gives a small partition one file and splits a
-    large one over many tasks; turn it off when the rows are already laid out as wanted.
-    Sorting within files lets Parquet statistics skip data in lookups on ``sort_by``.
+    ``df``, and ``append`` nothing. Sorting lets Parquet statistics skip data in lookups on ``sort_by``.
+
+    The ``rebalanced`` layout gives a small partition one file and splits a large one over many
+    tasks. ``ranges`` gives every task an equal range of the sort order, however uneven the
+    partitions are, but computes the rows once more to find those ranges.
     """
     if mode not in ("static", "dynamic", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    arranged = df.hint("rebalance", *by) if rebalance else df
+    if layout == "rebalanced":
+        df = df.hint("rebalance", *by)
+    elif layout == "ranges":
+        df = df.repartitionByRange(*by, *sort_by)
     writer = (
-        arranged.sortWithinPartitions(*by, *sort_by)
+        df.sortWithinPartitions(*by, *sort_by)
         .write.mode("append" if mode == "append" else "overwrite")
         .option("partitionOverwriteMode", "dynamic" if mode == "dynamic" else "static")
     )

@@ -150,7 +150,7 @@ def _publish_step(warehouse: Warehouse, step: _Step) -> None:
     if step.file_count:
         rows = rows.repartitionById(step.file_count, FILE_NO)
     mode = "static" if step.partitions is None else "dynamic"
-    warehouse.store(step.table, rows, mode, rebalance=not step.file_count)
+    warehouse.store(step.table, rows, mode, layout="as is" if step.file_count else None)
     for partition in step.emptied:
         _empty_partition(warehouse, step.table, partition)
 

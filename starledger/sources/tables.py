@@ -4,6 +4,7 @@ from dataclasses import dataclass, field
 
 from starledger import schemas
 from starledger.schemas import MONTH, Schema
+from starledger.sources.parquet import Layout
 
 ZONES = ("raw", "processed", "curated")
 
@@ -21,6 +22,7 @@ class Table:
     schema: Schema
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    layout: Layout = "rebalanced"
     bookkeeping: Schema = field(default_factory=dict)
 
     @property
@@ -46,8 +48,14 @@ PRODUCT_LABELS = Table("processed", "product_labels", schemas.PRODUCT_LABELS)
 BASE = Table("curated", "base_reviews", schemas.BASE, MONTH, sort_by=("asin",))
 PRODUCT_MONTHLY = Table("curated", "product_monthly", schemas.PRODUCT_MONTHLY, ("year",))
 PARENT_SUMMARY = Table("curated", "parent_summary", schemas.PARENT_SUMMARY)
+# Most keys start with the same letter, so one partition holds nearly the whole table.
 PRODUCT_SUMMARY = Table(
-    "curated", "product_summary", schemas.PRODUCT_SUMMARY, ("first_letter_parent_asin",)
+    "curated",
+    "product_summary",
+    schemas.PRODUCT_SUMMARY,
+    ("first_letter_parent_asin",),
+    sort_by=("parent_asin", "asin"),
+    layout="ranges",
 )
 MONTHLY_STATS = Table("curated", "monthly_stats", schemas.MONTHLY_STATS)
 ENRICHED = Table("curated", "enriched_reviews", schemas.ENRICHED, MONTH)

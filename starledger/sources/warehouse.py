@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.schemas import ddl
 from starledger.session import small_frame
 from starledger.sources import catalog, files
-from starledger.sources.parquet import WriteMode, scan_parquet, write_partitioned, write_table
+from starledger.sources.parquet import Layout, WriteMode, scan_parquet, write_partitioned, write_table
 from starledger.sources.tables import ZONES, Table
 
 
@@ -64,13 +64,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(table))
 
     def write(
-        self, table: Table, rows: DataFrame, mode: WriteMode = "static", rebalance: bool = True
+        self, table: Table, rows: DataFrame, mode: WriteMode = "static", layout: Layout | None = None
     ) -> None:
         """Write the table's files without telling the catalog."""
         rows = rows.select(*table.file_schema)
         path = self.path(table)
         if table.partition_by:
-            write_partitioned(rows, path, table.partition_by, mode, table.sort_by, rebalance)
+            write_partitioned(rows, path, table.partition_by, mode, table.sort_by, layout or table.layout)
         elif mode == "append":
             raise ValueError(f"{table.name} has no partitions and is only ever replaced")
         else:
@@ -93,10 +93,10 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
 
     def store(
-        self, table: Table, rows: DataFrame, mode: WriteMode = "static", rebalance: bool = True
+        self, table: Table, rows: DataFrame, mode: WriteMode = "static", layout: Layout | None = None
     ) -> DataFrame:
         """Write and register the table, and return it as stored."""
-        self.write(table, rows, mode, rebalance)
+        self.write(table, rows, mode, layout)
         if mode == "static":
             self.register(table)
         else:

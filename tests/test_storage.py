@@ -52,6 +52,14 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
     assert len(data_files(f"{warehouse.path(NOTES)}/shelf=hot")) >= 4
 
 
+def test_the_range_layout_splits_a_hot_partition_of_any_size(spark, warehouse):
+    table = replace(NOTES, sort_by=("note",), layout="ranges")
+    rows = spark.range(8_000).select(F.expr("if(id < 10, 'a', 'hot') AS shelf"), F.bin("id").alias("note"))
+    assert warehouse.store(table, rows).count() == 8_000
+    assert len(data_files(f"{warehouse.path(table)}/shelf=hot")) > 1
+    assert len(data_files(f"{warehouse.path(table)}/shelf=a")) == 1
+
+
 def test_an_empty_table_is_readable_and_a_missing_one_is_an_error(spark, warehouse):
     assert warehouse.store(NOTES, notes(spark)).isEmpty()
     assert warehouse.read_files(NOTES).isEmpty()

@@ -18,7 +18,17 @@ from starledger.streaming.micro_batches import await_all, read_feed_stream, read
 from starledger.streaming.monthly_stats import start_monthly_stats
 from starledger.streaming.sentiment import start_sentiment
 from starledger.streaming.silver import start_silver
-from tests.support import crash_while_writing, frame, product, products, review, rows_of, write_lines
+from tests.support import (
+    assert_same_rows,
+    crash_while_writing,
+    frame,
+    product,
+    products,
+    review,
+    rows_of,
+    sql_result,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -86,6 +96,25 @@ def test_a_submission_is_late_only_if_its_earliest_copy_is(spark, warehouse, run
     ]
 
 
+@pytest.mark.parametrize(
+    ("start_job", "table", "expected"),
+    [
+        (start_monthly_stats, tables.FEED_MONTHLY_STATS, "stream_monthly_stats"),
+        (start_category_daily, tables.FEED_CATEGORY_DAILY, "stream_category_daily"),
+    ],
+)
+def test_a_backlog_in_any_order_gives_the_same_totals(
+    spark, folder, warehouse, tmp_path, start_job, table, expected
+):
+    data, landing = Dataset(spark, folder), str(tmp_path / "shuffled")
+    warehouse.store(tables.PRODUCT_LABELS, data.labels())
+    data.table("review_feed").repartition(4, "feed_id").write.parquet(landing)
+    job = start_job(warehouse, read_feed_stream(spark, landing, batch_bytes=1), ADMISSION)
+    await_all([job])
+    assert job.lastProgress["batchId"] == 3
+    assert_same_rows(warehouse.read(table), sql_result(folder, expected))
+
+
 def test_every_valid_feed_row_is_scored_once(spark, small_folder, warehouse, run):
     start_job = partial(start_sentiment, model=Dataset(spark, small_folder).sentiment_model())
     run(start_job, review(text="Wonderful"), review(rating=0.0))

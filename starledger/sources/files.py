@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.schemas import Schema, ddl
+from starledger.session import small_frame
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
@@ -33,6 +34,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, path: str, partitions: Schema | None = None) -> DataFrame:
     """The data files under a path, with size, age and partition values. No file is opened."""
     schema = ddl({**_BINARY_FILE, **(partitions or {})})
+    # With no file to find them in, this source would reject the partition columns.
+    if partitions and list_files(spark, path).isEmpty():
+        return small_frame(spark, [], schema).drop("content")
     return spark.read.format("binaryFile").schema(schema).load(path).drop("content")
 
 

@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     crash_while_writing,
     data_files,
+    frame,
     product,
     products,
     review,
@@ -172,6 +173,20 @@ def test_a_partition_above_the_target_gets_several_files(warehouse, appended):
     assert rows_of(report) == [(2023, 3, 4, 2), (2023, 4, 1, 1)]
 
 
+def test_an_empty_table_needs_no_compaction(warehouse):
+    warehouse.create_if_missing(tables.SILVER)
+    assert compaction.compact(warehouse, tables.SILVER).isEmpty()
+
+
+def test_text_and_null_partitions_are_compacted_too(spark, warehouse):
+    table, letters = tables.PRODUCT_SUMMARY, [None, "0", "7"]
+    rows = frame(spark, table.schema, [{"first_letter_parent_asin": letter} for letter in letters])
+    for _ in range(2):
+        warehouse.write(table, rows, "append")
+    assert rows_of(compaction.compact(warehouse, table)) == [(letter, 2, 1) for letter in letters]
+    assert_same_rows(warehouse.read(table), rows.union(rows))
+
+
 def test_the_compacted_feed_keeps_its_rows_in_one_file_per_month(spark, folder):
     report = upkeep.compact_reviews(spark, folder)
     assert_same_rows(report.drop("files_before", "files_after"), sql_result(folder, "compacted_totals"))

@@ -26,10 +26,10 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows are within the size that the library may send to every executor."""
+def fits_broadcast(df: DataFrame, at_most: float = math.inf) -> bool:
+    """Whether the rows are within the size that may be sent to every executor, and ``at_most`` bytes."""
     limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return measured_bytes(df) <= int(limit)
+    return measured_bytes(df) <= min(int(limit), at_most)
 
 
 def lookup_join(

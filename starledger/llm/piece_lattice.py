@@ -116,7 +116,8 @@ class PieceLattice:
         for low, high in zip(levels, levels[1:]):
             into = slice(first[low], first[high])
             paths[into] += forward[source[into]]
-            forward[low:high] = np.logaddexp.reduceat(paths[into], first[low:high] - first[low])
+            reached = low + np.flatnonzero(degree[low:high])  # No edge ends inside a known character.
+            forward[reached] = np.logaddexp.reduceat(paths[into], first[reached] - first[low])
         shares = np.rint(np.exp(paths - np.repeat(forward[:-1], degree)) * _SHARE_UNITS).astype(np.int64)
         return _Edges(first, piece, source, offsets_of(shares)), node_after[offsets[1:] - 1]
 

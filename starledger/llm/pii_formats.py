@@ -15,8 +15,6 @@ _MONTHS = "January February March April May June July August September October N
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 # The area, group and serial numbers that a United States social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
-# The digits that each place of a North American telephone number can have.
-_NANP_PLACES = [digits[2:], digits, digits] * 2 + [digits] * 4
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
@@ -80,10 +78,17 @@ def _ssn(match: re.Match, cipher: Feistel) -> str | None:
 
 
 def _north_american_phone(match: re.Match, cipher: Feistel) -> str | None:
-    number = _digits_of(match[0])
-    if not all(digit in allowed for digit, allowed in zip(number[-10:], _NANP_PLACES)):
+    """Without ``+1`` before it, a number must also fit the numbering plan. Its pseudonym fits if it does."""
+
+    def fits_plan(number: int) -> bool:
+        return bool(re.match(r"[2-9]\d\d[2-9]", f"{number:010}"))
+
+    written = _digits_of(match[0])
+    number = int(written[-10:])
+    if not fits_plan(number) and not match[0].startswith("+"):
         return None
-    return _refill(match[0], [*number[:-10], *cipher.permute_symbols(number[-10:], _NANP_PLACES, "phone 1")])
+    pseudonym = cipher.permute(number, 10**10, "phone 1", lambda other: fits_plan(other) == fits_plan(number))
+    return _refill(match[0], f"{written[:-10]}{pseudonym:010}")
 
 
 def _international_phone(match: re.Match, cipher: Feistel) -> str | None:

@@ -1,5 +1,6 @@
 """Topics of reviews, by latent Dirichlet allocation with online variational inference."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -21,14 +22,16 @@ NO_KEYWORDS = "N/A"
 KEYWORDS_PER_TOPIC = 7
 # Inference costs by the row, so tasks are sized in rows rather than bytes.
 REVIEWS_PER_TASK = 500_000
+_LEAST_FITTING_TASKS = 8
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """How a topic model is fitted.
 
-    Each iteration learns from a random batch, sized so that all iterations together cover the
-    corpus once, but of at least ``min_batch`` reviews where there are that many.
+    Each iteration learns from a batch in which every review is, independently of other batches,
+    with the probability ``subsampling_rate``. At the defaults, about two thirds of the reviews are
+    in at least one batch. The rate is the same for every size of corpus.
     """
 
     topics: int = 15
@@ -36,7 +39,7 @@ class TopicSettings:
     seed: int = 42
     vocabulary_size: int = VOCABULARY_SIZE
     min_reviews_per_term: int = MIN_REVIEWS_PER_TERM
-    min_batch: int = 1_000
+    subsampling_rate: float = 0.05
 
 
 DEFAULT_SETTINGS = TopicSettings()
@@ -117,6 +120,11 @@ def attach_keywords(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
     return joined.select(*reviews.columns, "topic_keywords").fillna({"topic_keywords": NO_KEYWORDS})
 
 
+def spread_evenly(reviews: DataFrame, size: int) -> DataFrame:
+    """Mix about ``size`` reviews over all tasks, since a best seller's month can fill one file."""
+    return reviews.repartition(task_count(reviews.sparkSession, size, REVIEWS_PER_TASK), *REVIEW_KEY)
+
+
 def fit_topics(reviews: DataFrame, settings: TopicSettings = DEFAULT_SETTINGS) -> TopicModel:
     """Fit a vocabulary and topics. The ``terms`` are read more than once, so pass them stored."""
     vocabulary = Vocabulary.fit(reviews, settings.vocabulary_size, settings.min_reviews_per_term)
@@ -128,13 +136,13 @@ def fit_over_vocabulary(reviews: DataFrame, vocabulary: Vocabulary, settings: To
     spark = reviews.sparkSession
     if not vocabulary.terms:
         return TopicModel(spark, vocabulary, None)
-    corpus_size = reviews.count()
-    # Batches are drawn by position, so a fixed layout makes the fit repeatable and lets a lost
-    # partition be rebuilt exactly as it was.
+    # Batches are drawn by position. A layout that follows from the reviews alone gives the same
+    # fit on any cluster, and lets a lost partition be rebuilt exactly as it was.
+    tasks = max(_LEAST_FITTING_TASKS, math.ceil(reviews.count() / REVIEWS_PER_TASK))
     vectors = (
         vocabulary.count_vectorize(reviews)
-        .select(F.xxhash64(*REVIEW_KEY).alias("position"), "features")
-        .repartition(task_count(spark, corpus_size, REVIEWS_PER_TASK), "position")
+        .select(F.xxhash64(*REVIEW_KEY, "terms").alias("position"), "features")
+        .repartition(tasks, "position")
         .sortWithinPartitions("position")
     )
     lda = LDA(
@@ -142,7 +150,7 @@ def fit_over_vocabulary(reviews: DataFrame, vocabulary: Vocabulary, settings: To
         maxIter=settings.iterations,
         seed=settings.seed,
         optimizer="online",
-        subsamplingRate=min(1.0, max(1 / settings.iterations, settings.min_batch / corpus_size)),
+        subsamplingRate=settings.subsampling_rate,
         # The default of 1024 suits thousands of iterations. After twenty, more than half of
         # every topic would still be its random start.
         learningOffset=1.0,

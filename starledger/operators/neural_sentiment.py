@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from starledger.schemas import REVIEW_KEY, TEXT
+from starledger.operators.sentiment import SentimentModel
+from starledger.schemas import TEXT
 from starledger.sources import files
 
 # Send the scoring code along with the tasks, so that executors need not have this package.
@@ -35,7 +36,7 @@ _TEXTS_PER_CALL = 2_048
 _WINDOWS_PER_RUN = 64
 
 
-class NeuralSentiment:
+class NeuralSentiment(SentimentModel):
     """Scores reviews inside Spark tasks, loading the model once per Python worker.
 
     As with data, a ``file:`` path must be mounted on every executor. From any other file system
@@ -46,13 +47,18 @@ class NeuralSentiment:
         location = files.absolute(spark, model_folder)
         if not location.startswith("file:"):
             spark.sparkContext.addFile(location, recursive=True)
+        self._spark, self._location, self._max_tokens = spark, location, max_tokens
         load = partial(_load_scorer, location, max_tokens)
         self._predict = predict_batch_udf(load, return_type=DoubleType(), batch_size=_TEXTS_PER_CALL)
 
-    def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``positive_probability``."""
         return reviews.withColumn("positive_probability", self._predict(F.coalesce(TEXT, F.lit(""))))
 
+    def fingerprint(self) -> str:
+        """A text that changes with the model's files and with the length of its windows."""
+        return repr((files.fingerprint(self._spark, self._location), self._max_tokens))
+
 
 def _load_scorer(location: str, max_tokens: int) -> Callable[[np.ndarray], np.ndarray]:
     scheme, _, path = location.partition(":")

@@ -1,6 +1,5 @@
 """Sentiment from a pretrained word-vector encoder and a linear classifier on top of it."""
 
-from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,8 @@ from starledger.functions.arrays import computed_once, unit_vector, weighted_sum
 from starledger.functions.text import normalize
 from starledger.functions.word_lookup import sum_word_vectors
 from starledger.operators.joins import fits_broadcast
-from starledger.operators.terms import join_words, ship
-from starledger.schemas import REVIEW_KEY, TEXT
+from starledger.operators.terms import aggregate_words, fingerprint_of, ship
+from starledger.schemas import TEXT
 
 CONFIDENCE_THRESHOLD = 0.6
 # The ratings that leave no doubt about how a review is meant.
@@ -22,8 +21,14 @@ POSITIVE_RATINGS = (4, 5)
 class SentimentModel(Protocol):
     """Anything that can tell how likely a review's text is to be positive."""
 
-    def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
-        """Add ``positive_probability``, from ``text_processed`` alone. ``key`` identifies a row."""
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add ``positive_probability``, from ``text_processed`` alone."""
+
+    def fingerprint(self) -> str:
+        """A text that tells this model from one that scores otherwise."""
+
+    def release(self) -> None:
+        """Free what the model holds on the executors. It can still be used afterwards."""
 
 
 class WordEncoder:
@@ -34,37 +39,42 @@ class WordEncoder:
         self._words = words.select("word", "embedding")
         self._shipped = ship(self._words) if fits_broadcast(self._words) else None
 
-    def add_sums(self, reviews: DataFrame, key: Sequence[str]) -> DataFrame:
+    def add_sums(self, reviews: DataFrame) -> DataFrame:
         """Add the number of ``known_tokens`` and their ``vector_sum``.
 
-        An encoder too large to broadcast is joined instead, for which ``key`` must be unique.
+        An encoder too large to broadcast is joined instead, with the same result.
         """
         text = normalize(F.col(TEXT))
         if self._shipped:
             sums = sum_word_vectors(text, self._shipped, self.dimensions)
             summed = reviews.withColumn("sums", computed_once(sums))
             return summed.select(*reviews.columns, "sums.*")
+        known = F.count("embedding").cast("int")
         axes = [F.sum(F.col("embedding")[axis]) for axis in range(self.dimensions)]
-        sums = (
-            join_words(reviews, text, self._words, key)
-            .where(F.col("embedding").isNotNull())
-            .groupBy(*key)
-            .agg(F.count("*").cast("int").alias("known_tokens"), F.array(*axes).alias("vector_sum"))
-        )
-        return reviews.join(sums, list(key), "left").select(
+        sums = [known.alias("known_tokens"), F.when(known > 0, F.array(*axes)).alias("vector_sum")]
+        return aggregate_words(reviews, text, self._words, sums).select(
             *reviews.columns,
             F.coalesce("known_tokens", F.lit(0)).alias("known_tokens"),
             F.coalesce("vector_sum", F.array_repeat(F.lit(0.0), self.dimensions)).alias("vector_sum"),
         )
 
+    def fingerprint(self) -> str:
+        """A text that changes when a word or its vector does."""
+        return fingerprint_of(self._words)
+
+    def release(self) -> None:
+        """Free the executors' copies of the vectors. They are sent again if they are used again."""
+        if self._shipped:
+            self._shipped.unpersist()
+
 
-def embed_text(reviews: DataFrame, encoder: WordEncoder, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+def embed_text(reviews: DataFrame, encoder: WordEncoder) -> DataFrame:
     """Add ``known_tokens`` and ``embedding``: their vectors' sum at length 1, or else zeros."""
-    summed = encoder.add_sums(reviews, key)
+    summed = encoder.add_sums(reviews)
     return summed.withColumn("embedding", unit_vector("vector_sum")).drop("vector_sum")
 
 
-class LinearSentiment:
+class LinearSentiment(SentimentModel):
     """A two-class softmax (``sentiment``, ``bias``, ``weights``) over an encoder's embeddings."""
 
     def __init__(self, encoder: WordEncoder, weights: DataFrame):
@@ -79,11 +89,19 @@ class LinearSentiment:
         self._weights = [up - down for up, down in zip(positive.weights, negative.weights)]
         self._encoder = encoder
 
-    def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``positive_probability``."""
         margin = self._bias + weighted_sum("embedding", self._weights)
         probability = (1 / (1 + F.exp(-margin))).alias("positive_probability")
-        return embed_text(reviews, self._encoder, key).select(*reviews.columns, probability)
+        return embed_text(reviews, self._encoder).select(*reviews.columns, probability)
+
+    def fingerprint(self) -> str:
+        """The encoder's fingerprint and the classifier's numbers."""
+        return repr((self._encoder.fingerprint(), self._bias, self._weights))
+
+    def release(self) -> None:
+        """Release the encoder."""
+        self._encoder.release()
 
 
 def label_sentiment(scored: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -99,10 +117,7 @@ def label_sentiment(scored: DataFrame, threshold: float = CONFIDENCE_THRESHOLD)
 
 
 def score_sentiment(
-    reviews: DataFrame,
-    model: SentimentModel,
-    key: Sequence[str] = REVIEW_KEY,
-    threshold: float = CONFIDENCE_THRESHOLD,
+    reviews: DataFrame, model: SentimentModel, threshold: float = CONFIDENCE_THRESHOLD
 ) -> DataFrame:
     """Add ``positive_probability``, ``sentiment_label`` and ``sentiment_score``."""
-    return label_sentiment(model.score(reviews, key), threshold)
+    return label_sentiment(model.score(reviews), threshold)

@@ -7,12 +7,13 @@ from pyspark import Broadcast
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from starledger.functions.arrays import computed_once
 from starledger.functions.text import NOT_ASCII_WORD, normalize, split_words
 from starledger.functions.word_lookup import replace_words
 from starledger.operators.joins import fits_broadcast, hot_keys, salted_join
-from starledger.schemas import REVIEW_KEY, TEXT
+from starledger.schemas import TEXT
 from starledger.session import small_frame
 
 
@@ -26,10 +27,32 @@ def ship(dictionary: DataFrame) -> Broadcast:
     return dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow().combine_chunks())
 
 
-def join_words(reviews: DataFrame, text: Column, dictionary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per word of a text, with its ``position`` and its entry in a dictionary of any size."""
-    words = reviews.select(*key, F.posexplode(split_words(text)).alias("position", "word"))
-    return salted_join(words, dictionary, "word", "left", [*key, "position"], hot_keys(words, "word"))
+def aggregate_words(
+    reviews: DataFrame, text: Column, dictionary: DataFrame, aggregates: Sequence[Column]
+) -> DataFrame:
+    """Add aggregates over each text's words, which have a ``position`` and their dictionary entry.
+
+    This is the way for dictionaries of any size. Words are regrouped by a digest of their text,
+    so rows need no key, and a text is taken apart only once however many rows have it. The
+    aggregates are null for a text without words.
+    """
+    digested = reviews.withColumn("text_digest", F.unhex(F.sha2(text, 256)))
+    words = (
+        digested.select("text_digest", text.alias("text"))
+        .distinct()
+        .select("text_digest", F.posexplode(split_words(F.col("text"))).alias("position", "word"))
+    )
+    entries = salted_join(words, dictionary, "word", "left", ["text_digest", "position"], hot_keys(words, "word"))
+    results = entries.groupBy("text_digest").agg(*aggregates)
+    plain_columns = [field.name for field in reviews.schema if isinstance(field.dataType, AtomicType)]
+    hot = hot_keys(digested, "text_digest")
+    joined = salted_join(digested, results, "text_digest", "left", ["text_digest", *plain_columns], hot)
+    return joined.drop("text_digest")
+
+
+def fingerprint_of(dictionary: DataFrame) -> str:
+    """A text that changes when the rows do, whatever their order."""
+    return str(dictionary.agg(F.sum(F.xxhash64("*").cast("decimal(20)"))).first()[0])
 
 
 class Lexicon:
@@ -56,25 +79,29 @@ class Lexicon:
         words = small_frame(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
         return cls(_no_lemmas(spark), words.select(normalize(F.col("word")).alias("word")))
 
-    def add_terms(self, reviews: DataFrame, text: Column, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    def add_terms(self, reviews: DataFrame, text: Column) -> DataFrame:
         """Add ``terms``: the lemmas of a normalized text's words, in order, less stop words.
 
-        A lexicon too large to broadcast is joined instead, for which ``key`` must be unique.
+        A lexicon too large to broadcast is joined instead, with the same result.
         """
         if self._shipped:
             return reviews.withColumn("terms", computed_once(replace_words(text, self._shipped)))
         entries = self._replacements.withColumn("listed", F.lit(True))
         term = F.when(F.col("listed"), F.col("term")).otherwise(F.col("word"))
-        regrouped = (
-            join_words(reviews, text, entries, key)
-            .select(*key, "position", term.alias("term"))
-            .where(F.col("term").isNotNull())
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "term")))["term"].alias("terms"))
-        )
-        joined = reviews.join(regrouped, list(key), "left")
+        placed = F.when(term.isNotNull(), F.struct("position", term.alias("term")))
+        terms = F.sort_array(F.collect_list(placed))["term"].alias("terms")
+        joined = aggregate_words(reviews, text, entries, [terms])
         return joined.select(*reviews.columns, F.coalesce("terms", F.array()).alias("terms"))
 
+    def fingerprint(self) -> str:
+        """A text that tells this lexicon from one that gives other terms."""
+        return fingerprint_of(self._replacements)
+
+    def release(self) -> None:
+        """Free the executors' copies of the lexicon. They are sent again if it is used again."""
+        if self._shipped:
+            self._shipped.unpersist()
+
 
 def review_terms(reviews: DataFrame, lexicon: Lexicon, unwanted: str = NOT_ASCII_WORD) -> DataFrame:
     """Add each review's ``terms``, and drop the reviews that have none."""

@@ -1,6 +1,6 @@
 """Sentiment learned from star ratings, for when no pretrained model is at hand."""
 
-from collections.abc import Sequence
+from hashlib import sha256
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,14 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS
+from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS, SentimentModel
 from starledger.operators.terms import tokenize
-from starledger.schemas import REVIEW_KEY
 from starledger.sources.models import locate_model, save_model
 from starledger.sources.scratch import materialized
 
 
-class TrainedSentiment:
+class TrainedSentiment(SentimentModel):
     """Logistic regression on hashed words and word pairs; the pairs let it learn "not good".
 
     Hashing keeps the model's size fixed however large the corpus is. Without examples of both
@@ -49,7 +48,7 @@ class TrainedSentiment:
         """Store the model."""
         save_model(self._spark, path, self._regression)
 
-    def score(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``positive_probability``."""
         if not self._regression:
             return reviews.withColumn("positive_probability", F.lit(0.5))
@@ -57,6 +56,11 @@ class TrainedSentiment:
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*reviews.columns, probability.alias("positive_probability"))
 
+    def fingerprint(self) -> str:
+        """A digest of the fitted numbers."""
+        fitted = self._regression and (self._regression.intercept, self._regression.coefficients.toArray().tolist())
+        return sha256(repr(fitted).encode()).hexdigest()
+
 
 def _with_features(reviews: DataFrame, size: int) -> DataFrame:
     paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(tokenize(reviews))

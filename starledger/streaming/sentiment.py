@@ -27,7 +27,7 @@ def start_sentiment(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scored = score_sentiment(standardize_text(batch), model, key=["feed_id"])
+        scored = score_sentiment(standardize_text(batch), model)
         warehouse.store(_TABLE, scored.withColumn("batch_id", F.lit(batch_id)), "dynamic", layout="as is")
 
     warehouse.create_if_missing(_TABLE)

@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from starledger.queries.index import all_queries
 from starledger.sources import jdbc, tables
 from starledger.sources.json_lines import read_metadata, read_reviews
 from starledger.sources.rewrite import finish_interrupted_rewrite
+from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming import category_daily, ingest, micro_batches, monthly_stats, sentiment, silver
 
@@ -75,9 +76,10 @@ def _build(spark: SparkSession, options: Options) -> DataFrame:
 
 def _deliver(spark: SparkSession, options: Options) -> None:
     """Merge later review JSON lines into silver, base and the summaries."""
-    warehouse = _warehouse(spark, options)
-    checked = _admission(options).check(read_reviews(spark, options.reviews))
-    merge.upsert_silver(warehouse, checked, options.name, _downstream(warehouse))
+    warehouse, admission = _warehouse(spark, options), _admission(options)
+    with materialized(read_reviews(spark, options.reviews), "parsed-reviews") as raw:
+        admission.log_dropped(raw)
+        merge.upsert_silver(warehouse, admission.check(raw), options.name, _downstream(warehouse))
 
 
 def _relabel(spark: SparkSession, options: Options) -> DataFrame:
@@ -169,8 +171,7 @@ def _downstream(warehouse: Warehouse) -> merge.Downstream | None:
 
 
 def _admission(options: Options) -> Admission:
-    next_year = (options.as_of or datetime.now(UTC)).year + 1
-    return Admission(options.as_of, last_year=options.last_year or next_year)
+    return Admission(options.as_of, last_year=options.last_year)
 
 
 def _sentiment_model(spark: SparkSession, options: Options) -> SentimentModel:

@@ -1,15 +1,15 @@
 """From raw review records to usable ones. Every step works row by row, on batches and streams."""
 
 from collections.abc import Sequence
+from datetime import MAXYEAR
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import utc_date, whole_seconds, within_years
 from starledger.functions.text import is_filled, trimmed_or
 
 FIRST_YEAR = 1990
-LAST_YEAR = 2025
 NO_TITLE = "[no title]"
 
 
@@ -27,9 +27,21 @@ def require_fields(
     return df.where(usable)
 
 
-def filter_year_range(df: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Keep the rows whose ``timestamp`` lies in a plausible range of UTC years, ends included."""
-    return df.where(within_years(F.col("timestamp"), first, last))
+def has_plausible_date(first: int = FIRST_YEAR, last: int | None = None) -> Column:
+    """Whether ``timestamp`` lies in a range of UTC years, ends included.
+
+    By default the range ends with next year, by the clock of each query or micro-batch.
+    """
+    millis = F.col("timestamp")
+    if last is not None:
+        return within_years(millis, first, last)
+    next_year = F.year(utc_date(F.current_timestamp())) + 1
+    return within_years(millis, first, MAXYEAR) & (F.year(utc_date(whole_seconds(millis))) <= next_year)
+
+
+def filter_year_range(df: DataFrame, first: int = FIRST_YEAR, last: int | None = None) -> DataFrame:
+    """Keep the rows that have a plausible date."""
+    return df.where(has_plausible_date(first, last))
 
 
 def clean_fields(df: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def add_calendar(df: DataFrame) -> DataFrame:
 
 
 def clean_reviews(
-    raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int | None = None
 ) -> DataFrame:
     """Drop unusable reviews, tidy the others and date them. Repeats and extra columns stay."""
     return (

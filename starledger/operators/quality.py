@@ -9,11 +9,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField
 
 from starledger import schemas
 from starledger.functions.arrays import computed_once
-from starledger.functions.calendar import whole_seconds, within_years
+from starledger.functions.calendar import whole_seconds
 from starledger.functions.json import parse_object
 from starledger.functions.measures import share_of, total
 from starledger.functions.text import is_filled
-from starledger.operators.cleaning import clean_fields, parse_review_time
+from starledger.operators.cleaning import clean_fields, has_plausible_date, parse_review_time
 from starledger.operators.products import label_rows
 from starledger.operators.validation import Admission, review_rules, validate_reviews
 from starledger.schemas import MONTH, REVIEW_KEY
@@ -35,7 +35,7 @@ _JSON_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolea
 
 def cleaning_funnel(raw: DataFrame, admission: Admission) -> DataFrame:
     """Account for every raw review by the first fate that applies to it, in one pass."""
-    dated = within_years(F.col("timestamp"), admission.first_year, admission.last_year)
+    dated = has_plausible_date(*admission.years)
     fault = (
         F.when(~is_filled(F.col("text")), "missing_text")
         .when(F.col("rating").isNull(), "missing_rating")

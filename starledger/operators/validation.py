@@ -1,14 +1,17 @@
 """Business rules that separate valid reviews from those that go to quarantine."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import instant
-from starledger.operators.cleaning import FIRST_YEAR, LAST_YEAR, clean_reviews
+from starledger.operators.cleaning import FIRST_YEAR, clean_reviews, has_plausible_date
+
+log = logging.getLogger(__name__)
 
 ASIN_LENGTH = 10
 
@@ -20,15 +23,33 @@ class Admission:
     Reviews dated outside the years are dropped as nonsense; those after ``as_of`` are
     quarantined. A batch job fixes ``as_of``, so that all its tables and every rerun draw the line
     in the same place. A running stream passes ``None`` to use the start of each micro-batch.
+
+    By default the years end with next year, or with the year after ``as_of`` if that is later.
     """
 
     as_of: datetime | None
     first_year: int = FIRST_YEAR
-    last_year: int = LAST_YEAR
+    last_year: int | None = None
+
+    @property
+    def years(self) -> tuple[int, int | None]:
+        """The first and last year that are let in. No last year means that it follows the clock."""
+        if self.last_year is None and self.as_of and self.as_of.year > datetime.now(UTC).year:
+            return self.first_year, self.as_of.year + 1
+        return self.first_year, self.last_year
+
+    def log_dropped(self, raw: DataFrame) -> None:
+        """Warn of the raw reviews that will be dropped for their date. Only that column is read."""
+        if dropped := raw.where(~has_plausible_date(*self.years)).count():
+            log.warning("dropping %d reviews that are dated outside the plausible years", dropped)
+
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """The usable raw reviews of the plausible years, tidied and dated."""
+        return clean_reviews(raw, *self.years)
 
     def check(self, raw: DataFrame) -> DataFrame:
         """Clean raw reviews and give each its ``validation_error``, null if it is valid."""
-        return validate_reviews(clean_reviews(raw, self.first_year, self.last_year), self.as_of)
+        return validate_reviews(self.clean(raw), self.as_of)
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """The raw reviews that pass, cleaned."""

@@ -32,6 +32,7 @@ def store_reviews(warehouse: Warehouse, raw: DataFrame, admission: Admission) ->
         warehouse.spark,
         lambda: warehouse.store(tables.SILVER, newest_versions(valid)),
         lambda: warehouse.store(tables.QUARANTINE, rejected),
+        lambda: admission.log_dropped(raw),
     )
     # These rejects belonged to deliveries that the new silver table no longer holds.
     warehouse.retire(tables.DELIVERY_QUARANTINE)

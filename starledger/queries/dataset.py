@@ -19,7 +19,8 @@ from starledger.schemas import REVIEW_KEY, TEXT
 from starledger.sources.scratch import materialize, scratch_folder
 from starledger.sources.warehouse import Warehouse
 
-ADMISSION = Admission(as_of=datetime(2024, 1, 1, tzinfo=UTC))
+# Both ends are fixed, so that a ready-made query gives the same rows whenever it is run.
+ADMISSION = Admission(as_of=datetime(2024, 1, 1, tzinfo=UTC), last_year=2025)
 USUAL_DIMENSIONS = 16
 
 _LINES = {"line_id": "bigint", "json_line": "string"}

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators import cleaning
 from starledger.operators.summaries import PRODUCT_DIM, USER_DIM, View
 from starledger.operators.unions import stack_labelled
 from starledger.operators.validation import split_valid
@@ -49,7 +48,7 @@ def _sorted_entries(mapping: Column) -> Column:
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The usable raw reviews, trimmed, defaulted and dated."""
-    return cleaning.clean_reviews(Dataset(spark, folder).table("raw_reviews"))
+    return ADMISSION.clean(Dataset(spark, folder).table("raw_reviews"))
 
 
 def quarantine_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.operators import audits, quality, summaries
-from starledger.operators.cleaning import clean_reviews
 from starledger.operators.unions import stack_labelled
 from starledger.queries.dataset import ADMISSION, Dataset
 from starledger.sources import tables
@@ -18,7 +17,7 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_rule_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each validation rule is broken per month."""
-    clean = clean_reviews(Dataset(spark, folder).table("raw_reviews"))
+    clean = ADMISSION.clean(Dataset(spark, folder).table("raw_reviews"))
     return quality.validation_rule_rates(clean, ADMISSION.as_of)
 
 
@@ -52,8 +51,8 @@ def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """How evenly the partitioned curated tables spread their rows. Labels have no say in that."""
-    reviews = Dataset(spark, folder).silver([*schemas.MONTH, "parent_asin", "asin"])
+    """How evenly the partitioned curated tables spread their rows."""
+    reviews = Dataset(spark, folder).base().select(*schemas.MONTH, "parent_asin", "asin")
     variant_months = reviews.distinct()
     variants = summaries.prefix_partition_key(variant_months.drop(*schemas.MONTH).distinct())
     return audits.partition_balance(

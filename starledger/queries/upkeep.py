@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import total
 from starledger.operators import silver
+from starledger.operators.products import base_reviews
 from starledger.operators.summaries import product_monthly, rows_and_votes
 from starledger.operators.unions import stack_labelled
 from starledger.plans import compaction, curated_zone, merge, processed_zone, refresh, relabel, replay
@@ -37,7 +38,8 @@ def silver_changes(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_product_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole feed, and return the monthly product summary refreshed along with it."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.store(tables.PRODUCT_MONTHLY, product_monthly(warehouse.store(tables.SILVER, data.silver())))
+    base = base_reviews(warehouse.store(tables.SILVER, data.silver()), data.labels())
+    warehouse.store(tables.PRODUCT_MONTHLY, product_monthly(base))
     feed = ADMISSION.check(data.table("review_feed"))
     merge.upsert_silver(warehouse, feed, "feed", downstream=refresh.refresh_product_monthly)
     return warehouse.read(tables.PRODUCT_MONTHLY)

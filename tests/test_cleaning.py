@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ def test_times_outside_the_years_are_dropped_without_an_error(spark):
     first, end = millis("1990-01-01"), millis("2026-01-01")
     times = [None, 0, -1500, 2**63 - 1, -(2**63), first - 1, first, end - 1, end]
     raw = reviews(spark, *(review(timestamp=time) for time in times))
-    assert rows_of(clean_reviews(raw), "timestamp") == [(first,), (end - 1,)]
+    assert rows_of(clean_reviews(raw, last_year=2025), "timestamp") == [(first,), (end - 1,)]
     assert clean_reviews(raw, last_year=2026).count() == 3
     assert parse_review_time(raw).where("review_time IS NULL").count() == 3
 
@@ -72,3 +72,13 @@ def test_callers_can_bring_their_own_rules(spark):
 def test_without_a_fixed_date_the_clock_decides(spark):
     checked = Admission(as_of=None, last_year=3000).check(reviews(spark, review(), review(at="2999-01-01")))
     assert values_of(checked, "validation_error", order_by="year") == [None, "Future Timestamp"]
+
+
+def test_by_default_the_years_follow_the_clock_or_a_later_as_of(spark, caplog):
+    today = datetime.now(UTC).date()
+    raw = reviews(spark, review(at=str(today)), *(review(at=f"{today.year + ahead}-06-01") for ahead in (1, 2)))
+    assert rows_of(Admission(as_of=None).valid(raw), "year") == [(today.year,)]
+    assert Admission(datetime(2020, 1, 1)).check(raw).count() == Admission(None).check(raw).count() == 2
+    assert Admission(datetime(today.year + 1, 1, 1)).check(raw).count() == 3
+    Admission(as_of=None).log_dropped(raw)
+    assert "dropping 1 reviews" in caplog.text

@@ -94,3 +94,12 @@ def test_both_models_beat_even_odds_on_held_out_reviews(spark, folder):
     pretrained, trained = compare_sentiment_models(spark, folder).orderBy("model").collect()
     assert pretrained.review_count == trained.review_count > 1_000
     assert trained.brier_score < pretrained.brier_score < 0.25
+
+
+@pytest.mark.usefixtures("each_lookup_method")
+def test_rows_with_a_repeated_or_null_key_keep_their_own_sentiment(spark):
+    rows = [("ann", "A", "bad"), ("ann", "A", "good"), (None, None, "good good"), ("bob", "A", None)]
+    reviews = small_frame(spark, rows, "user_id string, asin string, text_processed string")
+    model = sentiment.LinearSentiment(small_encoder(spark), small_frame(spark, CLASSES, WEIGHTS))
+    labels = values_of(sentiment.score_sentiment(reviews, model), "sentiment_label", order_by="text_processed")
+    assert labels == ["neutral", "negative", "positive", "positive"]

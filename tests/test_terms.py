@@ -64,3 +64,11 @@ def test_counts_ignore_unknown_terms(spark):
     counted = Vocabulary(["a", "b", "c"]).count_vectorize(reviews)
     assert rows_of(counted, "term_indices", "term_counts") == [([], []), ([0, 2], [1, 2])]
     assert rows_of(Vocabulary([]).count_vectorize(reviews), "term_indices") == [([],), ([],)]
+
+
+@pytest.mark.usefixtures("each_lookup_method")
+def test_rows_with_a_repeated_or_null_key_keep_their_own_terms(spark, lemma_forms, stop_words):
+    rows = [("ann", "A", "the leaves"), ("ann", "A", "dull"), ("ann", "A", "dull"), (None, None, "leaf")]
+    reviews = small_frame(spark, [*rows, ("bob", "A", None)], "user_id string, asin string, text_processed string")
+    found = terms.review_terms(reviews, terms.Lexicon(lemma_forms, stop_words))
+    assert values_of(found, "terms", order_by="text_processed") == [["dull"], ["dull"], ["page"], ["leaf"]]

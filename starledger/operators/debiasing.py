@@ -5,7 +5,7 @@ offsets are fitted in turn, each shrunk towards zero while it rests on few revie
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.joins import hot_keys, salt_facts, salt_lookup
 from starledger.session import task_count
-from starledger.sources.scratch import cache_stage, materialize, materialized
+from starledger.sources.scratch import LatestCopy, cache_stage, materialize, materialized
 
 _PAIR = ("user_id", "parent_asin")
 _PAIRS_PER_TASK = 2_000_000
@@ -34,7 +34,7 @@ def debiased_ratings(silver: DataFrame, iterations: int = 10, damping: float = 5
         .agg(F.count("*").alias("reviews"), F.sum("rating").alias("rating_sum"))
     )
     mean_rating = F.try_divide(F.sum("rating_sum"), F.sum("reviews"))
-    with materialized(pair_totals, "rating-pairs") as pairs:
+    with materialized(pair_totals, "rating-pairs") as pairs, closing(LatestCopy("parent-offsets")) as latest:
         pair_count, mean = pairs.agg(F.count("*"), F.coalesce(mean_rating, F.lit(0.0))).first()
         tasks = task_count(pairs.sparkSession, pair_count, _PAIRS_PER_TASK)
         expected = mean + F.col("offset")
@@ -45,7 +45,7 @@ def debiased_ratings(silver: DataFrame, iterations: int = 10, damping: float = 5
             parents = pairs.withColumn("offset", F.lit(0.0)).groupBy("parent_asin").agg(new_offset)
             for iteration in range(1, iterations):
                 if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-                    parents = materialize(parents, "parent-offsets")
+                    parents = latest.replace(parents)
                 users = by_parent.join(parents).groupBy("user_id").agg(new_offset)
                 parents = by_user.join(users).groupBy("parent_asin").agg(new_offset)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import lookup_join
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import LatestCopy, materialize
 
 
 def product_families(silver: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def product_families(silver: DataFrame) -> DataFrame:
     listings = materialize(
         silver.where(F.col("parent_asin") != "").groupBy("parent_asin", "asin").count(), "listings"
     )
-    roots = component_roots(_links(listings)).toDF("parent_asin", "root")
+    roots = component_roots(_links(listings).distinct()).toDF("parent_asin", "root")
     parents = (
         listings.groupBy("parent_asin")
         .agg(F.sum("count").alias("reviews"))
@@ -43,9 +43,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Links go in and come out as the columns ``high`` and ``low``, with ``high > low``.
     """
-    links = materialize(links.distinct(), "links")
+    latest = LatestCopy("links")
+    links = latest.replace(links)
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
+        links = latest.replace(_small_star(_large_star(links)).distinct())
     return links
 
 

@@ -1,7 +1,8 @@
 """Choosing the reviews that are worth the cost of text analysis, and sizing that choice."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.joins import lookup_join
 from starledger.schemas import REVIEW_KEY
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +78,19 @@ def purposeful_sample(base: DataFrame, rule: SampleRule = DEFAULT_RULE) -> DataF
     """
     candidates = sample_candidates(base, rule)
     eligible = materialize(eligible_parents(candidates, rule.min_reviews), "eligible-parents")
+    _checked_size(eligible, rule)
+    return keep_eligible(candidates, eligible)
+
+
+@contextmanager
+def held_sample(base: DataFrame, rule: SampleRule) -> Iterator[tuple[DataFrame, int]]:
+    """:func:`purposeful_sample` and its size, for a job that leaves nothing behind after its block."""
+    candidates = sample_candidates(base, rule)
+    with materialized(eligible_parents(candidates, rule.min_reviews), "eligible-parents") as eligible:
+        yield keep_eligible(candidates, eligible), _checked_size(eligible, rule)
+
+
+def _checked_size(eligible: DataFrame, rule: SampleRule) -> int:
     size = eligible.agg(F.sum("review_count")).first()[0]
     if not size:
         raise EmptySampleError(f"no review meets {rule}")
@@ -84,7 +98,7 @@ def purposeful_sample(base: DataFrame, rule: SampleRule = DEFAULT_RULE) -> DataF
         log.warning("the sample has only %d reviews", size)
     else:
         log.info("the sample has %d reviews", size)
-    return keep_eligible(candidates, eligible)
+    return size
 
 
 def fraction_sample(reviews: DataFrame, fraction: float, seed: int) -> DataFrame:

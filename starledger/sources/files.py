@@ -5,6 +5,7 @@ from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +63,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Replace the JSON record at the path."""
-    write_bytes(spark, path, json.dumps(record).encode())
+    """Replace the JSON record at the path. A crash on the way leaves the one before it in force.
+
+    Numbered versions go to two files in turn, so the newest whole one is never written over.
+    """
+    number = _newest_version(spark, path)["number"] + 1
+    write_bytes(spark, f"{path}.{number % 2}", json.dumps({"number": number, "record": record}).encode())
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The JSON record at the path. One that is missing, or was cut off by a crash, is empty."""
+    """The last JSON record that was written whole at the path; empty if there is none."""
+    return _newest_version(spark, path)["record"]
+
+
+def _newest_version(spark: SparkSession, path: str) -> dict[str, Any]:
+    # A file without a number counts as the oldest version.
+    unnumbered = {"number": -1, "record": _read_json(spark, path)}
+    versions = filter(None, (_read_json(spark, f"{path}.{turn}") for turn in range(2)))
+    return max([unnumbered, *versions], key=lambda version: version["number"])
+
+
+def _read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The file's content; empty if it is missing or was cut off by a crash."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return {}
@@ -76,10 +93,45 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
         return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return {}
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return {}
     finally:
         stream.close()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under a path; none if it is missing."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path; 0 if it is missing."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def publish_files(spark: SparkSession, staging: str, target: str) -> None:
+    """Move the data files that Spark wrote into a staging folder to the same places under the target.
+
+    Spark gives every file a name of its own, so nothing is replaced. After a crash, calling this
+    again moves the rest.
+    """
+    file_system, location = _locate(spark, staging)
+    make_folder(spark, target)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            publish_files(spark, f"{staging}/{name}", f"{target}/{name}")
+        elif not file_system.rename(entry.getPath(), _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {name} to {target}")
+
+
 class OwnFolder:
     """A uniquely named folder that this run creates: the only kind the library ever removes."""
 

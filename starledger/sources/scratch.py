@@ -50,6 +50,28 @@ def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class LatestCopy:
+    """Cuts the lineage of an iteration, and keeps only the copy that was made last."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: OwnFolder | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The copy before is released, so nothing else may still read it."""
+        folder = OwnFolder(df.sparkSession, shared_root(df.sparkSession), self._label)
+        folder.remove_at_exit()
+        copy = _write_and_read(df, folder.path)
+        self.close()
+        self._folder = folder
+        return copy
+
+    def close(self) -> None:
+        """Release the last copy now, instead of when the application ends."""
+        if self._folder:
+            self._folder.remove()
+
+
 @contextmanager
 def cache_stage(
     df: DataFrame, label: str, level: StorageLevel = StorageLevel.MEMORY_AND_DISK

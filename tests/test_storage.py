@@ -105,6 +105,18 @@ def test_a_record_that_was_cut_off_reads_as_empty(spark, tmp_path):
     assert files.read_record(spark, str(tmp_path / "record.json")) == {}
 
 
+@pytest.mark.parametrize("written", [0, 9])
+def test_a_crash_inside_a_record_write_keeps_the_record_before(spark, tmp_path, written):
+    path = str(tmp_path / "record.json")
+    for stage in range(4):
+        files.write_record(spark, path, {"stage": stage})
+    (newest,) = [file for file in tmp_path.glob("record.json*") if '"stage": 3' in file.read_text()]
+    newest.write_bytes(newest.read_bytes()[:written])
+    assert files.read_record(spark, path) == {"stage": 2}
+    files.write_record(spark, path, {"stage": 4})
+    assert files.read_record(spark, path) == {"stage": 4}
+
+
 def test_a_rewrite_changes_empties_and_spares_the_right_partitions(spark, warehouse):
     warehouse.store(NOTES, notes(spark, ("changed", "x"), ("emptied", "x"), (None, "x"), ("spared", "x")))
     spared = data_files(f"{warehouse.path(NOTES)}/shelf=spared")

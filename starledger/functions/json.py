@@ -1,19 +1,36 @@
 """Strict parsing of one JSON object per line."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn at random, so that no line can hold it.
+_END_MARK = f"end_{uuid4().hex}"
+
+
+def parse_record(line: Column, fields: str) -> Column:
+    """Parse a line as a struct of the DDL fields; null unless it is exactly one complete JSON object.
+
+    A mistyped member is null by itself.
+    """
+    return _parse(line, f"struct<{fields}, {_END_MARK} string>", lambda record: record.dropFields(_END_MARK))
+
+
+def parse_members(line: Column) -> Column:
+    """Parse a line as a map of texts; null unless it is exactly one complete JSON object."""
+    return _parse(line, "map<string,string>", lambda members: members)
 
 
-def parse_object(line: Column, sql_type: str) -> Column:
-    """Parse a line as a struct or map; null unless the line is exactly one complete JSON object.
+def _parse(line: Column, sql_type: str, finish: Callable[[Column], Column]) -> Column:
+    """On its own, ``from_json`` ignores what follows the first value and can return part of a broken one.
 
-    A mistyped member is null by itself. On its own, ``from_json`` ignores whatever follows the
-    first value and can return the front of a broken object. So the line is parsed as the first
-    element of an array, and counts only if the parser gets through to the null placed after it.
+    So the line is parsed as the first element of an array, and counts only if the second and last
+    element is the end mark that was placed after it.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"."}}]'))
     parsed = F.from_json(wrapped, f"array<{sql_type}>", _STANDARD_JSON)
-    complete = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & F.get(a, 1).isNull())
-    return F.get(F.get(complete, 0), 0)
+    complete = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & F.get(a, 1)[_END_MARK].isNotNull())
+    return F.get(F.transform(complete, lambda a: finish(F.get(a, 0))), 0)

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField
 from starledger import schemas
 from starledger.functions.arrays import computed_once
 from starledger.functions.calendar import whole_seconds
-from starledger.functions.json import parse_object
+from starledger.functions.json import parse_members
 from starledger.functions.measures import share_of, total
 from starledger.functions.text import is_filled
 from starledger.operators.cleaning import clean_fields, has_plausible_date, parse_review_time
@@ -112,7 +112,7 @@ def json_field_drift(lines: DataFrame, known: Iterable[str], column: str = "valu
     member names included, is first marked with a leading character. Broken lines are ignored.
     """
     marked = F.regexp_replace(column, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    members = F.map_entries(parse_object(marked, "map<string,string>"))
+    members = F.map_entries(parse_members(marked))
     # Where a line repeats a name the last one counts, which is the first once reversed.
     is_last = F.array_position(F.col("names"), F.col("member.key")) == F.col("position") + 1
     first_character = F.substring("member.value", 1, 1)

@@ -1,30 +1,15 @@
 """Landing the compressed downloads."""
 
-import logging
 from collections.abc import Mapping
-from functools import partial
 
-from starledger.session import run_concurrently
-from starledger.sources.json_lines import ingest_compressed, read_archives
+from starledger.sources.json_lines import ingest_compressed
 from starledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def land_raw_files(warehouse: Warehouse, downloads: Mapping[str, str]) -> None:
     """Unpack each dataset's gzip files into its raw-zone folder, replacing earlier data.
 
-    All archives are read to their end first, so a damaged download stops the job while the
-    previous landing is still whole.
+    A damaged download stops the job while the previous landing is still whole.
     """
-    spark = warehouse.spark
     warehouse.create_zones()
-    counts = run_concurrently(spark, *(read_archives(spark, path).count for path in downloads.values()))
-    run_concurrently(
-        spark,
-        *(
-            partial(ingest_compressed, spark, path, warehouse.raw_path(dataset))
-            for dataset, path in downloads.items()
-        ),
-    )
-    log.info("landed these numbers of lines: %s", dict(zip(downloads, counts)))
+    ingest_compressed(warehouse.spark, {warehouse.raw_path(name): path for name, path in downloads.items()})

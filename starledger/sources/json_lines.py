@@ -1,10 +1,16 @@
 """Review and product dumps: files with one JSON object per line."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import schemas
-from starledger.functions.json import parse_object
+from starledger.functions.json import parse_record
+from starledger.session import run_concurrently
+from starledger.sources.files import OwnFolder
+from starledger.sources.scratch import shared_root
 
 LINES_PER_LANDED_FILE = 2_000_000
 
@@ -15,7 +21,7 @@ def parse_lines(lines: DataFrame, schema: schemas.Schema, column: str = "value")
     Blank lines give no row and broken lines an all-null row. An absent or mistyped member is
     null, unknown members are ignored, and a non-string in a string's place becomes JSON text.
     """
-    record = parse_object(F.col(column), f"struct<{schemas.ddl(schema)}>")
+    record = parse_record(F.col(column), schemas.ddl(schema))
     # A generator keeps later filters from being pushed below it, where each would parse again.
     return lines.where(F.col(column).rlike(r"\S")).select(F.inline(F.array(record)))
 
@@ -35,11 +41,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(path)
 
 
-def ingest_compressed(spark: SparkSession, source: str, target: str) -> None:
-    """Replace the target folder's contents with the lines of the archives, uncompressed.
+def ingest_compressed(spark: SparkSession, sources: Mapping[str, str]) -> None:
+    """Replace the contents of each target folder with the lines of its source archives, uncompressed.
 
-    A gzip file can only be read from its start, by one task. Plain text can be split, so every
-    later job reads the landed copy in parallel and no shuffle is needed here.
+    A gzip file can only be read from its start, by one task, so each is read just once, into files
+    that can be split. The targets are replaced from those, in parallel, and only after all archives
+    have proved sound.
     """
-    writer = read_archives(spark, source).write.mode("overwrite")
-    writer.option("maxRecordsPerFile", LINES_PER_LANDED_FILE).text(target, compression="none")
+    staging = OwnFolder(spark, shared_root(spark), "unpacked")
+    staged = {target: f"{staging.path}/{number}" for number, target in enumerate(sources)}
+
+    def unpack(target: str) -> None:
+        read_archives(spark, sources[target]).write.parquet(staged[target])
+
+    def land(target: str) -> None:
+        writer = spark.read.schema("value string").parquet(staged[target]).write.mode("overwrite")
+        writer.option("maxRecordsPerFile", LINES_PER_LANDED_FILE).text(target, compression="none")
+
+    try:
+        for step in (unpack, land):
+            run_concurrently(spark, *(partial(step, target) for target in sources))
+    finally:
+        staging.remove()

@@ -1,11 +1,14 @@
 """Reading and landing JSON lines. The broken lines and archives are made up for the tests."""
 
 import gzip
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from starledger.operators.quality import json_field_drift
 from starledger.plans.raw_zone import land_raw_files
+from starledger.sources import json_lines
 from starledger.sources.json_lines import read_metadata, read_reviews
 from tests.support import review, rows_of, settings, write_lines
 
@@ -15,6 +18,10 @@ BROKEN_LINES = [
     '{"rating": 5, "title": "no closing brace"',
     '{"rating": 5} trailing words',
     '{"rating": 5}{"rating": 4}',
+    '{"rating":5,"title":"t"},null] junk',
+    '{"rating":5,"title":"t"},null]',
+    '{"rating":5},{"rating":4}]',
+    '{"rating":5},{"images":[1',
     '{"rating": 5}], "asin": "head cut off"}',
     '{"rating": 5, "images": [{"url": }]}',
     '[{"rating": 5}, {"rating": 4}]',
@@ -81,3 +88,15 @@ def test_a_damaged_archive_stops_the_job_and_spares_the_last_landing(spark, ware
     with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Py4JJavaError):
         land_raw_files(warehouse, {"reviews": str(archive)})
     assert rows_of(spark.read.text(warehouse.raw_path("reviews"))) == [("earlier",)]
+
+
+def test_an_archive_is_unpacked_once(warehouse, tmp_path):
+    archive = tmp_path / "reviews.jsonl.gz"
+    archive.write_bytes(gzip.compress(b"line"))
+    with patch.object(json_lines, "read_archives", wraps=json_lines.read_archives) as read_archives:
+        land_raw_files(warehouse, {"reviews": str(archive)})
+    read_archives.assert_called_once()
+
+
+def test_the_drift_report_ignores_every_broken_line(spark, tmp_path):
+    assert json_field_drift(spark.read.text(write_lines(tmp_path, *BROKEN_LINES)), ["rating"]).isEmpty()

@@ -131,10 +131,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
     warehouse = _warehouse(spark, options)
     if options.job == "ingest":
         lines = micro_batches.read_review_stream(spark, options.source)
-        jobs = ingest.start_ingest(warehouse, lines, _admission(options), options.interval)
+        job = ingest.start_ingest(warehouse, lines, _admission(options), options.interval)
     else:
-        jobs = [_start_feed_job(warehouse, options)]
-    micro_batches.await_all(jobs)
+        job = _start_feed_job(warehouse, options)
+    micro_batches.await_all([job])
 
 
 def _start_feed_job(warehouse: Warehouse, options: Options) -> StreamingQuery:

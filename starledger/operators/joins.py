@@ -39,14 +39,15 @@ def lookup_join(
     how: str = "left",
     spread_by: Sequence[str] = REVIEW_KEY,
     keys_like: DataFrame | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join facts to a table with one row per key: left, inner, left_semi or left_anti.
 
     ``spread_by`` names columns that tell the facts of one key apart. Finding hot keys reads the
     facts' keys once more; if the facts are costly to compute, pass cheaper rows with much the
-    same keys as ``keys_like``.
+    same keys as ``keys_like``. ``fits`` passes on an earlier :func:`fits_broadcast` of this table.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if fits is None else fits:
         return facts.join(F.broadcast(lookup), key, how)
     hot = hot_keys(facts if keys_like is None else keys_like, key)
     return salted_join(facts, lookup, key, how, spread_by, hot)

@@ -46,9 +46,10 @@ def join_metadata(
     labels: DataFrame,
     spread_by: Sequence[str] = schemas.REVIEW_KEY,
     keys_like: DataFrame | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Add the three labels by :func:`lookup_join`; rows of an unlisted parent get the defaults."""
-    return lookup_join(rows, labels, "parent_asin", "left", spread_by, keys_like).fillna(UNKNOWN_LABELS)
+    return lookup_join(rows, labels, "parent_asin", "left", spread_by, keys_like, fits).fillna(UNKNOWN_LABELS)
 
 
 def base_reviews(silver: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from starledger.schemas import ddl
 from starledger.session import small_frame
 from starledger.sources import files
 from starledger.sources.parquet import Partition, in_partitions
-from starledger.sources.rewrite import FILE_NO, rewriting
+from starledger.sources.rewrite import FILE_NO, fold_edits, rewriting
 from starledger.sources.tables import Table
 from starledger.sources.warehouse import Warehouse
 
@@ -26,14 +26,13 @@ def file_statistics(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition whose files are, on average, under half the target size.
+    """Fold in pending edits, and rewrite each partition whose mean file is under half the target size.
 
     Every new file is written by a task of its own, so a huge partition is no bottleneck.
     Returns ``files_before`` and ``files_after`` for all partitions.
     """
     spark, by = warehouse.spark, table.partition_by
-    if warehouse.has_stream_log(table):
-        raise ValueError(f"a stream keeps its own list of the files of {table.name}")
+    fold_edits(warehouse, table)
     with rewriting(warehouse) as rewrite:
         statistics = file_statistics(warehouse, table)
         before = statistics.collect()

@@ -1,7 +1,8 @@
 """Bringing later reviews into the stored silver table.
 
-A merge rewrites only the months that gain or lose a review. It can be repeated, and deliveries
-can come in any order, because the winner of a review never depends on which version came first.
+A merge writes only the reviews that it changes, until enough have gathered to be worth folding into
+their months. It can be repeated, and deliveries can come in any order, because the winner of a
+review never depends on which version came first.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,14 +26,19 @@ _KEY = list(REVIEW_KEY)
 
 
 @dataclass(frozen=True)
-class MergedMonths:
-    """The months that a merge changes, and all silver rows that they hold afterwards."""
+class Merged:
+    """What a merge changes.
+
+    ``rows`` are the silver rows that it adds, each with the month that it ``replaces`` a review in.
+    ``months`` and ``parents`` are those that gain or lose a review.
+    """
 
-    months: set[Partition]
     rows: DataFrame
+    months: set[Partition]
+    parents: DataFrame
 
 
-Downstream = Callable[[Rewrite, MergedMonths], None]
+Downstream = Callable[[Rewrite, Merged], None]
 
 
 def upsert_silver(
@@ -47,9 +53,7 @@ def upsert_silver(
 
     def merge() -> None:
         with rewriting(warehouse) as rewrite:
-            merged = stage_merge(rewrite, valid)
-            if merged and downstream:
-                downstream(rewrite, merged)
+            stage_merge(rewrite, valid, downstream)
 
     def quarantine() -> None:
         named = rejected.withColumn("delivery", F.lit(delivery))
@@ -67,29 +71,27 @@ def upsert_feed(warehouse: Warehouse, feed: DataFrame, admission: Admission) ->
         upsert_silver(warehouse, checked.where(F.col("batch_no") == number), f"batch-{number}")
 
 
-def stage_merge(rewrite: Rewrite, valid: DataFrame) -> MergedMonths | None:
-    """Stage the silver months that the valid reviews change; ``None`` if they change nothing."""
-    stored = rewrite.read(tables.SILVER)
-    with _winners(stored, newest_versions(valid)) as winners:
-        entered = winners.select(*MONTH)
-        left = winners.select(*(f"rival.{name}" for name in MONTH)).dropna()
-        months = partitions_of(entered.union(left), MONTH)
-        if not months:
-            return None
-        unchanged = stored.where(in_partitions(MONTH, months)).join(winners, _KEY, "left_anti")
-        merged = unchanged.unionByName(winners.drop("rival"))
-        return MergedMonths(months, rewrite.replace_partitions(tables.SILVER, months, merged))
+def stage_merge(rewrite: Rewrite, valid: DataFrame, downstream: Downstream | None = None) -> None:
+    """Stage the valid reviews that change silver, if any do, and let ``downstream`` follow."""
+    with _winners(rewrite.read(tables.SILVER), newest_versions(valid)) as winners:
+        left = winners.where("rival IS NOT NULL").select("rival.parent_asin", "rival.month.*")
+        touched = winners.select("parent_asin", *MONTH).union(left)
+        if months := partitions_of(touched, MONTH):
+            rows = winners.withColumn("replaces", F.col("rival.month")).drop("rival")
+            rewrite.upsert(tables.SILVER, rows)
+            if downstream:
+                downstream(rewrite, Merged(rows, months, touched.select("parent_asin").distinct()))
 
 
 @contextmanager
 def _winners(stored: DataFrame, incoming: DataFrame) -> Iterator[DataFrame]:
-    """The incoming versions that take effect, each with the time and month of its stored ``rival``.
+    """The incoming versions that take effect, each with the time, parent and month of its stored ``rival``.
 
-    Timestamps settle nearly every contest, so only keys and timestamps are read from the whole
+    Timestamps settle nearly every contest, so only those few columns are read from the whole
     table. Full rows are compared just for equal timestamps, and only in the months that have any.
     """
     rivals = stored.join(incoming, _KEY, "left_semi").select(
-        *_KEY, F.struct("timestamp", *MONTH).alias("rival")
+        *_KEY, F.struct("timestamp", "parent_asin", F.struct(*MONTH).alias("month")).alias("rival")
     )
     is_newer = F.col("rival").isNull() | (F.col("timestamp") > F.col("rival.timestamp"))
     is_tied = F.col("timestamp") == F.col("rival.timestamp")

@@ -1,39 +1,46 @@
 """Carrying a merge into silver on to the curated tables.
 
 Both functions are meant as the ``downstream`` of :func:`starledger.plans.merge.upsert_silver`.
-Changed months are aggregated anew rather than patched with differences, so rounding errors cannot
-build up and the result equals a full rebuild.
+The parents that gain or lose a review are aggregated anew rather than patched with differences, so
+rounding errors cannot build up and the result equals a full rebuild. All others keep their rows.
 """
 
-from starledger.operators.products import base_reviews
-from starledger.operators.summaries import product_monthly
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starledger.operators.joins import lookup_join
+from starledger.operators.products import join_metadata
+from starledger.operators.summaries import monthly_stats, product_monthly
 from starledger.plans.curated_zone import DERIVATIONS
-from starledger.plans.merge import MergedMonths
-from starledger.schemas import MONTH
+from starledger.plans.merge import Merged
+from starledger.schemas import MONTH, REVIEW_KEY
 from starledger.sources import tables
 from starledger.sources.parquet import in_partitions
 from starledger.sources.rewrite import Rewrite
 
 
-def refresh_product_monthly(rewrite: Rewrite, merged: MergedMonths) -> None:
+def refresh_product_monthly(rewrite: Rewrite, merged: Merged) -> None:
     """Stage the years of the monthly product summary in which a month has changed."""
-    years = {(year,) for year, _ in merged.months}
-    unchanged = rewrite.read(tables.PRODUCT_MONTHLY).where(
-        in_partitions(["year"], years) & ~in_partitions(MONTH, merged.months)
-    )
-    rows = unchanged.unionByName(product_monthly(merged.rows))
-    rewrite.replace_partitions(tables.PRODUCT_MONTHLY, years, rows)
-
-
-def refresh_curated_zone(rewrite: Rewrite, merged: MergedMonths) -> None:
-    """Stage the changed months of the base table, and all four summaries.
-
-    A first or last review cannot be taken back from a lifetime summary, so those are computed
-    again. That reads a few narrow columns of the other months, and none of their text.
-    """
-    labelled = base_reviews(merged.rows, rewrite.read(tables.PRODUCT_LABELS))
-    rewrite.replace_partitions(tables.BASE, merged.months, labelled)
+    years, changed = {(year,) for year, _ in merged.months}, in_partitions(MONTH, merged.months)
+    stored = rewrite.read(tables.PRODUCT_MONTHLY).where(in_partitions(["year"], years))
+    renewed = product_monthly(_by_parent(rewrite.read(tables.SILVER).where(changed), merged, "left_semi"))
+    kept = stored.where(~changed).unionByName(_by_parent(stored.where(changed), merged, "left_anti"))
+    rewrite.replace_partitions(tables.PRODUCT_MONTHLY, years, kept.unionByName(renewed))
+
+
+def refresh_curated_zone(rewrite: Rewrite, merged: Merged) -> None:
+    """Stage the changed reviews of the base table, and all four summaries."""
+    rewrite.upsert(tables.BASE, join_metadata(merged.rows, rewrite.read(tables.PRODUCT_LABELS)))
     refresh_product_monthly(rewrite, merged)
-    for table in (tables.PARENT_SUMMARY, tables.PRODUCT_SUMMARY, tables.MONTHLY_STATS):
+    rewrite.replace_table(tables.MONTHLY_STATS, monthly_stats(rewrite.read(tables.PRODUCT_MONTHLY)))
+    for table in (tables.PARENT_SUMMARY, tables.PRODUCT_SUMMARY):
         source, summarize = DERIVATIONS[table]
-        rewrite.replace_table(table, summarize(rewrite.read(source)))
+        renewed = summarize(_by_parent(rewrite.read(source), merged, "left_semi"))
+        rewrite.replace_table(table, _by_parent(rewrite.read(table), merged, "left_anti").unionByName(renewed))
+
+
+def _by_parent(rows: DataFrame, merged: Merged, how: str) -> DataFrame:
+    """The rows of the parents that the merge touched, or of the others. Null counts as a parent."""
+    parent = F.struct("parent_asin").alias("parent")
+    spread_by = [name for name in ("parent_asin", *REVIEW_KEY) if name in rows.columns]
+    return lookup_join(rows.select("*", parent), merged.parents.select(parent), "parent", how, spread_by).drop("parent")

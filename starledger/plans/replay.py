@@ -30,9 +30,7 @@ def replay_quarantine(
         if parts := [_release(rewrite, table, as_of) for table in quarantines]:
             released = stack(parts)
             counts = released.groupBy(*schemas.MONTH).count().collect()
-            merged = stage_merge(rewrite, released)
-            if merged and downstream:
-                downstream(rewrite, merged)
+            stage_merge(rewrite, released, downstream)
     return small_frame(warehouse.spark, counts, "year int, month int, released_rows bigint")
 
 

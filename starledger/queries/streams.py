@@ -29,7 +29,7 @@ def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, landing = scratch_warehouse(spark), scratch_folder(spark, "landing")
     for part in _halves(Dataset(spark, folder).table("review_lines"), "line_id"):
         part.select("json_line").write.mode("append").text(landing)
-        await_all(start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION))
+        await_all([start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION)])
     rows = warehouse.read_files(tables.INGESTED_REVIEWS).unionByName(
         warehouse.read_files(tables.INGESTED_REJECTS), allowMissingColumns=True
     )
@@ -55,9 +55,7 @@ def stream_category_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily submissions, ratings and late deliveries per main category, from the feed."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     warehouse.store(tables.PRODUCT_LABELS, data.labels())
-    # Each shuffle partition opens a state store, and a short replay needs no more than one per core.
-    with preferred_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
-        _replay_feed(data, lambda feed: start_category_daily(warehouse, feed, ADMISSION))
+    _replay_feed(data, lambda feed: start_category_daily(warehouse, feed, ADMISSION))
     return warehouse.read(tables.FEED_CATEGORY_DAILY)
 
 
@@ -71,9 +69,12 @@ def stream_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replay_feed(data: Dataset, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
     landing = scratch_folder(data.spark, "landing")
-    for part in _halves(data.table("review_feed"), "batch_no"):
-        part.write.mode("append").parquet(landing)
-        await_all([start_job(read_feed_stream(data.spark, landing))])
+    # Each shuffle partition opens a state store, and a short replay needs no more than one per core.
+    cores = str(data.spark.sparkContext.defaultParallelism)
+    with preferred_setting(data.spark, "spark.sql.shuffle.partitions", cores):
+        for part in _halves(data.table("review_feed"), "batch_no"):
+            part.write.mode("append").parquet(landing)
+            await_all([start_job(read_feed_stream(data.spark, landing))])
 
 
 def _halves(recording: DataFrame, position: str) -> tuple[DataFrame, DataFrame]:

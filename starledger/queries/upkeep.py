@@ -18,14 +18,16 @@ from starledger.session import run_concurrently
 from starledger.sources import catalog, tables
 from starledger.sources.json_lines import read_metadata
 from starledger.sources.parquet import WriteMode, in_partitions, partitions_of
+from starledger.sources.rewrite import fold_edits
 from starledger.sources.scratch import materialize
 
 
 def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed into the stored silver table batch by batch, and return the final table."""
+    """Merge the feed into silver batch by batch, fold the edits into their months, and return the table."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     warehouse.store(tables.SILVER, data.silver())
     merge.upsert_feed(warehouse, data.table("review_feed"), ADMISSION)
+    fold_edits(warehouse, tables.SILVER)
     return warehouse.read(tables.SILVER)
 
 

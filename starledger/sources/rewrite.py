@@ -4,12 +4,16 @@ Overwriting a Parquet partition is not atomic, and the new rows usually come fro
 So the complete new contents are staged first, then recorded in a journal, and only then copied
 into place. A crash before the record changes nothing; after it, the next job repeats the copy.
 Tables staged in one block therefore end up all changed or all unchanged.
+
+A small change to a table with a key replaces no partition. Its rows are written once, and the
+staged files themselves become the table's next edit. Edits are folded into the partitions when
+they have grown to a tenth of the table, so a partition is rewritten once for many changes.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,25 +28,30 @@ from starledger.sources.parquet import (
     sql_literal,
     write_table,
 )
-from starledger.sources.tables import Table
-from starledger.sources.warehouse import Warehouse
+from starledger.sources.tables import EDIT_NO, Table
+from starledger.sources.warehouse import Warehouse, with_edits
 
 FILE_NO = "file_no"
 _JOURNAL = "rewrite.json"
+_MAX_EDIT_SHARE = 0.1
+_MAX_EDITS = 50
 
 
 @dataclass
 class _Step:
-    """One table's entry in the journal. Without ``partitions``, the whole table is replaced."""
+    """One table's entry in the journal: an edit, some ``partitions``, or else the whole table."""
 
     table: Table
     path: str
     partitions: list[Partition] | None = None
     file_count: int | None = None
     emptied: list[Partition] = field(default_factory=list)
+    edit_no: int | None = None
 
     @property
     def schema(self) -> Schema:
+        if self.edit_no is not None:
+            return self.table.edits.schema
         return {**self.table.file_schema, **({FILE_NO: "int"} if self.file_count else {})}
 
     def staged_rows(self, spark: SparkSession) -> DataFrame:
@@ -62,11 +71,28 @@ class Rewrite:
         step = self.steps.get(table.name)
         if step is None:
             return self._warehouse.read_files(table)
+        if step.edit_no is not None:
+            return with_edits(table, self._warehouse.read_folded(table), self._edits(table))
         staged = step.staged_rows(self._warehouse.spark).drop(FILE_NO)
         if step.partitions is None:
             return staged
         replaced = in_partitions(table.partition_by, set(step.partitions))
-        return self._warehouse.read_files(table).where(~replaced).unionByName(staged)
+        return self._warehouse.read_folded(table).where(~replaced).unionByName(staged)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Stage new rows and newer versions, one per key, each with the partition that it ``replaces``."""
+        warehouse, spark = self._warehouse, self._warehouse.spark
+        pending = warehouse.pending_edits(table)
+        step = _Step(table, f"{self._folder}/{table.edits.name}", edit_no=max(pending, default=0) + 1)
+        self._claim(step)
+        write_table(rows.select(*table.file_schema, "replaces"), f"{step.path}/{EDIT_NO}={step.edit_no}")
+
+        edit_bytes = files.total_bytes(spark, step.path) + files.total_bytes(spark, warehouse.path(table.edits))
+        table_bytes = files.total_bytes(spark, warehouse.path(table))
+        if len(pending) >= _MAX_EDITS or edit_bytes > _MAX_EDIT_SHARE * table_bytes:
+            current, edited = self.read(table), self._edited_partitions(table)
+            del self.steps[table.name]
+            self.replace_partitions(table, edited, current.where(in_partitions(table.partition_by, edited)))
 
     def replace_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage new contents for the whole table, and return the staged rows."""
@@ -77,9 +103,13 @@ class Rewrite:
     ) -> DataFrame:
         """Stage new contents for some partitions, and return the staged rows.
 
-        A listed partition without rows is emptied. With ``file_count``, each row goes to the
-        file that its ``file_no`` column names, from 0 up to that count.
+        A listed partition without rows is emptied, and any pending edits are folded in on the way.
+        With ``file_count``, there must be none, and each row goes to the file that its ``file_no``
+        column names, from 0 up to that count.
         """
+        if others := self._edited_partitions(table) - partitions:
+            folded_in = self.read(table).where(in_partitions(table.partition_by, others))
+            partitions, rows = partitions | others, rows.select(*table.file_schema).unionByName(folded_in)
         step = _Step(table, f"{self._folder}/{table.name}", list(partitions), file_count)
         staged = self._stage(step, rows)
         filled = partitions_of(staged, table.partition_by)
@@ -89,12 +119,27 @@ class Rewrite:
         return staged
 
     def _stage(self, step: _Step, rows: DataFrame) -> DataFrame:
-        if step.table.name in self.steps:
-            raise ValueError(f"{step.table.name} is already staged")
+        self._claim(step)
         write_table(rows.select(*step.schema), step.path)
-        self.steps[step.table.name] = step
         return step.staged_rows(self._warehouse.spark)
 
+    def _claim(self, step: _Step) -> None:
+        if self.steps.setdefault(step.table.name, step) is not step:
+            raise ValueError(f"{step.table.name} is already staged")
+
+    def _edits(self, table: Table) -> DataFrame | None:
+        """The table's pending edits and its staged one, if it has any."""
+        parts = [self._warehouse.read_folded(table.edits)] if self._warehouse.pending_edits(table) else []
+        if (step := self.steps.get(table.name)) and step.edit_no is not None:
+            parts.append(step.staged_rows(self._warehouse.spark))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _edited_partitions(self, table: Table) -> set[Partition]:
+        if (edits := self._edits(table)) is None:
+            return set()
+        left = edits.where("replaces IS NOT NULL").select("replaces.*")
+        return partitions_of(edits.select(*table.partition_by).union(left), table.partition_by)
+
 
 @contextmanager
 def rewriting(warehouse: Warehouse) -> Iterator[Rewrite]:
@@ -116,6 +161,13 @@ def rewriting(warehouse: Warehouse) -> Iterator[Rewrite]:
     folder.remove()
 
 
+def fold_edits(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite the partitions that have pending edits, so that the table is plain Parquet again."""
+    with rewriting(warehouse) as rewrite:
+        if warehouse.pending_edits(table):
+            rewrite.replace_partitions(table, set(), warehouse.no_rows(table))
+
+
 def finish_interrupted_rewrite(warehouse: Warehouse) -> None:
     """Publish what an earlier run had staged and recorded when it stopped, if anything.
 
@@ -146,6 +198,13 @@ def _publish(warehouse: Warehouse, steps: list[_Step]) -> None:
 
 
 def _publish_step(warehouse: Warehouse, step: _Step) -> None:
+    if step.edit_no is not None:
+        files.publish_files(warehouse.spark, step.path, warehouse.path(step.table.edits))
+        warehouse.register(step.table)
+        return
+    if warehouse.pending_edits(step.table):
+        # The staged rows include them.
+        warehouse.write(step.table.edits, warehouse.no_rows(step.table.edits))
     rows = step.staged_rows(warehouse.spark)
     if step.file_count:
         rows = rows.repartitionById(step.file_count, FILE_NO)
@@ -163,3 +222,4 @@ def _empty_partition(warehouse: Warehouse, table: Table, partition: Partition) -
     warehouse.spark.sql(
         f"INSERT OVERWRITE TABLE {warehouse.name(table)} PARTITION ({spec}) SELECT {nulls} LIMIT 0"
     )
+    warehouse.spark.sql(f"ALTER TABLE {warehouse.name(table)} DROP IF EXISTS PARTITION ({spec})")

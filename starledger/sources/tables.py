@@ -3,10 +3,11 @@
 from dataclasses import dataclass, field
 
 from starledger import schemas
-from starledger.schemas import MONTH, Schema
+from starledger.schemas import MONTH, REVIEW_KEY, Schema
 from starledger.sources.parquet import Layout
 
 ZONES = ("raw", "processed", "curated")
+EDIT_NO = "edit_no"
 
 
 @dataclass(frozen=True, eq=False)
@@ -14,7 +15,7 @@ class Table:
     """A Parquet table. Its folder and its catalog entry are both named ``name``.
 
     ``bookkeeping`` columns are kept in the files for later jobs but are not part of the table
-    that the catalog shows.
+    that the catalog shows. A table with a unique ``key`` can take small changes as :attr:`edits`.
     """
 
     zone: str
@@ -24,6 +25,16 @@ class Table:
     sort_by: tuple[str, ...] = ()
     layout: Layout = "rebalanced"
     bookkeeping: Schema = field(default_factory=dict)
+    key: tuple[str, ...] = ()
+
+    @property
+    def edits(self) -> "Table":
+        """New rows and newer versions that are not yet folded into this table, a partition per change.
+
+        ``replaces`` names the partition that held the version before, if there was one.
+        """
+        columns = {"replaces": f"struct<{schemas.ddl(self.partition_schema)}>", EDIT_NO: "int"}
+        return Table(self.zone, f"{self.name}_edits", self.file_schema | columns, (EDIT_NO,))
 
     @property
     def file_schema(self) -> Schema:
@@ -38,14 +49,14 @@ class Table:
 
 # review_time has whole seconds only; merges need the milliseconds to order two versions.
 SILVER = Table(
-    "processed", "silver_reviews", schemas.SILVER, MONTH, bookkeeping={"timestamp": "bigint"}
+    "processed", "silver_reviews", schemas.SILVER, MONTH, bookkeeping={"timestamp": "bigint"}, key=REVIEW_KEY
 )
 QUARANTINE = Table(
     "processed", "quarantine_reviews", schemas.QUARANTINE, (*MONTH, "validation_error")
 )
 PRODUCT_LABELS = Table("processed", "product_labels", schemas.PRODUCT_LABELS)
 
-BASE = Table("curated", "base_reviews", schemas.BASE, MONTH, sort_by=("asin",))
+BASE = Table("curated", "base_reviews", schemas.BASE, MONTH, sort_by=("asin",), key=REVIEW_KEY)
 PRODUCT_MONTHLY = Table("curated", "product_monthly", schemas.PRODUCT_MONTHLY, ("year",))
 PARENT_SUMMARY = Table("curated", "parent_summary", schemas.PARENT_SUMMARY)
 # Most keys start with the same letter, so one partition holds nearly the whole table.

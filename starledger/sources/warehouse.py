@@ -1,6 +1,8 @@
 """Where a warehouse keeps its folders and catalog entries."""
 
 import re
+from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +10,11 @@ from starledger.schemas import ddl
 from starledger.session import small_frame
 from starledger.sources import catalog, files
 from starledger.sources.parquet import Layout, WriteMode, scan_parquet, write_partitioned, write_table
-from starledger.sources.tables import ZONES, Table
+from starledger.sources.tables import EDIT_NO, ZONES, Table
+
+
+class RetiredTableError(LookupError):
+    """The table was part of an earlier build, and the current one has not stored it."""
 
 
 class Warehouse:
@@ -16,6 +22,9 @@ class Warehouse:
 
     ``prefix`` goes before the database names, so that several warehouses can share a catalog.
     A table has one writer at a time; keeping jobs apart is up to whoever schedules them.
+
+    Every read of a table includes its pending edits. While it has any, its name in the catalog is
+    a view that lays them over its files.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -52,12 +61,17 @@ class Warehouse:
             catalog.create_database(self.spark, self.database(zone), f"{self.root}/{zone}")
 
     def has(self, table: Table) -> bool:
-        """Whether the table's folder exists."""
-        return files.exists(self.spark, self.path(table))
+        """Whether the table's folder exists and the table has not been retired."""
+        return files.exists(self.spark, self.path(table)) and not self._state(table).get("retired")
+
+    def generation(self, table: Table) -> str:
+        """A name that changes whenever a table with a key is replaced whole, but not when it is edited."""
+        return self._state(table).get("generation", "first")
 
-    def has_stream_log(self, table: Table) -> bool:
-        """Whether a stream appends to the table, and keeps its own list of the valid files."""
-        return files.exists(self.spark, f"{self.path(table)}/_spark_metadata")
+    def pending_edits(self, table: Table) -> list[int]:
+        """The numbers of the changes that are not yet folded into the table's own files."""
+        names = files.subfolders(self.spark, self.path(table.edits)) if table.key else []
+        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{EDIT_NO}=")]
 
     def is_registered(self, table: Table) -> bool:
         """Whether the catalog knows the table."""
@@ -67,25 +81,42 @@ class Warehouse:
         self, table: Table, rows: DataFrame, mode: WriteMode = "static", layout: Layout | None = None
     ) -> None:
         """Write the table's files without telling the catalog."""
-        rows = rows.select(*table.file_schema)
-        path = self.path(table)
+        if mode == "append" and not table.partition_by:
+            raise ValueError(f"{table.name} has no partitions and is only ever replaced")
+        if mode == "static" and table.key:
+            self._update_state(table, generation=uuid4().hex)
+        if self.pending_edits(table):
+            if mode != "static":
+                raise ValueError(f"compact {table.name} first, or its pending edits would hide the new rows")
+            self.write(table.edits, self.no_rows(table.edits))
+        rows, path = rows.select(*table.file_schema), self.path(table)
         if table.partition_by:
             write_partitioned(rows, path, table.partition_by, mode, table.sort_by, layout or table.layout)
-        elif mode == "append":
-            raise ValueError(f"{table.name} has no partitions and is only ever replaced")
         else:
             write_table(rows, path)
+        if self._state(table).get("retired"):
+            self._update_state(table, retired=False)
 
     def register(self, table: Table) -> None:
         """Create the table's catalog entry anew, over its files as they are now."""
         self.create_zones((table.zone,))
-        catalog.register_table(
-            self.spark, self.name(table), self.path(table), table.schema, table.partition_by
-        )
+        name, path = self.name(table), self.path(table)
+        folded, edits = f"{name}_folded", f"{name}_edits"
+        if self.pending_edits(table):
+            catalog.register_table(self.spark, folded, path, table.schema, table.partition_by)
+            catalog.register_table(self.spark, edits, self.path(table.edits), table.edits.schema, [EDIT_NO])
+            catalog.unregister(self.spark, name)
+            catalog.register_view(self.spark, name, _edited_rows_sql(table, table.schema, folded, edits))
+            return
+        catalog.register_table(self.spark, name, path, table.schema, table.partition_by)
+        if table.key:
+            catalog.unregister(self.spark, folded)
+            catalog.unregister(self.spark, edits)
 
     def refresh(self, table: Table) -> None:
-        """Tell the catalog of new files and partitions, without the table ever leaving it."""
-        if not self.is_registered(table):
+        """Tell the catalog of new files and partitions. A table without edits never leaves it."""
+        has_had_edits = table.key and (self.pending_edits(table) or self.is_registered(table.edits))
+        if has_had_edits or not self.is_registered(table):
             self.register(table)
         elif table.partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
@@ -105,15 +136,19 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """Read the table through the catalog, registering its files first if it lacks them."""
+        self._refuse_if_retired(table)
         if not self.is_registered(table) and self.has(table):
-            # The catalog would also show files that an unfinished micro-batch left behind.
-            if self.has_stream_log(table):
-                return self.read_files(table)
             self.register(table)
         return catalog.scan_table(self.spark, self.name(table)).select(*table.schema)
 
     def read_files(self, table: Table) -> DataFrame:
-        """Read the table's folder directly, bookkeeping columns included."""
+        """Read the table's folders directly, bookkeeping columns included."""
+        folded = self.read_folded(table)
+        return with_edits(table, folded, self.read_folded(table.edits)) if self.pending_edits(table) else folded
+
+    def read_folded(self, table: Table) -> DataFrame:
+        """Read the table's own files, without its pending edits."""
+        self._refuse_if_retired(table)
         return scan_parquet(self.spark, self.path(table), table.file_schema)
 
     def no_rows(self, table: Table) -> DataFrame:
@@ -126,7 +161,35 @@ class Warehouse:
             self.store(table, self.no_rows(table))
 
     def retire(self, table: Table) -> None:
-        """Empty an outdated table and take it out of the catalog."""
+        """Empty an outdated table and take it out of the catalog. Reading it fails until it is stored again."""
         catalog.unregister(self.spark, self.name(table))
-        if self.has(table):
-            self.write(table, self.no_rows(table))
+        if files.exists(self.spark, self.path(table)):
+            self._update_state(table, retired=True)
+            write_partitioned(self.no_rows(table), self.path(table), table.partition_by, layout="as is")
+
+    def _refuse_if_retired(self, table: Table) -> None:
+        if self._state(table).get("retired"):
+            raise RetiredTableError(f"{table.name} is missing: the last build did not store it")
+
+    def _state(self, table: Table) -> dict:
+        return files.read_record(self.spark, self.state_path(f"tables/{table.name}.json"))
+
+    def _update_state(self, table: Table, **changes: str | bool) -> None:
+        files.write_record(self.spark, self.state_path(f"tables/{table.name}.json"), self._state(table) | changes)
+
+
+def with_edits(table: Table, folded: DataFrame, edits: DataFrame) -> DataFrame:
+    """The current rows of a table with a key, from its own files and its edits."""
+    sql = _edited_rows_sql(table, table.file_schema, "{folded}", "{edits}")
+    return folded.sparkSession.sql(sql, folded=folded, edits=edits)
+
+
+def _edited_rows_sql(table: Table, columns: Iterable[str], folded: str, edits: str) -> str:
+    shown, key = ", ".join(f"`{name}`" for name in columns), ", ".join(table.key)
+    return f"""
+        SELECT {shown} FROM {folded} LEFT ANTI JOIN {edits} USING ({key})
+        UNION ALL
+        SELECT {shown}
+        FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {EDIT_NO} DESC) AS age FROM {edits})
+        WHERE age = 1
+    """

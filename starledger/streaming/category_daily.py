@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starledger.operators.joins import fits_broadcast
 from starledger.operators.products import join_metadata
 from starledger.operators.validation import Admission
-from starledger.session import preferred_setting
 from starledger.sources import tables
 from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
@@ -20,10 +20,6 @@ LATE_AFTER = timedelta(hours=24)
 
 _TABLE = tables.FEED_CATEGORY_DAILY
 _GROUP = ("date_str", "main_category")
-_STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
 
 
 def start_category_daily(
@@ -34,11 +30,14 @@ def start_category_daily(
     A resend can come at any time, so there is no watermark. The state has one small entry per
     submission and is kept on disk; a micro-batch touches only the entries that it mentions.
     """
+    fits_by_version: dict[frozenset[str], bool] = {}
 
     def update(submissions: DataFrame, batch_id: int) -> None:
         with materialized(_changes(submissions), "daily-changes") as changes:
             labels = warehouse.read_files(tables.PRODUCT_LABELS)
-            labelled = join_metadata(changes, labels, spread_by=("date_str",))
+            if (version := frozenset(labels.inputFiles())) not in fits_by_version:
+                fits_by_version[version] = fits_broadcast(labels)
+            labelled = join_metadata(changes, labels, spread_by=("date_str",), fits=fits_by_version[version])
             measures = labelled.select(*_GROUP, "submissions", "rating_sum", "late_submissions")
             folder = stream_state(warehouse, _TABLE.name, "totals")
             totals = add_to_totals(folder, measures, _GROUP, batch_id)
@@ -46,8 +45,7 @@ def start_category_daily(
         warehouse.refresh(_TABLE)
 
     warehouse.create_if_missing(_TABLE)
-    with preferred_setting(feed.sparkSession, *_STATE_ON_DISK):
-        return for_each_batch(_submissions(admission.valid(feed)), update, warehouse, _TABLE.name, interval)
+    return for_each_batch(_submissions(admission.valid(feed)), update, warehouse, _TABLE.name, interval)
 
 
 def _submissions(valid: DataFrame) -> DataFrame:

@@ -1,39 +1,47 @@
 """Parsing, cleaning and validating review files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.validation import Admission, split_valid
-from starledger.session import preferred_setting
-from starledger.sources import tables
-from starledger.sources.parquet import SPREAD_SMALL_WRITES
+from starledger.session import run_concurrently
+from starledger.sources import files, tables
+from starledger.sources.parquet import write_partitioned
+from starledger.sources.scratch import materialized
 from starledger.sources.tables import Table
 from starledger.sources.warehouse import Warehouse
-from starledger.streaming.micro_batches import start
+from starledger.streaming.micro_batches import for_each_batch, stream_state
+
+_JOB = "ingest"
+_TABLES = (tables.INGESTED_REVIEWS, tables.INGESTED_REJECTS)
 
 
 def start_ingest(
     warehouse: Warehouse, reviews: DataFrame, admission: Admission, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append valid reviews to one table and rejected ones to another; nothing is deduplicated.
 
-    Spark's file sink logs the files of each finished batch, which makes the append exactly-once.
-    Only a read of the folder honours that log, so these two tables stay out of the catalog.
+    A micro-batch is parsed once and staged for both tables. Its files are then moved into them. A
+    batch that is run again after it was staged only moves the files that are left, so each row
+    arrives exactly once.
     """
-    valid, rejected = split_valid(admission.check(reviews))
-    return [
-        _append(warehouse, tables.INGESTED_REVIEWS, valid, interval),
-        _append(warehouse, tables.INGESTED_REJECTS, rejected, interval),
-    ]
-
-
-def _append(warehouse: Warehouse, table: Table, rows: DataFrame, interval: str | None) -> StreamingQuery:
-    writer = (
-        rows.select(*table.schema)
-        .hint("rebalance", *table.partition_by)
-        .writeStream.format("parquet")
-        .partitionBy(*table.partition_by)
-        .options(path=warehouse.path(table), compression="snappy")
-    )
-    with preferred_setting(rows.sparkSession, *SPREAD_SMALL_WRITES):
-        return start(writer, warehouse, table.name, interval)
+    spark, state = warehouse.spark, partial(stream_state, warehouse, _JOB)
+
+    def stage(table: Table, rows: DataFrame) -> None:
+        write_partitioned(rows.select(*table.schema), state(table.name), table.partition_by)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if files.read_record(spark, state("staged.json")).get("batch_id") != batch_id:
+            with materialized(batch, "parsed-reviews") as raw:
+                writes = [partial(stage, *part) for part in zip(_TABLES, split_valid(admission.check(raw)))]
+                run_concurrently(spark, *writes, partial(admission.log_dropped, raw))
+            files.write_record(spark, state("staged.json"), {"batch_id": batch_id})
+        for table in _TABLES:
+            files.publish_files(spark, state(table.name), warehouse.path(table))
+            warehouse.refresh(table)
+
+    for table in _TABLES:
+        warehouse.create_if_missing(table)
+    return for_each_batch(reviews, append, warehouse, _JOB, interval)

@@ -4,15 +4,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starledger import schemas
+from starledger.session import preferred_setting
 from starledger.sources.json_lines import parse_lines
 from starledger.sources.parquet import write_table
 from starledger.sources.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of about this size, each committed on its own.
 BYTES_PER_BATCH = 64 * 2**30
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def read_feed_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
@@ -32,19 +37,6 @@ def stream_state(warehouse: Warehouse, job: str, part: str) -> str:
     return warehouse.state_path(f"streams/{job}/{part}")
 
 
-def start(
-    writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None
-) -> StreamingQuery:
-    """Start a job where it last stopped.
-
-    With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it works through
-    what has arrived and then ends.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = stream_state(warehouse, job, "checkpoint")
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
@@ -52,11 +44,16 @@ def for_each_batch(
     job: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a job that hands each micro-batch and its number to ``apply``.
+    """Start a job where it last stopped, and hand each micro-batch and its number to ``apply``.
 
-    After a stop the last batch may be handed over again, so ``apply`` must be repeatable.
+    After a stop the last batch may be handed over again, so ``apply`` must be repeatable. With an
+    ``interval`` such as ``"5 minutes"`` the job keeps running; without one it works through what
+    has arrived and then ends.
     """
-    return start(stream.writeStream.outputMode("update").foreachBatch(apply), warehouse, job, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    with preferred_setting(stream.sparkSession, *_STATE_ON_DISK):
+        return writer.option("checkpointLocation", stream_state(warehouse, job, "checkpoint")).start()
 
 
 def await_all(jobs: Sequence[StreamingQuery]) -> None:

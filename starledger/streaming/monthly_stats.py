@@ -1,70 +1,74 @@
 """Monthly review statistics from the feed, in which an edit takes back the version before it."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starledger.operators.cleaning import add_calendar, parse_review_time
-from starledger.operators.ranking import latest_per_key
 from starledger.operators.silver import VERSION_ORDER
 from starledger.operators.validation import Admission
 from starledger.schemas import MONTH, REVIEW_KEY
-from starledger.sources import files, tables
-from starledger.sources.parquet import write_table
+from starledger.sources import tables
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming.micro_batches import add_to_totals, for_each_batch, stream_state
 
 _TABLE = tables.FEED_MONTHLY_STATS
 # Versions that tie up to their votes count the same, so the rest of the order is not needed.
-_COUNTED = VERSION_ORDER[: VERSION_ORDER.index("helpful_vote") + 1]
+_COUNTED = list(VERSION_ORDER[: VERSION_ORDER.index("helpful_vote") + 1])
 
 
 def start_monthly_stats(
     warehouse: Warehouse, feed: DataFrame, admission: Admission, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the statistics of each review's current version, however late it arrives."""
+    """Keep the statistics of each review's current version, however late it arrives.
+
+    The state store holds three numbers per review, on disk. A micro-batch looks up only the
+    reviews that it mentions, so its cost does not grow with the history.
+    """
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.select(*REVIEW_KEY, F.struct(*_COUNTED).alias("version"))
-        winners = _record_winners(stream_state(warehouse, _TABLE.name, "winners"), versions, batch_id)
+    def update(changes: DataFrame, batch_id: int) -> None:
         folder = stream_state(warehouse, _TABLE.name, "totals")
-        totals = add_to_totals(folder, _signed_measures(winners), MONTH, batch_id)
+        totals = add_to_totals(folder, _signed_measures(changes), MONTH, batch_id)
         mean = F.col("rating_sum") / F.col("total_reviews")
         warehouse.write(_TABLE, totals.where(F.col("total_reviews") > 0).withColumn("avg_rating", mean))
         warehouse.refresh(_TABLE)
 
     warehouse.create_if_missing(_TABLE)
-    return for_each_batch(admission.valid(feed), update, warehouse, _TABLE.name, interval)
+    return for_each_batch(_version_changes(admission.valid(feed)), update, warehouse, _TABLE.name, interval)
 
 
-def _record_winners(folder: str, versions: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's versions that beat all before them, each with the one it ``replaced``.
+def _version_changes(valid: DataFrame) -> DataFrame:
+    """Each version that beats all before it, with ``sign`` 1, and the one that it replaces, with -1."""
 
-    They are added to a ledger of keys and three numbers, one subfolder per batch. Earlier
-    subfolders are only read, so a late edit rewrites nothing and a batch can be run again.
-    """
-    spark, key = versions.sparkSession, list(REVIEW_KEY)
-    files.make_folder(spark, folder)
-    ledger = spark.read.schema(f"{versions.schema.toDDL()}, batch_id bigint").parquet(folder)
-    incoming = latest_per_key(versions, key, ["version"])
-    earlier = ledger.where(F.col("batch_id") < batch_id).join(incoming, key, "left_semi")
-    current = earlier.groupBy(key).agg(F.max("version").alias("replaced"))
-    wins = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))
-    winners = incoming.join(current, key, "left").where(wins)
-    write_table(winners, f"{folder}/batch_id={batch_id}")
-    return spark.read.schema(winners.schema).parquet(f"{folder}/batch_id={batch_id}")
-
-
-def _signed_measures(winners: DataFrame) -> DataFrame:
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Before the shuffle, so that a flood of versions of one review does not reach one task."""
+        for batch in batches:
+            yield batch.sort_values(_COUNTED).drop_duplicates(list(REVIEW_KEY), keep="last")
+
+    def contest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = max(tuple(row[len(REVIEW_KEY) :]) for batch in batches for row in batch.to_numpy().tolist())
+        replaced = [tuple(state.get)] if state.exists else []
+        if all(best > version for version in replaced):
+            state.update(best)
+            yield pd.DataFrame([(1, *best), *((-1, *version) for version in replaced)], dtype=object)
+
+    versions = valid.select(*REVIEW_KEY, *_COUNTED)
+    version = ", ".join(f"`{name}` {sql_type}" for name, sql_type in versions.select(_COUNTED).dtypes)
+    return (
+        versions.mapInPandas(thin_out, versions.schema)
+        .groupBy(*REVIEW_KEY)
+        .applyInPandasWithState(contest, f"sign int, {version}", version, "update", GroupStateTimeout.NoTimeout)
+    )
+
+
+def _signed_measures(changes: DataFrame) -> DataFrame:
     """What each winner adds to its month, and what each replaced version takes from its own."""
     sign = F.col("sign")
-    signed = F.create_map(F.lit(1), F.col("version"), F.lit(-1), F.col("replaced"))
-    entries = (
-        winners.select(F.explode(signed).alias("sign", "entry"))
-        .where(F.col("entry").isNotNull())
-        .select("sign", "entry.*")
-    )
-    return add_calendar(parse_review_time(entries)).select(
+    return add_calendar(parse_review_time(changes)).select(
         *MONTH,
         sign.alias("total_reviews"),
         (sign * F.col("rating").cast("double")).alias("rating_sum"),

@@ -20,10 +20,12 @@ def start_silver(
     """Merge each micro-batch into silver, and any ``downstream`` tables, and quarantine its rejects.
 
     The table itself is the state, so there is no watermark and no review is ever too late.
+    The checkpoint belongs to one load of the table: after a rebuild, the feed is read from its start.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_silver(warehouse, batch, f"stream-{batch_id}", downstream)
 
     warehouse.create_if_missing(tables.SILVER)
-    return for_each_batch(admission.check(feed), merge, warehouse, tables.SILVER.name, interval)
+    job = f"{tables.SILVER.name}/{warehouse.generation(tables.SILVER)}"
+    return for_each_batch(admission.check(feed), merge, warehouse, job, interval)

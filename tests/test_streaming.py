@@ -4,14 +4,17 @@ from datetime import datetime
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starledger import schemas
 from starledger.operators.products import UNKNOWN_LABELS, prepare_metadata
 from starledger.operators.validation import Admission
+from starledger.plans.processed_zone import store_reviews
 from starledger.queries.dataset import ADMISSION, Dataset
-from starledger.sources import tables
+from starledger.sources import files, tables
 from starledger.streaming.category_daily import start_category_daily
 from starledger.streaming.ingest import start_ingest
 from starledger.streaming.micro_batches import await_all, read_feed_stream, read_review_stream
@@ -19,12 +22,14 @@ from starledger.streaming.monthly_stats import start_monthly_stats
 from starledger.streaming.sentiment import start_sentiment
 from starledger.streaming.silver import start_silver
 from tests.support import (
+    Crash,
     assert_same_rows,
     crash_while_writing,
     frame,
     product,
     products,
     review,
+    reviews,
     rows_of,
     sql_result,
     write_lines,
@@ -49,11 +54,42 @@ def run(spark, warehouse, tmp_path: Path):
 def test_ingest_appends_each_line_once(spark, warehouse, tmp_path):
     for lines in (["not json"], [review(), review(), review(rating=9.0)], [], [review(at="2022-01-01")]):
         landing = write_lines(tmp_path / "lines", *lines)
-        await_all(start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION))
+        await_all([start_ingest(warehouse, read_review_stream(spark, landing), ADMISSION)])
     assert rows_of(warehouse.read(tables.INGESTED_REVIEWS), "year") == [(2022,), (2023,), (2023,)]
     assert rows_of(warehouse.read(tables.INGESTED_REJECTS), "validation_error") == [("Invalid Rating",)]
 
 
+def test_ingest_that_crashes_between_its_two_tables_doubles_nothing(spark, warehouse, tmp_path):
+    lines = read_review_stream(spark, write_lines(tmp_path / "lines", review(), review(rating=9.0)))
+    publish = files.publish_files
+
+    def crash_at_the_rejects(session, staging, target):
+        if target == warehouse.path(tables.INGESTED_REJECTS):
+            raise Crash
+        publish(session, staging, target)
+
+    with patch.object(files, "publish_files", crash_at_the_rejects), pytest.raises(StreamingQueryException):
+        await_all([start_ingest(warehouse, lines, ADMISSION)])
+    await_all([start_ingest(warehouse, lines, ADMISSION)])
+    assert warehouse.read(tables.INGESTED_REVIEWS).count() == warehouse.read(tables.INGESTED_REJECTS).count() == 1
+
+
+def test_after_a_rebuild_the_stream_brings_the_feed_back_into_silver(spark, warehouse, run):
+    for feed in ([review(user_id="bob")], []):
+        store_reviews(warehouse, reviews(spark, review()), ADMISSION)
+        run(start_silver, *feed)
+        assert rows_of(warehouse.read(tables.SILVER), "user_id") == [("ann",), ("bob",)]
+
+
+def test_monthly_statistics_touch_only_the_state_that_a_batch_mentions(spark, warehouse, tmp_path):
+    landing, records = str(tmp_path / "feed"), [review(user_id=str(number)) for number in range(20)]
+    frame(spark, schemas.FEED, records).coalesce(1).write.option("maxRecordsPerFile", 5).parquet(landing)
+    job = start_monthly_stats(warehouse, read_feed_stream(spark, landing, batch_bytes=1), ADMISSION)
+    await_all([job])
+    states = [progress.stateOperators[0] for progress in job.recentProgress]
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(5, 5), (5, 10), (5, 15), (5, 20)]
+
+
 def test_silver_keeps_the_newest_version_whenever_it_arrives(warehouse, run):
     run(start_silver, review(rating=2.0), review(user_id="bob"))
     with crash_while_writing(tables.SILVER):

@@ -1,6 +1,8 @@
 """Merges, replays, relabelling and compaction of stored tables."""
 
 from datetime import datetime
+from secrets import token_hex
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from starledger.operators.validation import Admission
 from starledger.plans import compaction, curated_zone, merge, processed_zone, refresh, relabel, replay
 from starledger.queries import upkeep
 from starledger.queries.dataset import ADMISSION
-from starledger.sources import tables
+from starledger.sources import files, tables
+from starledger.sources.rewrite import rewriting
 from starledger.sources.warehouse import Warehouse
 from tests.support import (
+    Crash,
     assert_same_rows,
     crash_while_writing,
     data_files,
@@ -114,6 +118,49 @@ def test_the_curated_zone_follows_a_merge_even_through_a_crash(warehouse, fresh)
     assert_same_tables(warehouse, fresh, CURATED)
 
 
+def test_small_deliveries_over_many_months_write_only_their_own_rows(spark, warehouse, fresh):
+    # The long random texts are made up, to give the table some size.
+    loaded = [
+        review(user_id=str(n), at=f"2020-{1 + n % 6:02}-10", parent_asin=f"P{n % 4}", text=token_hex(10_000))
+        for n in range(60)
+    ]
+    first = [review(user_id=str(n), at="2023-10-01", rating=1.0, parent_asin=None) for n in range(5)]
+    second = [review(user_id="0", at="2023-11-01"), review(user_id="1", at="2019-01-01"), review(user_id="new")]
+    load(warehouse, loaded, catalog=[product()])
+    edited = (tables.SILVER, tables.BASE)
+    before = [data_files(warehouse.path(table)) for table in edited]
+
+    deliver(warehouse, first, "first", refresh.refresh_curated_zone)
+    with patch.object(files, "publish_files", side_effect=Crash), pytest.raises(Crash):
+        deliver(warehouse, second, "second", refresh.refresh_curated_zone)
+    deliver(warehouse, second, "second", refresh.refresh_curated_zone)
+
+    assert [data_files(warehouse.path(table)) for table in edited] == before
+    assert [warehouse.read_files(table.edits).count() for table in edited] == [5 + 2] * 2
+    load(fresh, loaded + first + second, catalog=[product()])
+    assert_same_tables(warehouse, fresh, [tables.SILVER, *CURATED])
+    with pytest.raises(ValueError, match="pending edits"):
+        warehouse.write(tables.SILVER, warehouse.no_rows(tables.SILVER), "dynamic")
+
+    compaction.compact(warehouse, tables.SILVER)
+    for each in (warehouse, fresh):
+        relabel.refresh_metadata(each, products(spark, product(title="Renamed")))
+    assert not any(map(warehouse.pending_edits, edited))
+    assert {spark.catalog.getTable(warehouse.name(table)).tableType for table in edited} == {"EXTERNAL"}
+    assert folders_of(before[0] & data_files(warehouse.path(tables.SILVER))) == {"year=2020/month=6"}
+    assert_same_tables(warehouse, fresh, edited)
+
+
+def test_only_the_parents_that_a_merge_touches_are_summarized_again(warehouse):
+    load(warehouse, [review(), review(user_id="bob", parent_asin="PARENT0002")], catalog=[product()])
+    with rewriting(warehouse) as rewrite:
+        marked = rewrite.read(tables.PARENT_SUMMARY).withColumn("total_reviews", F.lit(-1).cast("long"))
+        rewrite.replace_table(tables.PARENT_SUMMARY, marked)
+    deliver(warehouse, [review(user_id="cy")], downstream=refresh.refresh_curated_zone)
+    totals = rows_of(warehouse.read(tables.PARENT_SUMMARY), "parent_asin", "total_reviews")
+    assert totals == [("PARENT0001", 2), ("PARENT0002", -1)]
+
+
 def test_a_replay_equals_a_fresh_load_at_the_later_date(warehouse, fresh):
     records = [
         review(),

@@ -4,18 +4,21 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.neural_sentiment import NeuralSentiment
-from starledger.operators.sentiment import SentimentModel
+from starledger.operators.sampling import SampleRule
+from starledger.operators.sentiment import CONFIDENCE_THRESHOLD, SentimentModel
 from starledger.operators.terms import Lexicon
+from starledger.operators.topics import TopicSettings
 from starledger.operators.trained_sentiment import TrainedSentiment
 from starledger.operators.validation import Admission
 from starledger.plans import build, compaction, curated_zone, export, merge, raw_zone, relabel, replay
-from starledger.plans.enrichment import Enrichment
+from starledger.plans.enrichment import Enrichment, enrich, refresh_enrichment
 from starledger.plans.refresh import refresh_curated_zone
 from starledger.queries.dataset import Dataset
 from starledger.queries.index import all_queries
@@ -30,6 +33,7 @@ Options = argparse.Namespace
 
 _SHOWN_ROWS = 50
 _COMPACTABLE = {table.name: table for table in build.CORE_TABLES + build.SAMPLE_TABLES if table.partition_by}
+_SERVED = {table.name: table for table in export.SERVING_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -56,13 +60,9 @@ def _land(spark: SparkSession, options: Options) -> None:
 
 def _build(spark: SparkSession, options: Options) -> DataFrame:
     """Build and reconcile the whole warehouse, and export it if a database is configured."""
-    warehouse, enrichment = _warehouse(spark, options), None
-    if options.models or options.onnx_model or options.trained_model:
-        enrichment = Enrichment(
-            Dataset(spark, options.models).lexicon() if options.models else Lexicon.english(spark),
-            _sentiment_model(spark, options),
-            topic_model_path=warehouse.state_path("topic_model"),
-        )
+    warehouse = _warehouse(spark, options)
+    has_model = options.models or options.onnx_model or options.trained_model
+    enrichment = _enrichment(spark, options) if has_model else None
     return build.rebuild_warehouse(
         warehouse,
         options.reviews or warehouse.raw_path("reviews"),
@@ -74,6 +74,13 @@ def _build(spark: SparkSession, options: Options) -> DataFrame:
     )
 
 
+def _enrich(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the text analysis alone on a built warehouse, or bring its results up to date."""
+    warehouse = _warehouse(spark, options)
+    (refresh_enrichment if options.refresh else enrich)(warehouse, _enrichment(spark, options))
+    return build.inventory(warehouse, build.SAMPLE_TABLES)
+
+
 def _deliver(spark: SparkSession, options: Options) -> None:
     """Merge later review JSON lines into silver, base and the summaries."""
     warehouse, admission = _warehouse(spark, options), _admission(options)
@@ -98,7 +105,7 @@ def _replay(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
-    """Replace a table's small files with large ones."""
+    """Fold a table's pending edits into it, and replace its small files with large ones."""
     return compaction.compact(_warehouse(spark, options), _COMPACTABLE[options.table])
 
 
@@ -117,7 +124,8 @@ def _export(spark: SparkSession, options: Options) -> DataFrame:
     database = jdbc.configured_database(spark)
     if database is None:
         raise SystemExit(f"set {jdbc.SETTINGS_PREFIX}url")
-    outcomes = export.export_tables(_warehouse(spark, options), database)
+    chosen = [_SERVED[name] for name in options.tables]
+    outcomes = export.export_tables(_warehouse(spark, options), database, chosen, options.mode, options.where)
     return build.require_all(outcomes, F.col("status") == "ok")
 
 
@@ -174,6 +182,21 @@ def _admission(options: Options) -> Admission:
     return Admission(options.as_of, last_year=options.last_year)
 
 
+def _enrichment(spark: SparkSession, options: Options) -> Enrichment:
+    return Enrichment(
+        Dataset(spark, options.models).lexicon() if options.models else Lexicon.english(spark),
+        _sentiment_model(spark, options),
+        SampleRule(tuple(options.years), options.ratings and tuple(options.ratings), options.min_parent_reviews),
+        TopicSettings(
+            topics=options.topics,
+            iterations=options.iterations,
+            vocabulary_size=options.vocabulary_size,
+            min_reviews_per_term=options.min_term_reviews,
+        ),
+        options.confidence,
+    )
+
+
 def _sentiment_model(spark: SparkSession, options: Options) -> SentimentModel:
     if options.onnx_model:
         return NeuralSentiment(spark, options.onnx_model)
@@ -205,7 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--products", help="product JSON lines (default: the landed ones)")
     sub.add_argument("--resume", action="store_true", help="go on from where the same build stopped")
     _add_admission_options(sub, required=True)
-    _add_model_options(sub)
+    _add_enrichment_options(sub)
+
+    sub = command(_enrich)
+    sub.add_argument("--refresh", action="store_true", help="keep the topics; score only new and changed reviews")
+    _add_enrichment_options(sub)
 
     sub = command(_deliver)
     sub.add_argument("--reviews", required=True, help="review JSON lines")
@@ -217,7 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact).add_argument("table", choices=_COMPACTABLE)
     command(_recover)
     command(_reconcile)
-    command(_export)
+
+    sub = command(_export)
+    sub.add_argument("--mode", choices=get_args(jdbc.SaveMode), default="overwrite", help="if a table exists")
+    sub.add_argument("--tables", choices=_SERVED, nargs="+", default=list(_SERVED), help="default: all six")
+    sub.add_argument("--where", default="true", help='export only the rows that meet this, such as "year = 2024"')
+
     command(_train).add_argument("--model", required=True, help="folder to store the model in")
 
     sub = command(_stream)
@@ -242,6 +274,22 @@ def _add_admission_options(sub: argparse.ArgumentParser, required: bool) -> None
     sub.add_argument("--last-year", type=int, help="drop reviews of later years (default: the next year)")
 
 
+def _add_enrichment_options(sub: argparse.ArgumentParser) -> None:
+    def setting(name: str, default: object, meaning: str, kind: type = int, count: str | None = None) -> None:
+        sub.add_argument(name, type=kind, nargs=count, default=default, help=f"{meaning} (default: %(default)s)")
+
+    _add_model_options(sub)
+    setting("--years", SampleRule.years, "years to sample", count="+")
+    setting("--ratings", SampleRule.ratings, "ratings to sample", float, "+")
+    sub.add_argument("--all-ratings", dest="ratings", action="store_const", help="sample every rating")
+    setting("--min-parent-reviews", SampleRule.min_reviews, "sampled reviews that a parent needs")
+    setting("--confidence", CONFIDENCE_THRESHOLD, "probability below which sentiment is neutral", float)
+    setting("--topics", TopicSettings.topics, "number of topics")
+    setting("--iterations", TopicSettings.iterations, "iterations of the topic fit")
+    setting("--vocabulary-size", TopicSettings.vocabulary_size, "most terms in the vocabulary")
+    setting("--min-term-reviews", TopicSettings.min_reviews_per_term, "reviews that a vocabulary term needs")
+
+
 def _add_model_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--models", help="folder with the dictionaries, word vectors and classifier weights")
     instead = sub.add_mutually_exclusive_group()

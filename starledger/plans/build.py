@@ -11,7 +11,7 @@ from starledger.operators.silver import silver_reviews
 from starledger.operators.unions import stack
 from starledger.operators.validation import Admission
 from starledger.plans import curated_zone, export
-from starledger.plans.enrichment import Enrichment, store_enriched_reviews, store_monthly_sentiment
+from starledger.plans.enrichment import Enrichment, enrich, retire_enrichment
 from starledger.plans.processed_zone import load_processed_zone
 from starledger.plans.stages import run_stages
 from starledger.session import small_frame
@@ -45,7 +45,7 @@ def rebuild_warehouse(
 
     Without ``enrichment``, or with an empty sample, the two sample tables are left out and any
     earlier ones are retired. With ``resume``, a build that stopped goes on from its last finished
-    stage, unless its input files or settings have changed.
+    stage, unless its input files, models or settings have changed.
     """
     products = read_metadata(warehouse.spark, product_files)
     stages = {
@@ -55,12 +55,12 @@ def rebuild_warehouse(
         "enrichment": lambda: _enrich(warehouse, enrichment),
     }
     inputs = [files.fingerprint(warehouse.spark, path) for path in (review_files, product_files)]
-    text_settings = enrichment and (enrichment.sample, enrichment.topics)
+    text_settings = enrichment and enrichment.fingerprint()
     warehouse.create_zones()
     run_stages(warehouse, stages, repr((inputs, admission, text_settings)), resume)
 
     require_all(curated_zone.reconcile_warehouse(warehouse), F.col("passed"))
-    has_sample = warehouse.is_registered(tables.ENRICHED) or _holds_rows(warehouse, tables.ENRICHED)
+    has_sample = warehouse.has(tables.ENRICHED)
     stored = CORE_TABLES + (SAMPLE_TABLES if has_sample else ())
     if database:
         if not has_sample:
@@ -119,17 +119,10 @@ def require_all(report: DataFrame, passed: Column) -> DataFrame:
 
 
 def _enrich(warehouse: Warehouse, enrichment: Enrichment | None) -> None:
-    for table in SAMPLE_TABLES:
-        warehouse.retire(table)
+    retire_enrichment(warehouse)
     if enrichment is None:
         return
     try:
-        store_enriched_reviews(warehouse, enrichment)
+        enrich(warehouse, enrichment)
     except EmptySampleError as reason:
         log.warning("enrichment skipped: %s", reason)
-    else:
-        store_monthly_sentiment(warehouse)
-
-
-def _holds_rows(warehouse: Warehouse, table: Table) -> bool:
-    return warehouse.has(table) and not warehouse.read_files(table).isEmpty()

@@ -1,53 +1,127 @@
-"""Adding sentiment and topics to a sample of the base table."""
+"""Adding sentiment and topics to a sample of the base table, and keeping them current."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starledger.operators.sampling import DEFAULT_RULE, SampleRule, purposeful_sample
-from starledger.operators.sentiment import SentimentModel, score_sentiment
+from starledger import schemas
+from starledger.operators.sampling import DEFAULT_RULE, SampleRule, held_sample
+from starledger.operators.sentiment import CONFIDENCE_THRESHOLD, SentimentModel, score_sentiment
 from starledger.operators.summaries import monthly_sentiment
 from starledger.operators.terms import Lexicon, review_terms
-from starledger.operators.topics import DEFAULT_SETTINGS, REVIEWS_PER_TASK, TopicSettings, fit_topics
-from starledger.schemas import REVIEW_KEY
-from starledger.session import task_count
+from starledger.operators.topics import DEFAULT_SETTINGS, TopicModel, TopicSettings, fit_topics, spread_evenly
+from starledger.schemas import MONTH, REVIEW_KEY
 from starledger.sources import tables
+from starledger.sources.models import forget_model
+from starledger.sources.parquet import in_partitions, partitions_of
+from starledger.sources.rewrite import finish_interrupted_rewrite, rewriting
 from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
 
+_KEY = list(REVIEW_KEY)
+
 
 @dataclass(frozen=True)
 class Enrichment:
-    """The models and settings of the text analysis.
-
-    With ``topic_model_path``, the fitted topic model is stored there for scoring later reviews.
-    """
+    """The models and settings of the text analysis. Sentiment below the ``threshold`` is neutral."""
 
     lexicon: Lexicon
     sentiment: SentimentModel
     sample: SampleRule = DEFAULT_RULE
     topics: TopicSettings = DEFAULT_SETTINGS
-    topic_model_path: str | None = None
+    threshold: float = CONFIDENCE_THRESHOLD
+
+    def fingerprint(self) -> str:
+        """A text that changes with anything that could change the enriched rows of a given base table."""
+        models = self.lexicon.fingerprint(), self.sentiment.fingerprint()
+        return repr((models, self.sample, self.topics, self.threshold))
+
+
+def topic_model_path(warehouse: Warehouse) -> str:
+    """Where the vocabulary and topics of the enriched table are stored."""
+    return warehouse.state_path("topic_model")
+
+
+def enrich(warehouse: Warehouse, enrichment: Enrichment) -> None:
+    """Replace the enriched table and its monthly sentiment, and leave all other tables as they are."""
+    store_enriched_reviews(warehouse, enrichment)
+    store_monthly_sentiment(warehouse)
 
 
 def store_enriched_reviews(warehouse: Warehouse, enrichment: Enrichment) -> DataFrame:
-    """Replace the enriched table, and return it as stored. Raises on an empty sample.
+    """Replace the enriched table and its topic model, and return the table. Raises on an empty sample.
 
     The sample and its terms are computed once and shared by the vocabulary, the topic model and
     the final write. Sentiment is scored on the way into that write.
     """
-    sample = purposeful_sample(warehouse.read(tables.BASE), enrichment.sample)
-    # A best seller's month can fill one file, so the sample is mixed evenly before the costly steps.
-    mixed = sample.repartition(task_count(warehouse.spark, sample.count(), REVIEWS_PER_TASK), *REVIEW_KEY)
-    with materialized(review_terms(mixed, enrichment.lexicon), "sample") as reviews:
+    finish_interrupted_rewrite(warehouse)
+    with (
+        held_sample(warehouse.read(tables.BASE), enrichment.sample) as (sample, size),
+        _with_terms(sample, size, enrichment) as reviews,
+    ):
         model = fit_topics(reviews, enrichment.topics)
-        if enrichment.topic_model_path:
-            model.save(enrichment.topic_model_path)
-        enriched = model.assign(score_sentiment(reviews, enrichment.sentiment))
-        return warehouse.store(tables.ENRICHED, enriched)
+        # After a crash, no refresh may pair the rows of one run with the topics of another.
+        forget_model(warehouse.spark, topic_model_path(warehouse))
+        stored = warehouse.store(tables.ENRICHED, _scored(reviews, model, enrichment))
+    model.save(topic_model_path(warehouse))
+    return stored
 
 
 def store_monthly_sentiment(warehouse: Warehouse) -> DataFrame:
-    """Summarize the enriched table's folders, which must exist, and return the stored summary."""
+    """Summarize the enriched table and return the stored summary. Raises if it is missing or retired."""
     summary = monthly_sentiment(warehouse.read_files(tables.ENRICHED))
     return warehouse.store(tables.MONTHLY_SENTIMENT, summary)
+
+
+def retire_enrichment(warehouse: Warehouse) -> None:
+    """Void both tables and the topic model, because the base table that they came from is gone."""
+    forget_model(warehouse.spark, topic_model_path(warehouse))
+    warehouse.retire(tables.ENRICHED)
+    warehouse.retire(tables.MONTHLY_SENTIMENT)
+
+
+def refresh_enrichment(warehouse: Warehouse, enrichment: Enrichment) -> None:
+    """Bring both tables up to date with the base table, under the stored vocabulary and topics.
+
+    Pass the models and settings of the last full run. Only reviews that enter the sample or have
+    changed are scored, and only their months are rewritten, so a second refresh writes nothing.
+    """
+    model = TopicModel.load(warehouse.spark, topic_model_path(warehouse))
+    with rewriting(warehouse) as rewrite, held_sample(rewrite.read(tables.BASE), enrichment.sample) as (sample, _):
+        stored = rewrite.read(tables.ENRICHED)
+        versions = sample.select(*_KEY, _version().alias("new")).join(
+            stored.select(*_KEY, _version().alias("old"), *MONTH), _KEY, "full"
+        )
+        with (
+            materialized(versions.where(~F.col("new").eqNullSafe(F.col("old"))), "sample-changes") as changes,
+            _with_terms(sample.join(changes, _KEY, "left_semi"), changes.count(), enrichment) as entering,
+        ):
+            leaving = changes.where(F.col("old").isNotNull())
+            if months := partitions_of(entering.select(*MONTH).union(leaving.select(*MONTH)), MONTH):
+                kept = stored.where(in_partitions(MONTH, months)).join(leaving, _KEY, "left_anti")
+                scored = _scored(entering, model, enrichment).select(kept.columns)
+                rewrite.replace_partitions(tables.ENRICHED, months, kept.union(scored))
+                rewrite.replace_table(tables.MONTHLY_SENTIMENT, monthly_sentiment(rewrite.read(tables.ENRICHED)))
+
+
+def _version() -> Column:
+    """A digest of a review's base columns, so that comparing two tables shuffles no text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*schemas.BASE)), 256))
+
+
+@contextmanager
+def _with_terms(reviews: DataFrame, size: int, enrichment: Enrichment) -> Iterator[DataFrame]:
+    """The reviews that have terms, stored. They and the models' broadcasts are released after the block."""
+    try:
+        with materialized(review_terms(spread_evenly(reviews, size), enrichment.lexicon), "sample") as stored:
+            yield stored
+    finally:
+        enrichment.lexicon.release()
+        enrichment.sentiment.release()
+
+
+def _scored(reviews: DataFrame, model: TopicModel, enrichment: Enrichment) -> DataFrame:
+    return model.assign(score_sentiment(reviews, enrichment.sentiment, enrichment.threshold))

@@ -3,16 +3,26 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.operators import sampling, text_reports
+from starledger.operators.sampling import SampleRule
 from starledger.operators.topics import TopicSettings
-from starledger.plans.enrichment import store_enriched_reviews, store_monthly_sentiment
+from starledger.plans import curated_zone, merge, refresh
+from starledger.plans.enrichment import enrich, refresh_enrichment, store_enriched_reviews
 from starledger.queries.curated import base_reviews
-from starledger.queries.dataset import Dataset, scratch_warehouse
+from starledger.queries.dataset import ADMISSION, Dataset, scratch_warehouse
+from starledger.schemas import MONTH, REVIEW_KEY
+from starledger.session import run_concurrently
 from starledger.sources import tables
 from starledger.sources.scratch import materialize
 from starledger.sources.warehouse import Warehouse
 
+_SHOWN = [
+    *(*REVIEW_KEY, "parent_asin", *MONTH, "rating"),
+    *("sentiment_label", "sentiment_score", "dominant_topic", "topic_keywords"),
+]
+
 
 def sample_size_check(
     spark: SparkSession, folder: str, start_year: int = 2023, end_year: int = 2023
@@ -49,15 +59,16 @@ def fraction_sample(
 
 def enriched_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sample with its sentiment and topics."""
-    return _enriched_warehouse(spark, folder, TopicSettings()).read(tables.ENRICHED)
+    data = Dataset(spark, folder)
+    return store_enriched_reviews(_with_base(data), data.enrichment())
 
 
 def monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the enriched sample's review counts per month and sentiment.
-
-    Topics have no bearing on these counts, so the sample is enriched without fitting any.
-    """
-    return store_monthly_sentiment(_enriched_warehouse(spark, folder, TopicSettings(vocabulary_size=0)))
+    """Store the enriched sample's review counts per month and sentiment."""
+    data = Dataset(spark, folder)
+    warehouse = _with_base(data)
+    enrich(warehouse, data.enrichment())
+    return warehouse.read(tables.MONTHLY_SENTIMENT)
 
 
 def topic_sentiment_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +76,47 @@ def topic_sentiment_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return text_reports.topic_sentiment_monthly(enriched_reviews(spark, folder))
 
 
-def _enriched_warehouse(spark: SparkSession, folder: str, topics: TopicSettings) -> Warehouse:
+def rerun_enrichment(
+    spark: SparkSession,
+    folder: str,
+    sample: SampleRule = SampleRule(years=(2019, 2020, 2021, 2022), ratings=None, min_reviews=10),
+    topics: TopicSettings = TopicSettings(topics=10, iterations=30, vocabulary_size=5_000, min_reviews_per_term=3),
+    threshold: float = 0.7,
+) -> DataFrame:
+    """Enrich an already enriched warehouse again with other settings, and return what replaced the sample."""
+    data = Dataset(spark, folder)
+    warehouse, enrichment = _with_base(data), data.enrichment()
+    enrich(warehouse, enrichment)
+    enrich(warehouse, replace(enrichment, sample=sample, topics=topics, threshold=threshold))
+    return _with_summary_count(warehouse.read(tables.ENRICHED).select(_SHOWN), warehouse)
+
+
+def refresh_enriched_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into an enriched warehouse, refresh the sample, and tell how each of its reviews changed."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
+    enrichment = data.enrichment()
+    warehouse.store(tables.SILVER, data.silver())
+    curated_zone.store_base(warehouse, data.table("raw_products"))
+    run_concurrently(spark, lambda: curated_zone.store_summaries(warehouse), lambda: enrich(warehouse, enrichment))
+    base_row, old_topic = F.struct(*tables.BASE.schema), F.col("dominant_topic").alias("old_topic")
+    before = materialize(warehouse.read(tables.ENRICHED).select(*REVIEW_KEY, base_row.alias("old"), old_topic), "before")
+
+    merge.upsert_silver(warehouse, ADMISSION.check(data.table("review_feed")), "feed", refresh.refresh_curated_zone)
+    refresh_enrichment(warehouse, enrichment)
+
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("old") == base_row, "unchanged").otherwise("update")
+    compared = warehouse.read(tables.ENRICHED).join(before, list(REVIEW_KEY), "left")
+    return _with_summary_count(compared.select(*_SHOWN, change.alias("change_type"), "old_topic"), warehouse)
+
+
+def _with_base(data: Dataset) -> Warehouse:
+    warehouse = scratch_warehouse(data.spark)
     warehouse.store(tables.BASE, data.base())
-    store_enriched_reviews(warehouse, replace(data.enrichment(), topics=topics))
     return warehouse
+
+
+def _with_summary_count(reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The summary has at most three rows per month, so it is broadcast."""
+    counts = F.broadcast(warehouse.read(tables.MONTHLY_SENTIMENT))
+    joined = reviews.join(counts, [*MONTH, "sentiment_label"], "left")
+    return joined.select(*reviews.columns, F.col("review_count").alias("summary_count"))

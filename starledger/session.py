@@ -70,13 +70,13 @@ def preferred_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
                     spark.conf.unset(key)
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Run independent Spark actions side by side, all or so many ``at_once``; return their results in order.
 
     One action's last tasks then overlap with the next one's first. All actions run to their
     end, after which the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         with_job_properties = inheritable_thread_target(spark)
         futures = [pool.submit(with_job_properties(action)) for action in actions]
     return [future.result() for future in futures]

@@ -2,30 +2,50 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from typing import Literal, NamedTuple, get_args
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.session import is_local
+from starledger.session import is_local, run_concurrently, small_frame
 from starledger.sources import files
-from starledger.sources.scratch import scratch_folder
+from starledger.sources.scratch import materialized, scratch_folder
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.starledger.jdbc."
 # Let the server type strings, so that JSON text fits a jsonb column, and send many rows per INSERT.
 _POSTGRES_OPTIONS = {"stringtype": "unspecified", "reWriteBatchedInserts": "true"}
+# The SQL states for an unknown table in PostgreSQL, Derby (table, schema) and most other databases.
+_UNKNOWN_NAME_STATES = ("42P01", "42X05", "42Y07", "42S02")
+_CHUNK = "export_chunk"
+_ATTEMPTS = 3
+
+SaveMode = Literal["overwrite", "append", "ignore", "error"]
 
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` are Spark JDBC options, such as user and password."""
+    """Connection settings. ``properties`` are Spark JDBC options, such as user and password.
+
+    An export sends at most ``chunk_rows`` rows in one transaction, over at most ``connections`` at a time.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    chunk_rows: int = 250_000
+
+    @property
+    def is_derby(self) -> bool:
+        """Whether this is Derby, which spells a few statements its own way."""
+        return self.url.startswith("jdbc:derby:")
 
     @property
     def is_postgres(self) -> bool:
@@ -40,6 +60,22 @@ class Database:
             defaults |= _POSTGRES_OPTIONS
         return {**defaults, **self.properties, "url": self.url}
 
+    def rename_statement(self, table: str, new_name: str) -> str:
+        """SQL that renames a table within its schema."""
+        bare = new_name.rpartition(".")[2]
+        return f"RENAME TABLE {table} TO {bare}" if self.is_derby else f"ALTER TABLE {table} RENAME TO {bare}"
+
+
+class Exported(NamedTuple):
+    """The rows that an export read, and those that the served table holds now."""
+
+    rows_read: int
+    rows_stored: int
+
+
+class TableExistsError(RuntimeError):
+    """The save mode ``error`` met a table that is already there."""
+
 
 class IncompleteExportError(RuntimeError):
     """The database does not hold as many rows as were sent to it."""
@@ -67,23 +103,56 @@ def embedded_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{folder}/database;create=true")
 
 
-def export_jdbc(df: DataFrame, database: Database, table: str, attempts: int = 3) -> tuple[int, int]:
-    """Replace a database table with the rows. Returns the rows read and the rows now stored.
+def export_jdbc(df: DataFrame, database: Database, table: str, mode: SaveMode = "overwrite") -> Exported | None:
+    """Copy the rows to a database table; ``None`` if the mode said to leave an existing one alone.
 
-    Each task commits on its own, so an executor that is lost just after its commit leaves its
-    rows twice. The count shows that, and the table is then replaced again.
+    The rows go to a staging table in chunks of bounded size, one transaction each. Once every chunk
+    is there exactly once, one last transaction swaps the staging table in, or appends it. Until
+    then, and after any failure, the served table is as it was. With the option ``truncate=true``
+    an overwrite refills the served table instead, which keeps its own types and indexes.
     """
-    expected = df.count()
-    # Left to the files' layout, one connection could get most of the rows.
-    dealt = df.repartition(int(database.options["numPartitions"]))
-    writer = dealt.write.format("jdbc").options(**database.options, dbtable=table).mode("overwrite")
-    for _ in range(attempts):
-        writer.save()
-        stored = count_jdbc(df.sparkSession, database, table)
-        if stored == expected:
-            return expected, stored
-        log.warning("%s holds %d rows instead of %d", table, stored, expected)
-    raise IncompleteExportError(f"{table} does not match its source after {attempts} attempts")
+    if mode not in get_args(SaveMode):
+        raise ValueError(f"unknown save mode {mode!r}")
+    spark, staging = df.sparkSession, f"{table}_{uuid4().hex[:12]}"
+    exists = table_exists(spark, database, table)
+    if exists and mode == "ignore":
+        return None
+    if exists and mode == "error":
+        raise TableExistsError(f"{table} exists already")
+
+    refill = exists and (mode == "append" or database.options.get("truncate", "").lower() == "true")
+    if refill:
+        copy_types = f"CREATE TABLE {staging} AS SELECT * FROM {table} WITH NO DATA"
+        _execute(spark, database, copy_types, f'ALTER TABLE {staging} ADD COLUMN "{_CHUNK}" INTEGER')
+        columns = ", ".join(f'"{name}"' for name in df.columns)
+        publish = [f"DELETE FROM {table}"] if mode == "overwrite" else []
+        publish += [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"]
+    else:
+        _write_chunk(small_frame(spark, [], df.schema.toNullable()), 0, database, staging)
+        publish = [f'ALTER TABLE {staging} DROP COLUMN "{_CHUNK}"']
+        publish += [f"DROP TABLE {table}"] if exists else []
+        publish += [database.rename_statement(staging, table)]
+    try:
+        sent = _load_in_chunks(df, database, staging)
+        _execute(spark, database, *publish)
+    except Exception:
+        _execute(spark, database, f"DROP TABLE {staging}")
+        raise
+    return Exported(sent, count_jdbc(spark, database, table))
+
+
+def table_exists(spark: SparkSession, database: Database, table: str) -> bool:
+    """Whether the table is there. Any other trouble with the database is an error."""
+    try:
+        _query(spark, database, f"SELECT 1 AS one FROM {table}")
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause is not None and not is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        if cause is None or not str(cause.getSQLState()).startswith(_UNKNOWN_NAME_STATES):
+            raise
+        return False
+    return True
 
 
 def count_jdbc(spark: SparkSession, database: Database, table: str) -> int:
@@ -92,14 +161,65 @@ def count_jdbc(spark: SparkSession, database: Database, table: str) -> int:
 
 
 def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
-    """Read a table over several connections, each taking a range of a number or time column."""
-    sql = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
-    bounds = _query(spark, database, sql)
-    low, high = bounds.select(*(F.col(name).cast("string") for name in bounds.columns)).first()
-    reader = spark.read.format("jdbc").options(**database.options, dbtable=table)
-    if low is not None:
-        reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-    return reader.load()
+    """Read a table over several connections, dealing its rows by an integer or by a time's seconds.
+
+    Unlike equal ranges, remainders are spread evenly even if most rows are recent.
+    """
+    column, parts = f'"{split_by}"', int(database.options["numPartitions"])
+    if _query(spark, database, f"SELECT {column} FROM {table}").dtypes[0][1].startswith("timestamp"):
+        second = f"SECOND({column})" if database.is_derby else f"EXTRACT(SECOND FROM {column})"
+        column = f"CAST({second} AS INTEGER)"
+    predicates = [f"ABS(MOD(COALESCE({column}, 0), {parts})) = {part}" for part in range(parts)]
+    return spark.read.jdbc(database.url, table, predicates=predicates, properties=database.options)
+
+
+def _load_in_chunks(df: DataFrame, database: Database, staging: str) -> int:
+    """Fill the staging table and return the number of rows.
+
+    Each chunk is a stored file, so it holds the same rows on every attempt. A task that is lost
+    just after its commit leaves its chunk twice; the counts show that, and only it is sent again.
+    """
+    spark = df.sparkSession
+    with materialized(df, "export-chunks", database.chunk_rows) as stored:
+        paths = sorted(stored.inputFiles())
+        sizes = dict(stored.groupBy("_metadata.file_name").count().collect())
+        expected = [sizes.get(path.rpartition("/")[2], 0) for path in paths]
+
+        def send(number: int) -> None:
+            _write_chunk(spark.read.schema(df.schema).parquet(paths[number]), number, database, staging)
+
+        pending = [number for number, size in enumerate(expected) if size]
+        for _ in range(_ATTEMPTS):
+            sends = [partial(send, number) for number in pending]
+            run_concurrently(spark, *sends, at_once=int(database.options["numPartitions"]))
+            count = f'SELECT "{_CHUNK}", COUNT(*) AS n FROM {staging} GROUP BY "{_CHUNK}"'
+            found = dict(_query(spark, database, count).collect())
+            if not (pending := [number for number, size in enumerate(expected) if found.get(number, 0) != size]):
+                return sum(expected)
+            log.warning("chunks %s of %s are not there exactly once", pending, staging)
+            _execute(spark, database, f'DELETE FROM {staging} WHERE "{_CHUNK}" IN ({", ".join(map(str, pending))})')
+    raise IncompleteExportError(f"{staging} does not match its source after {_ATTEMPTS} attempts")
+
+
+def _write_chunk(rows: DataFrame, number: int, database: Database, staging: str) -> None:
+    chunk = rows.withColumn(_CHUNK, F.lit(number)).coalesce(1)
+    chunk.write.format("jdbc").options(**database.options, dbtable=staging).mode("append").save()
+
+
+def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run the statements in one transaction."""
+    properties = spark._jvm.java.util.Properties()
+    for name, value in database.properties.items():
+        properties.setProperty(name, value)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            for sql in statements:
+                connection.createStatement().execute(sql)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
 
 
 def _query(spark: SparkSession, database: Database, sql: str) -> DataFrame:

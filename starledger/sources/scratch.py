@@ -41,11 +41,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the copy is released at the end of the block."""
+def materialized(df: DataFrame, label: str, rows_per_file: int = 0) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is released at the end of the block.
+
+    With ``rows_per_file``, no file of the copy holds more rows than that.
+    """
     folder = OwnFolder(df.sparkSession, shared_root(df.sparkSession), label)
     try:
-        yield _write_and_read(df, folder.path)
+        yield _write_and_read(df, folder.path, rows_per_file)
     finally:
         folder.remove()
 
@@ -88,7 +91,7 @@ def cache_stage(
         cached.unpersist()
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(df: DataFrame, folder: str, rows_per_file: int = 0) -> DataFrame:
     path = f"{folder}/rows"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -43,6 +43,7 @@ def start_monthly_stats(
 
 def _version_changes(valid: DataFrame) -> DataFrame:
     """Each version that beats all before it, with ``sign`` 1, and the one that it replaces, with -1."""
+    signed = pd.Index(["sign", *_COUNTED])
 
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Before the shuffle, so that a flood of versions of one review does not reach one task."""
@@ -54,7 +55,7 @@ def _version_changes(valid: DataFrame) -> DataFrame:
         replaced = [tuple(state.get)] if state.exists else []
         if all(best > version for version in replaced):
             state.update(best)
-            yield pd.DataFrame([(1, *best), *((-1, *version) for version in replaced)], dtype=object)
+            yield pd.DataFrame([(1, *best), *((-1, *version) for version in replaced)], columns=signed)
 
     versions = valid.select(*REVIEW_KEY, *_COUNTED)
     version = ", ".join(f"`{name}` {sql_type}" for name, sql_type in versions.select(_COUNTED).dtypes)

@@ -2,16 +2,26 @@ from dataclasses import replace
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark import Broadcast
 
 from starledger.operators.summaries import USER_DIM
+from starledger.operators.terms import Lexicon
 from starledger.operators.text_reports import topic_sentiment_monthly
-from starledger.operators.topics import TopicSettings
+from starledger.operators.topics import TopicModel, TopicSettings
+from starledger.operators.trained_sentiment import TrainedSentiment
 from starledger.plans import build, curated_zone
-from starledger.plans.enrichment import store_enriched_reviews, store_monthly_sentiment
+from starledger.plans.enrichment import (
+    enrich,
+    refresh_enrichment,
+    store_enriched_reviews,
+    store_monthly_sentiment,
+    topic_model_path,
+)
 from starledger.plans.processed_zone import view_name
 from starledger.plans.stages import run_stages
 from starledger.queries.dataset import ADMISSION, Dataset
-from starledger.sources import jdbc, tables
+from starledger.sources import catalog, jdbc, scratch, tables
+from starledger.sources.warehouse import RetiredTableError, Warehouse
 from tests.support import (
     Crash,
     base,
@@ -51,6 +61,11 @@ def test_a_rebuild_stores_and_exports_everything_and_leaves_nothing_behind(
         table.name: int(table is not tables.QUARANTINE) for table in build.CORE_TABLES
     }
     assert not data_files(warehouse.root) & earlier_files
+    for use_the_sample in (store_monthly_sentiment, lambda built: built.read(tables.ENRICHED)):
+        with pytest.raises(RetiredTableError):
+            use_the_sample(Warehouse(spark, warehouse.root, warehouse.prefix))
+    with pytest.raises(FileNotFoundError):
+        TopicModel.load(spark, topic_model_path(warehouse))
     assert not warehouse.is_registered(tables.ENRICHED)
     assert jdbc.count_jdbc(spark, database, "enriched_reviews_pg") == 0
     assert spark.table(view_name(warehouse, USER_DIM)).count() == 1
@@ -66,6 +81,50 @@ def test_enrichment_drops_reviews_without_terms_and_marks_those_without_a_topic(
     assert rows_of(store_monthly_sentiment(warehouse)) == [(2023, 3, "neutral", 1), (2023, 3, "positive", 18)]
 
 
+def test_the_enrichment_leaves_nothing_in_the_scratch_folder(spark, warehouse, enrichment, tmp_path):
+    warehouse.store(tables.BASE, base(spark, *(review(user_id=str(i)) for i in range(20))))
+    with patch.object(scratch, "shared_root", return_value=str(tmp_path / "scratch")):
+        with patch.object(Broadcast, "unpersist") as unpersist:
+            store_enriched_reviews(warehouse, enrichment)
+    assert not list((tmp_path / "scratch").iterdir())
+    assert unpersist.call_count == 2
+
+
+def test_a_refresh_follows_parents_in_and_out_of_the_sample_and_then_rests(spark, warehouse, enrichment):
+    def store_base(**counts):
+        months = dict(zip(counts, ("2022-01-01", "2022-02-01", "2023-03-01")))
+        records = [
+            review(user_id=f"{parent}{n}", parent_asin=parent, at=months[parent])
+            for parent, count in counts.items()
+            for n in range(count)
+        ]
+        warehouse.store(tables.BASE, base(spark, *records, review(user_id="terse", parent_asin="stays", text="the")))
+
+    store_base(leaves=20, enters=19, stays=20)
+    enrich(warehouse, enrichment)
+    untouched = data_files(f"{warehouse.path(tables.ENRICHED)}/year=2023")
+    store_base(leaves=19, enters=20, stays=20)
+    refresh_enrichment(warehouse, enrichment)
+    assert rows_of(warehouse.read(tables.ENRICHED), "parent_asin") == [("enters",)] * 20 + [("stays",)] * 20
+    assert rows_of(warehouse.read(tables.MONTHLY_SENTIMENT), "month", "review_count") == [(2, 20), (3, 20)]
+    assert data_files(f"{warehouse.path(tables.ENRICHED)}/year=2023") == untouched
+    assert catalog.registered_partitions(spark, warehouse.name(tables.ENRICHED)) == {("2022", "2"), ("2023", "3")}
+    settled = data_files(warehouse.root)
+    refresh_enrichment(warehouse, enrichment)
+    assert data_files(warehouse.root) == settled
+
+
+def test_another_model_or_lexicon_voids_the_progress_of_a_build(spark, warehouse, enrichment, tmp_path):
+    inputs = write_lines(tmp_path / "reviews", review()), write_lines(tmp_path / "products", product())
+    changes = [{}, {}, {"sentiment": TrainedSentiment(spark, None)}, {"lexicon": Lexicon.english(spark)}]
+    with patch.object(build, "run_stages", side_effect=Crash) as run:
+        for change in changes:
+            with pytest.raises(Crash):
+                build.rebuild_warehouse(warehouse, *inputs, ADMISSION, replace(enrichment, **change), resume=True)
+    first, *parameters = [call.args[2] for call in run.call_args_list]
+    assert first == parameters[0] and len(set(parameters)) == 3
+
+
 def test_a_stopped_rebuild_resumes_after_its_last_finished_stage(warehouse, tmp_path):
     inputs = write_lines(tmp_path / "reviews", review()), write_lines(tmp_path / "products", product())
     with crash_while_writing(tables.BASE):

@@ -7,9 +7,11 @@ import pytest
 
 from starledger import schemas
 from starledger.cli import main
+from starledger.operators.topics import TopicModel
+from starledger.plans.enrichment import topic_model_path
 from starledger.queries.index import all_queries
 from starledger.sources import tables
-from tests.support import frame, product, review, rows_of, values_of, write_lines
+from tests.support import base, frame, product, review, rows_of, values_of, write_lines
 
 
 def run(warehouse, name, *arguments):
@@ -54,6 +56,20 @@ def test_a_model_trained_on_streamed_reviews_scores_the_stream(spark, warehouse,
     assert labels == ["positive", "negative"] * 5
 
 
+def test_the_enrichment_takes_its_settings_from_the_command_line(spark, warehouse, small_folder):
+    records = [review(user_id=str(i), at="2019-05-01", rating=3.5, text="wonderful dragon dragon") for i in range(3)]
+    warehouse.store(tables.BASE, base(spark, *records, review(at="2019-05-01"), review(user_id="late", rating=3.5)))
+    sample = "--years 2018 2019 --ratings 3.5 --min-parent-reviews 3 --confidence 1.0"
+    topics = "--topics 2 --iterations 1 --vocabulary-size 1 --min-term-reviews 3"
+    arguments = ["--models", small_folder, *sample.split(), *topics.split()]
+    assert run(warehouse, "enrich", *arguments) == 0
+    enriched = rows_of(warehouse.read(tables.ENRICHED), "year", "rating", "sentiment_label", "topic_keywords")
+    assert enriched == [(2019, 3.5, "neutral", "dragon")] * 3
+    assert TopicModel.load(spark, topic_model_path(warehouse)).keywords().count() == 2
+    assert run(warehouse, "enrich", *arguments, "--all-ratings", "--refresh") == 0
+    assert rows_of(warehouse.read(tables.MONTHLY_SENTIMENT)) == [(2019, 5, "neutral", 4)]
+
+
 def test_a_query_is_shown_or_stored(spark, small_folder, tmp_path, capsys):
     assert main(["query", "cleaning_funnel", small_folder]) == 0
     assert "superseded" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Exports go to a Derby database inside the test's own process."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -53,12 +54,45 @@ def test_a_half_replaced_table_is_not_exported(spark, warehouse, database):
     assert rows_of(export.export_tables(warehouse, database, [tables.BASE]), "status") == [("failed",)]
 
 
-def test_doubled_rows_cause_another_attempt(spark, database):
-    with patch.object(jdbc, "count_jdbc", side_effect=[4, 3]):
-        assert jdbc.export_jdbc(spark.range(3), database, "numbers") == (3, 3)
-    assert jdbc.count_jdbc(spark, database, "numbers") == 3
-    with patch.object(jdbc, "count_jdbc", return_value=4), pytest.raises(jdbc.IncompleteExportError):
-        jdbc.export_jdbc(spark.range(3), database, "numbers")
+def served_numbers(spark, database, table):
+    return [row.id for row in spark.read.jdbc(database.url, table).orderBy("id").collect()]
+
+
+def test_a_chunk_that_arrives_twice_is_the_only_one_sent_again(spark, database):
+    write, sent = jdbc._write_chunk, []
+
+    def double_once(rows, number, *target):
+        if rows.count():
+            sent.append(number)
+        for _ in range(2 if number == 1 and sent.count(1) == 1 else 1):
+            write(rows, number, *target)
+
+    with patch.object(jdbc, "_write_chunk", double_once):
+        assert jdbc.export_jdbc(spark.range(5).coalesce(1), replace(database, chunk_rows=2), "numbers") == (5, 5)
+    assert sorted(sent) == [0, 1, 1, 2]
+    assert served_numbers(spark, database, "numbers") == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_a_failed_load_leaves_the_served_table_as_it_was(spark, database, mode):
+    jdbc.export_jdbc(spark.range(2), database, "spared")
+    write = jdbc._write_chunk
+    with patch.object(jdbc, "_write_chunk", lambda rows, *rest: write(rows.union(rows), *rest)):
+        with pytest.raises(jdbc.IncompleteExportError):
+            jdbc.export_jdbc(spark.range(7, 8), database, "spared", mode)
+    assert served_numbers(spark, database, "spared") == [0, 1]
+    assert spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLENAME LIKE 'SPARED%'").count() == 1
+
+
+def test_each_save_mode_creates_a_missing_table_and_treats_an_existing_one_its_own_way(spark, database):
+    for mode in ("append", "ignore", "error"):
+        assert jdbc.export_jdbc(spark.range(2), database, f"by_{mode}", mode) == (2, 2)
+    assert jdbc.export_jdbc(spark.range(1, 3), database, "by_append", "append") == (2, 4)
+    assert jdbc.export_jdbc(spark.range(9), database, "by_append", "ignore") is None
+    with pytest.raises(jdbc.TableExistsError):
+        jdbc.export_jdbc(spark.range(9), database, "by_append", "error")
+    assert served_numbers(spark, database, "by_append") == [0, 1, 1, 2]
+    assert jdbc.export_jdbc(spark.range(1), replace(database, properties={"truncate": "true"}), "by_append") == (1, 1)
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):

@@ -9,30 +9,15 @@ Of equal texts the row with the largest ``doc_id`` stays. A null id is smaller t
 of rows that tie exactly one stays. An empty table gives an empty result.
 """
 
-from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.llm.bloom import BloomFilter, BloomSettings
 from starledger.llm.frames import packed, store_result
 
 
-@dataclass(frozen=True)
-class BloomSettings:
-    """The shape of the filter, which is made of 64-bit blocks.
-
-    The first pass has ``bits_per_row`` bits for each row and stays distributed. The bits that were
-    set repeatedly are folded into at most ``max_blocks`` blocks, which bounds the broadcast. A
-    filter that is too small for the number of repeated texts shuffles more rows, with equal results.
-    """
-
-    bits_per_row: int = 48
-    probes: int = 4
-    max_blocks: int = 2**21
-
-
 def text_digest(text: Column) -> Column:
     """The hex SHA-256 of the text with A to Z in lower case."""
     text = F.coalesce(text, F.lit(""))
@@ -75,21 +60,8 @@ def drop_copies(docs: DataFrame, bloom: BloomSettings = BloomSettings()) -> Data
 
 def split_by_filter(rows: DataFrame, bloom: BloomSettings) -> tuple[DataFrame, DataFrame]:
     """The rows whose hex ``digest`` may occur more than once, and those whose digest surely does not."""
-    blocks = max(1, rows.count() * bloom.bits_per_row // 64)
-    block = F.pmod(F.xxhash64("digest"), F.lit(blocks))
-    bit_numbers = [F.pmod(F.hash(F.lit(probe), "digest"), F.lit(64)) for probe in range(bloom.probes)]
-    one = F.lit(1).cast("long")
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, n) for n in bit_numbers])
-
-    repeated = _repeated_bits(rows.select(block.alias("block"), bits.alias("bits")))
-    folded = repeated.groupBy((F.col("block") % bloom.max_blocks).alias("slot")).agg(
-        F.bit_or("repeated").alias("repeated")
-    )
-    bloom_filter = F.broadcast(store_result(folded, "bloom-filter"))
-
-    probed = rows.withColumn("slot", block % bloom.max_blocks).join(bloom_filter, "slot", "left")
-    suspect = F.coalesce(F.col("repeated"), F.lit(0)).bitwiseAND(bits) == bits
-    return probed.where(suspect).select(rows.columns), probed.where(~suspect).select(rows.columns)
+    bloom_filter = BloomFilter("digest", rows.count(), bloom)
+    return bloom_filter.split(rows, _repeated_bits(bloom_filter.insertions(rows)))
 
 
 def _repeated_bits(insertions: DataFrame) -> DataFrame:
@@ -107,4 +79,4 @@ def _repeated_bits(insertions: DataFrame) -> DataFrame:
     even = F.col("seen").bitwiseXOR(F.col("odd"))
     explained = F.col("hits") == F.bit_count("seen") + F.bit_count(even)
     repeated = F.when(explained, even).otherwise(F.col("seen"))
-    return totals.select("block", repeated.alias("repeated")).where(F.col("repeated") != 0)
+    return totals.select("block", repeated.alias("bits")).where(F.col("bits") != 0)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm import queries
-from starledger.llm.exact_dedup import BloomSettings, drop_copies, find_copies, split_by_filter
+from starledger.llm.bloom import BloomSettings
+from starledger.llm.exact_dedup import drop_copies, find_copies, split_by_filter
 from tests.llm.support import documents, executed_plan, in_order, sql_answer, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
 

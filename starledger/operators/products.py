@@ -52,9 +52,11 @@ def join_metadata(
     return lookup_join(rows, labels, "parent_asin", "left", spread_by, keys_like, fits).fillna(UNKNOWN_LABELS)
 
 
-def base_reviews(silver: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def base_reviews(
+    silver: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None, fits: bool | None = None
+) -> DataFrame:
     """The base layer: every silver review, once, with its product's title and categories."""
-    return join_metadata(silver, labels, keys_like=keys_like).select(*schemas.BASE)
+    return join_metadata(silver, labels, keys_like=keys_like, fits=fits).select(*schemas.BASE)
 
 
 def unlabelled(silver: DataFrame) -> DataFrame:
@@ -63,12 +65,14 @@ def unlabelled(silver: DataFrame) -> DataFrame:
     return silver.withColumns(defaults).select(*schemas.BASE)
 
 
-def relabel(rows: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def relabel(
+    rows: DataFrame, labels: DataFrame, keys_like: DataFrame | None = None, fits: bool | None = None
+) -> DataFrame:
     """Give reviews or summary rows of the listed parents those labels; other rows keep theirs."""
     spread_by = [name for name in ("parent_asin", *schemas.REVIEW_KEY) if name in rows.columns]
     shown = [name for name in schemas.LABELS if name in rows.columns]
     new_labels = labels.select("parent_asin", *(F.col(name).alias(f"new_{name}") for name in shown))
-    joined = lookup_join(rows, new_labels, "parent_asin", "left", spread_by, keys_like)
+    joined = lookup_join(rows, new_labels, "parent_asin", "left", spread_by, keys_like, fits)
     return joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in shown}).select(rows.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.operators import products
+from starledger.operators.joins import fits_broadcast
 from starledger.operators.sentiment import LinearSentiment, WordEncoder
 from starledger.operators.silver import VERSIONED_COLUMNS, silver_reviews
 from starledger.operators.terms import Lexicon, review_terms
@@ -69,7 +70,7 @@ class Dataset:
 
     def base(self) -> DataFrame:
         """The base layer."""
-        return products.base_reviews(self.silver(), self.labels(), self._parent_keys())
+        return products.base_reviews(self.silver(), self.labels(), self._parent_keys(), self._labels_fit())
 
     def labelled_after(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The same as ``step(self.base())``, for a step that keeps the parent and only carries labels.
@@ -77,7 +78,7 @@ class Dataset:
         The catalog is joined to the step's few or narrow rows instead of to every whole review.
         """
         reduced = step(products.unlabelled(self.silver()))
-        return products.relabel(reduced, self.labels(), self._parent_keys())
+        return products.relabel(reduced, self.labels(), self._parent_keys(), self._labels_fit())
 
     def texts(self, *others: str, source: str = "raw_reviews") -> DataFrame:
         """The key and text of each silver review, and any other columns named."""
@@ -110,6 +111,10 @@ class Dataset:
         """The text analysis with this folder's dictionaries and models."""
         return Enrichment(self.lexicon(), self.sentiment_model())
 
+    def _labels_fit(self) -> bool:
+        """The catalog's rows, repeats and all, bound the size of the labels, and need no shuffle."""
+        return fits_broadcast(products.label_rows(self.table("raw_products")))
+
     def _parent_keys(self) -> DataFrame:
         """The dump shows the best sellers as well as silver does, and needs no shuffle."""
         return self.table("raw_reviews").select(F.trim("parent_asin").alias("parent_asin"))

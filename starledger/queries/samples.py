@@ -99,7 +99,8 @@ def refresh_enriched_sample(spark: SparkSession, folder: str) -> DataFrame:
     curated_zone.store_base(warehouse, data.table("raw_products"))
     run_concurrently(spark, lambda: curated_zone.store_summaries(warehouse), lambda: enrich(warehouse, enrichment))
     base_row, old_topic = F.struct(*tables.BASE.schema), F.col("dominant_topic").alias("old_topic")
-    before = materialize(warehouse.read(tables.ENRICHED).select(*REVIEW_KEY, base_row.alias("old"), old_topic), "before")
+    enriched = warehouse.read(tables.ENRICHED)
+    before = materialize(enriched.select(*REVIEW_KEY, base_row.alias("old"), old_topic), "earlier-sample")
 
     merge.upsert_silver(warehouse, ADMISSION.check(data.table("review_feed")), "feed", refresh.refresh_curated_zone)
     refresh_enrichment(warehouse, enrichment)

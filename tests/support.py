@@ -21,7 +21,7 @@ from starledger.functions.calendar import epoch_millis
 from starledger.operators.products import base_reviews, prepare_metadata
 from starledger.operators.silver import silver_reviews
 from starledger.queries import plain_sql
-from starledger.queries.dataset import ADMISSION, INPUT_TABLES
+from starledger.queries.dataset import ADMISSION
 from starledger.session import small_frame
 from starledger.sources.tables import Table
 from starledger.sources.warehouse import Warehouse
@@ -112,9 +112,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -60,7 +60,8 @@ def test_a_rebuild_stores_and_exports_everything_and_leaves_nothing_behind(
     assert dict(rows_of(stored, "table_name", "row_count")) == {
         table.name: int(table is not tables.QUARANTINE) for table in build.CORE_TABLES
     }
-    assert not data_files(warehouse.root) & earlier_files
+    # Stored models keep their earlier versions, but this one can no longer be loaded.
+    assert all(name.startswith("state/topic_model/") for name in data_files(warehouse.root) & earlier_files)
     for use_the_sample in (store_monthly_sentiment, lambda built: built.read(tables.ENRICHED)):
         with pytest.raises(RetiredTableError):
             use_the_sample(Warehouse(spark, warehouse.root, warehouse.prefix))

@@ -4,7 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec
 ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 """
 
-import secrets
 from datetime import UTC, datetime
 from importlib.resources import files
 
@@ -78,11 +77,13 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def pii_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal data replaced, and where the pseudonyms stand.
 
-    Without a secret in ``spark.starledger.pii.secret`` a random one is used and forgotten, so
-    the pseudonyms agree within the result but cannot be undone or linked to another run.
+    Set ``spark.starledger.pii.secret`` to link pseudonyms across tables. Without it, the secret is a
+    hash of all the original texts, so the result is repeatable but only their holder can undo it.
     """
-    secret = spark.conf.get(PII_SECRET_SETTING, "").encode() or secrets.token_bytes(32)
-    rewritten = pseudonymize(read_table(spark, folder, "documents").select("doc_id", "text"), secret)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    hashes = [F.sum(F.xxhash64(F.lit(half), "text").cast("decimal(20)")) for half in range(2)]
+    secret = spark.conf.get(PII_SECRET_SETTING, None) or " ".join(map(str, docs.agg(*hashes).first()))
+    rewritten = pseudonymize(docs, secret.encode())
     return rewritten.select("doc_id", "text", F.size("pii").cast("long").alias("n_pii"), "pii")
 
 

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from starledger.llm.batches import list_array, offsets_of, ranges, run_starts, ship_library
 from starledger.llm.hnsw import NO_NODE, Graph
 
-_NODES = "dimensions int, shard int, node long, level long, vec_ids array<long>, vector array<double>, neighbours array<int>"
+_NODES = (
+    "dimensions int, shard int, node long, level long, "
+    "vec_ids array<long>, vector array<double>, neighbours array<int>"
+)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_PER_STEP = 256
 

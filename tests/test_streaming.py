@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starledger import schemas
+from starledger.operators import joins
 from starledger.operators.products import UNKNOWN_LABELS, prepare_metadata
 from starledger.operators.validation import Admission
 from starledger.plans.processed_zone import store_reviews
@@ -145,9 +146,11 @@ def test_a_backlog_in_any_order_gives_the_same_totals(
     data, landing = Dataset(spark, folder), str(tmp_path / "shuffled")
     warehouse.store(tables.PRODUCT_LABELS, data.labels())
     data.table("review_feed").repartition(4, "feed_id").write.parquet(landing)
-    job = start_job(warehouse, read_feed_stream(spark, landing, batch_bytes=1), ADMISSION)
-    await_all([job])
+    with patch.object(joins, "measured_bytes", wraps=joins.measured_bytes) as measure_catalog:
+        job = start_job(warehouse, read_feed_stream(spark, landing, batch_bytes=1), ADMISSION)
+        await_all([job])
     assert job.lastProgress["batchId"] == 3
+    assert measure_catalog.call_count <= 1
     assert_same_rows(warehouse.read(table), sql_result(folder, expected))
 
 

@@ -11,11 +11,19 @@ from starledger.session import local_session
 from starledger.sources.warehouse import Warehouse
 from tests.support import settings
 
+# Without Hadoop's native library every new file starts a chmod process, and vfork starts it sooner.
+JVM_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     managed_tables = str(tmp_path_factory.mktemp("managed"))
-    session = local_session(settings={"spark.driver.memory": "6g", "spark.sql.warehouse.dir": managed_tables})
+    session = local_session(settings=JVM_SETTINGS | {"spark.sql.warehouse.dir": managed_tables})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.llm.bloom import BloomFilter, BloomSettings
 from starledger.operators.joins import fits_broadcast, hot_keys, salted_join
 from starledger.session import preferred_setting
 from starledger.sources.scratch import materialize, materialized
@@ -39,17 +40,22 @@ def packed(df: DataFrame, **working_columns: Column) -> DataFrame:
     return df.select(F.struct("*").alias("row"), *named)
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str] = ("row",)
-) -> DataFrame:
-    """Join wide rows to a stored table with one row per key.
+def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Join many or wide rows to a stored table with one row per key: inner, left or left_semi.
 
-    The rows stay where they are if the table measures small enough to broadcast. Otherwise they
-    are shuffled, and each hot key is spread over several tasks by the ``spread_by`` columns.
+    No row moves if the table measures small enough to broadcast. Otherwise only those are shuffled
+    that a Bloom filter of its keys suspects. Hot keys are then salted by the ``spread_by`` columns;
+    where no column tells the rows of one key apart, adaptive execution splits them.
     """
     if fits_broadcast(lookup, at_most=_BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, spread_by, hot_keys(rows, key))
+    bloom_filter = BloomFilter(key, lookup.count(), BloomSettings(bits_per_row=16))
+    suspects, others = bloom_filter.split(rows, bloom_filter.insertions(lookup))
+    if spread_by:
+        joined = salted_join(suspects, lookup, key, how, spread_by, hot_keys(suspects, key))
+    else:
+        joined = suspects.join(lookup, key, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
 
 
 def document_key() -> Column:

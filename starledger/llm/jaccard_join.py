@@ -118,7 +118,7 @@ def _screen(texts: DataFrame, settings: JaccardSettings, work: Workspace) -> tup
             .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
-        rows = attach(rows, screen.store(copies, "equal-sets"), "digest", "left")
+        rows = attach(rows, screen.store(copies, "equal-sets"), "digest", "left", spread_by=["row"])
         rows = rows.withColumn("node", F.coalesce("node", "row"))
         nodes = rows.where((F.col("node") == F.col("row")) & (F.col("size") >= heavy_light.SUBSET_SIZE))
         own_shingles = (
@@ -145,7 +145,7 @@ def _shared_sets(texts: DataFrame, survivors: DataFrame, settings: JaccardSettin
         return batch["node"], set_column(shingle_sets(batch["text"], settings.shingle_words))
 
     with Workspace() as counting:
-        chosen = attach(texts, survivors, "key", "inner", spread_by=["key"]).select("node", "text")
+        chosen = attach(texts, survivors, "key", "inner").select("node", "text")
         whole = counting.store(map_texts(chosen, expand, "node long, shingles array<long>"), "shingle-sets")
         postings = whole.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
         shared = counting.store(postings.groupBy("shingle").count().where(F.col("count") > 1), "shared-shingles")

@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
             .agg(F.collect_set(span).alias("spans"))
         )
         repeats = store_result(repeats, "repeated-spans")
-    marked = attach(texts, repeats, "key", "left", spread_by=["key"])
+    marked = attach(texts, repeats, "key", "left")
     return map_texts(
         marked.select("key.id", "text", "spans"),
         _cut_out,
@@ -98,7 +98,7 @@ def _shared_passages(texts: DataFrame, settings: SubstringSettings, work: Worksp
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "length")).alias("places"))
     )
-    holders = attach(texts, work.store(places, "crowded-places"), "key", "inner", spread_by=["key"])
+    holders = attach(texts, work.store(places, "crowded-places"), "key", "inner")
     spread = held.join(crowded, "anchor", "left_anti").unionByName(map_texts(holders, dissolve, _PASSAGES))
     return work.store(spread, "spread-passages")
 
@@ -120,7 +120,7 @@ def _search_shards(texts: DataFrame, held: DataFrame, settings: SubstringSetting
     )
     shards = math.ceil((requests.agg(F.sum("words")).first()[0] or 1) / settings.shard_words)
     passages = map_texts(
-        attach(texts, requests, "key", "inner", spread_by=["key"]).select("key.id", "text", "requests"),
+        attach(texts, requests, "key", "inner").select("key.id", "text", "requests"),
         _fetch,
         "owner long, text string, anchor long, digest long, indexed boolean, streamed boolean",
     )

@@ -18,7 +18,7 @@ from starledger.llm.mixing import mix_sources
 from starledger.llm.neighbours import build_index, search_index
 from starledger.llm.pii import pseudonymize
 from starledger.llm.secret_scan import STRONG_RULES, scan_secrets
-from starledger.llm.sentence_pieces import decode_pieces, encode_pieces, load_pieces
+from starledger.llm.sentence_pieces import encode_pieces, load_pieces
 from starledger.llm.substring_dedup import remove_repeats
 from starledger.llm.warc_reader import describe_payloads, read_warc
 from starledger.llm.warc_writer import PAGE_ID_FIELD, write_warc
@@ -59,14 +59,9 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``piece_ids``, ``n_pieces``, and whether decoding is ``lossless``."""
-    lattice = load_pieces(PIECE_MODEL)
-    encoded = encode_pieces(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), lattice)
-    return decode_pieces(encoded, lattice).select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("lossless"),
-    )
+    encoded = encode_pieces(docs.select("doc_id", "text"), load_pieces(PIECE_MODEL), verify=True)
+    count = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", "piece_ids", count.alias("n_pieces"), "lossless")
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,26 +51,29 @@ def load_pieces(name: str, folder: str | None = None, alpha: float = 0.5) -> Pie
     return PieceLattice(pieces, dict(zip(ordinary, alpha * scores)), byte_ids)
 
 
-def encode_pieces(docs: DataFrame, lattice: PieceLattice, seed: int = 0, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, lattice: PieceLattice, seed: int = 0, key: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """Replace ``text`` with ``piece_ids``, a segmentation drawn from the seed and the row's ``key`` columns.
 
+    With ``verify``, the ids are decoded again in the same pass, and ``lossless`` tells whether that
+    gave the text.
+
     A null text gives null ids and an empty one no ids. A null key is a key like any other, and rows
-    that agree in key and text get the same ids. An existing ``piece_ids`` column is replaced; other
-    columns, and the number of rows, stay as they are.
+    that agree in key and text get the same ids. Columns with the names of the new ones are
+    replaced; other columns, and the number of rows, stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lattice)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        data, offsets = utf8_buffer(batch["text"])
-        # As in SentencePiece, a space before each text lets its first word be cut like any other.
-        filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-        ids = list_array(*shared.value.sample(data, offsets, batch["piece_ids"].to_numpy().view(np.uint64)))
-        return [_null_where_null(ids, batch["text"])]
+        texts = batch["text"].cast(pa.large_binary())
+        ids = _encode(texts, batch["piece_ids"].to_numpy().view(np.uint64), shared.value)
+        return [ids, pc.equal(_decode(ids, shared.value), texts).fill_null(True)] if verify else [ids]
 
     # Each row's seed travels in the column that its ids will replace.
     seeded = docs.withColumn("piece_ids", F.xxhash64(F.lit(seed), *key))
-    return with_columns(seeded, encode, "piece_ids array<int>", drop=["text"], slice_size=_SLICE_BYTES)
+    added = "piece_ids array<int>, lossless boolean" if verify else "piece_ids array<int>"
+    return with_columns(seeded, encode, added, drop=["text"], slice_size=_SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, lattice: PieceLattice) -> DataFrame:
@@ -81,18 +84,29 @@ def decode_pieces(encoded: DataFrame, lattice: PieceLattice) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(lattice)
 
     def decode(batch: pa.RecordBatch) -> Columns:
-        lists = batch["piece_ids"]
-        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.int64)
-        if len(ids) and not 0 <= ids.min() <= ids.max() < len(shared.value):
-            raise ValueError("piece_ids holds an id that is not in the vocabulary")
-        data, offsets = shared.value.spell(ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-        spaced = (np.diff(offsets) > 0) & (np.append(data, np.uint8(0))[offsets[:-1]] == ord(" "))
-        texts = binary_array(np.delete(data, offsets[:-1][spaced]), offsets - offsets_of(spaced))
-        return [_null_where_null(texts, lists)]
+        return [_decode(batch["piece_ids"], shared.value)]
 
     decoded = with_columns(encoded, decode, "text binary", sized_by="piece_ids")
     return decoded.withColumn("text", F.col("text").cast("string"))
 
 
+def _encode(texts: pa.Array, seeds: np.ndarray, lattice: PieceLattice) -> pa.Array:
+    data, offsets = utf8_buffer(texts)
+    # As in SentencePiece, a space before each text lets its first word be cut like any other.
+    filled = np.diff(offsets) > 0
+    data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+    return _null_where_null(list_array(*lattice.sample(data, offsets, seeds)), texts)
+
+
+def _decode(lists: pa.Array, lattice: PieceLattice) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy().astype(np.int64)
+    if len(ids) and not 0 <= ids.min() <= ids.max() < len(lattice):
+        raise ValueError("piece_ids holds an id that is not in the vocabulary")
+    data, offsets = lattice.spell(ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    spaced = (np.diff(offsets) > 0) & (np.append(data, np.uint8(0))[offsets[:-1]] == ord(" "))
+    texts = binary_array(np.delete(data, offsets[:-1][spaced]), offsets - offsets_of(spaced))
+    return _null_where_null(texts, lists)
+
+
 def _null_where_null(values: pa.Array, model: pa.Array) -> pa.Array:
     return pc.if_else(model.is_valid(), values, None) if model.null_count else values

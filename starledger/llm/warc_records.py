@@ -50,20 +50,50 @@ class Archive:
     def record_at(self, offset: int, with_block: bool = True) -> Record | None:
         """The record that starts at the offset, or None if no whole, well-formed one does."""
         self._stream.seek(offset)
-        if not self._gzipped:
-            return _parse(self._stream, self.size, with_block)
-        inflater, member = zlib.decompressobj(wbits=31), io.BytesIO()
         try:
-            while not inflater.eof and (chunk := self._stream.read(_INFLATE_BYTES)):
-                member.write(inflater.decompress(chunk))
+            return self._gzipped_record(with_block) if self._gzipped else self._plain_record(with_block)
         except zlib.error:
             return None
-        size = member.tell()
-        member.seek(0)
-        record = _parse(member, size, with_block)
-        if not inflater.eof or record is None or record.end != size:
+
+    def _plain_record(self, with_block: bool) -> Record | None:
+        fields, length = _header(self._stream)
+        block_end = self._stream.tell() + length
+        if not fields or block_end > self.size:
+            return None
+        block = self._stream.read(length) if with_block else b""
+        self._stream.seek(block_end)
+        closed = self._stream.read(len(_BLANK_LINE)) == _BLANK_LINE
+        return Record(fields, block, self._stream.tell()) if closed else None
+
+    def _gzipped_record(self, with_block: bool) -> Record | None:
+        member = _Member(self._stream)
+        content, chunks = io.BufferedReader(member, _INFLATE_BYTES), []
+        fields, left = _header(content)
+        while chunk := content.read(min(left, _BUFFER_BYTES)):
+            left -= len(chunk)
+            chunks += [chunk] if with_block else []
+        if not fields or content.read(len(_BLANK_LINE) + 1) != _BLANK_LINE or not member.inflater.eof:
             return None
-        return record._replace(end=self._stream.tell() - len(inflater.unused_data))
+        return Record(fields, b"".join(chunks), self._stream.tell() - len(member.inflater.unused_data))
+
+
+class _Member(io.RawIOBase):
+    """The content of the gzip member at a stream's position, inflated only as far as it is read."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.inflater = stream, zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self.inflater.eof:
+            compressed = self.inflater.unconsumed_tail or self._stream.read(_INFLATE_BYTES)
+            data = self.inflater.decompress(compressed, len(buffer))
+            if data or not compressed:
+                buffer[: len(data)] = data
+                return len(data)
+        return 0
 
 
 @contextmanager
@@ -74,10 +104,11 @@ def open_archive(path: str) -> Iterator[Archive]:
         yield Archive(io.BufferedReader(file, _BUFFER_BYTES), file.size())
 
 
-def _parse(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
-    if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
-        return None
+def _header(stream: BinaryIO) -> tuple[dict[str, str], int]:
+    """A record's fields and the length of its block; no fields unless the header is well-formed."""
     fields, name = {}, None
+    if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
+        return {}, 0
     while (line := stream.readline()) != b"\r\n":
         if field := _FIELD.fullmatch(line):
             name = field[1].decode().lower()
@@ -85,13 +116,6 @@ def _parse(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
         elif name and line.startswith((b" ", b"\t")):
             fields[name] += " " + line.strip().decode(errors="replace")
         else:
-            return None
-    if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
-        return None
-    length = int(fields["content-length"])
-    end = stream.tell() + length + len(_BLANK_LINE)
-    if end > size:
-        return None
-    block = stream.read(length) if with_block else b""
-    stream.seek(end - len(_BLANK_LINE))
-    return Record(fields, block, end) if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
+            return {}, 0
+    length = fields.get("content-length", "")
+    return (fields, int(length)) if re.fullmatch(r"[0-9]{1,18}", length) else ({}, 0)

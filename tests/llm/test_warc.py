@@ -51,6 +51,14 @@ def test_a_broken_chain_is_reported_where_it_breaks(spark, tmp_path):
     assert found == in_order([*sound, (3 * len(good), None, True), (0, None, True)])
 
 
+def test_a_gzip_member_must_hold_exactly_one_whole_record(spark, tmp_path):
+    large = gzip.compress(record(b"x" * 2_000_000))
+    (tmp_path / "whole file.warc.gz").write_bytes(gzip.compress(record(b"one") + record(b"two")))
+    (tmp_path / "cut.warc.gz").write_bytes(large + large[:-3])
+    found = table_rows(read_warc(spark, str(tmp_path)), "offset", F.length("payload"), "damaged")
+    assert found == [(0, None, True), (0, 2_000_000, False), (len(large), None, True)]
+
+
 def test_pages_survive_the_round_trip(spark, tmp_path):
     html = ["é😀\r\n\r\n", record(b"quoted").decode() * 3, "x" * 3_000_000, "", None]
     rows = [(number, "http://example.org/a b\r\nContent-Length: 0", text) for number, text in enumerate(html)]

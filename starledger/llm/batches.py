@@ -44,13 +44,15 @@ def map_batches(
     """Run ``work`` on each batch. It yields any number of outputs, each as the columns of ``schema``."""
     ship_library(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    names = df.columns
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in work(batch):
+            for columns in work(batch.rename_columns(names)):
                 yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
 
-    return df.mapInArrow(task, schema)
+    # Columns travel under their numbers, because mapInArrow cannot take names that repeat or hold a dot.
+    return df.toDF(*map(str, range(len(names)))).mapInArrow(task, schema)
 
 
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:

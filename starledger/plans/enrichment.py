@@ -14,7 +14,8 @@ from starledger.operators.summaries import monthly_sentiment
 from starledger.operators.terms import Lexicon, review_terms
 from starledger.operators.topics import DEFAULT_SETTINGS, TopicModel, TopicSettings, fit_topics, spread_evenly
 from starledger.schemas import MONTH, REVIEW_KEY
-from starledger.sources import tables
+from starledger.session import run_concurrently
+from starledger.sources import files, tables
 from starledger.sources.models import forget_model
 from starledger.sources.parquet import in_partitions, partitions_of
 from starledger.sources.rewrite import finish_interrupted_rewrite, rewriting
@@ -22,6 +23,7 @@ from starledger.sources.scratch import materialized
 from starledger.sources.warehouse import Warehouse
 
 _KEY = list(REVIEW_KEY)
+_LAST_RUN = "enrichment.json"
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,11 @@ class Enrichment:
 
     def fingerprint(self) -> str:
         """A text that changes with anything that could change the enriched rows of a given base table."""
-        models = self.lexicon.fingerprint(), self.sentiment.fingerprint()
-        return repr((models, self.sample, self.topics, self.threshold))
+        return repr((self.scoring_fingerprint(), self.sample, self.topics))
+
+    def scoring_fingerprint(self) -> str:
+        """The part of the fingerprint that decides how one review is scored under given topics."""
+        return repr((self.lexicon.fingerprint(), self.sentiment.fingerprint(), self.threshold))
 
 
 def topic_model_path(warehouse: Warehouse) -> str:
@@ -64,9 +69,14 @@ def store_enriched_reviews(warehouse: Warehouse, enrichment: Enrichment) -> Data
     ):
         model = fit_topics(reviews, enrichment.topics)
         # After a crash, no refresh may pair the rows of one run with the topics of another.
-        forget_model(warehouse.spark, topic_model_path(warehouse))
-        stored = warehouse.store(tables.ENRICHED, _scored(reviews, model, enrichment))
-    model.save(topic_model_path(warehouse))
+        files.write_record(warehouse.spark, warehouse.state_path(_LAST_RUN), {})
+        stored, scoring, _ = run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.store(tables.ENRICHED, _scored(reviews, model, enrichment)),
+            enrichment.scoring_fingerprint,
+            lambda: model.save(topic_model_path(warehouse)),
+        )
+    files.write_record(warehouse.spark, warehouse.state_path(_LAST_RUN), {"scoring": scoring})
     return stored
 
 
@@ -86,9 +96,13 @@ def retire_enrichment(warehouse: Warehouse) -> None:
 def refresh_enrichment(warehouse: Warehouse, enrichment: Enrichment) -> None:
     """Bring both tables up to date with the base table, under the stored vocabulary and topics.
 
-    Pass the models and settings of the last full run. Only reviews that enter the sample or have
-    changed are scored, and only their months are rewritten, so a second refresh writes nothing.
+    Only reviews that enter the sample or have changed are scored, and only their months are
+    rewritten, so a second refresh writes nothing. Raises unless the last full run was completed
+    with the same lexicon, sentiment model and threshold.
     """
+    last_run = files.read_record(warehouse.spark, warehouse.state_path(_LAST_RUN))
+    if last_run.get("scoring") != enrichment.scoring_fingerprint():
+        raise ValueError("no complete enrichment with these models and this threshold is stored")
     model = TopicModel.load(warehouse.spark, topic_model_path(warehouse))
     with rewriting(warehouse) as rewrite, held_sample(rewrite.read(tables.BASE), enrichment.sample) as (sample, _):
         stored = rewrite.read(tables.ENRICHED)

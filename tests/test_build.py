@@ -112,6 +112,8 @@ def test_a_refresh_follows_parents_in_and_out_of_the_sample_and_then_rests(spark
     assert catalog.registered_partitions(spark, warehouse.name(tables.ENRICHED)) == {("2022", "2"), ("2023", "3")}
     settled = data_files(warehouse.root)
     refresh_enrichment(warehouse, enrichment)
+    with pytest.raises(ValueError, match="threshold"):
+        refresh_enrichment(warehouse, replace(enrichment, threshold=0.9))
     assert data_files(warehouse.root) == settled
 
 

@@ -11,6 +11,8 @@ points from 0 with its end excluded. Only positions leave the scan: no secret is
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
 @dataclass(frozen=True)
 class Rule:
-    """A Java pattern for one kind of part. A match whose ``value_group`` is too short is dropped."""
+    """A Java pattern for one kind of part. A match whose ``value_group`` is too short is dropped.
+
+    Every match holds one of the ``clues``, which are far cheaper to look for than the pattern.
+    """
 
     kind: str
     role: str
@@ -30,10 +35,12 @@ class Rule:
     strong: bool = False
     value_group: int = 0
     min_length: int = 1
+    clues: tuple[str, ...] = ("",)
 
 
 _ASSIGN = r"""["']?\x20*[:=]\x20*["']?"""
 _TOKEN = "[A-Za-z0-9+/_-]"
+_SIGNS = (":", "=")
 
 STRONG_RULES = (
     Rule(
@@ -43,8 +50,9 @@ STRONG_RULES = (
         strong=True,
         value_group=2,
         min_length=8,
+        clues=_SIGNS,
     ),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", strong=True),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", strong=True, clues=("AKIA",)),
     Rule("hex", SECRET, r"[0-9a-f]{32,}", strong=True),
 )
 WEAK_RULES = (
@@ -52,11 +60,13 @@ WEAK_RULES = (
         "account",
         IDENTIFIER,
         rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:client|key|app|account)_?s?id){_ASSIGN}[\w.@-]{{2,}}",
+        clues=_SIGNS,
     ),
     Rule(
         "passphrase",
         SECRET,
         rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret(?:_access)?(?:_key)?){_ASSIGN}[^\s"';,]{{4,}}""",
+        clues=_SIGNS,
     ),
     # 32 to 88 token characters, among them a digit, a capital and a small letter.
     Rule(
@@ -70,6 +80,7 @@ WEAK_RULES = (
         ENDPOINT,
         r"(?i)(?<![a-z])(?:(?:https?|s?ftp|ssh|s3|amqps?|rediss?|mysql|postgres(?:ql)?|mongodb)://"
         rf"|(?:host(?:name)?|server){_ASSIGN}(?!\w+://))\w(?:[\w.-]*\w)?(?::\d+)?",
+        clues=_SIGNS,
     ),
 )
 RULES = STRONG_RULES + WEAK_RULES
@@ -87,23 +98,37 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_gap: int =
     A null or empty text has no findings. Rows with a null or repeated id are each scanned on their
     own, other columns are ignored, and an empty table gives an empty result.
     """
-    patterns = [*rules, _SCOPE_END]
-    scanned = store_result(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.array(*[_measure_matches(F.col("text"), rule) for rule in patterns]).alias("matches"),
-        ),
-        "secret-matches",
-    )
+    scanned = store_result(_scan(docs, rules), "secret-matches")
     with Workspace() as work:
-        parts = work.store(_locate_parts(scanned, patterns), "credential-parts")
+        parts = work.store(_locate_parts(scanned, [*rules, _SCOPE_END]), "credential-parts")
         findings = store_result(_findings(_link_parts(parts, max_gap)), "secret-findings")
     return scanned.join(findings, "row", "left").select(
         "doc_id", F.coalesce("findings", F.array()).alias("findings")
     )
 
 
+def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One pass over the texts, which gives the ``matches`` of each rule and, last, those of the scope ends.
+
+    Weak secrets and scopes matter only beside an identifier or endpoint, so only such texts are searched for them.
+    """
+    text = F.col("text")
+    anchors = {rule: f"rule_{number}" for number, rule in enumerate(rules) if rule.role != SECRET}
+    can_link = reduce(or_, [F.col(name).isNotNull() for name in anchors.values()], F.lit(False))
+
+    def matches_of(rule: Rule) -> Column:
+        if rule in anchors:
+            return F.col(anchors[rule])
+        return F.when(F.lit(rule.strong) | can_link, _measure_matches(text, rule))
+
+    matches = F.array(*map(matches_of, [*rules, _SCOPE_END]))
+    return (
+        docs.select("doc_id", "text")
+        .withColumns({name: _measure_matches(text, rule) for rule, name in anchors.items()})
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", matches.alias("matches"))
+    )
+
+
 def _measure_matches(text: Column, rule: Rule) -> Column:
     """Per match: how far it ends after the match before, its length, and the length of its value."""
     # Each stretch runs from the end of one match to the end of the next, so their lengths add up to positions.
@@ -115,7 +140,8 @@ def _measure_matches(text: Column, rule: Rule) -> Column:
     measures = F.arrays_zip(
         lengths(0).alias("advance"), lengths(1).alias("length"), lengths(1 + rule.value_group).alias("value")
     )
-    return F.when(text.rlike(rule.pattern), measures)
+    has_clue = reduce(or_, map(text.contains, rule.clues))
+    return F.when(has_clue & text.rlike(rule.pattern), measures)
 
 
 def _locate_parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -47,7 +47,9 @@ def lookup_join(
     facts' keys once more; if the facts are costly to compute, pass cheaper rows with much the
     same keys as ``keys_like``. ``fits`` passes on an earlier :func:`fits_broadcast` of this table.
     """
-    if fits_broadcast(lookup) if fits is None else fits:
+    if fits is None:
+        fits = fits_broadcast(lookup)
+    if fits:
         return facts.join(F.broadcast(lookup), key, how)
     hot = hot_keys(facts if keys_like is None else keys_like, key)
     return salted_join(facts, lookup, key, how, spread_by, hot)

@@ -16,6 +16,7 @@ import starledger
 from starledger.sources.files import absolute, write_bytes
 from starledger.sources.scratch import scratch_folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 _SLICE_SIZE = 2**19
 _ARCHIVE = "starledger-tasks.zip"
 
@@ -41,8 +42,14 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Run ``work`` on each batch. It yields any number of outputs, each as the columns of ``schema``."""
+    """Run ``work`` on each batch. It yields any number of outputs, each as the columns of ``schema``.
+
+    A task holds several copies of its batch outside the JVM's heap, so batches are made small unless
+    the caller has chosen a size. That setting stays on the session, since the rows are computed later.
+    """
     ship_library(df.sparkSession)
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     names = df.columns
 
@@ -50,6 +57,9 @@ def map_batches(
         for batch in batches:
             for columns in work(batch.rename_columns(names)):
                 yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
+        # The worker lives on for later tasks, and should not sit on this one's memory.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Columns travel under their numbers, because mapInArrow cannot take names that repeat or hold a dot.
     return df.toDF(*map(str, range(len(names)))).mapInArrow(task, schema)

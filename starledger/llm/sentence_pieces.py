@@ -21,7 +21,7 @@ from starledger.llm.piece_lattice import PieceLattice
 
 _SPACE_MARK = "▁"
 # Larger slices repeat more of their words, which the forward pass then sees only once.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 
 
 def load_pieces(name: str, folder: str | None = None, alpha: float = 0.5) -> PieceLattice:

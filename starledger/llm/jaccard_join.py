@@ -1,10 +1,10 @@
-"""Groups of near copies, from an exact Jaccard self-join on word shingles.
+"""Pairs and groups of near copies, from an exact Jaccard self-join on word shingles.
 
 1. Documents with equal shingle sets become one node.
 2. A screen drops the nodes that provably have too many shingles of their own to link with any.
 3. The others get their shared shingles, ordered from rare to common, and a prefix of those.
-4. On a crowded inverted list each node is first compared with the list's hub, so that a large
-   group of near copies is known to be connected without all its pairs being formed.
+4. Where only groups are wanted, each node on a crowded inverted list is first compared with the
+   list's hub, so that a large group is known to be connected without all its pairs being formed.
 5. The heavy-light join finds all candidates that are not yet connected, and each is verified.
 
 No step drops a pair that could change a group. Shingles are compared by their 64-bit hashes.
@@ -16,6 +16,7 @@ Columns other than ``doc_id`` and ``text`` play no part, and an empty table give
 
 from dataclasses import dataclass
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,42 @@ class JaccardSettings:
         return F.ceil(size * self.percent / 100)
 
 
+class SimilarPairs(NamedTuple):
+    """Every link of a join. Documents with equal sets form one class, named by its smallest ``doc_id``.
+
+    ``pairs`` has a row for each two classes that link: ``left_id`` up to ``right_id``, the number
+    ``n_shared`` of their common shingles, and their ``jaccard`` similarity. ``members`` has a row
+    per document: ``doc_id``, ``n_shingles``, ``class_id``, and the number ``n_links`` of other
+    documents that it links to, those of its own class included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> SimilarPairs:
+    """All links between different sets, with their similarity. Copies are counted, not expanded into pairs.
+
+    A crowd of n different near copies can have n * (n - 1) / 2 links, and finding them costs as
+    much. :func:`near_copy_groups` avoids that where it is enough to know what is connected.
+    """
+    texts = docs.select(document_key().alias("key"), "text")
+    with Workspace() as work:
+        members, survivors = _screen(texts, settings, work)
+        sets = _shared_sets(texts, survivors, settings, work)
+        entries = work.store(_prefix_entries(sets, settings, work), "prefix-entries")
+        links = _links_across_groups(entries.withColumn("group", F.col("node")), sets, settings, work)
+        described = F.struct(F.min("key.id").alias("id"), F.count("*").alias("rows"))
+        classes = work.store(members.groupBy("node").agg(described.alias("class")), "classes")
+        for side in ("high", "low"):
+            links = links.join(classes.toDF(side, f"{side}_class"), side)
+        links = store_result(links, "links")
+        members = store_result(_with_link_counts(members, classes, links, work), "linked-members")
+    ids = F.sort_array(F.array("high_class.id", "low_class.id"))
+    pairs = links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "n_shared", "jaccard")
+    return SimilarPairs(pairs, members)
+
+
 def near_copy_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, and its group's ``component_id`` and ``component_size``.
 
@@ -167,12 +204,28 @@ def _connect(sets: DataFrame, settings: JaccardSettings, work: Workspace) -> Dat
     spokes = entries.where(F.col("hub") != F.col("node")).select(
         F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low")
     )
-    crowds = component_roots(_verified(spokes.distinct(), sets, settings))
+    crowds = component_roots(_verified(spokes.distinct(), sets, settings).select("high", "low"))
+    links = _links_across_groups(_with_groups(entries, crowds), sets, settings, work)
+    return component_roots(links.select("high", "low").union(crowds))
 
-    prefixes = work.store(heavy_light.open_prefixes(_with_groups(entries, crowds), work), "open-prefixes")
+
+def _links_across_groups(entries: DataFrame, sets: DataFrame, settings: JaccardSettings, work: Workspace) -> DataFrame:
+    """The heavy-light join: every link between two nodes whose entries differ in ``group``."""
+    prefixes = work.store(heavy_light.open_prefixes(entries, work), "open-prefixes")
     boundary = heavy_light.cheapest_boundary(prefixes) if settings.boundary is None else settings.boundary
-    links = _verified(heavy_light.candidate_pairs(prefixes, boundary), sets, settings)
-    return component_roots(links.union(crowds))
+    return _verified(heavy_light.candidate_pairs(prefixes, boundary), sets, settings)
+
+
+def _with_link_counts(members: DataFrame, classes: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """A document links to the rest of its own class and to the whole of each class that this links to."""
+    partners = (
+        classes.select("node", "class.id", (F.col("class.rows") - 1).alias("rows"))
+        .union(links.select("high", "high_class.id", "low_class.rows"))
+        .union(links.select("low", "low_class.id", "high_class.rows"))
+    )
+    counts = partners.groupBy("node", F.col("id").alias("class_id")).agg(F.sum("rows").alias("n_links"))
+    counted = attach(members, work.store(counts, "link-counts"), "node", "inner", spread_by=["key"])
+    return counted.select(F.col("key.id").alias("doc_id"), F.col("size").alias("n_shingles"), "class_id", "n_links")
 
 
 def _prefix_entries(sets: DataFrame, settings: JaccardSettings, work: Workspace) -> DataFrame:
@@ -212,7 +265,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: JaccardSettings) -> D
         pairs.join(side("high"), "high")
         .join(side("low"), "low")
         .where(overlap * (100 + settings.percent) >= sizes * settings.percent)
-        .select("high", "low")
+        .select("high", "low", overlap.alias("n_shared"), (overlap / (sizes - overlap)).alias("jaccard"))
     )
 
 

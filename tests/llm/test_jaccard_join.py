@@ -1,11 +1,20 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from starledger.llm import heavy_light, queries
-from starledger.llm.jaccard_join import JaccardSettings, drop_near_copies, near_copy_groups
+from starledger.llm.jaccard_join import JaccardSettings, drop_near_copies, near_copy_groups, similar_pairs
 from starledger.session import small_frame
-from tests.llm.support import documents, groups_by_all_pairs, prose, table_rows, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    groups_by_all_pairs,
+    in_order,
+    prose,
+    shingles_of,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def text(words):
@@ -37,6 +46,42 @@ def drifting_sets(seed):
     return [(number, text(map(str, words))) for number, words in enumerate(sets)]
 
 
+def links_by_all_pairs(rows, length):
+    """The rows of the pairs and of the members, at a similarity of 0.8."""
+    sets = [frozenset(shingles_of(words, length)) for _, words in rows]
+
+    def linked(left, right):
+        return bool(left) and 100 * len(left & right) >= 80 * len(left | right)
+
+    def class_id(shingles):
+        return min((row[0] for row, other in zip(rows, sets) if other == shingles and row[0] is not None), default=None)
+
+    pairs = [
+        (*sorted([class_id(left), class_id(right)]), len(left & right), len(left & right) / len(left | right))
+        for left, right in combinations(set(sets), 2)
+        if linked(left, right)
+    ]
+    members = [
+        (doc_id, len(own), class_id(own) if own else doc_id, sum(linked(own, other) for other in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    return [in_order(pairs), in_order(members)]
+
+
+def test_odd_rows_are_linked_as_by_all_pairs(spark, no_broadcasts):
+    rows = odd_rows()
+    pairs, members = map(table_rows, similar_pairs(with_clashing_columns(documents(spark, rows))))
+    assert [pairs, members] == links_by_all_pairs(rows, 5)
+    assert (1, 2, 80, 0.8) in pairs
+    assert {(2, 80, 2, 1), (5, 1, 4, 1), (9, 0, 9, 0), (None, 1, 12, 2)} <= set(members)
+
+
+def test_no_link_is_lost_on_crowded_lists(spark):
+    rows = drifting_sets(seed=7)
+    found = similar_pairs(documents(spark, rows), JaccardSettings(shingle_words=1, crowded=3, boundary=5))
+    assert list(map(table_rows, found)) == links_by_all_pairs(rows, 1)
+
+
 def test_odd_rows_are_grouped_as_by_all_pairs(spark, each_lookup_method):
     rows = odd_rows()
     found = table_rows(near_copy_groups(with_clashing_columns(documents(spark, rows))))
@@ -91,6 +136,7 @@ def test_dropping_keeps_the_first_whole_row_of_each_group(spark):
 
 def test_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
+    assert all(part.isEmpty() for part in similar_pairs(documents(spark, [])))
 
 
 def test_a_threshold_that_one_shingle_could_meet_is_refused():

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starledger.llm.frames import WORD, Workspace, attach, packed, store_result
 
 _BISECTIONS = 50
+_STRETCH_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -152,21 +153,27 @@ def _in_blocks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 def _with_cutoffs(budgets: DataFrame, sizes: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """Add the last (turn, ticket) that each source's partial epoch reaches; null if it has none.
 
-    One running sum over the blocks finds the block in which the budget ends, and a second one over
-    the documents of that block alone finds the place.
+    Three running sums close in on where the budget ends: over the 4,096 stretches of the permutation,
+    over the blocks of one stretch, and over the documents of one block. None sees all blocks of a source.
     """
 
     def spent_before(order: str) -> Column:
         return F.sum("tokens").over(Window.partitionBy("origin").orderBy(order)) - F.col("tokens")
 
-    placed = _in_blocks(sizes, budgets, seed)
-    last_blocks = (
-        placed.groupBy("origin", "turn", (F.col("budget") % F.col("total")).alias("left"))
-        .agg(F.sum("tokens").alias("tokens"))
-        .withColumn("left", F.col("left") - spent_before("turn"))
-        .where((F.col("left") > 0) & (F.col("left") <= F.col("tokens")))
-        .select(F.struct("origin", "turn").alias("last_block"), "left")
-    )
+    def last_part(rows: DataFrame, part: str) -> DataFrame:
+        """Per source, the part in which its ``left`` tokens run out, and how many are left at its start."""
+        return (
+            rows.groupBy("origin", part, "left")
+            .agg(F.sum("tokens").alias("tokens"))
+            .withColumn("left", F.col("left") - spent_before(part))
+            .where((F.col("left") > 0) & (F.col("left") <= F.col("tokens")))
+            .drop("tokens")
+        )
+
+    placed = _in_blocks(sizes, budgets, seed).withColumn("stretch", F.shiftright("turn", 64 - _STRETCH_BITS))
+    last_stretches = last_part(placed.withColumn("left", F.col("budget") % F.col("total")), "stretch")
+    last_blocks = last_part(placed.join(work.store(last_stretches, "last-stretches"), ["origin", "stretch"]), "turn")
+    last_blocks = last_blocks.select(F.struct("origin", "turn").alias("last_block"), "left")
     members = placed.select(F.struct("origin", "turn").alias("last_block"), "ticket", "tokens")
     last_ticket = F.max(F.when(F.col("fits"), F.col("ticket")))
     cutoffs = (

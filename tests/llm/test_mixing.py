@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.llm import queries
+from starledger.llm import mixing, queries
 from starledger.llm.mixing import MixSettings, choose_exponent, mix_sources
 from tests.llm.support import documents, table_rows, with_clashing_columns, words_of
 
@@ -72,6 +72,16 @@ def test_the_draw_follows_the_seed_and_not_the_layout(spark):
     assert drawn(docs.repartition(5), 1) == drawn(docs, 1) != drawn(docs, 2)
 
 
+def test_the_draw_is_the_same_when_many_blocks_share_a_stretch(spark, monkeypatch):
+    def drawn():
+        mixed = mix_sources(documents(spark, SKEWED, "source string"), MixSettings(block_tokens=20))
+        return table_rows(mixed, "document.doc_id", "epoch")
+
+    one_block_each = drawn()
+    monkeypatch.setattr(mixing, "_STRETCH_BITS", 2)
+    assert drawn() == one_block_each
+
+
 def test_odd_rows_come_through_a_natural_mix_unchanged(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, None, "x"), (3, "w " * 300_000, "y")]
     docs = with_clashing_columns(documents(spark, [*rows, (4, "", "wordless")], "source string"))

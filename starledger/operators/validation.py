@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from starledger.operators.cleaning import FIRST_YEAR, clean_reviews, has_plausib
 log = logging.getLogger(__name__)
 
 ASIN_LENGTH = 10
+DROPPED_METRIC = "dropped_for_date"
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,17 @@ class Admission:
             return self.first_year, self.as_of.year + 1
         return self.first_year, self.last_year
 
+    def pinned(self) -> "Admission":
+        """With ``as_of`` set to now if it follows the clock, so that several queries agree on each review."""
+        return replace(self, as_of=self.as_of or datetime.now(UTC))
+
     def log_dropped(self, raw: DataFrame) -> None:
         """Warn of the raw reviews that will be dropped for their date. Only that column is read."""
-        if dropped := raw.where(~has_plausible_date(*self.years)).count():
-            log.warning("dropping %d reviews that are dated outside the plausible years", dropped)
+        warn_of_dropped(raw.where(~has_plausible_date(*self.years)).count())
+
+    def observe_dropped(self, stream: DataFrame) -> DataFrame:
+        """The same stream, whose progress reports now count the ``reviews`` dropped for their date."""
+        return stream.observe(DROPPED_METRIC, F.count_if(~has_plausible_date(*self.years)).alias("reviews"))
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The usable raw reviews of the plausible years, tidied and dated."""
@@ -56,6 +64,12 @@ class Admission:
         return split_valid(self.check(raw))[0]
 
 
+def warn_of_dropped(reviews: int) -> None:
+    """Log that so many reviews are lost for their date, unless there are none."""
+    if reviews:
+        log.warning("dropping %d reviews that are dated outside the plausible years", reviews)
+
+
 def review_rules(as_of: datetime | None) -> dict[str, Column]:
     """The standard rules: each reason for rejection, with the condition that triggers it."""
     return {

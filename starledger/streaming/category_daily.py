@@ -45,7 +45,8 @@ def start_category_daily(
         warehouse.refresh(_TABLE)
 
     warehouse.create_if_missing(_TABLE)
-    return for_each_batch(_submissions(admission.valid(feed)), update, warehouse, _TABLE.name, interval)
+    valid = admission.valid(admission.observe_dropped(feed))
+    return for_each_batch(_submissions(valid), update, warehouse, _TABLE.name, interval)
 
 
 def _submissions(valid: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def start_ingest(
     def append(batch: DataFrame, batch_id: int) -> None:
         if files.read_record(spark, state("staged.json")).get("batch_id") != batch_id:
             with materialized(batch, "parsed-reviews") as raw:
-                writes = [partial(stage, *part) for part in zip(_TABLES, split_valid(admission.check(raw)))]
+                checked = admission.pinned().check(raw)
+                writes = [partial(stage, *part) for part in zip(_TABLES, split_valid(checked))]
                 run_concurrently(spark, *writes, partial(admission.log_dropped, raw))
             files.write_record(spark, state("staged.json"), {"batch_id": batch_id})
         for table in _TABLES:

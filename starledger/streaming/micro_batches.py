@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger import schemas
+from starledger.operators.validation import DROPPED_METRIC, warn_of_dropped
 from starledger.session import preferred_setting
 from starledger.sources.json_lines import parse_lines
 from starledger.sources.parquet import write_table
@@ -57,16 +58,27 @@ def for_each_batch(
 
 
 def await_all(jobs: Sequence[StreamingQuery]) -> None:
-    """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
+    """Wait until all jobs have ended, and log what they drop. If one fails, stop the others and raise its error."""
     try:
-        running = list(jobs)
+        running, reported = list(jobs), [""] * len(jobs)
         while running:
             running = [job for job in running if not job.awaitTermination(timeout=1)]
+            reported = list(map(_log_dropped, jobs, reported))
     finally:
         for job in jobs:
             job.stop()
 
 
+def _log_dropped(job: StreamingQuery, since: str) -> str:
+    """Warn of what the micro-batches after an ISO timestamp have dropped, and return that of the last one."""
+    until = last.timestamp if (last := job.lastProgress) else since
+    if until > since:
+        for progress in job.recentProgress:
+            if since < progress.timestamp <= until and DROPPED_METRIC in progress.observedMetrics:
+                warn_of_dropped(progress.observedMetrics[DROPPED_METRIC].reviews)
+    return until
+
+
 def add_to_totals(folder: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """Add a batch's changes to running sums per key, and return the sums.
 

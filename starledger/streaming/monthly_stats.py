@@ -38,7 +38,8 @@ def start_monthly_stats(
         warehouse.refresh(_TABLE)
 
     warehouse.create_if_missing(_TABLE)
-    return for_each_batch(_version_changes(admission.valid(feed)), update, warehouse, _TABLE.name, interval)
+    valid = admission.valid(admission.observe_dropped(feed))
+    return for_each_batch(_version_changes(valid), update, warehouse, _TABLE.name, interval)
 
 
 def _version_changes(valid: DataFrame) -> DataFrame:

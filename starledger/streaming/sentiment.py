@@ -8,6 +8,7 @@ from starledger.operators.sentiment import SentimentModel, score_sentiment
 from starledger.operators.silver import standardize_text
 from starledger.operators.validation import Admission
 from starledger.sources import tables
+from starledger.sources.scratch import cache_stage
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming.micro_batches import for_each_batch
 
@@ -27,8 +28,10 @@ def start_sentiment(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scored = score_sentiment(standardize_text(batch), model)
-        warehouse.store(_TABLE, scored.withColumn("batch_id", F.lit(batch_id)), "dynamic", layout="as is")
+        # A model may read its rows twice, and each read of the batch would count its dropped rows again.
+        with cache_stage(batch, f"feed batch {batch_id}") as valid:
+            scored = score_sentiment(standardize_text(valid), model)
+            warehouse.store(_TABLE, scored.withColumn("batch_id", F.lit(batch_id)), "dynamic", layout="as is")
 
     warehouse.create_if_missing(_TABLE)
-    return for_each_batch(admission.valid(feed), append, warehouse, _TABLE.name, interval)
+    return for_each_batch(admission.valid(admission.observe_dropped(feed)), append, warehouse, _TABLE.name, interval)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.operators.validation import Admission
 from starledger.plans.merge import Downstream, upsert_silver
 from starledger.sources import tables
+from starledger.sources.scratch import cache_stage
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming.micro_batches import for_each_batch
 
@@ -24,8 +25,9 @@ def start_silver(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_silver(warehouse, batch, f"stream-{batch_id}", downstream)
+        with cache_stage(batch, f"feed batch {batch_id}") as checked:
+            upsert_silver(warehouse, checked, f"stream-{batch_id}", downstream)
 
     warehouse.create_if_missing(tables.SILVER)
     job = f"{tables.SILVER.name}/{warehouse.generation(tables.SILVER)}"
-    return for_each_batch(admission.check(feed), merge, warehouse, job, interval)
+    return for_each_batch(admission.check(admission.observe_dropped(feed)), merge, warehouse, job, interval)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starledger import schemas
-from starledger.operators import joins
+from starledger.operators import joins, validation
 from starledger.operators.products import UNKNOWN_LABELS, prepare_metadata
 from starledger.operators.validation import Admission
 from starledger.plans.processed_zone import store_reviews
@@ -75,6 +75,24 @@ def test_ingest_that_crashes_between_its_two_tables_doubles_nothing(spark, wareh
     assert warehouse.read(tables.INGESTED_REVIEWS).count() == warehouse.read(tables.INGESTED_REJECTS).count() == 1
 
 
+def test_ingest_by_the_clock_judges_both_tables_at_one_moment(spark, warehouse, tmp_path):
+    lines = read_review_stream(spark, write_lines(tmp_path / "lines", review(), review(at="2999-01-01")))
+    with patch.object(validation, "instant", wraps=validation.instant) as instant:
+        await_all([start_ingest(warehouse, lines, Admission(as_of=None, last_year=3000))])
+    (moment,) = {call.args[0] for call in instant.call_args_list}
+    assert moment is not None
+    assert warehouse.read(tables.INGESTED_REVIEWS).count() == warehouse.read(tables.INGESTED_REJECTS).count() == 1
+
+
+@pytest.mark.parametrize("start_job", [start_silver, start_monthly_stats, start_category_daily, start_sentiment])
+def test_a_feed_stream_reports_each_misdated_review_once(spark, small_folder, warehouse, run, caplog, start_job):
+    warehouse.store(tables.PRODUCT_LABELS, prepare_metadata(products(spark, product())))
+    if start_job is start_sentiment:
+        start_job = partial(start_job, model=Dataset(spark, small_folder).sentiment_model())
+    run(start_job, review(), review(at="1980-01-01"), review(at="2999-01-01"), admission=Admission(as_of=None))
+    assert [record.args for record in caplog.records if record.name == validation.__name__] == [(2,)]
+
+
 def test_after_a_rebuild_the_stream_brings_the_feed_back_into_silver(spark, warehouse, run):
     for feed in ([review(user_id="bob")], []):
         store_reviews(warehouse, reviews(spark, review()), ADMISSION)

@@ -27,14 +27,20 @@ def pseudonymize(docs: DataFrame, secret: bytes) -> DataFrame:
     """Rewrite ``text``, and list in ``pii`` the kind and span of each pseudonym in the new text.
 
     Spans count code points from 0 and exclude their end. What fails its format's validation is
-    left as it is. A null or empty text stays so and has an empty list. An existing ``pii`` column
-    is replaced; other columns, and the number of rows, stay as they are.
+    left as it is. A date written as day/month/year must keep a day above 12 to be read the same
+    way, so it is linked only with dates in that spelling.
+
+    A null or empty text stays so and has an empty list. An existing ``pii`` column is replaced;
+    other columns, and the number of rows, stay as they are.
     """
     return _rewrite(docs, Feistel(secret))
 
 
 def restore(docs: DataFrame, secret: bytes) -> DataFrame:
-    """Undo :func:`pseudonymize`. A date comes back as the same day, but may gain or lose a leading zero."""
+    """Undo :func:`pseudonymize`.
+
+    Every value comes back, but a date may gain or lose a leading zero, and an IPv6 address its capitals.
+    """
     return _rewrite(docs, Feistel(secret, inverse=True))
 
 

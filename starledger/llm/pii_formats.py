@@ -6,6 +6,7 @@ A value is permuted without its punctuation, so it gets the same pseudonym howev
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -16,6 +17,32 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordin
 # The area, group and serial numbers that a United States social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The countries whose international bank account numbers (ISO 13616) have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_LATIN = "A-Za-zÀ-ÖØ-öø-ſ"
+# A letter without a capital of its own, such as ß, could not take another's case, so it stays in its place.
+_ACCENTED = "".join(small for small in map(chr, range(0xE0, 0x180)) if small.upper() != small == small.upper().lower())
+_ALPHABET_OF = {character: alphabet for alphabet in (digits, ascii_lowercase, _ACCENTED) for character in alphabet}
+_PERMUTED = re.compile(f"[A-Za-z0-9{_ACCENTED}{_ACCENTED.upper()}]")
 
 
 class Format(NamedTuple):
@@ -33,13 +60,13 @@ def _digits_of(text: str) -> str:
 def _refill(text: str, characters: Iterable[str]) -> str:
     """The text with new letters and digits, in the old case and between the old punctuation."""
     supply = iter(characters)
-    return re.sub("[A-Za-z0-9]", lambda old: next(supply).upper() if old[0].isupper() else next(supply), text)
+    return _PERMUTED.sub(lambda old: next(supply).upper() if old[0].isupper() else next(supply), text)
 
 
 def _permute_characters(text: str, cipher: Feistel, tweak: str) -> str:
-    """Letters for letters and digits for digits."""
-    characters = re.findall("[a-z0-9]", text.lower())
-    alphabets = [digits if character in digits else ascii_lowercase for character in characters]
+    """Digits for digits, plain letters for plain ones and accented letters for accented ones."""
+    characters = [character.lower() for character in _PERMUTED.findall(text)]
+    alphabets = [_ALPHABET_OF[character] for character in characters]
     return _refill(text, cipher.permute_symbols(characters, alphabets, tweak))
 
 
@@ -61,6 +88,16 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - number % 97:02}"
 
 
+def _iban_pattern() -> str:
+    """Where the country is known, its length tells the last group from a number or word that follows."""
+    known = [
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    other = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*known, other])})"
+
+
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
     compact = match[0].replace(" ", "")
     country, check, account = compact[:2], compact[2:4], compact[4:]
@@ -106,6 +143,20 @@ def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, alphabets, "ip address")))
 
 
+def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
+    """The first group and all leading zeros stay, so the short and the long spelling stay the same address."""
+    try:
+        IPv6Address(match[0])
+    except ValueError:
+        return None
+    first, *rest = re.split(r"(?<=:)(0*)([1-9a-f][0-9a-f]*)", match[0].lower())
+    groups = rest[1::3]
+    alphabets = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in groups]
+    rest[1::3] = map("{:x}".format, cipher.permute_symbols([int(group, 16) for group in groups], alphabets, "ipv6"))
+    pseudonym = first + "".join(rest)
+    return pseudonym.upper() if match[0].isupper() else pseudonym
+
+
 def _email(match: re.Match, cipher: Feistel) -> str:
     mailbox, _, host = match[0].partition("@")
     *labels, top_level = host.split(".")
@@ -149,14 +200,17 @@ def _alone(pattern: str, after: str = r"(?!\w|[.]\d)") -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+_MAILBOX = rf"(?<![{_LATIN}])[{_LATIN}\d_][{_LATIN}\d_.%+-]{{0,63}}"
+_HOST = rf"(?:[{_LATIN}\d-]{{1,63}}[.]){{1,8}}[A-Za-z]{{2,24}}"
 
 # Where valid matches of two formats overlap, the format that is listed first wins.
 FORMATS = (
-    Format("email", _alone(r"\w[\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}[.]){1,8}[A-Za-z]{2,24}", after=""), _email),
-    Format("iban", _alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)"), _iban),
+    Format("email", _alone(f"{_MAILBOX}@{_HOST}", after=""), _email),
+    Format("iban", _alone(_iban_pattern()), _iban),
     Format("card", _alone(r"[2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip_address", _alone(r"\d{1,3}(?:[.]\d{1,3}){3}"), _ip_address),
+    Format("ip_address", _alone(r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}"), _ipv6_address),
     Format("date", _alone(rf"{_YEAR}[-/]{_MONTH}[-/]{_DAY}", after=r"(?:(?=T\d)|(?!\w))"), _date),
     Format("date", _alone(rf"{_DAY}[.]{_MONTH}[.]{_YEAR}"), _date),
     Format("date", _alone(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),

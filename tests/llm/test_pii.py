@@ -2,7 +2,7 @@
 
 import re
 from datetime import date
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 
@@ -99,6 +99,32 @@ def test_one_value_gets_one_pseudonym_however_it_is_written(pseudonyms):
     ]
 
 
+def test_values_are_replaced_whole_whatever_stands_beside_them(spark):
+    cases = [
+        ("pay ", "BE68 5390 0754 7034", " 100 EUR", "iban"),
+        ("", "ES91 2100 0418 4502 0005 1332", " BANK", "iban"),
+        ("", "NO93 8601 1117 947", "", "iban"),
+        ("", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", ".", "iban"),
+        ("<", "josé@example.org", ">", "email"),
+        ("写信给", "Müller@bücher.example", "", "email"),
+        ("", "İpek.groß@example.org", "", "email"),
+        ("[", "2001:db8::8a2e:370:7334", "]:80, 2024:12:30", "ip_address"),
+    ]
+    docs = documents(spark, [(number, "".join(case[:3])) for number, case in enumerate(cases)])
+    hidden = pseudonymize(docs, SECRET)
+    for (before, value, after, kind), row in zip(cases, hidden.orderBy("doc_id").collect(), strict=True):
+        assert [tuple(span) for span in row.pii] == [(kind, len(before), len(before + value))]
+        assert row.text.startswith(before) and row.text.endswith(after) and value not in row.text
+    assert table_rows(restore(hidden, SECRET), "doc_id", "text") == table_rows(docs)
+
+
+def test_both_spellings_of_an_ipv6_address_stay_one_address(spark):
+    spellings = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    short, long = (row.text for row in pseudonymize(documents(spark, enumerate(spellings)), SECRET).collect())
+    assert IPv6Address(short) == IPv6Address(long) != IPv6Address(spellings[0])
+    assert [len(short), len(long)] == list(map(len, spellings))
+
+
 def test_odd_rows_and_the_way_back(spark):
     everything = " ".join(value for value in VALUES if not value.startswith("+44"))
     rows = [(1, NOT_VALID), (2, None), (3, ""), (4, everything), (4, everything)]

@@ -39,17 +39,22 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the caller has chosen a size.
+
+    A task holds several copies of its batch outside the JVM's heap. The setting stays on the session,
+    since the rows are computed later.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(
     df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Run ``work`` on each batch. It yields any number of outputs, each as the columns of ``schema``.
-
-    A task holds several copies of its batch outside the JVM's heap, so batches are made small unless
-    the caller has chosen a size. That setting stays on the session, since the rows are computed later.
-    """
-    ship_library(df.sparkSession)
-    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    """Run ``work`` on each batch. It yields any number of outputs, each as the columns of ``schema``."""
+    prepare_tasks(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     names = df.columns
 

@@ -96,10 +96,15 @@ class _Member(io.RawIOBase):
         return 0
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a path as Hadoop lists it, and the place within that."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
 @contextmanager
 def open_archive(path: str) -> Iterator[Archive]:
     """Open a file by the path under which Hadoop lists it."""
-    file_system, location = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+    file_system, location = locate(path)
     with file_system.open_input_file(location) as file:
         yield Archive(io.BufferedReader(file, _BUFFER_BYTES), file.size())
 

@@ -1,24 +1,35 @@
 """Writing web pages as WARC 1.1 archives, with repeated payloads stored only once."""
 
+import gzip
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.llm.batches import prepare_tasks
 from starledger.llm.frames import Workspace, attach
+from starledger.llm.warc_records import locate
+from starledger.sources import files
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE_END = "\r\n"
+_GZIP_LEVEL = 6
 
 
-def write_warc(pages: DataFrame, path: str, captured_at: datetime, min_revisit_bytes: int = 1000) -> None:
+def write_warc(
+    pages: DataFrame, path: str, captured_at: datetime, min_revisit_bytes: int = 1000, compress: bool = False
+) -> None:
     """Write one record per row of (``page_id``, ``url``, ``html``) into a new folder, a file per task.
 
     The payload is the html in UTF-8, empty if null. Of the pages that share a payload of at least
     ``min_revisit_bytes``, the one with the largest id is a ``response`` and the others are
-    ``revisit`` records that refer to it. Spark's commit protocol publishes the files, so a lost or
-    repeated task leaves no partial archive.
+    ``revisit`` records that refer to it. With ``compress``, the files are ``.warc.gz``, in which each
+    record is a gzip member of its own. Only the file of one finished attempt per task is published,
+    so a lost or repeated task leaves no partial archive.
 
     Rows that tie for the largest id are all responses. A null id is smaller than any other and is
     left out of the header; a null url is written as ``about:blank``. Other columns are ignored, and
@@ -39,7 +50,38 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime, min_revisit_b
     )
     with Workspace() as work:
         decided = attach(captures, work.store(originals, "originals"), "digest", "left", spread_by=["capture"])
-        decided.select(_record(captured_at)).write.text(path, compression="none", lineSep=2 * _LINE_END)
+        record = _record(captured_at)
+        if compress:
+            _write_members(decided.select(F.concat(record, F.lit(2 * _LINE_END)).alias("record")), path)
+        else:
+            decided.select(record).write.text(path, compression="none", lineSep=2 * _LINE_END)
+
+
+def _write_members(records: DataFrame, path: str) -> None:
+    """Gzip each record by itself. Spark's writers compress whole files, which only one task could read."""
+    spark = records.sparkSession
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    prepare_tasks(spark)
+    staging = files.OwnFolder(spark, path, "_attempts")
+    attempts = files.absolute(spark, staging.path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = uuid4().hex
+        file_system, folder = locate(f"{attempts}/{attempt}")
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(f"{folder}/{attempt}.warc.gz", compression=None) as file:
+            for batch in batches:
+                members = (gzip.compress(record.as_buffer(), _GZIP_LEVEL, mtime=0) for record in batch["record"])
+                file.write(b"".join(members))
+        yield pa.record_batch({"attempt": [attempt]})
+
+    try:
+        for (finished,) in records.mapInArrow(write, "attempt string").collect():
+            files.publish_files(spark, f"{attempts}/{finished}", path)
+    finally:
+        staging.remove()
+    files.write_bytes(spark, f"{path}/_SUCCESS", b"")
 
 
 def _record_id() -> Column:

@@ -59,10 +59,11 @@ def test_a_gzip_member_must_hold_exactly_one_whole_record(spark, tmp_path):
     assert found == [(0, None, True), (0, 2_000_000, False), (len(large), None, True)]
 
 
-def test_pages_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compress", [False, True], ids=["plain", "gzipped"])
+def test_pages_survive_the_round_trip(spark, tmp_path, compress):
     html = ["é😀\r\n\r\n", record(b"quoted").decode() * 3, "x" * 3_000_000, "", None]
     rows = [(number, "http://example.org/a b\r\nContent-Length: 0", text) for number, text in enumerate(html)]
-    write_warc(pages(spark, rows), f"{tmp_path}/out", datetime(2024, 1, 2, tzinfo=UTC))
+    write_warc(pages(spark, rows), f"{tmp_path}/out", datetime(2024, 1, 2, tzinfo=UTC), compress=compress)
     fields = [F.col("fields")[name] for name in ("warc-page-id", "warc-target-uri", "warc-date")]
     url = "http://example.org/a%20b%0D%0AContent-Length:%200"
     assert table_rows(read_warc(spark, f"{tmp_path}/out", 2**20), *fields, "payload") == [
@@ -70,6 +71,17 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     ]
 
 
+def test_gzipped_archives_unpack_to_the_plain_ones_and_replace_nothing(spark, tmp_path):
+    table, now = pages(spark, [(number, None, "same " * 300) for number in range(5)]).coalesce(1), datetime.now(UTC)
+    write_warc(table, f"{tmp_path}/plain", now)
+    write_warc(table, f"{tmp_path}/100% gzipped", now, compress=True)
+    with pytest.raises(FileExistsError):
+        write_warc(table, f"{tmp_path}/100% gzipped", now, compress=True)
+    (plain,), (gzipped,) = tmp_path.glob("plain/part-*"), tmp_path.rglob("*.warc.gz")
+    assert gzip.decompress(gzipped.read_bytes()) == plain.read_bytes()
+    assert [path.name for path in gzipped.parent.glob("_*")] == ["_SUCCESS"]
+
+
 def test_large_repeated_payloads_become_revisits(spark, tmp_path, each_lookup_method):
     large, small, tied = "é" * 500, "x" * 999, "y" * 1000
     cases = [
@@ -87,6 +99,8 @@ def test_large_repeated_payloads_become_revisits(spark, tmp_path, each_lookup_me
 def test_empty_table(spark, tmp_path):
     pages(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.warc_round_trip(spark, str(tmp_path)).isEmpty()
+    write_warc(pages(spark, []), f"{tmp_path}/gzipped", datetime.now(UTC), compress=True)
+    assert read_warc(spark, f"{tmp_path}/gzipped").isEmpty()
 
 
 def test_query_matches_its_sql(spark, folder):

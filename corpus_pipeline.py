@@ -5,6 +5,11 @@ written as Parquet and read again, so a lost executor never repeats an earlier s
 the last return the columns that they were given, extra ones included, and an empty table stays empty.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.llm.exact_dedup import drop_copies
@@ -13,6 +18,9 @@ from starledger.llm.jaccard_join import drop_near_copies
 from starledger.llm.language_id import keep_identified, train_language_model
 from starledger.llm.mixing import mix_sources
 from starledger.llm.queries import encode_and_verify, read_table
+from starledger.sources import files
+
+log = logging.getLogger(__name__)
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +70,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir), name)
         return store_result(last_stage(spark, docs, sf_dir), last_name)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str, resume: bool = False) -> dict[str, str]:
+    """Like :func:`run`, but keep each stage's table under ``output``, and return their paths by stage.
+
+    A stage is recorded once its table is whole. With ``resume`` the recorded stages are skipped, provided
+    that the input files are unchanged. Every attempt writes to a new folder, and nothing is removed.
+    """
+    record = f"{output}/stages.json"
+    job = {"documents": files.fingerprint(spark, f"{sf_dir}/documents.parquet"), "stages": list(dict(STAGES))}
+    earlier = files.read_record(spark, record)
+    folders = earlier["folders"] if resume and earlier.get("job") == job else {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in folders:
+            folders[name] = f"{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{folders[name]}")
+            files.write_record(spark, record, {"job": job, "folders": folders})
+        docs = spark.read.parquet(f"{output}/{folders[name]}")
+        log.info("%d rows after %s", docs.count(), name)
+    return {name: f"{output}/{folder}" for name, folder in folders.items()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build from the command line, and print where each stage's table lies."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the tables of all stages")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for name, path in build(spark, options.input, options.output, options.resume).items():
+        print(name, path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import corpus_pipeline
 from starledger.llm.frames import store_result
 from starledger.llm.queries import read_table
 from tests.llm.support import documents, fold_case, groups_by_all_pairs, table_rows, with_clashing_columns, words_of
+from tests.support import Crash
 
 MORE_COLUMNS = "lang string, source string"
 
@@ -73,3 +74,28 @@ def test_every_drawn_row_is_encoded_without_loss(results):
 def test_empty_table(spark, tmp_path):
     documents(spark, [], MORE_COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_build_resumes_after_its_last_finished_stage_unless_the_input_changed(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [1, 2]:
+                raise Crash
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def resumed_ids():
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out", "--resume"])
+        return table_rows(spark.read.parquet(capsys.readouterr().out.split()[-1]), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    documents(spark, [(1, "one"), (2, "two"), (3, "three")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Crash):
+        resumed_ids()
+    assert resumed_ids() == [(3,)] and started == [1, 2, 2]
+    documents(spark, [(4, "four")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert resumed_ids() == [(3,), (4,)] and started == [1, 2, 2, 1, 2]

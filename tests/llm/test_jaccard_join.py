@@ -12,9 +12,11 @@ from tests.llm.support import (
     in_order,
     prose,
     shingles_of,
+    sql_answer,
     table_rows,
     with_clashing_columns,
 )
+from tests.support import assert_same_rows
 
 
 def text(words):
@@ -147,3 +149,7 @@ def test_a_threshold_that_one_shingle_could_meet_is_refused():
 def test_query_matches_all_pairs(spark, small_folder):
     rows = table_rows(queries.read_table(spark, small_folder, "documents"), "doc_id", "text")
     assert table_rows(queries.jaccard_join(spark, small_folder)) == groups_by_all_pairs(rows)
+
+
+def test_query_matches_its_sql(spark, folder):
+    assert_same_rows(queries.jaccard_join(spark, folder), sql_answer(folder, "jaccard_join"))

@@ -4,7 +4,8 @@ import pytest
 
 from starledger.llm import queries
 from starledger.llm.substring_dedup import SubstringSettings, remove_repeats
-from tests.llm.support import documents, in_order, prose, table_rows, with_clashing_columns, words_of
+from tests.llm.support import documents, in_order, prose, sql_answer, table_rows, with_clashing_columns, words_of
+from tests.support import assert_same_rows
 
 
 def by_every_window(rows, window):
@@ -65,3 +66,7 @@ def test_query_matches_every_window(spark, folder):
     rows = table_rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
     expected = [(*counts, sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in by_every_window(rows, 50)]
     assert table_rows(queries.substring_dedup(spark, folder)) == expected
+
+
+def test_query_matches_its_sql(spark, folder):
+    assert_same_rows(queries.substring_dedup(spark, folder), sql_answer(folder, "substring_dedup"))

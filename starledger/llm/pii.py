@@ -68,12 +68,14 @@ def _rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
 
 
 def _replacements(line: str, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
-    taken = bytearray(len(line))
+    """Values that one format has taken are blanked out, so that a match of a later one cannot run into them."""
     for kind, pattern, replace in FORMATS:
-        position = 0
+        parts, read, position = [], 0, 0
         while match := pattern.search(line, position):
             start, end = match.span()
             position = start + 1
-            if not any(taken[start:end]) and (pseudonym := replace(match, cipher)):
-                taken[start:end], position = b"\1" * (end - start), end
+            if pseudonym := replace(match, cipher):
+                parts += [line[read:start], "\0" * (end - start)]
+                read = position = end
                 yield start, end, kind, pseudonym
+        line = "".join([*parts, line[read:]])

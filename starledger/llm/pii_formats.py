@@ -223,4 +223,5 @@ FORMATS = (
         _north_american_phone,
     ),
     Format("phone", _alone(r"\+[2-9](?:[ -]?\d){7,14}"), _international_phone),
+    Format("phone", _alone(r"\+[2-9]\d{0,2} ?\(\d{1,4}\)(?:[ -]?\d){4,10}"), _international_phone),
 )

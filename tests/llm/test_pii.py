@@ -108,6 +108,7 @@ def test_values_are_replaced_whole_whatever_stands_beside_them(spark):
         ("<", "josé@example.org", ">", "email"),
         ("写信给", "Müller@bücher.example", "", "email"),
         ("", "İpek.groß@example.org", "", "email"),
+        ("", "+49 (30) 901820", " (12 lines)", "phone"),
         ("[", "2001:db8::8a2e:370:7334", "]:80, 2024:12:30", "ip_address"),
     ]
     docs = documents(spark, [(number, "".join(case[:3])) for number, case in enumerate(cases)])
@@ -118,6 +119,13 @@ def test_values_are_replaced_whole_whatever_stands_beside_them(spark):
     assert table_rows(restore(hidden, SECRET), "doc_id", "text") == table_rows(docs)
 
 
+def test_a_phone_number_ends_where_the_next_value_begins(spark):
+    rows = enumerate(f"+44 20 7946 0958 {after}" for after in ("219-09-9999", "12 March 1984", "or not"))
+    result = pseudonymize(documents(spark, rows), SECRET).orderBy("doc_id").collect()
+    assert [[span.kind for span in row.pii] for row in result] == [["phone", "ssn"], ["phone", "date"], ["phone"]]
+    assert len({row.text[: row.pii[0].end] for row in result}) == 1
+
+
 def test_both_spellings_of_an_ipv6_address_stay_one_address(spark):
     spellings = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
     short, long = (row.text for row in pseudonymize(documents(spark, enumerate(spellings)), SECRET).collect())

@@ -20,8 +20,9 @@ from starledger.llm.batches import Columns, binary_array, list_array, offsets_of
 from starledger.llm.piece_lattice import PieceLattice
 
 _SPACE_MARK = "▁"
-# Larger slices repeat more of their words, which the forward pass then sees only once.
-_SLICE_BYTES = 2**20
+# Larger slices repeat more of their words, which the forward pass then sees only once, but their
+# lattice takes up to a hundred bytes for each byte of text.
+_SLICE_BYTES = 2**18
 
 
 def load_pieces(name: str, folder: str | None = None, alpha: float = 0.5) -> PieceLattice:

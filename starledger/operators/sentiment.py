@@ -9,7 +9,7 @@ from starledger.functions.arrays import computed_once, unit_vector, weighted_sum
 from starledger.functions.text import normalize
 from starledger.functions.word_lookup import sum_word_vectors
 from starledger.operators.joins import fits_broadcast
-from starledger.operators.terms import aggregate_words, fingerprint_of, ship
+from starledger.operators.terms import ShippedDictionary, aggregate_words, fingerprint_of
 from starledger.schemas import TEXT
 
 CONFIDENCE_THRESHOLD = 0.6
@@ -37,7 +37,7 @@ class WordEncoder:
     def __init__(self, words: DataFrame, dimensions: int):
         self.dimensions = dimensions
         self._words = words.select("word", "embedding")
-        self._shipped = ship(self._words) if fits_broadcast(self._words) else None
+        self._shipped = ShippedDictionary(self._words) if fits_broadcast(self._words) else None
 
     def add_sums(self, reviews: DataFrame) -> DataFrame:
         """Add the number of ``known_tokens`` and their ``vector_sum``.
@@ -46,7 +46,7 @@ class WordEncoder:
         """
         text = normalize(F.col(TEXT))
         if self._shipped:
-            sums = sum_word_vectors(text, self._shipped, self.dimensions)
+            sums = sum_word_vectors(text, self._shipped.broadcast(), self.dimensions)
             summed = reviews.withColumn("sums", computed_once(sums))
             return summed.select(*reviews.columns, "sums.*")
         known = F.count("embedding").cast("int")
@@ -65,7 +65,7 @@ class WordEncoder:
     def release(self) -> None:
         """Free the executors' copies of the vectors. They are sent again if they are used again."""
         if self._shipped:
-            self._shipped.unpersist()
+            self._shipped.release()
 
 
 def embed_text(reviews: DataFrame, encoder: WordEncoder) -> DataFrame:

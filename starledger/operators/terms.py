@@ -22,9 +22,29 @@ def tokenize(reviews: DataFrame, column: str = TEXT, unwanted: str = NOT_ASCII_W
     return reviews.withColumn("tokens", split_words(normalize(F.col(column), unwanted)))
 
 
-def ship(dictionary: DataFrame) -> Broadcast:
-    """Broadcast a dictionary, whose size the caller has checked, as an Arrow table."""
-    return dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow().combine_chunks())
+class ShippedDictionary:
+    """A dictionary, whose size the caller has checked, that is broadcast as an Arrow table when needed."""
+
+    def __init__(self, dictionary: DataFrame):
+        self._context = dictionary.sparkSession.sparkContext
+        self._table = dictionary.toArrow().combine_chunks()
+        self._broadcast: Broadcast | None = None
+
+    def broadcast(self) -> Broadcast:
+        """The current broadcast, which is a new one after each release."""
+        if self._broadcast is None:
+            self._broadcast = self._context.broadcast(self._table)
+        return self._broadcast
+
+    def release(self) -> None:
+        """Free the executors' copies.
+
+        New work never gets the released broadcast: a Python worker that knows it but has not read
+        it yet would look for a file that its executor has since dropped.
+        """
+        released, self._broadcast = self._broadcast, None
+        if released is not None:
+            released.unpersist()
 
 
 def aggregate_words(
@@ -71,7 +91,7 @@ class Lexicon:
         stopped = stops.toDF("word").join(lemmas, "word", "left_anti")
         self._replacements = lemmatized.unionByName(stopped, allowMissingColumns=True)
         is_small = fits_broadcast(lemma_forms.unionByName(stop_words, allowMissingColumns=True))
-        self._shipped = ship(self._replacements) if is_small else None
+        self._shipped = ShippedDictionary(self._replacements) if is_small else None
 
     @classmethod
     def english(cls, spark: SparkSession) -> Self:
@@ -85,7 +105,7 @@ class Lexicon:
         A lexicon too large to broadcast is joined instead, with the same result.
         """
         if self._shipped:
-            return reviews.withColumn("terms", computed_once(replace_words(text, self._shipped)))
+            return reviews.withColumn("terms", computed_once(replace_words(text, self._shipped.broadcast())))
         entries = self._replacements.withColumn("listed", F.lit(True))
         term = F.when(F.col("listed"), F.col("term")).otherwise(F.col("word"))
         placed = F.when(term.isNotNull(), F.struct("position", term.alias("term")))
@@ -100,7 +120,7 @@ class Lexicon:
     def release(self) -> None:
         """Free the executors' copies of the lexicon. They are sent again if it is used again."""
         if self._shipped:
-            self._shipped.unpersist()
+            self._shipped.release()
 
 
 def review_terms(reviews: DataFrame, lexicon: Lexicon, unwanted: str = NOT_ASCII_WORD) -> DataFrame:

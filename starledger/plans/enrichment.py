@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger import schemas
+from starledger.functions.key_filter import split_by_keys, with_keys
 from starledger.operators.sampling import DEFAULT_RULE, SampleRule, held_sample
 from starledger.operators.sentiment import CONFIDENCE_THRESHOLD, SentimentModel, score_sentiment
 from starledger.operators.summaries import monthly_sentiment
@@ -111,13 +112,15 @@ def refresh_enrichment(warehouse: Warehouse, enrichment: Enrichment) -> None:
         )
         with (
             materialized(versions.where(~F.col("new").eqNullSafe(F.col("old"))), "sample-changes") as changes,
-            _with_terms(sample.join(changes, _KEY, "left_semi"), changes.count(), enrichment) as entering,
+            _with_terms(with_keys(sample, changes, _KEY), changes.count(), enrichment) as entering,
         ):
             leaving = changes.where(F.col("old").isNotNull())
             if months := partitions_of(entering.select(*MONTH).union(leaving.select(*MONTH)), MONTH):
-                kept = stored.where(in_partitions(MONTH, months)).join(leaving, _KEY, "left_anti")
+                mentioned, untouched = split_by_keys(stored.where(in_partitions(MONTH, months)), leaving, _KEY)
+                kept = mentioned.join(leaving, _KEY, "left_anti")
                 scored = _scored(entering, model, enrichment).select(kept.columns)
-                rewrite.replace_partitions(tables.ENRICHED, months, kept.union(scored))
+                renewed = kept.union(scored).hint("rebalance", *MONTH)
+                rewrite.replace_partitions(tables.ENRICHED, months, untouched.unionByName(renewed))
                 rewrite.replace_table(tables.MONTHLY_SENTIMENT, monthly_sentiment(rewrite.read(tables.ENRICHED)))
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.key_filter import split_by_keys, with_keys
 from starledger.operators.silver import newest_versions, winning_versions
 from starledger.operators.validation import Admission, split_valid
 from starledger.schemas import MONTH, REVIEW_KEY
@@ -90,7 +91,7 @@ def _winners(stored: DataFrame, incoming: DataFrame) -> Iterator[DataFrame]:
     Timestamps settle nearly every contest, so only those few columns are read from the whole
     table. Full rows are compared just for equal timestamps, and only in the months that have any.
     """
-    rivals = stored.join(incoming, _KEY, "left_semi").select(
+    rivals = with_keys(stored, incoming, _KEY).select(
         *_KEY, F.struct("timestamp", "parent_asin", F.struct(*MONTH).alias("month")).alias("rival")
     )
     is_newer = F.col("rival").isNull() | (F.col("timestamp") > F.col("rival.timestamp"))
@@ -98,6 +99,6 @@ def _winners(stored: DataFrame, incoming: DataFrame) -> Iterator[DataFrame]:
     with materialized(incoming.join(rivals, _KEY, "left"), "incoming") as contenders:
         tied = contenders.where(is_tied)
         tie_months = stored.where(in_partitions(MONTH, partitions_of(tied, MONTH)))
-        tie_winners = winning_versions(tie_months, tied).drop("replaced")
+        tie_winners = winning_versions(split_by_keys(tie_months, tied, _KEY)[0], tied).drop("replaced")
         with materialized(tie_winners, "tie-winners") as settled:
             yield contenders.where(is_newer).unionByName(settled)

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.functions.key_filter import split_by_keys
 from starledger.schemas import ddl
 from starledger.session import small_frame
 from starledger.sources import catalog, files
@@ -178,10 +179,16 @@ class Warehouse:
         files.write_record(self.spark, self.state_path(f"tables/{table.name}.json"), self._state(table) | changes)
 
 
-def with_edits(table: Table, folded: DataFrame, edits: DataFrame) -> DataFrame:
-    """The current rows of a table with a key, from its own files and its edits."""
+def with_edits(table: Table, folded: DataFrame, edits: DataFrame, grouped: bool = False) -> DataFrame:
+    """The current rows of a table with a key, from its own files and its edits.
+
+    Rows that no edit mentions are not shuffled. ``grouped`` also gathers the others by partition,
+    for a caller that writes them.
+    """
+    mentioned, untouched = split_by_keys(folded, edits, table.key)
     sql = _edited_rows_sql(table, table.file_schema, "{folded}", "{edits}")
-    return folded.sparkSession.sql(sql, folded=folded, edits=edits)
+    edited = folded.sparkSession.sql(sql, folded=mentioned, edits=edits)
+    return untouched.unionByName(edited.hint("rebalance", *table.partition_by) if grouped else edited)
 
 
 def _edited_rows_sql(table: Table, columns: Iterable[str], folded: str, edits: str) -> str:

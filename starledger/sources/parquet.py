@@ -27,9 +27,9 @@ def scan_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, compression: str = "snappy") -> None:
     """Replace the folder's contents with the rows, unpartitioned."""
-    df.write.parquet(path, mode="overwrite", compression="snappy")
+    df.write.parquet(path, mode="overwrite", compression=compression)
 
 
 def write_partitioned(

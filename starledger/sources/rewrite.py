@@ -16,9 +16,10 @@ from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.schemas import Schema
-from starledger.session import run_concurrently
+from starledger.session import preferred_setting, run_concurrently
 from starledger.sources import files
 from starledger.sources.parquet import (
     Partition,
@@ -35,11 +36,19 @@ FILE_NO = "file_no"
 _JOURNAL = "rewrite.json"
 _MAX_EDIT_SHARE = 0.1
 _MAX_EDITS = 50
+# Staged rows are copied without a shuffle while that gives no more new files than this for each
+# partition and each staged file.
+_MAX_SCATTER = 3
+# Staged files are dense, and a task that copies them sorts all that it reads.
+_SMALL_COPY_TASKS = ("spark.sql.files.maxPartitionBytes", "48m")
 
 
 @dataclass
 class _Step:
-    """One table's entry in the journal: an edit, some ``partitions``, or else the whole table."""
+    """One table's entry in the journal: an edit, some ``partitions``, or else the whole table.
+
+    ``grouped`` says that the staged files already keep the rows of a partition together.
+    """
 
     table: Table
     path: str
@@ -47,6 +56,7 @@ class _Step:
     file_count: int | None = None
     emptied: list[Partition] = field(default_factory=list)
     edit_no: int | None = None
+    grouped: bool = False
 
     @property
     def schema(self) -> Schema:
@@ -90,9 +100,10 @@ class Rewrite:
         edit_bytes = files.total_bytes(spark, step.path) + files.total_bytes(spark, warehouse.path(table.edits))
         table_bytes = files.total_bytes(spark, warehouse.path(table))
         if len(pending) >= _MAX_EDITS or edit_bytes > _MAX_EDIT_SHARE * table_bytes:
-            current, edited = self.read(table), self._edited_partitions(table)
+            edited = self._edited_partitions(table)
+            current = self._folded(table, edited)
             del self.steps[table.name]
-            self.replace_partitions(table, edited, current.where(in_partitions(table.partition_by, edited)))
+            self.replace_partitions(table, edited, current)
 
     def replace_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage new contents for the whole table, and return the staged rows."""
@@ -108,19 +119,27 @@ class Rewrite:
         column names, from 0 up to that count.
         """
         if others := self._edited_partitions(table) - partitions:
-            folded_in = self.read(table).where(in_partitions(table.partition_by, others))
+            folded_in = self._folded(table, others)
             partitions, rows = partitions | others, rows.select(*table.file_schema).unionByName(folded_in)
         step = _Step(table, f"{self._folder}/{table.name}", list(partitions), file_count)
         staged = self._stage(step, rows)
-        filled = partitions_of(staged, table.partition_by)
+        pieces = staged.select(*table.partition_by, F.input_file_name()).distinct()
+        spread = {tuple(values): count for *values, count in pieces.groupBy(*table.partition_by).count().collect()}
+        filled = set(spread)
         if unlisted := filled - partitions:
             raise ValueError(f"rows would overwrite unlisted partitions of {table.name}: {unlisted}")
         step.emptied = list(partitions - filled)
+        step.grouped = sum(spread.values()) <= _MAX_SCATTER * (len(filled) + len(staged.inputFiles()))
         return staged
 
+    def _folded(self, table: Table, partitions: set[Partition]) -> DataFrame:
+        """The rows of some partitions with all edits applied, grouped for writing."""
+        current = with_edits(table, self._warehouse.read_folded(table), self._edits(table), grouped=True)
+        return current.where(in_partitions(table.partition_by, partitions))
+
     def _stage(self, step: _Step, rows: DataFrame) -> DataFrame:
         self._claim(step)
-        write_table(rows.select(*step.schema), step.path)
+        write_table(rows.select(*step.schema), step.path, compression="zstd")
         return step.staged_rows(self._warehouse.spark)
 
     def _claim(self, step: _Step) -> None:
@@ -209,7 +228,8 @@ def _publish_step(warehouse: Warehouse, step: _Step) -> None:
     if step.file_count:
         rows = rows.repartitionById(step.file_count, FILE_NO)
     mode = "static" if step.partitions is None else "dynamic"
-    warehouse.store(step.table, rows, mode, layout="as is" if step.file_count else None)
+    with preferred_setting(warehouse.spark, *_SMALL_COPY_TASKS):
+        warehouse.store(step.table, rows, mode, layout="as is" if step.file_count or step.grouped else None)
     for partition in step.emptied:
         _empty_partition(warehouse, step.table, partition)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger import schemas
+from starledger.functions.key_filter import split_by_hash
 from starledger.operators.cleaning import add_calendar, parse_review_time
 from starledger.operators.ranking import latest_per_key
 from starledger.operators.validation import Admission
@@ -32,26 +33,37 @@ def standardize_text(df: DataFrame) -> DataFrame:
     return df.withColumns({"title_processed": F.lower("title"), "text_processed": F.lower("text")})
 
 
-def newest_versions(valid: DataFrame, columns: Iterable[str] = VERSIONED_COLUMNS) -> DataFrame:
+def newest_versions(
+    valid: DataFrame, columns: Iterable[str] = VERSIONED_COLUMNS, keys_first: bool = False
+) -> DataFrame:
     """The given silver columns of each review's winning version.
 
     Versions that tie as far as the last column asked for give the same answer, so later
     columns are neither read nor shuffled: a report on ratings never moves review text. For the
     same reason the calendar is derived again after the shuffle.
+
+    With ``keys_first``, a pass over the keys finds the reviews that have several versions, and
+    the others are not shuffled. That reads the input three times, which pays for whole stored rows.
     """
     columns = list(columns)
     depth = max((i for i, name in enumerate(VERSION_ORDER) if name in columns), default=0)
     order = VERSION_ORDER[: depth + 1]
     versions = standardize_text(valid).select(*REVIEW_KEY, *order)
-    winners = latest_per_key(versions, REVIEW_KEY, order)
+    if keys_first:
+        hashed = F.xxhash64(*REVIEW_KEY)
+        repeated = versions.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+        contested, single = split_by_hash(versions, hashed, repeated)
+        winners = single.unionByName(latest_per_key(contested, REVIEW_KEY, order))
+    else:
+        winners = latest_per_key(versions, REVIEW_KEY, order)
     return add_calendar(parse_review_time(winners)).select(*columns)
 
 
 def silver_reviews(
-    raw: DataFrame, admission: Admission, columns: Iterable[str] = VERSIONED_COLUMNS
+    raw: DataFrame, admission: Admission, columns: Iterable[str] = VERSIONED_COLUMNS, keys_first: bool = False
 ) -> DataFrame:
     """Clean, validate, then deduplicate, so that an invalid edit never hides a valid review."""
-    return newest_versions(admission.valid(raw), columns)
+    return newest_versions(admission.valid(raw), columns, keys_first)
 
 
 def winning_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:

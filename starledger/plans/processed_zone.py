@@ -30,7 +30,7 @@ def store_reviews(warehouse: Warehouse, raw: DataFrame, admission: Admission) ->
     valid, rejected = split_valid(admission.check(raw))
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.store(tables.SILVER, newest_versions(valid)),
+        lambda: warehouse.store(tables.SILVER, newest_versions(valid, keys_first=True)),
         lambda: warehouse.store(tables.QUARANTINE, rejected),
         lambda: admission.log_dropped(raw),
     )

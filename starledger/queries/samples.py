@@ -95,7 +95,7 @@ def refresh_enriched_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into an enriched warehouse, refresh the sample, and tell how each of its reviews changed."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     enrichment = data.enrichment()
-    warehouse.store(tables.SILVER, data.silver())
+    warehouse.store(tables.SILVER, data.silver(keys_first=True))
     curated_zone.store_base(warehouse, data.table("raw_products"))
     run_concurrently(spark, lambda: curated_zone.store_summaries(warehouse), lambda: enrich(warehouse, enrichment))
     base_row, old_topic = F.struct(*tables.BASE.schema), F.col("dominant_topic").alias("old_topic")

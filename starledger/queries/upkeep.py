@@ -25,7 +25,7 @@ from starledger.sources.scratch import materialize
 def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into silver batch by batch, fold the edits into their months, and return the table."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.store(tables.SILVER, data.silver())
+    warehouse.store(tables.SILVER, data.silver(keys_first=True))
     merge.upsert_feed(warehouse, data.table("review_feed"), ADMISSION)
     fold_edits(warehouse, tables.SILVER)
     return warehouse.read(tables.SILVER)
@@ -40,7 +40,7 @@ def silver_changes(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_product_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole feed, and return the monthly product summary refreshed along with it."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    base = base_reviews(warehouse.store(tables.SILVER, data.silver()), data.labels())
+    base = base_reviews(warehouse.store(tables.SILVER, data.silver(keys_first=True)), data.labels())
     warehouse.store(tables.PRODUCT_MONTHLY, product_monthly(base))
     feed = ADMISSION.check(data.table("review_feed"))
     merge.upsert_silver(warehouse, feed, "feed", downstream=refresh.refresh_product_monthly)
@@ -50,7 +50,7 @@ def refresh_product_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_curated_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole feed, carry it on to base and all four summaries, and return control totals."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
-    warehouse.store(tables.SILVER, data.silver())
+    warehouse.store(tables.SILVER, data.silver(keys_first=True))
     curated_zone.store_base(warehouse, data.table("raw_products"))
     curated_zone.store_summaries(warehouse)
     feed = ADMISSION.check(data.table("review_feed"))
@@ -62,7 +62,7 @@ def refresh_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the product JSON lines as a newer crawl, and report what happened to each parent."""
     data, warehouse = Dataset(spark, folder), scratch_warehouse(spark)
     warehouse.store(tables.PRODUCT_LABELS, data.labels())
-    warehouse.store(tables.BASE, data.base())
+    warehouse.store(tables.BASE, data.base(keys_first=True))
     return relabel.refresh_metadata(warehouse, read_metadata(spark, data.line_files("product_lines")))
 
 

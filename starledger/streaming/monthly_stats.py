@@ -19,6 +19,8 @@ from starledger.streaming.micro_batches import add_to_totals, for_each_batch, st
 _TABLE = tables.FEED_MONTHLY_STATS
 # Versions that tie up to their votes count the same, so the rest of the order is not needed.
 _COUNTED = list(VERSION_ORDER[: VERSION_ORDER.index("helpful_vote") + 1])
+# Python is called once per entry of the state, so reviews share entries. A checkpoint depends on this number.
+_STATE_BUCKETS = 2**14
 
 
 def start_monthly_stats(
@@ -26,8 +28,8 @@ def start_monthly_stats(
 ) -> StreamingQuery:
     """Keep the statistics of each review's current version, however late it arrives.
 
-    The state store holds three numbers per review, on disk. A micro-batch looks up only the
-    reviews that it mentions, so its cost does not grow with the history.
+    The state store holds three numbers per review, on disk, in buckets by a hash of its key.
+    A micro-batch reads only the buckets of the reviews that it mentions, each of them once.
     """
 
     def update(changes: DataFrame, batch_id: int) -> None:
@@ -44,7 +46,7 @@ def start_monthly_stats(
 
 def _version_changes(valid: DataFrame) -> DataFrame:
     """Each version that beats all before it, with ``sign`` 1, and the one that it replaces, with -1."""
-    signed = pd.Index(["sign", *_COUNTED])
+    signed, width = pd.Index(["sign", *_COUNTED]), len(REVIEW_KEY)
 
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Before the shuffle, so that a flood of versions of one review does not reach one task."""
@@ -52,18 +54,26 @@ def _version_changes(valid: DataFrame) -> DataFrame:
             yield batch.sort_values(_COUNTED).drop_duplicates(list(REVIEW_KEY), keep="last")
 
     def contest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = max(tuple(row[len(REVIEW_KEY) :]) for batch in batches for row in batch.to_numpy().tolist())
-        replaced = [tuple(state.get)] if state.exists else []
-        if all(best > version for version in replaced):
-            state.update(best)
-            yield pd.DataFrame([(1, *best), *((-1, *version) for version in replaced)], columns=signed)
+        held = {row[:width]: row[width:] for row in zip(*state.get)} if state.exists else {}
+        winners = {}
+        for batch in batches:
+            for _bucket, *row in batch.to_numpy().tolist():
+                key, version = tuple(row[:width]), tuple(row[width:])
+                if version > (winners.get(key) or held.get(key, ())):
+                    winners[key] = version
+        if winners:
+            state.update(tuple(map(list, zip(*(key + version for key, version in (held | winners).items())))))
+            replaced = [(-1, *held[key]) for key in winners if key in held]
+            yield pd.DataFrame([(1, *version) for version in winners.values()] + replaced, columns=signed)
 
     versions = valid.select(*REVIEW_KEY, *_COUNTED)
     version = ", ".join(f"`{name}` {sql_type}" for name, sql_type in versions.select(_COUNTED).dtypes)
+    bucket = ", ".join(f"`{name}` array<{sql_type}>" for name, sql_type in versions.dtypes)
     return (
         versions.mapInPandas(thin_out, versions.schema)
-        .groupBy(*REVIEW_KEY)
-        .applyInPandasWithState(contest, f"sign int, {version}", version, "update", GroupStateTimeout.NoTimeout)
+        .select(F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(_STATE_BUCKETS)).alias("bucket"), "*")
+        .groupBy("bucket")
+        .applyInPandasWithState(contest, f"sign int, {version}", bucket, "update", GroupStateTimeout.NoTimeout)
     )
 
 

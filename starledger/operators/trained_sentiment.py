@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS, SentimentModel
 from starledger.operators.terms import tokenize
+from starledger.session import preferred_setting, task_count
 from starledger.sources.models import locate_model, save_model
 from starledger.sources.scratch import materialized
 
+# Examples take several times the room in memory that they take in files, so tasks are sized in rows.
+EXAMPLES_PER_TASK = 200_000
+_FILES_PER_TASK = 4
+
 
 class TrainedSentiment(SentimentModel):
     """Logistic regression on hashed words and word pairs; the pairs let it learn "not good".
@@ -34,9 +39,12 @@ class TrainedSentiment(SentimentModel):
         polar = reviews.where(F.col("rating").isin(*NEGATIVE_RATINGS, *POSITIVE_RATINGS))
         label = F.col("rating").isin(*POSITIVE_RATINGS).cast("double").alias("label")
         learner = LogisticRegression(maxIter=iterations, regParam=penalty, standardization=False)
-        with materialized(_with_features(polar, features).select(label, "features"), "examples") as examples:
-            has_both_classes = examples.select("label").distinct().count() == 2
-            return cls(reviews.sparkSession, learner.fit(examples) if has_both_classes else None)
+        spark, labelled = reviews.sparkSession, _with_features(polar, features).select(label, "features")
+        with materialized(labelled, "examples", EXAMPLES_PER_TASK // _FILES_PER_TASK) as examples:
+            class_sizes = dict(examples.groupBy("label").count().collect())
+            tasks = task_count(spark, sum(class_sizes.values()), EXAMPLES_PER_TASK)
+            with preferred_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
+                return cls(spark, learner.fit(examples) if len(class_sizes) == 2 else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

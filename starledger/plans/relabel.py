@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger import schemas
+from starledger.functions.key_filter import split_by_keys
+from starledger.operators.joins import fits_broadcast
 from starledger.operators.products import merge_labels, prepare_metadata, relabel
 from starledger.schemas import MONTH
 from starledger.sources import tables
@@ -31,10 +33,18 @@ def refresh_metadata(warehouse: Warehouse, crawl: DataFrame) -> DataFrame:
         parent_months = base.groupBy("parent_asin", *MONTH).count()
         affected = materialize(parent_months.join(changed, "parent_asin", "left_semi"), "relabelled")
         if months := partitions_of(affected, MONTH):
-            relabelled = relabel(base.where(in_partitions(MONTH, months)), changed)
+            relabelled = _relabel_in_months(base.where(in_partitions(MONTH, months)), changed)
             rewrite.replace_partitions(tables.BASE, months, relabelled)
             for table in filter(warehouse.has, (tables.PARENT_SUMMARY, tables.PRODUCT_SUMMARY)):
                 rewrite.replace_table(table, relabel(rewrite.read(table), changed))
 
     counts = affected.groupBy("parent_asin").agg(F.sum("count").alias("reviews_relabelled"))
     return labels.drop("relabels").join(counts, "parent_asin", "left").fillna({"reviews_relabelled": 0})
+
+
+def _relabel_in_months(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """Relabel stored reviews and keep each month's together. Those of other parents are not shuffled."""
+    if fits_broadcast(labels):
+        return relabel(reviews, labels, fits=True)
+    mentioned, untouched = split_by_keys(reviews, labels, ["parent_asin"])
+    return untouched.unionByName(relabel(mentioned, labels, fits=False).hint("rebalance", *MONTH))

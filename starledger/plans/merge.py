@@ -31,12 +31,14 @@ class Merged:
     """What a merge changes.
 
     ``rows`` are the silver rows that it adds, each with the month that it ``replaces`` a review in.
-    ``months`` and ``parents`` are those that gain or lose a review.
+    ``months`` and ``parents`` are those that gain or lose a review. ``groups`` names the month, parent
+    and variant of every such gain and loss.
     """
 
     rows: DataFrame
     months: set[Partition]
     parents: DataFrame
+    groups: DataFrame
 
 
 Downstream = Callable[[Rewrite, Merged], None]
@@ -75,13 +77,13 @@ def upsert_feed(warehouse: Warehouse, feed: DataFrame, admission: Admission) ->
 def stage_merge(rewrite: Rewrite, valid: DataFrame, downstream: Downstream | None = None) -> None:
     """Stage the valid reviews that change silver, if any do, and let ``downstream`` follow."""
     with _winners(rewrite.read(tables.SILVER), newest_versions(valid)) as winners:
-        left = winners.where("rival IS NOT NULL").select("rival.parent_asin", "rival.month.*")
-        touched = winners.select("parent_asin", *MONTH).union(left)
+        left = winners.where("rival IS NOT NULL").select("rival.parent_asin", "asin", "rival.month.*")
+        touched = winners.select("parent_asin", "asin", *MONTH).union(left)
         if months := partitions_of(touched, MONTH):
             rows = winners.withColumn("replaces", F.col("rival.month")).drop("rival")
             rewrite.upsert(tables.SILVER, rows)
             if downstream:
-                downstream(rewrite, Merged(rows, months, touched.select("parent_asin").distinct()))
+                downstream(rewrite, Merged(rows, months, touched.select("parent_asin").distinct(), touched))
 
 
 @contextmanager

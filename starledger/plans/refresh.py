@@ -1,13 +1,14 @@
 """Carrying a merge into silver on to the curated tables.
 
 Both functions are meant as the ``downstream`` of :func:`starledger.plans.merge.upsert_silver`.
-The parents that gain or lose a review are aggregated anew rather than patched with differences, so
+The groups that gain or lose a review are aggregated anew rather than patched with differences, so
 rounding errors cannot build up and the result equals a full rebuild. All others keep their rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.key_filter import split_by_keys
 from starledger.operators.joins import lookup_join
 from starledger.operators.products import join_metadata
 from starledger.operators.summaries import monthly_stats, product_monthly
@@ -18,13 +19,21 @@ from starledger.sources import tables
 from starledger.sources.parquet import in_partitions
 from starledger.sources.rewrite import Rewrite
 
+_MONTHLY_GROUP = (*MONTH, "parent_asin", "asin")
+
 
 def refresh_product_monthly(rewrite: Rewrite, merged: Merged) -> None:
-    """Stage the years of the monthly product summary in which a month has changed."""
+    """Stage the years of the monthly product summary in which a month has changed.
+
+    One filter splits both the reviews and the stored summary, so neither is joined by shuffle. A
+    group that passes it by chance is aggregated anew, to the totals that it had.
+    """
     years, changed = {(year,) for year, _ in merged.months}, in_partitions(MONTH, merged.months)
     stored = rewrite.read(tables.PRODUCT_MONTHLY).where(in_partitions(["year"], years))
-    renewed = product_monthly(_by_parent(rewrite.read(tables.SILVER).where(changed), merged, "left_semi"))
-    kept = stored.where(~changed).unionByName(_by_parent(stored.where(changed), merged, "left_anti"))
+    reviews, _ = split_by_keys(rewrite.read(tables.SILVER).where(changed), merged.groups, _MONTHLY_GROUP)
+    _, untouched = split_by_keys(stored.where(changed), merged.groups, _MONTHLY_GROUP)
+    renewed = product_monthly(reviews).hint("rebalance", "year")
+    kept = stored.where(~changed).unionByName(untouched)
     rewrite.replace_partitions(tables.PRODUCT_MONTHLY, years, kept.unionByName(renewed))
 
 

@@ -18,6 +18,8 @@ from starledger.sources.scratch import materialized
 # Examples take several times the room in memory that they take in files, so tasks are sized in rows.
 EXAMPLES_PER_TASK = 200_000
 _FILES_PER_TASK = 4
+# A word or word pair takes 12 bytes while training, so no task holds more than about 240 MB of them.
+GRAMS_PER_TASK = 20_000_000
 
 
 class TrainedSentiment(SentimentModel):
@@ -39,12 +41,13 @@ class TrainedSentiment(SentimentModel):
         polar = reviews.where(F.col("rating").isin(*NEGATIVE_RATINGS, *POSITIVE_RATINGS))
         label = F.col("rating").isin(*POSITIVE_RATINGS).cast("double").alias("label")
         learner = LogisticRegression(maxIter=iterations, regParam=penalty, standardization=False)
-        spark, labelled = reviews.sparkSession, _with_features(polar, features).select(label, "features")
+        spark = reviews.sparkSession
+        labelled = _with_features(polar, features).select(label, "features", F.size("grams").alias("gram_count"))
         with materialized(labelled, "examples", EXAMPLES_PER_TASK // _FILES_PER_TASK) as examples:
             class_sizes = dict(examples.groupBy("label").count().collect())
             tasks = task_count(spark, sum(class_sizes.values()), EXAMPLES_PER_TASK)
             with preferred_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
-                return cls(spark, learner.fit(examples) if len(class_sizes) == 2 else None)
+                return cls(spark, learner.fit(_in_bounded_tasks(examples)) if len(class_sizes) == 2 else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -70,6 +73,15 @@ class TrainedSentiment(SentimentModel):
         return sha256(repr(fitted).encode()).hexdigest()
 
 
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """Deal the examples out anew if long texts, or the session's way of packing files, overfill a task."""
+    per_task = examples.groupBy(F.spark_partition_id()).agg(F.sum("gram_count").alias("grams"))
+    fullest, total = per_task.agg(F.max("grams"), F.sum("grams")).first()
+    if fullest <= GRAMS_PER_TASK:
+        return examples
+    return examples.repartition(task_count(examples.sparkSession, total, GRAMS_PER_TASK // 2))
+
+
 def _with_features(reviews: DataFrame, size: int) -> DataFrame:
     paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(tokenize(reviews))
     hashing = HashingTF(numFeatures=size, binary=True, inputCol="grams", outputCol="features")

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from starledger.operators import trained_sentiment
-from tests.support import texts
+from tests.support import settings, texts
 
 
 def test_more_examples_make_more_training_tasks_rather_than_larger_ones(spark, monkeypatch):
@@ -20,3 +20,18 @@ def test_more_examples_make_more_training_tasks_rather_than_larger_ones(spark, m
         trained_sentiment.TrainedSentiment.fit(reviews)
     assert sum(sizes) == count
     assert max(sizes) <= 25
+
+
+def test_long_texts_do_not_overfill_a_task_however_the_session_packs_files(spark, monkeypatch):
+    monkeypatch.setattr(trained_sentiment, "GRAMS_PER_TASK", 2_000, raising=False)
+    body, sizes = " ".join(f"word{number}" for number in range(100)), []
+    rating = F.when(F.col("user_id") < "user00030", 5.0).otherwise(1.0)
+    reviews = texts(spark, *[body] * 60).withColumn("rating", rating).coalesce(1)
+
+    def record(_, examples):
+        sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+
+    with patch.object(LogisticRegression, "fit", record), settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        trained_sentiment.TrainedSentiment.fit(reviews)
+    assert sum(sizes) == 60
+    assert max(sizes) * (100 + 99) <= 2_000

@@ -44,10 +44,13 @@ class TrainedSentiment(SentimentModel):
         spark = reviews.sparkSession
         labelled = _with_features(polar, features).select(label, "features", F.size("grams").alias("gram_count"))
         with materialized(labelled, "examples", EXAMPLES_PER_TASK // _FILES_PER_TASK) as examples:
-            class_sizes = dict(examples.groupBy("label").count().collect())
-            tasks = task_count(spark, sum(class_sizes.values()), EXAMPLES_PER_TASK)
+            classes = examples.groupBy("label").agg(F.count("*"), F.sum("gram_count")).collect()
+            tasks = max(
+                task_count(spark, sum(rows for _, rows, _ in classes), EXAMPLES_PER_TASK),
+                task_count(spark, sum(grams for _, _, grams in classes), GRAMS_PER_TASK // 2),
+            )
             with preferred_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
-                return cls(spark, learner.fit(_in_bounded_tasks(examples)) if len(class_sizes) == 2 else None)
+                return cls(spark, learner.fit(_in_bounded_tasks(examples)) if len(classes) == 2 else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from starledger.operators import trained_sentiment
-from tests.support import settings, texts
+from tests.support import plan_of, settings, texts
 
 
 def test_more_examples_make_more_training_tasks_rather_than_larger_ones(spark, monkeypatch):
@@ -35,3 +35,20 @@ def test_long_texts_do_not_overfill_a_task_however_the_session_packs_files(spark
         trained_sentiment.TrainedSentiment.fit(reviews)
     assert sum(sizes) == 60
     assert max(sizes) * (100 + 99) <= 2_000
+
+
+def test_long_texts_make_more_training_tasks_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(trained_sentiment, "GRAMS_PER_TASK", 1_000)
+    body, files, seen = " ".join(["word"] * 100), 4 * spark.sparkContext.defaultParallelism, {}
+    rating = F.when(F.col("id") % 2 == 0, 5.0).otherwise(1.0)
+    reviews = spark.range(2 * files, numPartitions=files).withColumns({"text_processed": F.lit(body), "rating": rating})
+
+    def record(_, examples):
+        seen["plan"] = plan_of(examples)
+        seen["sizes"] = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+
+    with patch.object(LogisticRegression, "fit", record):
+        trained_sentiment.TrainedSentiment.fit(reviews)
+    assert sum(seen["sizes"]) == 2 * files
+    assert max(seen["sizes"]) * (100 + 99) <= 1_000
+    assert "Exchange" not in seen["plan"]

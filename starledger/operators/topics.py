@@ -136,9 +136,25 @@ def attach_keywords(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
     return joined.select(*reviews.columns, "topic_keywords").fillna({"topic_keywords": NO_KEYWORDS})
 
 
-def spread_evenly(reviews: DataFrame, size: int) -> DataFrame:
-    """Mix about ``size`` reviews over all tasks, since a best seller's month can fill one file."""
-    return reviews.repartition(task_count(reviews.sparkSession, size, REVIEWS_PER_TASK), *REVIEW_KEY)
+def spread_evenly(reviews: DataFrame, size: int, by_month: bool = False) -> DataFrame:
+    """Mix about ``size`` reviews over all tasks, since a best seller's month can fill one file.
+
+    With ``by_month``, the months are counted and laid end to end, and each task takes an equal
+    stretch of them. Such rows can be written to monthly folders without another shuffle.
+    """
+    spark = reviews.sparkSession
+    tasks = task_count(spark, size, REVIEWS_PER_TASK)
+    if not by_month:
+        return reviews.repartition(tasks, *REVIEW_KEY)
+    month = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
+    stretches, total = [], 0
+    for number, count in sorted(reviews.groupBy(month).count().collect()):
+        stretches.append((number, total, count))
+        total += count
+    months = small_frame(spark, stretches, "month_no int, month_start bigint, month_size bigint")
+    position = F.col("month_start") + F.pmod(F.xxhash64(*REVIEW_KEY), F.col("month_size"))
+    placed = reviews.join(F.broadcast(months), month == F.col("month_no"), "left")
+    return placed.repartitionById(tasks, (position * tasks / max(total, 1)).cast("int")).select(reviews.columns)
 
 
 def fit_topics(reviews: DataFrame, settings: TopicSettings = DEFAULT_SETTINGS) -> TopicModel:

@@ -61,19 +61,20 @@ def store_enriched_reviews(warehouse: Warehouse, enrichment: Enrichment) -> Data
     """Replace the enriched table and its topic model, and return the table. Raises on an empty sample.
 
     The sample and its terms are computed once and shared by the vocabulary, the topic model and
-    the final write. Sentiment is scored on the way into that write.
+    the final write. Sentiment is scored on the way into that write, which needs no shuffle because
+    the sample was dealt out by month.
     """
     finish_interrupted_rewrite(warehouse)
     with (
         held_sample(warehouse.read(tables.BASE), enrichment.sample) as (sample, size),
-        _with_terms(sample, size, enrichment) as reviews,
+        _with_terms(sample, size, enrichment, by_month=True) as reviews,
     ):
         model = fit_topics(reviews, enrichment.topics)
         # After a crash, no refresh may pair the rows of one run with the topics of another.
         files.write_record(warehouse.spark, warehouse.state_path(_LAST_RUN), {})
         stored, scoring, _ = run_concurrently(
             warehouse.spark,
-            lambda: warehouse.store(tables.ENRICHED, _scored(reviews, model, enrichment)),
+            lambda: warehouse.store(tables.ENRICHED, _scored(reviews, model, enrichment), layout="as is"),
             enrichment.scoring_fingerprint,
             lambda: model.save(topic_model_path(warehouse)),
         )
@@ -130,10 +131,10 @@ def _version() -> Column:
 
 
 @contextmanager
-def _with_terms(reviews: DataFrame, size: int, enrichment: Enrichment) -> Iterator[DataFrame]:
+def _with_terms(reviews: DataFrame, size: int, enrichment: Enrichment, by_month: bool = False) -> Iterator[DataFrame]:
     """The reviews that have terms, stored. They and the models' broadcasts are released after the block."""
     try:
-        with materialized(review_terms(spread_evenly(reviews, size), enrichment.lexicon), "sample") as stored:
+        with materialized(review_terms(spread_evenly(reviews, size, by_month), enrichment.lexicon), "sample") as stored:
             yield stored
     finally:
         enrichment.lexicon.release()

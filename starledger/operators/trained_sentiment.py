@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.sentiment import NEGATIVE_RATINGS, POSITIVE_RATINGS, SentimentModel
 from starledger.operators.terms import tokenize
-from starledger.session import preferred_setting, task_count
+from starledger.session import sibling_session, task_count
 from starledger.sources.models import locate_model, save_model
 from starledger.sources.scratch import materialized
 
@@ -43,14 +43,18 @@ class TrainedSentiment(SentimentModel):
         learner = LogisticRegression(maxIter=iterations, regParam=penalty, standardization=False)
         spark = reviews.sparkSession
         labelled = _with_features(polar, features).select(label, "features", F.size("grams").alias("gram_count"))
-        with materialized(labelled, "examples", EXAMPLES_PER_TASK // _FILES_PER_TASK) as examples:
+        # A task count that the caller has set for scans would make training tasks grow with the examples.
+        training = sibling_session(spark)
+        training.conf.unset("spark.sql.files.maxPartitionNum")
+        with materialized(labelled, "examples", EXAMPLES_PER_TASK // _FILES_PER_TASK, read_by=training) as examples:
             classes = examples.groupBy("label").agg(F.count("*"), F.sum("gram_count")).collect()
             tasks = max(
                 task_count(spark, sum(rows for _, rows, _ in classes), EXAMPLES_PER_TASK),
                 task_count(spark, sum(grams for _, _, grams in classes), GRAMS_PER_TASK // 2),
+                int(spark.conf.get("spark.sql.files.minPartitionNum", "1")),
             )
-            with preferred_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
-                return cls(spark, learner.fit(_in_bounded_tasks(examples)) if len(classes) == 2 else None)
+            training.conf.set("spark.sql.files.minPartitionNum", str(tasks))
+            return cls(spark, learner.fit(_in_bounded_tasks(examples)) if len(classes) == 2 else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -77,7 +81,7 @@ class TrainedSentiment(SentimentModel):
 
 
 def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
-    """Deal the examples out anew if long texts, or the session's way of packing files, overfill a task."""
+    """Deal the examples out anew if files of long texts overfill a task."""
     per_task = examples.groupBy(F.spark_partition_id()).agg(F.sum("gram_count").alias("grams"))
     fullest, total = per_task.agg(F.max("grams"), F.sum("grams")).first()
     if fullest <= GRAMS_PER_TASK:

@@ -41,14 +41,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(df: DataFrame, label: str, rows_per_file: int = 0) -> Iterator[DataFrame]:
+def materialized(
+    df: DataFrame, label: str, rows_per_file: int = 0, read_by: SparkSession | None = None
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is released at the end of the block.
 
-    With ``rows_per_file``, no file of the copy holds more rows than that.
+    With ``rows_per_file``, no file of the copy holds more rows than that. With ``read_by``, that
+    session reads the copy, under its own settings.
     """
     folder = OwnFolder(df.sparkSession, shared_root(df.sparkSession), label)
     try:
-        yield _write_and_read(df, folder.path, rows_per_file)
+        yield _write_and_read(df, folder.path, rows_per_file, read_by)
     finally:
         folder.remove()
 
@@ -91,7 +94,9 @@ def cache_stage(
         cached.unpersist()
 
 
-def _write_and_read(df: DataFrame, folder: str, rows_per_file: int = 0) -> DataFrame:
+def _write_and_read(
+    df: DataFrame, folder: str, rows_per_file: int = 0, read_by: SparkSession | None = None
+) -> DataFrame:
     path = f"{folder}/rows"
     df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (read_by or df.sparkSession).read.schema(df.schema).parquet(path)

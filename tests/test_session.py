@@ -1,8 +1,9 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 
-from starledger.session import preferred_setting, run_concurrently
+from starledger.session import preferred_setting, run_concurrently, sibling_session
 from starledger.sources import files, scratch
 from tests.support import Crash, settings
 
@@ -57,3 +58,12 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(cluster)
     cluster.conf.get.return_value = "hdfs:///scratch"
     assert scratch.shared_root(cluster) == "hdfs:///scratch"
+
+
+def test_a_sibling_session_takes_over_settings_and_keeps_its_changes_to_itself(spark):
+    given_late = {SETTING: "5", "spark.executor.memory": "3g"}
+    caller = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, given_late)
+    sibling = sibling_session(caller)
+    assert sibling.conf.get(SETTING) == "5"
+    sibling.conf.set(SETTING, "7")
+    assert caller.conf.get(SETTING) == "5"

@@ -1,5 +1,6 @@
 from unittest.mock import patch
 
+import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
@@ -52,3 +53,26 @@ def test_long_texts_make_more_training_tasks_without_a_shuffle(spark, monkeypatc
     assert sum(seen["sizes"]) == 2 * files
     assert max(seen["sizes"]) * (100 + 99) <= 1_000
     assert "Exchange" not in seen["plan"]
+
+
+@pytest.mark.parametrize("packing", ["spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum"])
+def test_a_session_with_its_own_task_count_still_trains_in_small_tasks(spark, monkeypatch, packing):
+    monkeypatch.setattr(trained_sentiment, "EXAMPLES_PER_TASK", 20)
+    count, seen = 60 * spark.sparkContext.defaultParallelism, {}
+    rating = F.when(F.col("text_processed") == "good", 5.0).otherwise(1.0)
+    reviews = texts(spark, *["good", "bad"] * (count // 2)).withColumn("rating", rating)
+    chosen = {packing: "2", "spark.sql.parquet.columnarReaderBatchSize": "100"}
+
+    def record(_, examples):
+        seen["plan"] = plan_of(examples)
+        seen["sizes"] = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+        seen["caller"] = {key: spark.conf.get(key) for key in chosen}
+        seen["batch_size"] = examples.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+
+    with patch.object(LogisticRegression, "fit", record), settings(spark, chosen):
+        trained_sentiment.TrainedSentiment.fit(reviews)
+    assert sum(seen["sizes"]) == count
+    assert max(seen["sizes"]) <= 25
+    assert "Exchange" not in seen["plan"]
+    assert seen["caller"] == chosen
+    assert seen["batch_size"] == "100"
